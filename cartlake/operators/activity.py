@@ -1,0 +1,112 @@
+"""Spells of activity: a user's events, divided wherever more than a given gap passes between two.
+
+Spells are kept as pieces (user_id, device_type, first_at, last_at, last_event_id, event_count), one per spell
+and device. Pieces can be merged in any order with the same result, so a late event can extend a spell or join
+two without the earlier events being read again.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cartlake.functions.money import total_or_zero
+from cartlake.functions.times import period_number
+from cartlake.functions.values import or_zero
+from cartlake.operators.carts import replay_contents
+from cartlake.operators.events import of_types, page_views
+from cartlake.plans.ranking import top_per_group
+from cartlake.plans.shapes import join_summary
+
+CART_EVENTS = ("add_to_cart", "remove_from_cart")
+
+
+def pieces_of(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Reduce distinct events to pieces. Those within one period of the gap's length are surely in one spell."""
+    single = events.selectExpr(
+        "user_id", "device_type", "event_time AS first_at", "event_time AS last_at", "event_id AS last_event_id"
+    )
+    return _combine(single.withColumn("event_count", F.lit(1)), period_number("first_at", gap)).drop("spell")
+
+
+def merge_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """One piece per spell and device, with the start of its `spell`.
+
+    A user has only a few pieces per period, so the window is bounded by the calendar and not by their events.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("first_at", "last_event_id")
+    covered_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_spell = F.coalesce(F.col("first_at") > covered_until + gap, F.lit(True))
+    marked = pieces.withColumn("start", F.when(opens_spell, F.col("first_at")))
+    return _combine(marked.withColumn("start", F.max("start").over(in_order)), F.col("start"))
+
+
+def sessions_of(merged: DataFrame, lifetime: timedelta) -> DataFrame:
+    """One row per spell, with its counts and the last device that is known."""
+    last_on_a_device = F.when(F.col("device_type").isNotNull(), F.struct("last_at", "last_event_id"))
+    return merged.groupBy("user_id", F.col("spell").alias("session_start")).agg(
+        F.max("last_at").alias("last_active_at"),
+        (F.max("last_at") + lifetime).alias("expires_at"),
+        F.sum("event_count").alias("event_count"),
+        F.count("device_type").alias("device_count"),
+        F.max_by("device_type", last_on_a_device).alias("last_device"),
+    )
+
+
+def live_sessions(merged: DataFrame, lifetime: timedelta, now: Column) -> DataFrame:
+    """Each user's last spell, unless it has expired before `now`."""
+    last = merged.withColumn("last_spell", F.max("spell").over(Window.partitionBy("user_id")))
+    return sessions_of(last.where("spell = last_spell"), lifetime).where(F.col("expires_at") >= now)
+
+
+def since_start_of(live: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The rows whose `time` falls in their user's live session."""
+    matched = join_summary(rows, live.select("user_id", "session_start"), ["user_id"])
+    return matched.where(F.col(time) >= F.col("session_start")).select(*rows.columns)
+
+
+def latest_products(views: DataFrame, k: int) -> DataFrame:
+    """Reduce (user_id, product_id, last_viewed) rows to each user's k latest products, with their `view_rank`."""
+    latest = views.groupBy("user_id", "product_id").agg(F.max("last_viewed").alias("last_viewed"))
+    ranked = top_per_group(latest, ["user_id"], [F.desc("last_viewed"), "product_id"], k, "view_rank")
+    return ranked.select("user_id", "view_rank", "product_id", "last_viewed")
+
+
+def live_records(live: DataFrame, events: DataFrame, products: DataFrame, recent_products: int) -> DataFrame:
+    """What restores each live session on another device, given its distinct events: device, cart, latest views."""
+    carts = (
+        replay_contents(of_types(events, CART_EVENTS, "product_id"))
+        .join(products, "product_id")
+        .groupBy("user_id")
+        .agg(F.sum("quantity").alias("cart_units"), F.sum(F.expr("quantity * base_price")).alias("cart_total"))
+    )
+    views = page_views(events, "product_id").groupBy("user_id", "product_id")
+    last_views = views.agg(F.max(F.struct("event_time", "event_id")).alias("seen"))
+    newest_first = F.sort_array(F.collect_list(F.struct("place", "product_id")))["product_id"]
+    viewed = (
+        top_per_group(last_views, ["user_id"], [F.desc("seen")], recent_products)
+        .groupBy("user_id")
+        .agg(F.array_join(newest_first.cast("array<string>"), ",").alias("recently_viewed"))
+    )
+    return (
+        live.join(carts, "user_id", "left")
+        .join(viewed, "user_id", "left")
+        .select(
+            "user_id",
+            "last_active_at",
+            F.col("last_device").alias("device_type"),
+            or_zero("cart_units"),
+            total_or_zero("cart_total").alias("cart_total"),
+            F.coalesce("recently_viewed", F.lit("")).alias("recently_viewed"),
+        )
+    )
+
+
+def _combine(pieces: DataFrame, spell: Column) -> DataFrame:
+    last_event = F.max(F.struct("last_at", "last_event_id"))
+    return pieces.groupBy("user_id", spell.alias("spell"), "device_type").agg(
+        F.min("first_at").alias("first_at"),
+        last_event["last_at"].alias("last_at"),
+        last_event["last_event_id"].alias("last_event_id"),
+        F.sum("event_count").alias("event_count"),
+    )
