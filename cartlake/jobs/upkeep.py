@@ -12,7 +12,7 @@ from cartlake.operators import caches, events, inventory, maintenance, records
 from cartlake.plans.lineage import materialize
 from cartlake.plans.shapes import union_all
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Replace
+from cartlake.sources.store import Change, Replace, Upsert
 
 _PRODUCT_VALUES = ("category_id", "product_name", "description", "base_price", "stock_quantity")
 
@@ -37,15 +37,19 @@ def delete_dormant_users(
 ) -> DataFrame:
     """Delete the accounts without activity in the past months, along with their addresses and sessions.
 
-    An account with carts, orders or returns is 'blocked' and stays whole. Returns one row per dormant account.
+    An account with carts, orders or returns is 'blocked' and stays whole. Links from other users' sessions and
+    orders to a deleted session or address are cleared. Returns one row per dormant account.
     """
     shop = Shop(spark, data_dir, output_dir)
     tables = shop.tables(["shop_users", "user_sessions", "carts", "shop_orders", "return_items"])
     active = tables["user_sessions"].where(F.col("last_active_at") >= months_before(as_of, months))
     dormant = tables["shop_users"].join(active.select("user_id").distinct(), "user_id", "left_anti")
-    dormant = materialize(dormant.selectExpr("user_id", "bigint(array_size(addresses)) AS addresses"))
+    dormant = materialize(dormant.select("user_id", "addresses"))
     deletion = maintenance.delete_rows(tables, "shop_users", dormant)
-    _publish(shop, deletion.tables)
+    deleted = dormant.join(deletion.deleted["shop_users"].selectExpr("key AS user_id"), "user_id", "left_semi")
+    unlinked = maintenance.unlink_addresses(tables["shop_orders"], deleted, deletion.tables["shop_users"])
+    orders = Upsert(unlinked, ["order_id"], base=shop.files("shop_orders"))
+    shop.output.commit(_replacing(deletion.tables) | {shop_table("shop_orders"): orders})
     return _account_for_users(dormant, deletion, tables["return_items"])
 
 
@@ -62,7 +66,7 @@ def purge_carts_and_sessions(
     carts = maintenance.delete_rows(tables, "carts", abandoned)
     ended = tables["user_sessions"].where(F.col("status").isin("expired", "revoked") & (F.col("expires_at") < cutoff))
     sessions = maintenance.delete_rows(tables | carts.tables, "user_sessions", ended)
-    _publish(shop, carts.tables | sessions.tables)
+    shop.output.commit(_replacing(carts.tables | sessions.tables))
     effects = {
         "deleted": carts.deleted | sessions.deleted,
         "blocked": {"user_sessions": sessions.blockers.selectExpr("root AS key").distinct()},
@@ -107,8 +111,8 @@ def reconcile_inventory(spark: SparkSession, data_dir: str, *, output_dir: str |
     return problems
 
 
-def _publish(shop: Shop, tables: dict[str, DataFrame]) -> None:
-    shop.output.commit({shop_table(name): Replace(rows) for name, rows in tables.items()})
+def _replacing(tables: dict[str, DataFrame]) -> dict[str, Change]:
+    return {shop_table(name): Replace(rows) for name, rows in tables.items()}
 
 
 def _account_for_users(dormant: DataFrame, deletion: maintenance.Deletion, return_items: DataFrame) -> DataFrame:
@@ -127,6 +131,6 @@ def _account_for_users(dormant: DataFrame, deletion: maintenance.Deletion, retur
         "blocking_carts",
         "blocking_orders",
         "blocking_returns",
-        "IF(outcome IS NULL, addresses, 0) AS deleted_addresses",
+        "IF(outcome IS NULL, coalesce(array_size(addresses), 0L), 0L) AS deleted_addresses",
         "deleted_sessions",
     )

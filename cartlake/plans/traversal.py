@@ -148,7 +148,12 @@ def _flows(nodes: DataFrame, edges: DataFrame, node_count: int, edges_per_part:
     shares = join_summary(edges, outgoing, ["source"]).selectExpr("source", "parts", "target", "weight / total AS share")
     shares = shares.union(nodes.select(pool, pool_parts, "node", F.lit(1 / node_count)))
     shares = join_summary(shares, outgoing.selectExpr("source AS target", "parts AS target_parts"), ["target"], "left")
-    # Whatever reaches a dead end is counted in the pool as well.
-    pooled = shares.where("target_parts IS NULL").groupBy("source", "parts").agg(F.sum("share").alias("share"))
+    # Whatever reaches a dead end is counted in the pool as well. The pool always has a flow into itself, if only
+    # of 0, because it must stay among the scores to hand out the random jumps.
+    pooled = (
+        shares.where("target_parts IS NULL OR source IS NULL")
+        .groupBy("source", "parts")
+        .agg(F.expr("sum(IF(target_parts IS NULL, share, 0)) AS share"))
+    )
     flows = union_all([shares.fillna({"target_parts": 1}), pooled.withColumn("target_parts", pool_parts)])
     return flows.selectExpr("source", "int(pmod(xxhash64(target), parts)) AS part", "target", "target_parts", "share")

@@ -89,7 +89,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to an unpartitioned table. If the store lacks it, it starts from the files of `base`."""
+    """Add rows, with new keys, to an unpartitioned table. If the store lacks it, it starts from `base`."""
 
     rows: DataFrame
     base: Table | None = None
@@ -98,8 +98,10 @@ class Append:
         current = current or self.base
         if current is None:
             return Replace(self.rows).write(folder)
-        if current.keys or current.partition_by:
-            raise ValueError("Rows can only be appended to a table without keys and partitions.")
+        if current.keys:
+            return Upsert(self.rows, current.keys).write(folder, current)
+        if current.partition_by:
+            raise ValueError("Rows cannot be appended to a partitioned table.")
         if len(current.recent) < MERGE_AFTER:
             Replace(self.rows, file_format=current.file_format).write(folder)
             return replace(current, recent=[*current.recent, folder])
@@ -112,24 +114,28 @@ class Append:
 class Upsert:
     """Replace all stored rows of the non-null keys in `rows`, and remove those of the other keys in `cleared`.
 
-    Only the change is written; it is merged with the older rows when the table is read.
+    Only the change is written; it is merged with the older rows when the table is read. If the store lacks the
+    table, it starts from `base`.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     cleared: DataFrame | None = None
+    base: Table | None = None
 
     def write(self, folder: str, current: Table | None) -> Table:
-        keys = list(self.keys)
+        current, keys = current or self.base, list(self.keys)
         if current is None:
             return replace(Replace(self.rows).write(folder), keys=keys)
-        if current.recent and current.keys != keys:
+        if not current.keys:
+            current = replace(current, folders=current.folders + current.recent, recent=[], keys=keys)
+        if current.keys != keys:
             raise ValueError(f"The table is kept by the keys {current.keys}, not {keys}.")
         upserts = self.rows.withColumn("_cleared", F.lit(False))
         if self.cleared is not None:
             upserts = union_all([upserts, self.cleared.select(*keys, F.lit(True).alias("_cleared"))])
         upserts.withColumn("_version", F.lit(len(current.recent))).write.parquet(folder)
-        changed = replace(current, recent=[*current.recent, folder], keys=keys)
+        changed = replace(current, recent=[*current.recent, folder])
         if len(changed.recent) <= MERGE_AFTER:
             return changed
         merged = Replace(changed.read(self.rows.sparkSession), current.partition_by, keys)
