@@ -4,6 +4,7 @@ A check gives the first rule that a value breaks ('required', 'type', 'length' o
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,29 +22,54 @@ _CSV_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _JSON_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?\z"
 _CSV_SPELLINGS = {ID: _INTEGER, TIME: _CSV_TIME, MONEY: _MONEY, INT: _INTEGER, DATE: _DATE}
 
-_CSV_RULE = """struct<name: string, kind: string, required: boolean, max_length: int,
-    allowed: array<string>, positive: boolean, is_key: boolean, is_unique: boolean>"""
+# Spellings that need no cast: numbers too short to overflow, and days that exist in every year.
+_SURE_DATE = r"[12]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_SURE_SPELLINGS = {
+    ID: r"-?\d{1,18}",
+    INT: r"-?\d{1,9}",
+    MONEY: r"-?\d{1,8}(?:\.\d\d?)?",
+    DATE: _SURE_DATE,
+    TIME: _SURE_DATE + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
+
+
+def is_plainly_valid(feeds: Sequence[Feed], feed_name: Column, record: Column) -> Column:
+    """True for most valid CSV records and for no others. This one match is far cheaper than checking each field."""
+    plain = F.when(record.isNull(), False)
+    for feed in feeds:
+        pattern = rf"\A(?!{','.join(feed.columns)}){','.join(map(_sure_spelling, feed.fields))}\r?\z"
+        plain = plain.when(feed_name == feed.name, record.rlike(pattern))
+    return plain
 
 
 def csv_rules(feeds: Sequence[Feed], feed_name: Column) -> Column:
     """The rules of a record's feed, one struct per column. As data, one expression checks every feed."""
-    rules = {
+
+    def rule(field: Field) -> dict:
+        copied = {name: getattr(field, name) for name in ("name", "kind", "required", "max_length", "positive")}
+        return copied | {"allowed": field.allowed or None}
+
+    members = "name string, kind string, required boolean, max_length int, positive boolean, allowed array<string>"
+    return _list_of_feed({feed.name: list(map(rule, feed.fields)) for feed in feeds}, members, feed_name)
+
+
+def csv_keys(feeds: Sequence[Feed], feed_name: Column, texts: Column) -> Column:
+    """Those of a record's fields that may not repeat, as (column_name, key_value) in the form in which they compare."""
+
+    def key(column: Column) -> Column:
+        text = F.get(texts, column["index"])
+        value = F.when(column["kind"] == ID, text.try_cast(ID).cast(TEXT)).when(column["any_case"], F.lower(text))
+        return F.struct(column["name"].alias("column_name"), value.otherwise(text).alias("key_value"))
+
+    columns = {
         feed.name: [
-            {
-                "name": field.name,
-                "kind": field.kind,
-                "required": field.required,
-                "max_length": field.max_length,
-                "allowed": field.allowed or None,
-                "positive": field.positive,
-                "is_key": feed.keyed and field == feed.fields[0],
-                "is_unique": field.unique,
-            }
-            for field in feed.fields
+            {"index": index, "name": field.name, "kind": field.kind, "any_case": field.unique}
+            for index, field in enumerate(feed.fields)
+            if field.unique or (feed.keyed and index == 0)
         ]
         for feed in feeds
     }
-    return F.from_json(F.lit(json.dumps(rules)), f"map<string, array<{_CSV_RULE}>>")[feed_name]
+    return F.transform(_list_of_feed(columns, "index int, name string, kind string, any_case boolean", feed_name), key)
 
 
 def broken_csv_rule(text: Column, rule: Column) -> Column:
@@ -60,12 +86,6 @@ def broken_csv_rule(text: Column, rule: Column) -> Column:
     )
 
 
-def csv_key(text: Column, rule: Column) -> Column:
-    """The form in which a CSV field may not repeat, or null if it may."""
-    as_number = F.when(rule["kind"] == ID, text.try_cast(ID).cast(TEXT))
-    return F.when(rule["is_key"], as_number.otherwise(text)).when(rule["is_unique"], F.lower(text))
-
-
 def csv_value(text: Column, field: Field) -> Column:
     """A valid CSV field in its type. A flag is true for 'True' in any case, and false for other text."""
     return F.lower(text) == "true" if field.kind == FLAG else text.try_cast(field.kind)
@@ -83,28 +103,28 @@ def broken_value_rule(value: Column, field: Field) -> Column:
     return broken
 
 
-def broken_json_rule(document: Column, field: Field, strict_nulls: bool = False) -> Column:
+def broken_json_rule(document: Column, field: Field, strict_nulls: bool = False, inside: str = "") -> Column:
     """Check one member of a parsed document. A breach further down comes as '<inner member>: <rule>'."""
-    found = F.schema_of_variant(member(document, field.name))
-    absent = found.isNull() if strict_nulls else F.coalesce(found == "VOID", F.lit(True))
-    broken = F.when(absent, "required" if field.required else None)
-    broken = broken.when(~_is_well_typed(document, field, found), "type")
+    path = inside + field.name
     if field.members and field.kind == OBJECT:
-        return broken.otherwise(first_json_breach(member(document, field.name), field.members))
-    if field.members:
-        entries = member(document, field.name, "array<variant>")
-        breaches = F.transform(entries, lambda entry: first_json_breach(entry, field.members))
-        return broken.otherwise(F.array_min(breaches))
-    if field.max_length or field.allowed or field.positive:
-        return broken.otherwise(broken_value_rule(member(document, field.name, field.kind), field))
-    return broken
-
-
-def first_json_breach(document: Column, fields: Sequence[Field], strict_nulls: bool = False) -> Column:
+        by_value = first_json_breach(document, field.members, inside=f"{path}.")
+    elif field.members:
+        entries = member(document, path, "array<variant>")
+        by_value = F.array_min(F.transform(entries, lambda entry: first_json_breach(entry, field.members)))
+    elif field.max_length or field.allowed or field.positive:
+        by_value = broken_value_rule(member(document, path, field.kind), field)
+    else:
+        by_value = None
+    value = member(document, path)
+    absent = value.isNull() if strict_nulls else value.isNull() | F.is_variant_null(value)
+    well_typed = _is_well_typed(document, path, field.kind)
+    return F.when(well_typed, by_value).when(absent, "required" if field.required else None).otherwise("type")
+
+
+def first_json_breach(document: Column, fields: Sequence[Field], strict_nulls: bool = False, inside: str = "") -> Column:
     """'<member>: <rule>' for the first member that breaks a rule, or null for a valid document."""
-    return F.coalesce(
-        *(F.concat(F.lit(f"{field.name}: "), broken_json_rule(document, field, strict_nulls)) for field in fields)
-    )
+    checks = {field.name: broken_json_rule(document, field, strict_nulls, inside) for field in fields}
+    return F.coalesce(*(F.concat(F.lit(f"{name}: "), broken) for name, broken in checks.items()))
 
 
 def json_value(document: Column, field: Field, arrival: Column) -> Column:
@@ -120,14 +140,31 @@ def default_value(field: Field, arrival: Column) -> Column:
     return (arrival if field.default is ARRIVAL else F.lit(field.default)).cast(field.sql_type)
 
 
-def _is_well_typed(document: Column, field: Field, found: Column) -> Column:
-    if field.kind in (TEXT, FLAG, OBJECT, ARRAY):
-        return found.startswith(field.kind.upper())
-    value = member(document, field.name, field.kind)
-    if field.kind in (ID, INT):
+def _sure_spelling(field: Field) -> str:
+    if field.allowed:
+        spelling = "|".join(map(re.escape, field.allowed))
+    elif field.positive:
+        spelling = r"[1-9]\d{0,8}"
+    else:
+        length = f"{{1,{field.max_length or ''}}}+"
+        spelling = _SURE_SPELLINGS.get(field.kind, rf'[^",\r\n]{length}|"(?:[^"]|""){length}"')
+    return f"(?:{spelling})" if field.required else f"(?:{spelling})?"
+
+
+def _list_of_feed(lists: dict[str, list[dict]], members: str, feed_name: Column) -> Column:
+    return F.from_json(F.lit(json.dumps(lists)), f"map<string, array<struct<{members}>>>")[feed_name]
+
+
+def _is_well_typed(document: Column, path: str, kind: str) -> Column:
+    if kind in (OBJECT, ARRAY):
+        return member(document, path, "struct<>" if kind == OBJECT else "array<variant>").isNotNull()
+    found = F.schema_of_variant(member(document, path))
+    if kind in (TEXT, FLAG, ID):
+        return found == kind.upper()
+    value = member(document, path, kind)
+    if kind == INT:
         return (found == "BIGINT") & value.isNotNull()
-    if field.kind in (TIME, DATE):
-        spelling = _JSON_TIME if field.kind == TIME else _DATE
-        return (found == "STRING") & member(document, field.name, TEXT).rlike(spelling) & value.isNotNull()
-    is_exact = value.isNotNull() & value.eqNullSafe(member(document, field.name, "decimal(38,28)"))
-    return found.rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_exact
+    if kind in (TIME, DATE):
+        spelling = _JSON_TIME if kind == TIME else _DATE
+        return (found == "STRING") & member(document, path, TEXT).rlike(spelling) & value.isNotNull()
+    return found.rlike("^(BIGINT|DECIMAL|DOUBLE)") & (value == member(document, path, "decimal(38,28)"))

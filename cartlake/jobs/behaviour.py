@@ -53,7 +53,7 @@ def daily_page_views(
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each distinct event with its product's category, its session's device and its page address."""
     shop = Shop(spark, data_dir)
-    return events.enrich(shop.events.distinct(), shop.products, shop.categories, shop.sessions)
+    return events.enrich(events.shape_payload(shop.events).distinct(), shop.products, shop.categories, shop.sessions)
 
 
 def browsing_paths(

@@ -1,9 +1,11 @@
 """Products that go together. Every result is exact, however much one user has bought or viewed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.jobs.graph import BOUGHT_TOGETHER, co_purchase_edges
 from cartlake.operators import graph, recommendations
+from cartlake.plans.ranking import top_per_group
 from cartlake.sources.shop import Shop
 
 
@@ -15,9 +17,12 @@ def bought_with_by_category(
     A category without such a name falls back to all its products and is marked; with `strict`, it has no rows.
     """
     shop = Shop(spark, data_dir)
-    shelved = shop.products.join(shop.categories, "category_id", "left_semi")
-    targets = recommendations.choose_targets(shelved, "category_id", name_contains, strict)
-    return recommendations.bought_with(_purchases(shop), targets, shop.products, "category_id", k)
+    shelves = shop.categories.selectExpr("category_id", "category_id AS shelf")
+    lines = graph.ordered_lines(shop.orders, shop.order_items)
+    counts = recommendations.count_bought_with(lines, shop.users, shop.products, shelves, name_contains, strict)
+    best = top_per_group(counts, ["shelf"], [F.desc("co_purchase_count"), "product_id"], k)
+    listed = best.selectExpr("shelf AS category_id", "place", "used_fallback", "product_id", "co_purchase_count")
+    return recommendations.with_names(listed, shop.products)
 
 
 def bought_with_headphones_precomputed(

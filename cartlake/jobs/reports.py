@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import instant, months_before
 from cartlake.model.business import AS_OF
 from cartlake.operators import carts, catalog, customers, events, graph, recommendations
+from cartlake.plans.ranking import top
 from cartlake.sources.shop import Shop
 
 
@@ -117,12 +118,11 @@ def bought_with_headphones(
     If no name holds the text, the whole category stands in; with `strict`, there are no rows instead.
     """
     shop = Shop(spark, data_dir)
-    products = shop.products
-    shelf = catalog.with_category(products, shop.categories.where(F.col("category_name") == category))
-    targets = recommendations.choose_targets(shelf, "category_name", name_contains, strict)
-    purchases = graph.purchased(shop.users, products, shop.orders, shop.order_items)
-    best = recommendations.bought_with(purchases, targets, products, "category_name", k)
-    return best.drop("category_name", "used_fallback").orderBy("place").limit(k)
+    shelf = shop.categories.where(F.col("category_name") == category).selectExpr("category_id", "category_name AS shelf")
+    lines = graph.ordered_lines(shop.orders, shop.order_items)
+    counts = recommendations.count_bought_with(lines, shop.users, shop.products, shelf, name_contains, strict)
+    named = recommendations.with_names(counts.select("product_id", "co_purchase_count"), shop.products)
+    return top(named, [F.desc("co_purchase_count"), "product_id"], k)
 
 
 def customer_recency(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -10,6 +10,7 @@ from cartlake.functions.times import month_label, time_of_day
 from cartlake.functions.values import present
 from cartlake.model.feeds import EVENT_PAYLOAD
 from cartlake.operators.catalog import with_category
+from cartlake.plans.lineage import materialize
 from cartlake.plans.ranking import top_per_group
 from cartlake.plans.sequences import look_ahead
 from cartlake.plans.shapes import join_summary
@@ -67,9 +68,10 @@ def from_documents(documents: DataFrame) -> DataFrame:
 
 def to_documents(events: DataFrame) -> DataFrame:
     """One behaviour document per distinct event."""
-    data = F.struct("product_id", *(f"payload.{name}" for name in _PAYLOAD)).alias("data")
-    time = F.col("event_time").alias("timestamp")
-    return once(events, "user_id", "event_type", time, "session_id", "device_type", data).drop("event_id")
+    envelope = ("user_id", "event_type", "event_time", "session_id", "device_type")
+    distinct = once(events, *envelope, "product_id", "payload.*")
+    documents = distinct.select(*envelope, F.struct("product_id", *_PAYLOAD).alias("data"))
+    return documents.withColumnRenamed("event_time", "timestamp")
 
 
 def recent_views(events: DataFrame, since: Column, k: int) -> DataFrame:
@@ -131,7 +133,7 @@ def search_term_frequency(events: DataFrame) -> DataFrame:
 
     Ranks come from a histogram of the frequencies, which has under √(2n) rows for a user with n searches.
     """
-    terms = _searches(events).groupBy("user_id", "search_term").agg(F.count("*").alias("frequency"))
+    terms = materialize(_searches(events).groupBy("user_id", "search_term").agg(F.count("*").alias("frequency")))
     more_frequent = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("frequency"))) - F.col("count")
     ranks = terms.groupBy("user_id", "frequency").count().withColumn("term_rank", (more_frequent + 1).cast("int"))
     ranked = join_summary(terms, ranks, ["user_id", "frequency"])
@@ -160,17 +162,18 @@ def search_click_through(events: DataFrame) -> DataFrame:
     )
 
 
-def enrich(distinct_events: DataFrame, products: DataFrame, categories: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Replace what the client reported by what the shop knows, and keep only the payload of each event's type.
+def shape_payload(events: DataFrame) -> DataFrame:
+    """Keep only the payload of each event's own type, and none of what `enrich` knows better than the client."""
+    own = (F.when(F.col("event_type") == kind, F.col(f"payload.{name}")).alias(name) for name, kind in _OWN_TYPE.items())
+    return events.select("event_id", "user_id", "event_type", "event_time", "product_id", "session_id", *own)
 
-    The events may be a batch or a stream. None is lost or added.
-    """
+
+def enrich(shaped: DataFrame, products: DataFrame, categories: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add category, device and page address to a batch or stream of shaped events. None is lost or added."""
     shelves = with_category(products, categories).selectExpr("product_id", "category_name AS category")
     page_url = F.concat(F.lit("/products/"), "category", F.lit("/"), F.col("product_id").cast("string"))
-    event_type = F.col("event_type")
     return (
-        distinct_events.drop("device_type")
-        .join(shelves, "product_id", "left")
+        shaped.join(shelves, "product_id", "left")
         .join(sessions.select("session_id", "device_type"), "session_id", "left")
         .select(
             "event_id",
@@ -180,8 +183,8 @@ def enrich(distinct_events: DataFrame, products: DataFrame, categories: DataFram
             "product_id",
             "category",
             "device_type",
-            F.when(event_type == "page_view", page_url).alias("page_url"),
-            *(F.when(event_type == own, F.col(f"payload.{name}")).alias(name) for name, own in _OWN_TYPE.items()),
+            F.when(F.col("event_type") == "page_view", page_url).alias("page_url"),
+            *_OWN_TYPE,
         )
     )
 

@@ -9,6 +9,7 @@ from cartlake.functions.values import present
 from cartlake.model.fields import MONEY
 from cartlake.operators.catalog import with_category
 from cartlake.operators.events import count_views, of_types, once, page_views
+from cartlake.plans.lineage import materialize
 from cartlake.plans.pairs import tiled_join
 from cartlake.plans.shapes import union_all
 
@@ -33,9 +34,14 @@ def count_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> Data
     return between_known(lines.groupBy("user_id", "product_id").agg(F.count("*").alias("line_count")), users, products)
 
 
+def ordered_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The user_id and product_id of each line of an order of any status."""
+    return order_items.join(orders, "order_id").select("user_id", "product_id")
+
+
 def purchased(users: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Who has ordered what, in orders of any status."""
-    return count_lines(order_items.join(orders.select("order_id", "user_id"), "order_id"), users, products)
+    return count_lines(ordered_lines(orders, order_items), users, products)
 
 
 def viewed(users: DataFrame, products: DataFrame, events: DataFrame) -> DataFrame:
@@ -138,6 +144,7 @@ def co_purchase_edges(order_baskets: DataFrame, weight: Column | None = None) ->
     Every pair within a basket is part of the result, so none can be pruned. Each is counted in one direction
     only, and those of a large basket are shared among tasks.
     """
+    order_baskets = materialize(order_baskets)
     partners = order_baskets.selectExpr("basket", "item AS other")
     pairs = tiled_join(order_baskets, partners, ["basket"]).where("item < other")
     counted = pairs.groupBy("item", "other").agg((F.count("*") if weight is None else F.sum(weight)).alias("baskets"))

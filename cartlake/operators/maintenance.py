@@ -123,7 +123,7 @@ def _follow_keys(
         links = tables[key.table].selectExpr(f"{key_of(key.table)} AS child", f"{key.column} AS key")
         children = links.join(doomed[key.parent], "key")
         if key.on_delete is OnDelete.CASCADE:
-            doomed[key.table] = children.selectExpr("root", "child AS key")
+            doomed[key.table] = materialize(children.selectExpr("root", "child AS key"))
         else:
             blocking.append(children.selectExpr("root", f"'{key.table}' AS table_name", "string(child) AS row_key"))
     if not blocking:

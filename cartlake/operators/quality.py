@@ -19,7 +19,7 @@ Tables = Mapping[str, DataFrame]
 
 def broken_fields(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Every field of the well-formed CSV records that breaks a rule."""
-    breaches = inspect_csv(records, feeds).select("record_no", "feed", F.inline("breaches"))
+    breaches = inspect_csv(records, feeds).where("NOT is_plain").select("record_no", "feed", F.inline("breaches"))
     return breaches.select("record_no", "column_name", "feed", "broken_rule", "field_text")
 
 

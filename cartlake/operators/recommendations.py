@@ -10,47 +10,55 @@ from cartlake.operators.graph import baskets
 from cartlake.plans.affinity import strongest_targets
 from cartlake.plans.itemsets import frequent_itemsets
 from cartlake.plans.lineage import materialize
-from cartlake.plans.ranking import top, top_per_group
+from cartlake.plans.ranking import top
 from cartlake.plans.shapes import join_summary
 from cartlake.plans.similarity import similar_sets
 from cartlake.plans.traversal import connected_components
 
 
-def choose_targets(products: DataFrame, scope: str, name_contains: str, strict: bool) -> DataFrame:
-    """Per value of `scope`, the products whose name holds the text: scope, used_fallback, product_id.
-
-    Where no name does, all products of the scope are targets, unless `strict`.
-    """
-    matches = F.col("product_name").contains(name_contains)
-    if strict:
-        return products.where(matches).select(scope, F.lit(False).alias("used_fallback"), "product_id")
-    scopes = products.groupBy(scope).agg((~F.bool_or(matches)).alias("used_fallback"))
-    chosen = join_summary(products, scopes, [scope]).where(matches | F.col("used_fallback"))
-    return chosen.select(scope, "used_fallback", "product_id")
-
+def count_bought_with(
+    lines: DataFrame, users: DataFrame, products: DataFrame, shelves: DataFrame, name_contains: str, strict: bool
+) -> DataFrame:
+    """Count the paths target - buyer - other product: shelf, used_fallback, product_id, co_purchase_count.
 
-def bought_with(purchases: DataFrame, targets: DataFrame, products: DataFrame, scope: str, k: int) -> DataFrame:
-    """Per scope, the k products on most paths target - buyer - other product.
+    `shelves(category_id, shelf)` groups categories. A shelf's targets are its products with the text in their
+    name. If there is none, all its products are, unless `strict`.
 
-    No path is built. Each purchase is weighted with its buyer's number of targets, and a product that is a
-    target itself gives back the one path per buyer that would return to it.
+    No path is built: each distinct purchase counts as often as its buyer has other targets. That is worked out
+    for both kinds of target in one pass, and the choice between them is made on the small result.
     """
-    scoped = [scope, "used_fallback"]
-    reach = purchases.join(targets, "product_id").groupBy("user_id", *scoped).agg(F.count("*").alias("targets"))
-    weighted = (
-        join_summary(purchases, reach, ["user_id"])
-        .groupBy(*scoped, "product_id")
-        .agg(F.sum("targets").alias("paths"), F.count("*").alias("buyers"))
+    shelved = products.select("product_id", "category_id", F.col("product_name").contains(name_contains).alias("is_named"))
+    distinct = lines.join(users, "user_id", "left_semi").distinct()
+    purchases = distinct.join(shelved, "product_id").join(shelves, "category_id", "left")
+    reach = purchases.groupBy("user_id", "shelf").agg(F.count("shelf").alias("on_shelf"), F.count_if("is_named").alias("named"))
+    paths = (
+        purchases.withColumnRenamed("shelf", "own_shelf")
+        .join(reach.where("named > 0" if strict else "on_shelf > 0"), "user_id")
+        .groupBy("shelf", "product_id")
+        .agg(
+            F.expr("sum(on_shelf - int(own_shelf <=> shelf)) AS from_any"),
+            F.expr("sum(named - int(own_shelf <=> shelf AND is_named)) AS from_named"),
+        )
     )
-    counts = (
-        weighted.join(targets.withColumn("is_target", F.lit(True)), [*scoped, "product_id"], "left")
-        .withColumn("co_purchase_count", F.expr("paths - IF(is_target, buyers, 0)"))
+    with_match = shelves.join(shelved.where("is_named").select("category_id").distinct(), "category_id", "left_semi")
+    matched = with_match.selectExpr("shelf", "true AS has_match").distinct()
+    return (
+        join_summary(paths, matched, ["shelf"], "left")
+        .selectExpr(
+            "shelf",
+            "has_match IS NULL AS used_fallback",
+            "product_id",
+            "IF(has_match, from_named, from_any) AS co_purchase_count",
+        )
         .where("co_purchase_count > 0")
     )
-    best = top_per_group(counts, [scope], [F.desc("co_purchase_count"), "product_id"], k)
-    return _with_names(best, products).select(
-        scope, "place", "used_fallback", "product_id", "product_name", "co_purchase_count"
-    )
+
+
+def with_names(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the current `product_name` right after `product_id`."""
+    columns = rows.columns
+    columns.insert(columns.index("product_id") + 1, "product_name")
+    return rows.join(products.select("product_id", "product_name"), "product_id").select(*columns)
 
 
 def strongest_edges(edges: DataFrame, products: DataFrame, name_contains: str, k: int) -> DataFrame:
@@ -59,8 +67,7 @@ def strongest_edges(edges: DataFrame, products: DataFrame, name_contains: str, k
     outgoing = edges.join(sources, "product_id", "left_semi").selectExpr(
         "product_id AS source_product_id", "other_product_id AS product_id", "co_purchase_count"
     )
-    best = top(_with_names(outgoing, products), [F.desc("co_purchase_count"), "product_id", "source_product_id"], k)
-    return best.select("place", "source_product_id", "product_id", "product_name", "co_purchase_count")
+    return top(with_names(outgoing, products), [F.desc("co_purchase_count"), "product_id", "source_product_id"], k)
 
 
 def also_bought(purchases: DataFrame, products: DataFrame, k: int, product_id: int | None = None) -> DataFrame:
@@ -106,10 +113,6 @@ def similar_audiences(events: DataFrame, threshold: Decimal | float, min_viewers
     return pairs.toDF("product_id", "other_product_id", "shared_viewers", "similarity")
 
 
-def _with_names(rows: DataFrame, products: DataFrame) -> DataFrame:
-    return rows.join(products.select("product_id", "product_name"), "product_id")
-
-
 def _partners(
     first: DataFrame, second: DataFrame, products: DataFrame, k: int, only: int | None, source: str, strength: str
 ) -> DataFrame:
@@ -117,5 +120,5 @@ def _partners(
         first = first.where(F.col("product_id") == only)
         second = second.join(first, "user_id", "left_semi")
     sources, targets = first.toDF("via", "source", "source_weight"), second.toDF("via", "target", "target_weight")
-    named = _with_names(strongest_targets(sources, targets, k).withColumnRenamed("target", "product_id"), products)
-    return named.selectExpr(f"source AS {source}", "place", "product_id", "product_name", f"strength AS {strength}")
+    best = strongest_targets(sources, targets, k).select("source", "place", "target", "strength")
+    return with_names(best.toDF(source, "place", "product_id", strength), products)

@@ -26,26 +26,35 @@ QUARANTINE_COLUMNS = [*RAW_COLUMNS, "verdict", "reason"]
 
 
 def inspect_csv(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Split the records of CSV feeds in one pass, adding `rules`, `fields`, `flaw` and `breaches`.
+    """Split the records of CSV feeds in one pass, adding `is_plain`, `fields`, `flaw` and `breaches`.
 
-    `flaw` says why a record holds no row at all. Otherwise `breaches` lists the fields that break a rule.
+    A plain record is valid at a glance. For any other, `flaw` says why it holds no row at all, or else
+    `breaches` lists the fields that break a rule.
     """
-    line = without_line_end(F.col("raw_text"))
-    split = with_costly_column(_of_feeds(records, feeds), "fields", F.when(is_well_quoted(line), split_fields(line)))
+    line, is_plain = without_line_end(F.col("raw_text")), F.col("is_plain")
+    column_rules = rules.csv_rules(feeds, F.col("feed"))
     flaw = (
-        F.when(F.col("raw_text").isNull(), "no text")
+        F.when(is_plain, None)
+        .when(F.col("raw_text").isNull(), "no text")
         .when(F.col("fields").isNull(), "broken quoting")
-        .when(F.size("fields") != F.size("rules"), "wrong number of fields")
-        .when(line == F.array_join("rules.name", ","), "header")
+        .when(F.size("fields") != F.size(column_rules), "wrong number of fields")
+        .when(line == F.array_join(column_rules["name"], ","), "header")
     )
-    flagged = split.withColumn("rules", rules.csv_rules(feeds, F.col("feed"))).withColumn("flaw", flaw)
 
     def check(text: Column, rule: Column) -> Column:
         broken = rules.broken_csv_rule(text, rule)
         return F.struct(rule["name"].alias("column_name"), broken.alias("broken_rule"), text.alias("field_text"))
 
-    breaches = F.filter(F.zip_with("fields", "rules", check), lambda checked: checked["broken_rule"].isNotNull())
-    return with_costly_column(flagged, "breaches", F.when(F.col("flaw").isNull(), breaches))
+    breaches = F.filter(F.zip_with("fields", column_rules, check), lambda checked: checked["broken_rule"].isNotNull())
+    inspected = _of_feeds(records, feeds)
+    for name, value in (
+        ("is_plain", rules.is_plainly_valid(feeds, F.col("feed"), F.col("raw_text"))),
+        ("fields", F.when(is_plain | is_well_quoted(line), split_fields(line))),
+        ("flaw", flaw),
+        ("breaches", F.when(~is_plain & F.col("flaw").isNull(), breaches)),
+    ):
+        inspected = with_costly_column(inspected, name, value)
+    return inspected
 
 
 def parse_documents(records: DataFrame, feed: Feed) -> DataFrame:
@@ -129,10 +138,6 @@ def _keys(judged: DataFrame) -> DataFrame:
     return judged.where("verdict IS NULL").select("record_no", "feed", F.inline("keys"))
 
 
-def _key(column_name: Column, key_value: Column) -> Column:
-    return F.struct(column_name.alias("column_name"), key_value.alias("key_value"))
-
-
 def _judge_csv(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     verdict = (
         F.when(F.col("flaw") == "header", "header")
@@ -141,8 +146,7 @@ def _judge_csv(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
     first = F.get("breaches", 0)
     reason = F.coalesce("flaw", F.concat(first["column_name"], F.lit(": "), first["broken_rule"]))
-    candidates = F.zip_with("fields", "rules", lambda text, rule: _key(rule["name"], rules.csv_key(text, rule)))
-    keys = F.filter(candidates, lambda key: key["key_value"].isNotNull())
+    keys = rules.csv_keys(feeds, F.col("feed"), F.col("fields"))
     judged = inspect_csv(records, feeds).select(*RAW_COLUMNS, verdict, reason, keys)
     return judged.toDF(*QUARANTINE_COLUMNS, "keys")
 
@@ -152,6 +156,7 @@ def _judge_json(records: DataFrame, feed: Feed) -> DataFrame:
     breach = rules.first_json_breach(document, feed.fields, feed.strict_nulls)
     reason = F.when(document.isNull(), "not one JSON object").otherwise(breach)
     verdict = F.when(document.isNull(), "malformed").when(F.col("reason").isNotNull(), "invalid")
-    keys = F.when(F.lit(feed.keyed), F.array(_key(F.lit(key_name), member(document, key_name, "string"))))
+    key = F.struct(F.lit(key_name).alias("column_name"), member(document, key_name, "string").alias("key_value"))
+    keys = F.when(F.lit(feed.keyed), F.array(key))
     judged = with_costly_column(parse_documents(records, feed), "reason", reason)
     return judged.select(*RAW_COLUMNS, verdict, "reason", keys).toDF(*QUARANTINE_COLUMNS, "keys")

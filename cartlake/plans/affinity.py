@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.plans.lineage import materialize_counting
-from cartlake.plans.pairs import tiled_join
+from cartlake.plans.pairs import side_sizes, tiled_join
 from cartlake.plans.ranking import top, top_per_group
 from cartlake.plans.shapes import join_summary
 
@@ -31,9 +31,8 @@ def strongest_targets(
 
 
 def _hubs(sources: DataFrame, targets: DataFrame, hub_pairs: int, max_hubs: int) -> DataFrame:
-    sides = sources.select("via", F.lit(True).alias("is_source")).union(targets.select("via", F.lit(False)))
-    pairs = F.count_if("is_source").cast("double") * F.count_if(~F.col("is_source"))
-    busy = sides.groupBy("via").agg(pairs.alias("pairs")).where(F.col("pairs") > hub_pairs)
+    sizes = side_sizes(sources, targets, ["via"]).selectExpr("via", "double(left_rows) * right_rows AS pairs")
+    busy = sizes.where(F.col("pairs") > hub_pairs)
     return top(busy, [F.desc("pairs"), "via"], max_hubs, "hub").select("via", "hub")
 
 

@@ -1,11 +1,11 @@
 """Spreading the pairs of a large group over the whole cluster."""
 
 from collections.abc import Sequence
-from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.plans.lineage import materialize_counting
 from cartlake.plans.shapes import join_summary
 from cartlake.session import shuffle_partitions
 
@@ -23,20 +23,35 @@ def tiled_join(left: DataFrame, right: DataFrame, group: Sequence[str], tile_row
 
     Callers prune their rows first wherever the result allows it; see `affinity`, `itemsets` and `similarity`.
     """
+    # A stated number of partitions is never coalesced, however few bytes they hold.
     tasks = shuffle_partitions(left.sparkSession)
-    width = F.least(F.ceil(F.col("count") / tile_rows), F.lit(isqrt(_TILES_PER_TASK * tasks))).cast("int")
-    sizes = left.select(*group).unionByName(right.select(*group)).groupBy(*group).count()
-    grids = sizes.where(F.col("count") > tile_rows).select(*group, width.alias("_width"))
+    sizes = side_sizes(left, right, group)
+    grids, large_groups = materialize_counting(_grids(sizes, group, tile_rows, _TILES_PER_TASK * tasks))
+    if not large_groups:
+        return left.repartition(tasks, *group).join(right.repartition(tasks, *group), list(group))
     tile = [*group, "_row", "_column"]
 
     def spread(rows: DataFrame, fixed: str, repeated: str) -> DataFrame:
-        tiles = F.coalesce("_width", F.lit(1))
         placed = join_summary(rows, grids, group, "left").select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), tiles).cast("int").alias(fixed),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(repeated),
+            F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{fixed}s", F.lit(1))).alias(fixed),
+            F.expr(f"explode(sequence(0, coalesce({repeated}s, 1) - 1)) AS {repeated}"),
         )
-        # A stated number of partitions is never coalesced, however few bytes they hold.
         return placed.repartition(tasks, *tile)
 
     return spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile).drop("_row", "_column")
+
+
+def side_sizes(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group with its number of `left_rows` and `right_rows`."""
+    sides = left.selectExpr(*group, "true AS is_left").union(right.selectExpr(*group, "false"))
+    return sides.groupBy(*group).agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
+
+
+def _grids(sizes: DataFrame, group: Sequence[str], tile_rows: int, max_tiles: int) -> DataFrame:
+    """The `_rows` and `_columns` of tiles of each large group. Tiles grow where there would be too many."""
+    edge = F.greatest(F.lit(tile_rows), F.sqrt(F.col("left_rows") / max_tiles * F.col("right_rows")))
+    large = sizes.where(F.greatest("left_rows", "right_rows") > tile_rows).where("least(left_rows, right_rows) > 0")
+    return large.select(
+        *group, F.ceil(F.col("left_rows") / edge).alias("_rows"), F.ceil(F.col("right_rows") / edge).alias("_columns")
+    )

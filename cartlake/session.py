@@ -13,6 +13,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join needs no sorting where every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default encoding of times has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A name given twice does not make a JSON object unreadable: the last value counts.
@@ -26,6 +28,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 100 generated classes is less than a stream's batch or a run of reports uses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 CONCURRENT_ACTIONS = 8

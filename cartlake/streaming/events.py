@@ -53,7 +53,7 @@ def stream_enriched_events(
 ) -> DataFrame:
     """Store each arriving event once, completed with its category, device and page address."""
     shop = Shop(spark, data_dir, output_dir)
-    distinct = without_retries(shop.stream("user_events", pacing.files_per_batch), pacing)
+    distinct = without_retries(events.shape_payload(shop.stream("user_events", pacing.files_per_batch)), pacing)
 
     # Joined per batch and not in the stream, where adaptive execution could not split a hot product.
     def changes_for(batch: DataFrame) -> dict[str, Change]:

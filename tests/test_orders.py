@@ -12,7 +12,7 @@ from cartlake.jobs import orders
 from cartlake.plans.ranking import exact_sample
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
-from tests.support.tables import assert_as_defined, at, bag, query, raw_records, read_rows, tuples, write_shop
+from tests.support.tables import assert_as_defined, at, bag, query, raw_records, tuples, write_shop
 
 
 def shop_with(folder: Path, price: str, requests: int) -> Path:
