@@ -1,4 +1,4 @@
-"""The command line: one command per job, with one option per keyword of its function."""
+"""The command line: one command per job, with one option per keyword of its function, and `tables`."""
 
 import argparse
 import inspect
@@ -8,8 +8,12 @@ from datetime import UTC, date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import SparkSession
+
+from cartlake.plans.lineage import scratch_space
 from cartlake.registry import JOBS, Job
 from cartlake.session import build_session
+from cartlake.sources.store import Store
 from cartlake.streaming.runner import Pacing
 
 
@@ -19,36 +23,50 @@ def moment(text: str) -> datetime:
 
 
 _CONVERTERS = {datetime: moment, date: date.fromisoformat}
+_SHOWN_CHARACTERS = 40
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cartlake", description="Spark jobs for an online shop.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(action=_run_job, job=job)
         command.add_argument("data_dir", help="folder of the shop's tables, or of a delivery")
         for parameter in _options_of(job):
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
-        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    command = commands.add_parser("tables", help="List the tables in an output folder and where their files lie.")
+    command.set_defaults(action=_list_tables)
+    command.add_argument("output_dir")
+    command.add_argument("--unused", action="store_true", help="list the folders that no table uses any more instead")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
     given = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
-    spark = build_session(given["master"])
-    job = JOBS[given["job"]]
-    result = job(spark, given["data_dir"], **_keywords(job, given))
-    if given["save"]:
-        result.write.parquet(given["save"])
-        result = spark.read.schema(result.schema).parquet(given["save"])
-    if given["show"]:
-        result.show(given["show"])
+    given["action"](build_session(), given)
+
+
+def _run_job(spark: SparkSession, given: dict) -> None:
+    with scratch_space(spark):
+        result = given["job"](spark, given["data_dir"], **_keywords(given["job"], given))
+        if given["save"]:
+            result.write.parquet(given["save"])
+            result = spark.read.schema(result.schema).parquet(given["save"])
+        if given["show"]:
+            result.show(given["show"], truncate=_SHOWN_CHARACTERS)
+
+
+def _list_tables(spark: SparkSession, given: dict) -> None:
+    store = Store(spark, given["output_dir"])
+    listing = ["\t".join([name, *table.folders, *table.recent]) for name, table in sorted(store.tables.items())]
+    for line in store.unused_folders() if given["unused"] else listing:
+        print(line)
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:

@@ -121,7 +121,9 @@ def broken_json_rule(document: Column, field: Field, strict_nulls: bool = False,
     return F.when(well_typed, by_value).when(absent, "required" if field.required else None).otherwise("type")
 
 
-def first_json_breach(document: Column, fields: Sequence[Field], strict_nulls: bool = False, inside: str = "") -> Column:
+def first_json_breach(
+    document: Column, fields: Sequence[Field], strict_nulls: bool = False, inside: str = ""
+) -> Column:
     """'<member>: <rule>' for the first member that breaks a rule, or null for a valid document."""
     checks = {field.name: broken_json_rule(document, field, strict_nulls, inside) for field in fields}
     return F.coalesce(*(F.concat(F.lit(f"{name}: "), broken) for name, broken in checks.items()))

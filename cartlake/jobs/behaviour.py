@@ -63,7 +63,9 @@ def browsing_paths(
     return browsing.paths(Shop(spark, data_dir).events, hops, start_product_id)
 
 
-def browsing_graph_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def browsing_graph_rank(
+    spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Score product pages by how much browsing flows into them (PageRank). The scores add up to 1."""
     return browsing.rank_pages(Shop(spark, data_dir).events, iterations, damping)
 

@@ -52,9 +52,8 @@ def _measure_table(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _measure_collection(rows: DataFrame, feed: Feed) -> DataFrame:
-    paths = [
-        path for field in feed.fields for path in [f"{field.name}.{inner.name}" for inner in field.members] or [field.name]
-    ]
+    paths = [field.name for field in feed.fields if not field.members]
+    paths += [f"{field.name}.{inner.name}" for field in feed.fields for inner in field.members]
     filled = F.array(*(F.struct(F.lit(path).alias("field_path"), F.count(path).alias("filled")) for path in paths))
     counted = rows.select(F.count("*").alias("documents"), F.inline(filled))
     return counted.select(F.lit(feed.table_name).alias("collection"), "field_path", "documents", "filled")

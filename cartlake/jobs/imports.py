@@ -79,15 +79,19 @@ def setup_and_import(
 def import_shop(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load a delivery as a shop's own tables, so that `output_dir` can be the `data_dir` of any batch job.
 
-    Returns the number of rows read back from each table.
+    Addresses and payments are nested into their user and order, or quarantined if that was not loaded. Returns
+    the number of rows read back from each table.
     """
     shop = Shop(spark, data_dir, output_dir)
     load = Import(shop, "delivery", *feeds.CSV_FEEDS, *feeds.DOCUMENT_FEEDS)
-    tables = relational.nest({feed.table_name: load.rows(feed).select(*feed.columns) for feed in feeds.CSV_FEEDS})
+    flat = {feed.table_name: load.rows(feed).select(*feed.columns) for feed in feeds.CSV_FEEDS}
+    tables = relational.nest(flat)
     tables["product_catalog"] = relational.catalog_from_documents(load.rows(feeds.CATALOG_DOCUMENTS))
     stored_events = load.changes[load.stored_as(feeds.EVENT_DOCUMENTS)]
     load.changes = {shop_table(name): Replace(rows) for name, rows in tables.items()}
     load.changes[shop_table("user_events")] = stored_events
+    for entries, owners, owner in (("addresses", "users", "user_id"), ("payments", "orders", "order_id")):
+        load.changes[f"quarantine/unowned_{entries}"] = Replace(flat[entries].join(flat[owners], owner, "left_anti"))
     load.commit()
     return quality.row_counts(shop.tables([*tables, "user_events"]))
 

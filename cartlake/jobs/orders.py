@@ -13,21 +13,24 @@ from cartlake.functions.times import instant
 from cartlake.model.business import AS_OF
 from cartlake.model.feeds import ORDER_REQUESTS, RETURN_REQUESTS, Feed
 from cartlake.model.tables import TABLES
-from cartlake.operators import checkout, maintenance
+from cartlake.operators import bookings, checkout, maintenance
 from cartlake.operators.records import Screening
 from cartlake.plans.lineage import materialize
 from cartlake.plans.ranking import exact_sample
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Append, Change, Replace, Store
+from cartlake.sources.store import Append, Change, Replace, Store, Upsert
 
 ORDER_DECISIONS = "orders/decisions"
 ORDER_HEADERS = "orders/headers"
 ORDER_LINES = "orders/lines"
 ORDER_PAYMENTS = "orders/payments"
 REGISTERED_ORDERS = "orders/registered"
+BOOKED_ORDERS = "orders/booked"
 RETURN_DECISIONS = "returns/decisions"
 RETURNED_LINES = "returns/lines"
 
+_REGISTERED_COLUMNS = ("request_id", "user_id", "order_date", "status", "shipping_option")
+
 
 def place_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Price order requests with tax and shipping, and store header, lines and payment together or not at all.
@@ -56,10 +59,10 @@ def register_new_orders(
     """
     shop = Shop(spark, data_dir, output_dir)
     requests, changes = _undecided(shop, ORDER_REQUESTS, REGISTERED_ORDERS)
-    copied = ["request_id", "user_id", "order_date", "status", "shipping_option"]
-    numbered = maintenance.with_next_ids(requests.select(*copied, "record_no"), shop.orders, "order_id", ["record_no"])
+    requests = requests.select(*_REGISTERED_COLUMNS, "record_no")
+    numbered = maintenance.with_next_ids(requests, shop.orders, "order_id", ["record_no"])
     orders = maintenance.with_defaults(numbered, TABLES["shop_orders"], instant(as_of))
-    changes[REGISTERED_ORDERS] = Append(numbered.select("order_id", *copied))
+    changes[REGISTERED_ORDERS] = Append(numbered.select("order_id", *_REGISTERED_COLUMNS))
     changes[shop_table("shop_orders")] = Append(orders, base=shop.files("shop_orders"))
     shop.output.commit(changes)
     return shop.output.read(REGISTERED_ORDERS)
@@ -70,15 +73,56 @@ def compute_refunds(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
     Returns the outcome of every request: 'unknown_line', 'not_delivered', 'already_returned' or 'refund'.
     """
+    return _refund(Shop(spark, data_dir, output_dir)).read(RETURN_DECISIONS)
+
+
+def book_placed_orders(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Place any new order requests and enter them in the shop's own tables, where reports see them.
+
+    One commit adds each order with its payment and lines and, if it counts as a sale, takes its units out of stock.
+    An order keeps the id that it has been registered with. Returns every placed order with its `order_id`, which
+    stays null for one whose amounts are too large for the tables.
+    """
     shop = Shop(spark, data_dir, output_dir)
-    requests, changes = _undecided(shop, RETURN_REQUESTS, RETURN_DECISIONS)
-    returned = shop.return_items.select("order_item_id")
-    returned = returned.union(shop.output.read_or_empty(RETURNED_LINES, returned).select("order_item_id"))
-    decided = materialize(checkout.decide_returns(requests, shop.order_items, shop.orders, returned))
-    changes[RETURN_DECISIONS] = Append(decided.drop("order_id", "user_id", "reason"))
-    changes[RETURNED_LINES] = Append(decided.where("outcome = 'refund'").drop("outcome"))
-    shop.output.commit(changes)
-    return shop.output.read(RETURN_DECISIONS)
+    store = _place(shop)
+    headers = bookings.fitting(store.read(ORDER_HEADERS), store.read(ORDER_LINES))
+    if BOOKED_ORDERS in store:
+        headers = headers.join(store.read(BOOKED_ORDERS), "request_id", "left_anti")
+    registered = store.read_or_empty(REGISTERED_ORDERS, headers.selectExpr("0L AS order_id", *_REGISTERED_COLUMNS))
+    unregistered = headers.join(registered, "request_id", "left_anti")
+    numbered = maintenance.with_next_ids(unregistered, shop.orders, "order_id", ["request_id"])
+    headers = numbered.unionByName(headers.join(registered.select("request_id", "order_id"), "request_id"))
+    orders = bookings.order_rows(headers, store.read(ORDER_PAYMENTS), shop.orders, instant(as_of))
+    lines = bookings.line_rows(headers, store.read(ORDER_LINES), shop.order_items)
+    stock = bookings.after_sales(shop.products, headers, lines, instant(as_of))
+    store.commit(
+        {
+            REGISTERED_ORDERS: Append(numbered.select(*registered.columns)),
+            BOOKED_ORDERS: Append(headers.select("request_id", "order_id")),
+            shop_table("shop_orders"): Upsert(orders, ["order_id"], base=shop.files("shop_orders")),
+            shop_table("order_items"): Append(lines, base=shop.files("order_items")),
+            shop_table("products"): Upsert(stock, ["product_id"], base=shop.files("products")),
+        }
+    )
+    placed = store.read(ORDER_HEADERS).select("request_id", "user_id", "total_amount")
+    return placed.join(store.read(BOOKED_ORDERS), "request_id", "left")
+
+
+def book_refunds(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Decide any new return requests, and enter each refunded line in the shop's returns as a return of its own.
+
+    Returns the rows that this run has added.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    booked = shop.return_items.select("order_item_id").distinct()
+    refunded = _refund(shop).read(RETURNED_LINES).join(booked, "order_item_id", "left_anti")
+    added = bookings.return_rows(refunded, shop.return_items, instant(as_of))
+    shop.output.commit({shop_table("return_items"): Append(added, base=shop.files("return_items"))})
+    return added
 
 
 def reprice_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +163,14 @@ def _place(shop: Shop) -> Store:
     changes[ORDER_PAYMENTS] = Append(placed.payments)
     shop.output.commit(changes)
     return shop.output
+
+
+def _refund(shop: Shop) -> Store:
+    requests, changes = _undecided(shop, RETURN_REQUESTS, RETURN_DECISIONS)
+    returned = shop.return_items.select("order_item_id")
+    returned = returned.union(shop.output.read_or_empty(RETURNED_LINES, returned).select("order_item_id"))
+    decided = materialize(checkout.decide_returns(requests, shop.order_items, shop.orders, returned))
+    changes[RETURN_DECISIONS] = Append(decided.drop("order_id", "user_id", "reason"))
+    changes[RETURNED_LINES] = Append(decided.where("outcome = 'refund'").drop("outcome"))
+    shop.output.commit(changes)
+    return shop.output

@@ -118,7 +118,7 @@ def bought_with_headphones(
     If no name holds the text, the whole category stands in; with `strict`, there are no rows instead.
     """
     shop = Shop(spark, data_dir)
-    shelf = shop.categories.where(F.col("category_name") == category).selectExpr("category_id", "category_name AS shelf")
+    shelf = shop.categories.selectExpr("category_id", "category_name AS shelf").where(F.col("shelf") == category)
     lines = graph.ordered_lines(shop.orders, shop.order_items)
     counts = recommendations.count_bought_with(lines, shop.users, shop.products, shelf, name_contains, strict)
     named = recommendations.with_names(counts.select("product_id", "co_purchase_count"), shop.products)

@@ -18,7 +18,8 @@ WITH existing(parent, value) AS (
     UNION ALL SELECT 'cart_items', 'product_id', 'product', product_id FROM cart_items
     UNION ALL SELECT 'shop_orders', 'user_id', 'user', user_id FROM shop_orders
     UNION ALL SELECT 'shop_orders', 'shipping_address_id', 'address', shipping_address_id FROM shop_orders
-    UNION ALL SELECT 'shop_orders', 'billing_address_id', 'address', unnest(payments).billing_address_id FROM shop_orders
+    UNION ALL SELECT 'shop_orders', 'billing_address_id', 'address', unnest(payments).billing_address_id
+              FROM shop_orders
     UNION ALL SELECT 'order_items', 'order_id', 'order', order_id FROM order_items
     UNION ALL SELECT 'order_items', 'product_id', 'product', product_id FROM order_items
     UNION ALL SELECT 'return_items', 'order_id', 'order', order_id FROM return_items

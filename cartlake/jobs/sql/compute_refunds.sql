@@ -1,15 +1,4 @@
-WITH requests AS (
-    SELECT record_no, TRY_CAST(doc ->> 'request_id' AS BIGINT) AS request_id,
-           TRY_CAST(doc ->> 'order_item_id' AS BIGINT) AS order_item_id,
-           TRY_CAST(doc ->> 'fee_rate' AS DECIMAL(18, 12)) AS fee_rate
-    FROM {{_json_records}}
-    WHERE feed = 'return_requests'
-      AND request_id IS NOT NULL AND json_type(doc, 'request_id') LIKE '%BIGINT'
-      AND order_item_id IS NOT NULL AND json_type(doc, 'order_item_id') LIKE '%BIGINT'
-      AND fee_rate IN (0, 0.1, 0.15) AND json_type(doc, 'fee_rate') <> 'VARCHAR'
-      AND coalesce(json_type(doc, 'reason') IN ('VARCHAR', 'NULL'), true)
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY record_no) = 1
-), decided AS (
+WITH requests AS {{_return_requests}}, decided AS (
     SELECT request_id, r.order_item_id, product_id, quantity, subtotal,
            round(subtotal::DECIMAL(20, 2) * fee_rate, 2)::DECIMAL(10, 2) AS fee,
            CASE WHEN i.order_item_id IS NULL THEN 'unknown_line'

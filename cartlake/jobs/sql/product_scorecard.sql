@@ -2,9 +2,11 @@ WITH measured AS (
     SELECT product_id, category_id, stock_quantity,
            (SELECT count(*) FROM {{_views}} WHERE product_id = p.product_id) AS view_count,
            (SELECT count(DISTINCT cart_id) FROM cart_items WHERE product_id = p.product_id) AS cart_count,
-           (SELECT coalesce(sum(quantity), 0)::BIGINT FROM {{_sold_lines}} WHERE product_id = p.product_id) AS units_sold,
+           (SELECT coalesce(sum(quantity), 0)::BIGINT FROM {{_sold_lines}} WHERE product_id = p.product_id)
+               AS units_sold,
            (SELECT coalesce(sum(subtotal), 0) FROM {{_sold_lines}} WHERE product_id = p.product_id) AS revenue,
-           (SELECT coalesce(sum(quantity), 0)::BIGINT FROM return_items WHERE product_id = p.product_id) AS units_returned
+           (SELECT coalesce(sum(quantity), 0)::BIGINT FROM return_items WHERE product_id = p.product_id)
+               AS units_returned
     FROM products p
 )
 SELECT *,

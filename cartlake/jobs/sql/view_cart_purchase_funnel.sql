@@ -10,7 +10,8 @@ WITH viewed AS (
     FROM viewed v
 ), bought AS (
     SELECT *, EXISTS (FROM {{_sold_lines}} s
-                      WHERE s.user_id = c.user_id AND s.product_id = c.product_id AND order_date >= carted_at) AS is_bought
+                      WHERE s.user_id = c.user_id AND s.product_id = c.product_id
+                        AND order_date >= carted_at) AS is_bought
     FROM carted c
 )
 SELECT category_id, category_name, count(*) AS viewed_pairs, count(carted_at) AS carted_pairs,

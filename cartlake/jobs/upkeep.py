@@ -124,7 +124,9 @@ def _account_for_users(dormant: DataFrame, deletion: maintenance.Deletion, retur
     )
     returns = return_items.groupBy("user_id").agg(F.count_distinct("return_id").alias("blocking_returns"))
     sessions = deletion.deleted["user_sessions"].groupBy(user).agg(F.count("*").alias("deleted_sessions"))
-    joined = dormant.join(blocking, "user_id", "left").join(returns, "user_id", "left").join(sessions, "user_id", "left")
+    joined = dormant
+    for counts in (blocking, returns, sessions):
+        joined = joined.join(counts, "user_id", "left")
     return joined.fillna(0).selectExpr(
         "user_id",
         "coalesce(outcome, 'deleted') AS outcome",

@@ -164,7 +164,8 @@ def search_click_through(events: DataFrame) -> DataFrame:
 
 def shape_payload(events: DataFrame) -> DataFrame:
     """Keep only the payload of each event's own type, and none of what `enrich` knows better than the client."""
-    own = (F.when(F.col("event_type") == kind, F.col(f"payload.{name}")).alias(name) for name, kind in _OWN_TYPE.items())
+    payload, event_type = F.col("payload"), F.col("event_type")
+    own = (F.when(event_type == own_type, payload[name]).alias(name) for name, own_type in _OWN_TYPE.items())
     return events.select("event_id", "user_id", "event_type", "event_time", "product_id", "session_id", *own)
 
 

@@ -155,5 +155,6 @@ def co_purchase_edges(order_baskets: DataFrame, weight: Column | None = None) ->
 def with_added_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The stored frequently-bought-with edges that `added` touches, and its new ones, after adding its counts."""
     ends, counts = ["product_id", "other_product_id"], ["co_purchase_count", "added_count"]
-    both = stored.join(added, ends, "left_semi").unionByName(added.withColumn("added_count", F.col("co_purchase_count")))
+    increments = added.withColumn("added_count", F.col("co_purchase_count"))
+    both = stored.join(added, ends, "left_semi").unionByName(increments)
     return both.groupBy(*ends).agg(*(F.sum(name).alias(name) for name in counts)).where("co_purchase_count > 0")

@@ -24,8 +24,12 @@ def with_defaults(rows: DataFrame, fields: Sequence[Field], now: Column) -> Data
 
 def with_next_ids(rows: DataFrame, existing: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Give new rows consecutive ids, in the given order, after the greatest `key` in `existing`."""
-    highest = existing.select(F.coalesce(F.max(key), F.lit(0))).scalar()
-    return number_rows(rows, order, key).withColumn(key, F.col(key) + highest)
+    return number_rows(rows, order, key).withColumn(key, F.col(key) + highest_id(existing, key))
+
+
+def highest_id(existing: DataFrame, key: str) -> Column:
+    """The greatest `key` in use, or 0, as a value for any other query."""
+    return existing.select(F.coalesce(F.max(key), F.lit(0))).scalar()
 
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
@@ -107,7 +111,9 @@ def unlink_addresses(orders: DataFrame, deleted_users: DataFrame, remaining_user
     def cleared(link: Column) -> Column:
         return F.when(~F.array_contains("gone", link), link)
 
-    payments = F.transform("payments", lambda paid: paid.withField("billing_address_id", cleared(paid.billing_address_id)))
+    payments = F.transform(
+        "payments", lambda payment: payment.withField("billing_address_id", cleared(payment["billing_address_id"]))
+    )
     return affected.withColumns({"shipping_address_id": cleared(F.col("shipping_address_id")), "payments": payments})
 
 

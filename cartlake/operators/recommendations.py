@@ -27,10 +27,13 @@ def count_bought_with(
     No path is built: each distinct purchase counts as often as its buyer has other targets. That is worked out
     for both kinds of target in one pass, and the choice between them is made on the small result.
     """
-    shelved = products.select("product_id", "category_id", F.col("product_name").contains(name_contains).alias("is_named"))
+    is_named = F.col("product_name").contains(name_contains).alias("is_named")
+    shelved = products.select("product_id", "category_id", is_named)
     distinct = lines.join(users, "user_id", "left_semi").distinct()
     purchases = distinct.join(shelved, "product_id").join(shelves, "category_id", "left")
-    reach = purchases.groupBy("user_id", "shelf").agg(F.count("shelf").alias("on_shelf"), F.count_if("is_named").alias("named"))
+    reach = purchases.groupBy("user_id", "shelf").agg(
+        F.count("shelf").alias("on_shelf"), F.count_if("is_named").alias("named")
+    )
     paths = (
         purchases.withColumnRenamed("shelf", "own_shelf")
         .join(reach.where("named > 0" if strict else "on_shelf > 0"), "user_id")

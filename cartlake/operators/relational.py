@@ -20,6 +20,9 @@ _SAME_SHAPE = {
 }
 RELATIONAL_TABLES = ("shop_users", *_SAME_SHAPE.values(), "shop_orders", "return_items")
 
+# A list is part of one row, and a row has to fit into the memory of a task.
+MAX_LIST_ENTRIES = 1_000_000
+
 
 def flatten(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The twelve flat tables, in the columns of their feeds. Nothing is validated or dropped."""
@@ -40,10 +43,15 @@ def flatten(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def nest(flat: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The shop's tables from flat ones. An address or payment whose owner is missing has no place in them."""
+    """The shop's tables from flat ones. An address or payment whose owner is missing has no place in them.
+
+    The entries are counted before any list is built, and an owner with over `MAX_LIST_ENTRIES` is an error.
+    """
 
     def with_entries(owners: str, owner: str, name: str) -> DataFrame:
         owned = flat[name].join(flat[owners], owner, "left_semi")
+        if crowded := owned.groupBy(owner).count().where(F.col("count") > MAX_LIST_ENTRIES).first():
+            raise ValueError(f"The {owner} {crowded[owner]} has {crowded['count']} {name}, too many for one row.")
         entry = F.struct(*(column for column in flat[name].columns if column != owner))
         lists = owned.groupBy(owner).agg(F.sort_array(F.collect_list(entry)).alias(name))
         return flat[owners].join(lists, owner, "left")
@@ -66,7 +74,8 @@ def catalog_from_documents(documents: DataFrame) -> DataFrame:
     """Free-form catalog documents in the columns of the catalog table."""
 
     def typed(variant: Column) -> Column:
-        return F.struct(*(exact_member(variant, field.name, field.kind).alias(field.name) for field in VARIANTS.members))
+        members = (exact_member(variant, field.name, field.kind).alias(field.name) for field in VARIANTS.members)
+        return F.struct(*members)
 
     return documents.select(
         "product_id",

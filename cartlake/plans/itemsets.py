@@ -44,7 +44,8 @@ def _frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
     """The frequent items of all but the largest baskets, each with the bits of the largest that hold it."""
     set_aside = min(min_support - 1, _MAX_SET_ASIDE)
     largest = top(baskets.groupBy("basket").count(), [F.desc("count"), "basket"], set_aside)
-    marked = baskets.join(F.broadcast(largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")), "basket", "left")
+    bits = largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
+    marked = baskets.join(F.broadcast(bits), "basket", "left")
     frequent = (
         marked.groupBy("item")
         .agg(F.count("*").alias("support"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("large_baskets"))

@@ -20,17 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlake-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{_scratch.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Discard whatever the block materializes, so that a long-running application does not pile up files."""
@@ -50,7 +45,7 @@ def materialize(
     Compared with `checkpoint()`, Parquet lets later steps skip columns and tells the optimizer the true size.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "rows")
+    folder = f"{_scratch.get() or shared_folder(spark)}/rows-{uuid4().hex}"
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 

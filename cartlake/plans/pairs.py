@@ -45,7 +45,8 @@ def tiled_join(left: DataFrame, right: DataFrame, group: Sequence[str], tile_row
 def side_sizes(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group with its number of `left_rows` and `right_rows`."""
     sides = left.selectExpr(*group, "true AS is_left").union(right.selectExpr(*group, "false"))
-    return sides.groupBy(*group).agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
+    is_left = F.col("is_left")
+    return sides.groupBy(*group).agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
 
 
 def _grids(sizes: DataFrame, group: Sequence[str], tile_rows: int, max_tiles: int) -> DataFrame:

@@ -54,7 +54,8 @@ def find_ancestors(links: DataFrame) -> DataFrame:
     Each pair comes once, with its fewest steps, so loops are harmless. Every pass doubles the reach.
     """
     parents = links.join(links.selectExpr("node AS parent"), "parent", "left_semi").where("node != parent")
-    reached = links.selectExpr("node", "node AS ancestor", "0 AS steps").union(parents.selectExpr("node", "parent", "1"))
+    starts = links.selectExpr("node", "node AS ancestor", "0 AS steps")
+    reached = starts.union(parents.selectExpr("node", "parent", "1"))
     reach = 1
     while True:
         furthest = reached.where(F.col("steps") == reach).selectExpr("node", "ancestor AS via")
@@ -145,7 +146,8 @@ def _flows(nodes: DataFrame, edges: DataFrame, node_count: int, edges_per_part:
         F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_part).cast("int").alias("parts")
     )
     pool, pool_parts = F.lit(None), F.lit(node_count // edges_per_part + 1)
-    shares = join_summary(edges, outgoing, ["source"]).selectExpr("source", "parts", "target", "weight / total AS share")
+    shares = join_summary(edges, outgoing, ["source"])
+    shares = shares.selectExpr("source", "parts", "target", "weight / total AS share")
     shares = shares.union(nodes.select(pool, pool_parts, "node", F.lit(1 / node_count)))
     shares = join_summary(shares, outgoing.selectExpr("source AS target", "parts AS target_parts"), ["target"], "left")
     # Whatever reaches a dead end is counted in the pool as well. The pool always has a flow into itself, if only

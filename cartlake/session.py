@@ -2,23 +2,27 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-JOB_SETTINGS = {
+REQUIRED_SETTINGS = {
     # Days, months and hours are UTC throughout.
     "spark.sql.session.timeZone": "UTC",
+    # A name given twice does not make a JSON object unreadable: the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Joins on a hot user or product are split at run time, even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+PREFERRED_SETTINGS = {
     # A join needs no sorting where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default encoding of times has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A name given twice does not make a JSON object unreadable: the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own case tables are enough for lower(), and spare each executor seconds of start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
@@ -36,12 +40,20 @@ CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `JOB_SETTINGS`. Jobs do this themselves; call it before using operators on their own."""
-    for name, value in JOB_SETTINGS.items():
+    """Apply the settings that jobs need. They do so themselves; call this before using operators on their own."""
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session has not been given."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("cartlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
@@ -61,5 +73,5 @@ def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
     if len(items) <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

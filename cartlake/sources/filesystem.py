@@ -20,6 +20,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(name))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths of whatever matches the pattern."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._hadoop_path(pattern))]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(name))
         try:

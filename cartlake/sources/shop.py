@@ -1,7 +1,9 @@
 """A job's view of its input tables and of the store that it writes to."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 from cartlake.model.feeds import Feed
 from cartlake.model.fields import ddl
 from cartlake.model.tables import TABLES, columns_of
-from cartlake.plans.lineage import new_folder
+from cartlake.plans.lineage import shared_folder
 from cartlake.session import configure
 from cartlake.sources.delivery import read_delivery
 from cartlake.sources.store import Store, Table
 
+log = logging.getLogger(__name__)
+
 
 def shop_table(name: str) -> str:
     """The name under which a store holds a new version of one of the shop's own tables."""
@@ -35,7 +39,9 @@ class Shop:
 
     @cached_property
     def output(self) -> Store:
-        self._output_dir = self._output_dir or new_folder(self.spark, "output")
+        if not self._output_dir:
+            self._output_dir = f"{shared_folder(self.spark)}/output-{uuid4().hex}"
+            log.info("Writing to %s.", self._output_dir)
         return Store(self.spark, self._output_dir)
 
     users = property(lambda self: self.table("shop_users"))

@@ -165,10 +165,15 @@ class Store:
 
     def new_folder(self, name: str) -> str:
         """An unused path for a new version of `name`."""
-        return self.folder.path(f"data/{name}/{uuid4().hex}")
+        return self.folder.path(f"data/{name.replace('/', '.')}/{uuid4().hex}")
 
-    def commit(self, changes: Mapping[str, Change], notes: Mapping[str, object] | None = None) -> None:
-        """Apply all changes or none. `notes` are small JSON values that become visible along with them."""
+    def unused_folders(self) -> list[str]:
+        """Replaced versions and the remains of failed jobs. They can be removed while no job uses the store."""
+        used = {folder for table in self.tables.values() for folder in table.folders + table.recent}
+        return sorted(set(self.folder.glob("data/*/*")).difference(used, self.notes.values()))
+
+    def commit(self, changes: Mapping[str, Change], notes: Mapping[str, str | int] | None = None) -> None:
+        """Apply all changes or none. `notes`, such as a stream's progress, become visible along with them."""
         before = {name: self.tables.get(name) for name in changes}
         written = run_concurrently(
             self.spark, lambda name: changes[name].write(self.new_folder(name), before[name]), changes
@@ -186,7 +191,7 @@ class Store:
         self.commit({name: change})
         return self.read(name)
 
-    def _publish(self, tables: dict[str, Table], notes: dict[str, object]) -> bool:
+    def _publish(self, tables: dict[str, Table], notes: dict[str, str | int]) -> bool:
         text = json.dumps({"tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes})
         if not self.folder.create_text(_commit_file(self.version + 1), text):
             return False

@@ -83,7 +83,8 @@ def stream_product_sync(
         arrived = admit(store, batch, PRODUCT_CHANGES)
         touched = arrived.accepted.union(arrived.displaced).select("product_id").distinct()
         earlier = store.read_or_empty(ledger_of(PRODUCT_CHANGES), arrived.accepted)
-        standing = join_summary(earlier, touched, _PRODUCT, "left_semi").join(arrived.displaced, "change_id", "left_anti")
+        earlier = join_summary(earlier, touched, _PRODUCT, "left_semi")
+        standing = earlier.join(arrived.displaced, "change_id", "left_anti")
         latest = maintenance.latest_changes(arrived.accepted.unionByName(standing), "product_id")
         documents = store.read(SYNCED_CATALOG).join(touched, "product_id", "left_semi")
         stale = touched.select(cache_key(PRODUCT_KEY, "product_id").alias("cache_key"))

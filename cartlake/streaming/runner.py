@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.functions.times import instant
 from cartlake.plans.lineage import materialize, scratch_space
+from cartlake.session import prefer
 from cartlake.sources.store import Change, Store
 
 # State outgrows the heap, so it is kept on disk and only its changes are checkpointed, unless set otherwise.
@@ -116,8 +117,7 @@ def _checkpoint(name: str) -> str:
 
 def _run(store: Store, pacing: Pacing, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run the queries until all have caught up. If one fails, the others are stopped and its error is raised."""
-    for setting, value in _STATE_SETTINGS.items():
-        store.spark.conf.set(setting, store.spark.conf.get(setting, value))
+    prefer(store.spark, _STATE_SETTINGS)
     seconds = pacing.interval_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     running: list[StreamingQuery] = []

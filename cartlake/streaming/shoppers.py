@@ -86,7 +86,8 @@ def stream_recent_views(
         views = batch.selectExpr("user_id", "product_id", "event_time AS last_viewed")
         # Kept apart from the lists, because a late view can close the gap that had emptied one.
         latest = materialize(activity.latest_products(_with_stored(store, _LATEST_VIEWS, views, _USER), k))
-        lists = activity.since_start_of(activity.live_sessions(spells, RECENT_VIEWS_LIFETIME, now), latest, "last_viewed")
+        live = activity.live_sessions(spells, RECENT_VIEWS_LIFETIME, now)
+        lists = activity.since_start_of(live, latest, "last_viewed")
         lists = lists.withColumn("cache_key", cache_key(RECENT_VIEWS_KEY, "user_id"))
         is_idle = (F.col("view_rank") == 1) & (F.col("last_viewed") < now - RECENT_VIEWS_LIFETIME)
         outdated = _users_of(batch, store.read_or_empty(RECENT_VIEWS, lists).where(is_idle))
@@ -96,7 +97,8 @@ def stream_recent_views(
             RECENT_VIEWS: Upsert(lists, _USER, cleared=outdated),
         }
 
-    commit_batches(store, pacing, RECENT_VIEWS, events.page_views(_user_events(shop, pacing), "product_id"), changes_for)
+    arriving = events.page_views(_user_events(shop, pacing), "product_id")
+    commit_batches(store, pacing, RECENT_VIEWS, arriving, changes_for)
     return store.read(RECENT_VIEWS).drop("cache_key")
 
 

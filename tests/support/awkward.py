@@ -8,7 +8,10 @@ from random import Random
 from cartlake.model import business
 from tests.support.tables import at, raw_records
 
-TEXTS = ["", " ", "plain", ' padded, "quoted" ', "two\nlines", "cr\r\nlf", "back\\slash\\", "Ünï 🎁", "#note", '"', "null"]
+TEXTS = [
+    *("", " ", "plain", ' padded, "quoted" ', "two\nlines", "cr\r\nlf"),
+    *("back\\slash\\", "Ünï 🎁", "#note", '"', "null"),
+]
 
 # The cutoffs of the jobs, around which the times cluster.
 _CUTOFFS = [at(day) for day in ("2025-01-01", "2025-03-01", "2025-09-01", "2026-01-30", "2026-02-01")]
@@ -51,7 +54,8 @@ class _Dice(Random):
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     dice = _Dice(seed)
-    tables = _people(dice) | _goods(dice) | _trade(dice) | {"user_events": _events(dice), "inbound_records": _inbound(dice)}
+    tables = _people(dice) | _goods(dice) | _trade(dice)
+    tables |= {"user_events": _events(dice), "inbound_records": _inbound(dice)}
     for rows in tables.values():
         dice.shuffle(rows)
     return tables
@@ -155,7 +159,12 @@ def _trade(dice: _Dice) -> dict[str, list[dict]]:
         for n in range(1, 51)
     ]
     cart_items = [
-        {"cart_item_id": n, "cart_id": dice.key(50), "product_id": dice.key(24), "quantity": dice.choice([1, 2, 0, -1, 999])}
+        {
+            "cart_item_id": n,
+            "cart_id": dice.key(50),
+            "product_id": dice.key(24),
+            "quantity": dice.choice([1, 2, 0, -1, 999]),
+        }
         for n in range(1, 161)
     ]
     orders = [
@@ -199,7 +208,13 @@ def _trade(dice: _Dice) -> dict[str, list[dict]]:
         }
         for n in range(1, 31)
     ]
-    return dict(carts=carts, cart_items=cart_items, shop_orders=orders, order_items=order_items, return_items=return_items)
+    return {
+        "carts": carts,
+        "cart_items": cart_items,
+        "shop_orders": orders,
+        "order_items": order_items,
+        "return_items": return_items,
+    }
 
 
 def _events(dice: _Dice) -> list[dict]:
@@ -242,7 +257,9 @@ def _inbound(dice: _Dice) -> list[dict]:
         return message(
             request_id=dice.key(90),
             user_id=dice.key(30),
-            order_date=dice.choice([None, "2026-02-28T23:30:00.25-02:00", "2026-02-28T10:00:00", "2026-02-28T10:00:00Z"]),
+            order_date=dice.choice(
+                [None, "2026-02-28T23:30:00.25-02:00", "2026-02-28T10:00:00", "2026-02-28T10:00:00Z"]
+            ),
             status=dice.pick(*business.ORDER_STATUSES),
             shipping_option=dice.choice(business.SHIPPING_OPTIONS),
             payment_method=dice.choice(business.PAYMENT_METHODS),
@@ -264,14 +281,18 @@ def _inbound(dice: _Dice) -> list[dict]:
         )
 
     def return_request() -> str | None:
-        return message(request_id=dice.key(90), order_item_id=dice.key(600), fee_rate=dice.choice([0, 0.1, 0.15, 0.101]))
+        rates = [0, 0.1, 0.15, 0.101]
+        return message(request_id=dice.key(90), order_item_id=dice.key(600), fee_rate=dice.choice(rates))
+
+    def catalog_document() -> str | None:
+        return message(product_id=dice.key(90), category="x", attributes={}, variants=[], tags=[])
 
     makers = {
         "order_requests": order_request,
         "product_changes": product_change,
         "return_requests": return_request,
         "inventory_counters": lambda: message(product_id=dice.key(26), counter=dice.choice([0, 4, 5, -(2**31)])),
-        "product_catalog.json": lambda: message(product_id=dice.key(90), category="x", attributes={}, variants=[], tags=[]),
+        "product_catalog.json": catalog_document,
     }
     return [
         record

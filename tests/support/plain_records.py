@@ -12,7 +12,14 @@ from cartlake.model.fields import Field
 
 FEEDS = {feed.name: feed for feed in (*feeds.CSV_FEEDS, *feeds.DOCUMENT_FEEDS, *feeds.MESSAGE_FEEDS)}
 _LIMITS = {fields.ID: 2**63, fields.INT: 2**31}
-_JSON_TYPES = {fields.TEXT: str, fields.TIME: str, fields.ID: int, fields.INT: int, fields.OBJECT: dict, fields.ARRAY: list}
+_JSON_TYPES = {
+    fields.TEXT: str,
+    fields.TIME: str,
+    fields.ID: int,
+    fields.INT: int,
+    fields.OBJECT: dict,
+    fields.ARRAY: list,
+}
 
 
 @dataclass

@@ -83,7 +83,7 @@ def assert_as_defined(result: DataFrame | pa.Table, job: str, folder: Path) -> N
     """The result has the columns, types and rows of the job's SQL."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = query(folder, defining_sql(job))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(actual) == bag(expected), f"extra: {bag(actual) - bag(expected)}, lost: {bag(expected) - bag(actual)}"
 
 

@@ -29,3 +29,18 @@ def test_a_job_is_run_shown_and_saved(spark, awkward_dir, tmp_path, capsys):
     main(["stream_view_counters", str(awkward_dir), "--output-dir", output, "--files-per-batch", "1", "--save", saved])
     assert "page_views:1" in capsys.readouterr().out
     assert_as_defined(spark.read.parquet(saved), "stream_view_counters", awkward_dir)
+
+
+def test_tables_and_their_replaced_versions_are_listed(spark, awkward_dir, output_dir, capsys):
+    def listed(*options: str) -> list[str]:
+        main(["tables", output_dir, *options])
+        return capsys.readouterr().out.split()
+
+    versions = []
+    for _ in range(2):
+        main(["warm_session_cache", str(awkward_dir), "--output-dir", output_dir, "--show", "0"])
+        name, folder = listed()
+        versions.append(folder)
+    assert name == "cache/sessions"
+    assert_as_defined(spark.read.parquet(versions[1]), "warm_session_cache", awkward_dir)
+    assert listed("--unused") == versions[:1]

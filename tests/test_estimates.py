@@ -27,18 +27,22 @@ def crowd(tmp_path_factory) -> tuple[Path, list[dict]]:
             "event_type": dice.choice(["page_view", "search"]),
             "event_time": dice.choice(times),
             "product_id": int(dice.paretovariate(1)),
-            "payload": {"time_spent_seconds": dice.randrange(9999), "search_term": f" T{int(dice.paretovariate(0.06))}"},
+            "payload": {
+                "time_spent_seconds": dice.randrange(9999),
+                "search_term": f" T{int(dice.paretovariate(0.06))}",
+            },
         }
         for n in range(1000, 150_000)
     ]
-    return write_shop(tmp_path_factory.mktemp("crowd"), user_events=events), [*{e["event_id"]: e for e in events}.values()]
+    distinct = {event["event_id"]: event for event in events}
+    return write_shop(tmp_path_factory.mktemp("crowd"), user_events=events), list(distinct.values())
 
 
 def test_unique_viewers_are_close(spark, crowd):
     shop, events = crowd
     viewers = defaultdict(set)
     for event in events:
-        if event["event_type"] == "page_view" and None not in (event["user_id"], event["product_id"], event["event_time"]):
+        if event["event_type"] == "page_view" and None not in map(event.get, ("user_id", "product_id", "event_time")):
             for period in ("all", f"{event['event_time']:%Y-%m}"):
                 viewers[event["product_id"], period].add(event["user_id"])
     estimates = {(product, period): n for product, period, n in tuples(behaviour.approx_unique_viewers(spark, shop))}
@@ -111,7 +115,9 @@ def test_recommendations_are_new_complete_and_measured(request, spark, shop, out
 
 def test_the_cart_model_beats_the_rate_per_device(spark, sample_dir, output_dir):
     def area_under_curve(scores: dict[int, float]) -> float:
-        won, lost = ([scores[c["cart_id"]] for c in recent if c["converted_to_order"] is flag] for flag in (True, False))
+        won, lost = (
+            [scores[cart["cart_id"]] for cart in recent if cart["converted_to_order"] is flag] for flag in (True, False)
+        )
         return float(np.mean(np.sign(np.subtract.outer(won, lost)) + 1) / 2)
 
     dated = [cart for cart in read_rows(sample_dir, "carts") if cart["created_at"]]
@@ -156,4 +162,5 @@ def test_segments_are_tight_and_their_model_is_saved(spark, sample_dir, output_d
     assert np.mean(((points[:, None] - means) ** 2).sum(2).argmin(1) == labels) >= 0.98
     assert ((points - means[labels]) ** 2).sum() < (points**2).sum() / 3
     [(saved_means, saved_spreads, centres)] = tuples(Store(spark, output_dir).read(models.SEGMENT_MODEL))
-    assert np.allclose([saved_means, saved_spreads], [raw.mean(0), raw.std(0)]) and np.allclose(centres, means, atol=0.05)
+    assert np.allclose([saved_means, saved_spreads], [raw.mean(0), raw.std(0)])
+    assert np.allclose(centres, means, atol=0.05)

@@ -12,6 +12,7 @@ from cartlake.jobs import exports, imports
 from cartlake.model import feeds, fields
 from cartlake.sources.delivery import read_delivery
 from cartlake.sources.store import Store
+from tests.support.plain_records import judge_all
 from tests.support.tables import bag, read_rows, tuples
 
 CSV_RECORDS = [
@@ -42,7 +43,7 @@ def tiny_splits(set_conf, many_slices):
 
 
 def texts(spark, folder: Path, feed) -> list[str]:
-    return [text for (text,) in tuples(read_delivery(spark, str(folder), [feed]).orderBy("record_no").select("raw_text"))]
+    return [row.raw_text for row in read_delivery(spark, str(folder), [feed]).orderBy("record_no").collect()]
 
 
 def exported_files(spark, output_dir: str, feed) -> list[Path]:
@@ -65,13 +66,25 @@ def test_json_arrays_are_divided_across_splits_and_files(spark, tmp_path):
     assert [json.loads(text) for text in texts(spark, tmp_path, feeds.CATALOG_DOCUMENTS)] == DOCUMENTS * 2
 
 
-@pytest.mark.parametrize("content", [json.dumps(DOCUMENTS), "\n".join(map(json.dumps, DOCUMENTS))], ids=["array", "lines"])
+@pytest.mark.parametrize(
+    "content", [json.dumps(DOCUMENTS), "\n".join(map(json.dumps, DOCUMENTS))], ids=["array", "lines"]
+)
 def test_documents_are_imported_from_either_kind_of_file(spark, tmp_path, content):
     (tmp_path / "product_catalog.json").write_text(content)
     loaded = imports.import_catalog_documents(spark, tmp_path).select("product_id", "record_no", "attribute_count")
     assert sorted(tuples(loaded)) == [(1, 1, 2), (2, 3, 0), (3, 5, 1)]
 
 
+def test_a_delivery_of_files_loads_like_the_same_records_in_a_table(spark, sample_dir, tmp_path):
+    records = {record["record_no"]: record for record in read_rows(sample_dir, "inbound_records")}
+    readable = [one for one in judge_all(list(records.values())) if one.verdict != "malformed"]
+    for feed in (*feeds.CSV_FEEDS, *feeds.DOCUMENT_FEEDS):
+        lines = [records[one.record_no]["raw_text"] for one in readable if one.feed is feed]
+        content = f"[{','.join(lines)}]" if feed is feeds.EVENT_DOCUMENTS else "\n".join(lines)
+        (tmp_path / feed.name).write_text(content, "utf-8", newline="")
+    assert bag(imports.setup_and_import(spark, tmp_path)) == bag(imports.setup_and_import(spark, sample_dir))
+
+
 def test_missing_files_are_named_before_anything_is_loaded(spark, tmp_path):
     (tmp_path / "users.csv").touch()
     with pytest.raises(FileNotFoundError, match="addresses.csv, categories.csv"):
@@ -80,8 +93,10 @@ def test_missing_files_are_named_before_anything_is_loaded(spark, tmp_path):
 
 def flat_rows(folder: Path) -> dict[str, list[dict]]:
     users, orders, returned = (read_rows(folder, name) for name in ("shop_users", "shop_orders", "return_items"))
-    headers = {tuple((row | {"status": row["return_status"]})[name] for name in feeds.RETURNS.columns) for row in returned}
-    return {name: read_rows(folder, name) for name in ("categories", "products", "carts", "cart_items", "order_items")} | {
+    renamed = [row | {"status": row["return_status"]} for row in returned]
+    headers = {tuple(row[name] for name in feeds.RETURNS.columns) for row in renamed}
+    return {
+        **{name: read_rows(folder, name) for name in ("categories", "products", "carts", "cart_items", "order_items")},
         "users": users,
         "addresses": [user | entry for user in users for entry in user["addresses"] or [] if entry],
         "sessions": read_rows(folder, "user_sessions"),
@@ -110,7 +125,8 @@ def test_csv_exports_lose_nothing(request, spark, shop, output_dir):
             assert header == feed.columns
             written.update(map(tuple, records))
         assert written == Counter(expected)
-        characters = sum(len(text) for row in expected for text, field in zip(row, feed.fields) if field.kind == fields.TEXT)
+        text_columns = [index for index, field in enumerate(feed.fields) if field.kind == fields.TEXT]
+        characters = sum(len(row[index]) for row in expected for index in text_columns)
         assert measured[feed.table_name] == (len(expected), sum(row.count("") for row in expected), characters)
 
 
@@ -143,7 +159,8 @@ def catalog_document(row: dict) -> dict:
 def event_document(row: dict) -> dict:
     time = row["event_time"] and f"{row['event_time']:%Y-%m-%dT%H:%M:%S.%fZ}"
     data = {"product_id": row["product_id"], **(row["payload"] or {})}
-    return without_nulls({name: (row | {"timestamp": time, "data": data})[name] for name in feeds.EVENT_DOCUMENTS.columns})
+    members = row | {"timestamp": time, "data": data}
+    return without_nulls({name: members[name] for name in feeds.EVENT_DOCUMENTS.columns})
 
 
 def test_json_exports_lose_nothing(spark, awkward_dir, output_dir):

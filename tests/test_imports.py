@@ -32,7 +32,8 @@ JSON_VALUES = [
 def damaged(record: dict, dice: Random) -> str | None:
     text, feed = record["raw_text"] or "", FEEDS[record["feed"]]
     if dice.random() < 0.1:
-        return dice.choice([None, "", text + "\r", text + "\n", text + ",", " " + text, text + text, text + "]", text[:-2]])
+        endings = (text + "\r", text + "\n", text + ",")
+        return dice.choice([None, "", *endings, " " + text, text + text, text + "]", text[:-2]])
     if feed.is_csv:
         parts = text.split(",")
         index = dice.randrange(len(parts))
@@ -183,7 +184,7 @@ def test_a_setup_that_fails_at_its_last_stage_shows_nothing(spark, sample_dir, o
     write = Replace.write
 
     def fail_on_the_cache(change, folder, current=None):
-        if "/cache/" in folder:
+        if "/cache.sessions/" in folder:
             raise OSError("disk full")
         return write(change, folder, current)
 
@@ -202,7 +203,8 @@ def test_an_imported_shop_can_be_reported_on(spark, delivery, judged, output_dir
     users = {one.values["user_id"] for one in accepted(judged, feeds.USERS)}
     orders = {one.values["order_id"] for one in accepted(judged, feeds.ORDERS) if one.values["user_id"] in users}
     payments, lines = (
-        Counter(one.values["order_id"] for one in accepted(judged, feed)) for feed in (feeds.PAYMENTS, feeds.ORDER_ITEMS)
+        Counter(one.values["order_id"] for one in accepted(judged, feed))
+        for feed in (feeds.PAYMENTS, feeds.ORDER_ITEMS)
     )
     assert reports.order_history(spark, output_dir).count() == sum(payments[key] * lines[key] for key in orders) > 0
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import rounded_ratio
-from cartlake.jobs import orders
+from cartlake.jobs import orders, reports
 from cartlake.plans.ranking import exact_sample
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
@@ -24,7 +24,10 @@ def shop_with(folder: Path, price: str, requests: int) -> Path:
     return write_shop(
         folder,
         shop_users=[{"user_id": 1}],
-        products=[{"product_id": 1, "base_price": Decimal(price)}, {"product_id": 2, "base_price": Decimal("49.99")}],
+        products=[
+            {"product_id": 1, "base_price": Decimal(price), "stock_quantity": 5},
+            {"product_id": 2, "base_price": Decimal("49.99"), "stock_quantity": 5},
+        ],
         shop_orders=[{"order_id": 40}],
         inbound_records=raw_records("order_requests", [*texts, "{"]),
     )
@@ -49,7 +52,27 @@ def test_registered_orders_join_the_table_once_with_their_defaults(spark, tmp_pa
     registered = orders.register_new_orders(spark, shop, output_dir=output_dir)
     assert sorted(tuples(registered.select("order_id", "request_id"))) == [(41, 0), (42, 1), (43, 2)]
     table = Shop(spark, shop, output_dir).orders.select("order_id", "status", "order_date", "tax_amount")
-    assert sorted(tuples(table)) == [(40, None, None, None), *((n, "pending", at("2026-03-01T08:00"), 0) for n in (41, 42, 43))]
+    added = [(order_id, "pending", at("2026-03-01T08:00"), 0) for order_id in (41, 42, 43)]
+    assert sorted(tuples(table)) == [(40, None, None, None), *added]
+
+
+def test_booked_orders_reach_the_reports_once_and_lower_the_stock(spark, tmp_path):
+    shop = shop_with(tmp_path, "79.99", 1)
+    orders.register_new_orders(spark, shop, output_dir=shop)
+    for requests in (2, 3, 3):
+        booked = orders.book_placed_orders(spark, shop_with(shop, "79.99", requests), output_dir=shop)
+    assert sorted(tuples(booked.select("request_id", "order_id"))) == [(0, 41), (1, 42), (2, 43)]
+    history = reports.order_history(spark, shop).select("order_item_id", "order_id", "payment_status", "total_amount")
+    assert tuples(history) == [(n + 1, 41 + n // 2, "approved", Decimal("232.76")) for n in range(6)]
+    payment_ids = Shop(spark, shop).orders.select("order_id", "payments.payment_id")
+    assert sorted(tuples(payment_ids)) == [(40, None), (41, [1]), (42, [2]), (43, [3])]
+    assert sorted(tuples(Shop(spark, shop).products.select("product_id", "stock_quantity"))) == [(1, -1), (2, 2)]
+
+
+def test_refunds_are_booked_once(spark, sample_dir, output_dir):
+    added = bag(orders.book_refunds(spark, sample_dir, output_dir=output_dir))
+    assert orders.book_refunds(spark, sample_dir, output_dir=output_dir).isEmpty()
+    assert bag(Shop(spark, sample_dir, output_dir).return_items) == bag(Shop(spark, sample_dir).return_items) + added
 
 
 def test_a_line_is_refunded_once_even_across_deliveries(spark, tmp_path, output_dir):
@@ -58,7 +81,7 @@ def test_a_line_is_refunded_once_even_across_deliveries(spark, tmp_path, output_
         shop = write_shop(
             tmp_path / f"shop{len(texts)}",
             shop_orders=[{"order_id": 1, "status": "delivered"}],
-            order_items=[{"order_item_id": 5, "order_id": 1, "product_id": 9, "quantity": 2, "subtotal": Decimal("10.30")}],
+            order_items=[dict(order_item_id=5, order_id=1, product_id=9, quantity=2, subtotal=Decimal("10.30"))],
             inbound_records=raw_records("return_requests", texts),
         )
         return sorted(tuples(orders.compute_refunds(spark, shop, output_dir=output_dir)))

@@ -41,7 +41,8 @@ def test_tiles_give_every_pair_once_and_share_out_a_large_group(spark):
 def test_hubs_never_change_the_top_k(spark, hub_pairs, max_hubs, max_weight):
     dice = Random(max_weight)
     sources, targets = (
-        [(via, item, dice.randint(1, max_weight)) for via, item in memberships(seed, 30, 90, giants=3)] for seed in (1, 2)
+        [(via, item, dice.randint(1, max_weight)) for via, item in memberships(seed, 30, 90, giants=3)]
+        for seed in (1, 2)
     )
     strengths = defaultdict(Counter)
     for via, source, weight in sources:
@@ -65,7 +66,7 @@ def test_hubs_never_change_the_top_k(spark, hub_pairs, max_hubs, max_weight):
 
 def test_a_user_who_touches_every_product_is_not_paired_out(spark):
     """Enumerating this user's ten billion pairs would not finish."""
-    sources = spark.range(100_000).selectExpr("1 AS via", "id AS source", "1 AS source_weight")
+    sources = spark.range(100_000).selectExpr("least(id, 0) AS via", "id AS source", "1 AS source_weight")
     found = strongest_targets(sources, sources.toDF("via", "target", "target_weight"), 2)
     assert bag(found.groupBy("target").count()) == Counter([(0, 99_999), (1, 99_999), (2, 2)])
 

@@ -26,7 +26,8 @@ def json_object(text: str | None) -> dict | None:
 def test_applying_changes_again_alters_no_value(spark, sample_dir, output_dir):
     first = upkeep.upsert_products(spark, sample_dir, output_dir=output_dir)
     second = upkeep.upsert_products(spark, sample_dir, output_dir=output_dir)
-    assert bag(first.drop("outcome")) == bag(second.drop("outcome")) == bag(Shop(spark, sample_dir, output_dir).products)
+    stored = Shop(spark, sample_dir, output_dir).products
+    assert bag(first.drop("outcome")) == bag(second.drop("outcome")) == bag(stored)
     assert set(tuples(second.select("outcome"))) == {("unchanged",), ("untouched",)}
 
 
@@ -82,11 +83,12 @@ def test_a_refresh_rewrites_its_days_and_no_others(spark, tmp_path, output_dir):
     totals([("01", 1), ("02", 1), ("03", 1), ("04", 1)])
     changed = [("01T23:59:59", 2), ("02", 2), ("02T12:00", 2), ("04", 2), ("04", 2)]
     for _ in range(2):
-        assert totals(changed, first_day=date(2026, 2, 2), last_day=date(2026, 2, 3)) == [(1, 1, 1), (2, 2, 2), (4, 1, 1)]
+        refreshed = totals(changed, first_day=date(2026, 2, 2), last_day=date(2026, 2, 3))
+        assert refreshed == [(1, 1, 1), (2, 2, 2), (4, 1, 1)]
     assert totals(changed, first_day=date(2026, 1, 1)) == totals(changed) == [(1, 2, 1), (2, 2, 2), (4, 2, 2)]
 
 
-def test_the_session_cache_is_replaced_whole_but_not_when_the_input_is_missing(spark, awkward_dir, tmp_path, output_dir):
+def test_the_session_cache_is_replaced_whole_unless_the_input_is_missing(spark, awkward_dir, tmp_path, output_dir):
     warmed = bag(sessions.warm_session_cache(spark, awkward_dir, output_dir=output_dir))
     with pytest.raises(FileNotFoundError, match="user_sessions"):
         sessions.warm_session_cache(spark, tmp_path / "nowhere", output_dir=output_dir)
@@ -114,7 +116,8 @@ def test_hot_products_carry_their_catalog_data(spark, awkward_dir):
         document = documents.get(product_id, {})
         assert (key, lifetime) == (f"product:{product_id}", 600)
         assert json.loads(value, parse_float=Decimal) == {
-            **{name: products[product_id][name] for name in ("product_id", "product_name", "base_price", "stock_quantity")},
+            "product_id": product_id,
+            **{name: products[product_id][name] for name in ("product_name", "base_price", "stock_quantity")},
             "attributes": json_object(document.get("attributes")),
             "variants": document.get("variants"),
         }
@@ -154,7 +157,7 @@ def test_stored_tables_are_checked_against_the_rules(spark, tmp_path):
     addresses = [{"address_id": 1, "address_type": "moon"}, {"address_id": 2, "address_type": "mars"}]
     shop = write_shop(
         tmp_path,
-        shop_users=[account | {"addresses": addresses}, account | {"user_id": 2, "username": "aNN", "email": "x" * 101}],
+        shop_users=[account | {"addresses": addresses}, account | dict(user_id=2, username="aNN", email="x" * 101)],
         cart_items=[{"cart_item_id": 7, "cart_id": 1, "product_id": 1, "quantity": n} for n in (0, None)],
     )
     assert sorted(tuples(quality.check_stored_values(spark, shop))) == [

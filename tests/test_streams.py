@@ -29,7 +29,8 @@ def deliver(shop: Path, table: str, rows: list[dict]) -> None:
 
 
 def event(event_id: int, time: str, event_type: str = "page_view", product_id: int = 1, **others) -> dict:
-    return dict(event_id=event_id, user_id=1, event_type=event_type, event_time=at(time), product_id=product_id) | others
+    row = dict(event_id=event_id, user_id=1, event_type=event_type, event_time=at(time), product_id=product_id)
+    return row | others
 
 
 def run_in_parts(spark, name: str, folder: Path):
@@ -99,7 +100,8 @@ def test_ingest_stores_each_valid_document_once_and_quarantines_the_rest(spark,
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path, output_dir):
-    shop = write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-01", device_type="tablet"), event(3, "2026-02-03")])
+    apart = [event(1, "2026-02-01", device_type="tablet"), event(3, "2026-02-03")]
+    shop = write_shop(tmp_path / "shop", user_events=apart)
     assert shoppers.stream_user_sessions(spark, shop, output_dir=output_dir).count() == 2
     deliver(shop, "user_events", [event(2, "2026-02-02", device_type="laptop")])
     assert tuples(shoppers.stream_user_sessions(spark, shop, output_dir=output_dir)) == [
@@ -136,7 +138,8 @@ def test_idle_records_expire_without_new_events(spark, tmp_path, output_dir, job
 def test_an_original_that_arrives_after_its_retry_takes_back_the_retrys_pairs(spark, tmp_path, output_dir):
     def request(*products: int) -> str:
         lines = [{"product_id": product, "quantity": 1} for product in products]
-        return json.dumps(dict(request_id=1, user_id=1, shipping_option="standard", payment_method="paypal", lines=lines))
+        order = dict(request_id=1, user_id=1, shipping_option="standard", payment_method="paypal", lines=lines)
+        return json.dumps(order)
 
     shop = write_shop(tmp_path / "shop", inbound_records=raw_records("order_requests", [request(1, 2)], first_no=9))
     commerce.stream_co_purchase_edges(spark, shop, output_dir=output_dir)
@@ -146,14 +149,15 @@ def test_an_original_that_arrives_after_its_retry_takes_back_the_retrys_pairs(sp
 
 
 def test_product_sync_keeps_lists_evicts_cached_products_and_quarantines(spark, awkward_dir, output_dir):
-    cached = {key for (key,) in tuples(hot_product_cache(spark, awkward_dir, output_dir=output_dir).select("cache_key"))}
+    cached = {record.cache_key for record in hot_product_cache(spark, awkward_dir, output_dir=output_dir).collect()}
     synced = commerce.stream_product_sync(spark, awkward_dir, output_dir=output_dir)
     invalidated = {key for (key,) in tuples(synced.select("invalidated_key").dropna())}
     store = Store(spark, output_dir)
     assert {key for (key,) in tuples(store.read(commerce.INVALIDATED_KEYS))} == invalidated
     assert {key for (key,) in tuples(store.read(PRODUCT_CACHE).select("cache_key"))} == cached - invalidated != cached
-    lists = {row[0]: row[1:] for row in tuples(store.read(commerce.SYNCED_CATALOG).select("product_id", "variants", "tags"))}
-    assert all(lists[row["product_id"]] == (row["variants"], row["tags"]) for row in read_rows(awkward_dir, "product_catalog"))
+    lists = tuples(store.read(commerce.SYNCED_CATALOG).select("product_id", "variants", "tags"))
+    for original in read_rows(awkward_dir, "product_catalog"):
+        assert (original["product_id"], original["variants"], original["tags"]) in lists
     judged = judge_all(read_rows(awkward_dir, "inbound_records"))
     assert bag(store.read("quarantine/streamed_product_changes").select("record_no", "verdict")) == Counter(
         (one.record_no, one.verdict) for one in judged if one.verdict and one.feed is feeds.PRODUCT_CHANGES
@@ -174,7 +178,8 @@ def test_a_continuous_stream_picks_up_new_files(spark, tmp_path, output_dir):
         deadline = monotonic() + 120
         while not running.done() and monotonic() < deadline:
             store = Store(spark, output_dir)
-            if events.VIEW_COUNTERS in store and tuples(store.read(events.VIEW_COUNTERS)) == [(1, "page_views:1", views)]:
+            counters = tuples(store.read(events.VIEW_COUNTERS)) if events.VIEW_COUNTERS in store else []
+            if counters == [(1, "page_views:1", views)]:
                 return
             sleep(0.2)
         pytest.fail(f"The counter never reached {views}.")
