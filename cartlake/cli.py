@@ -8,8 +8,10 @@ from datetime import UTC, date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from cartlake.jobs.report_run import ReportsFailed
 from cartlake.plans.lineage import scratch_space
 from cartlake.registry import JOBS, Job
 from cartlake.session import build_session
@@ -49,7 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
-    given["action"](build_session(), given)
+    try:
+        given["action"](build_session(), given)
+    except (FileNotFoundError, ValueError, AnalysisException, ReportsFailed) as error:
+        raise SystemExit(f"cartlake: {error}") from error
 
 
 def _run_job(spark: SparkSession, given: dict) -> None:

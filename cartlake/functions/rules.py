@@ -3,7 +3,6 @@
 A check gives the first rule that a value breaks ('required', 'type', 'length' or 'allowed'), or null.
 """
 
-import json
 import re
 from collections.abc import Sequence
 
@@ -11,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartlake.functions.documents import member
+from cartlake.functions.values import constant
 from cartlake.model.feeds import Feed
 from cartlake.model.fields import ARRAY, ARRIVAL, DATE, FLAG, ID, INT, MONEY, OBJECT, TEXT, TIME, Field
 
@@ -154,7 +154,7 @@ def _sure_spelling(field: Field) -> str:
 
 
 def _list_of_feed(lists: dict[str, list[dict]], members: str, feed_name: Column) -> Column:
-    return F.from_json(F.lit(json.dumps(lists)), f"map<string, array<struct<{members}>>>")[feed_name]
+    return constant(lists, f"map<string, array<struct<{members}>>>")[feed_name]
 
 
 def _is_well_typed(document: Column, path: str, kind: str) -> Column:

@@ -1,5 +1,6 @@
 """Small expressions over plain values."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -16,6 +17,11 @@ def present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def constant(value: list | dict, sql_type: str) -> Column:
+    """A nested or long value as one literal. `lit` would build an expression for each of its parts."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def look_up(table: Mapping, key: Column) -> Column:
     """The value that a constant table holds for the key, or null."""
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)

@@ -1,17 +1,24 @@
 """Top-k reports and exact-size samples."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SAMPLE_BUCKET_BITS = 16
+from cartlake.plans.sequences import number_rows
+
+_SAMPLE_BUCKET_BITS = 8
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int, place: str = "place") -> DataFrame:
     """The first k rows, numbered from 1. Each task passes on only its own first k."""
-    return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias(place), "*")
+    in_order = F.struct(F.monotonically_increasing_id(), F.struct("*").alias("row")).alias("entry")
+    best = rows.orderBy(*order).limit(k).select(in_order)
+    listed = best.select(F.posexplode(F.sort_array(F.collect_list("entry"))).alias("index", "entry"))
+    return listed.select((F.col("index") + 1).alias(place), "entry.row.*")
 
 
 def top_per_group(
@@ -34,18 +41,16 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 def exact_sample(rows: DataFrame, key: str, fraction: Decimal | float, seed: int) -> DataFrame:
     """Exactly `fraction` of the rows, rounded down: those whose unique key has the lowest seeded hash.
 
-    A histogram of the hash's leading bits (65,536 rows at most) tells how many rows each bucket must give.
-    Only those buckets are shuffled, and each is ranked by itself.
+    A histogram of the hash's leading bits (256 rows at most) shows in which bucket the quota is reached. Lower
+    buckets are taken by a filter, and only that one has to be ranked.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}.")
     draw = F.xxhash64(F.lit(seed), key)
-    drawn = rows.withColumn("_bucket", F.shiftright(draw, 64 - _SAMPLE_BUCKET_BITS))
-    buckets = Window.orderBy("_bucket")
-    total = F.sum("count").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    earlier = F.sum("count").over(buckets) - F.col("count")
-    wanted = F.floor(total * F.lit(Decimal(str(fraction)))) - earlier
-    quotas = drawn.groupBy("_bucket").count().select("_bucket", wanted.alias("_wanted")).where("_wanted > 0")
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(draw, key))
-    ranked = drawn.join(F.broadcast(quotas), "_bucket").withColumn("_place", place)
-    return ranked.where("_place <= _wanted").select(*rows.columns)
+    bucket = F.shiftrightunsigned(draw, 64 - _SAMPLE_BUCKET_BITS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    rows_below = list(accumulate((sizes.get(number, 0) for number in range(2**_SAMPLE_BUCKET_BITS)), initial=0))
+    quota = int(rows_below[-1] * Decimal(str(fraction)))
+    last = bisect_right(rows_below, quota) - 1
+    ranked = number_rows(rows.where(bucket == last), [draw, key], "_place")
+    return rows.where(bucket < last).union(ranked.where(F.col("_place") <= quota - rows_below[last]).drop("_place"))

@@ -8,14 +8,17 @@ it must know about its neighbours travels in a few rows per slice.
 later step has to see the same slices.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.values import constant
 from cartlake.plans.lineage import materialize
 
 Order = Sequence[Column | str]
+Aggregate = Callable[[str], Column]
 
 # monotonically_increasing_id() holds a row's index within its partition in this many low bits.
 _INDEX_BITS = 33
@@ -24,10 +27,7 @@ _INDEX_BITS = 33
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1, without gaps."""
     sliced = _slice(rows, order)
-    earlier_rows = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    offsets = sliced.groupBy("_slice").count().select("_slice", earlier_rows.alias("_offset"))
-    number = F.col("_offset") + _index_in_slice() + 1
-    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, number.alias(name))
+    return sliced.select(*rows.columns, (_rows_before(_slice_starts(sliced)) + 1).alias(name))
 
 
 def look_ahead(
@@ -38,10 +38,13 @@ def look_ahead(
     Each slice borrows the few rows that follow it.
     """
     sliced = _slice(rows, [*group, *order])
+    starts = _slice_starts(sliced)
+
+    def borrower(start: Column, next_slice: Column) -> Column:
+        return F.when((_rows_before(starts) - start).between(0, len(names) - 1), next_slice - 1)
+
     heads = sliced.where(_index_in_slice() < len(names))
-    just_before = Window.orderBy("_position").rowsBetween(-len(names), -1)
-    borrowers = F.array_remove(F.collect_set("_slice").over(just_before), F.col("_slice"))
-    lent = heads.withColumn("_borrowers", borrowers).select(*sliced.columns, F.explode("_borrowers").alias("_host"))
+    lent = heads.withColumn("_host", F.explode(F.array_compact(F.transform(starts, borrower))))
     hosted = sliced.withColumn("_host", F.col("_slice")).unionByName(lent)
     in_order = Window.partitionBy("_host", *group).orderBy("_position")
     ahead = hosted.withColumns({name: F.lead(value, n).over(in_order) for n, name in enumerate(names, 1)})
@@ -50,7 +53,7 @@ def look_ahead(
 
 def total_before(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of `value` over the earlier rows of the group, 0 for the first."""
-    scanned = _scan(rows, group, order, [value], summarize=F.sum, accumulate=F.sum)
+    scanned = _scan(rows, group, order, [value], per_slice=F.sum, running=F.sum)
     total = F.coalesce(f"_within_{value}", F.lit(0)) + F.coalesce(f"_carried_{value}", F.lit(0))
     return scanned.select(*rows.columns, total.alias(name))
 
@@ -65,8 +68,8 @@ def latest_before(rows: DataFrame, group: Sequence[str], order: Order, values: M
         group,
         order,
         list(values.values()),
-        summarize=lambda value: F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_position"))),
-        accumulate=lambda value: F.last(value, ignorenulls=True),
+        per_slice=lambda value: F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_position"))),
+        running=lambda value: F.last(value, ignorenulls=True),
     )
     latest = [F.coalesce(f"_within_{value}", f"_carried_{value}").alias(name) for name, value in values.items()]
     return scanned.select(*rows.columns, *latest)
@@ -82,7 +85,20 @@ def _index_in_slice() -> Column:
     return F.col("_position").bitwiseAND(2**_INDEX_BITS - 1)
 
 
-def _scan(rows: DataFrame, group: Sequence[str], order: Order, values: list[str], summarize, accumulate):
+def _slice_starts(sliced: DataFrame) -> Column:
+    """An array of the number of rows before each slice. It has one entry per shuffle partition at most."""
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    return constant(list(accumulate(earlier_sizes, initial=0)), "array<bigint>")
+
+
+def _rows_before(starts: Column) -> Column:
+    return F.get(starts, F.col("_slice")) + _index_in_slice()
+
+
+def _scan(
+    rows: DataFrame, group: Sequence[str], order: Order, values: list[str], per_slice: Aggregate, running: Aggregate
+) -> DataFrame:
     """Aggregate each value over the group's earlier rows in this slice and, apart, over its earlier slices.
 
     Only a group that opens a slice can reach back into another, so the carried table has at most two rows
@@ -94,13 +110,13 @@ def _scan(rows: DataFrame, group: Sequence[str], order: Order, values: list[str]
     summaries = (
         sliced.join(F.broadcast(openers), "_group", "left_semi")
         .groupBy("_group", "_slice")
-        .agg(*(summarize(value).alias(value) for value in values))
+        .agg(*(per_slice(value).alias(value) for value in values))
     )
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(
-        "_group", "_slice", *(accumulate(value).over(earlier_slices).alias(f"_carried_{value}") for value in values)
+        "_group", "_slice", *(running(value).over(earlier_slices).alias(f"_carried_{value}") for value in values)
     )
     in_slice = Window.partitionBy("_slice", *group).orderBy("_position")
     earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    within = sliced.withColumns({f"_within_{value}": accumulate(value).over(earlier_rows) for value in values})
+    within = sliced.withColumns({f"_within_{value}": running(value).over(earlier_rows) for value in values})
     return within.join(F.broadcast(carried), ["_group", "_slice"], "left")

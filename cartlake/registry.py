@@ -28,10 +28,10 @@ from cartlake.streaming import commerce, events, shoppers
 Job = Callable[..., DataFrame]
 
 _BATCH_MODULES = (
-    imports,
-    exports,
     reports,
     report_run,
+    exports,
+    imports,
     catalog,
     behaviour,
     sessions,

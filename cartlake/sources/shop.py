@@ -85,7 +85,8 @@ class Shop:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream, including those that are added to its folder later."""
-        self.require([name])
+        if not self.data.folder.exists(f"{name}.parquet"):
+            raise FileNotFoundError(f"There are no arriving files to stream in {self.data.folder.path(name)}.parquet.")
         reader = self.spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only through a pattern.
         return reader.parquet(self.data.folder.path(f"{{{name}.parquet}}"))

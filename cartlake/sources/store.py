@@ -207,10 +207,10 @@ class Store:
         bound = 1
         while not is_free(bound):
             bound *= 2
-        self.version = bisect_left(range(1, bound), True, key=is_free)
-        latest = json.loads(self.folder.read_text(_commit_file(self.version))) if self.version else {}
-        self.tables = {name: Table(**table) for name, table in latest.get("tables", {}).items()}
-        self.notes = latest.get("notes", {})
+        version = bisect_left(range(1, bound), True, key=is_free)
+        latest = json.loads(self.folder.read_text(_commit_file(version))) if version else {"tables": {}, "notes": {}}
+        tables = {name: Table(**table) for name, table in latest["tables"].items()}
+        self.version, self.tables, self.notes = version, tables, latest["notes"]
 
 
 def _commit_file(version: int) -> str:

@@ -44,3 +44,8 @@ def test_tables_and_their_replaced_versions_are_listed(spark, awkward_dir, outpu
     assert name == "cache/sessions"
     assert_as_defined(spark.read.parquet(versions[1]), "warm_session_cache", awkward_dir)
     assert listed("--unused") == versions[:1]
+
+
+def test_a_stream_without_input_is_an_error_and_not_an_empty_result(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no arriving files"):
+        main(["stream_view_counters", str(tmp_path)])
