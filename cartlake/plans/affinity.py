@@ -8,34 +8,23 @@ they share, of the product of the two weights.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.plans.lineage import materialize_counting
-from cartlake.plans.pairs import side_sizes, tiled_join
-from cartlake.plans.ranking import top, top_per_group
+from cartlake.plans.lineage import materialize, materialize_counting
+from cartlake.plans.pairs import HUB_PAIRS, find_hubs, side_sizes, tiled_join
+from cartlake.plans.ranking import top_per_group
 from cartlake.plans.shapes import join_summary
 
-HUB_PAIRS = 65_536
-MAX_HUBS = 64
 
-
-def strongest_targets(
-    sources: DataFrame, targets: DataFrame, k: int, hub_pairs: int = HUB_PAIRS, max_hubs: int = MAX_HUBS
-) -> DataFrame:
+def strongest_targets(sources: DataFrame, targets: DataFrame, k: int, hub_pairs: int = HUB_PAIRS) -> DataFrame:
     """Each source's first k targets by strength descending, then target: source, target, strength, place.
 
-    The `max_hubs` busiest `via` values with over `hub_pairs` pairs are hubs, and are paired with a shortlist
-    only. All others are counted in full. The two limits choose the method and never change the result.
+    The busiest `via` values are hubs, and are paired with a shortlist only. All others are counted in full.
     """
-    hubs, hub_count = materialize_counting(_hubs(sources, targets, hub_pairs, max_hubs))
+    sizes = side_sizes(sources, targets, ["via"]).selectExpr("via", "double(left_rows) * right_rows AS pairs")
+    hubs, hub_count = materialize_counting(find_hubs(sizes, "via", hub_pairs))
     strengths = _strengths_around_hubs(sources, targets, hubs, k) if hub_count else _add_up(_paths(sources, targets))
     return top_per_group(strengths, ["source"], [F.desc("strength"), "target"], k)
 
 
-def _hubs(sources: DataFrame, targets: DataFrame, hub_pairs: int, max_hubs: int) -> DataFrame:
-    sizes = side_sizes(sources, targets, ["via"]).selectExpr("via", "double(left_rows) * right_rows AS pairs")
-    busy = sizes.where(F.col("pairs") > hub_pairs)
-    return top(busy, [F.desc("pairs"), "via"], max_hubs, "hub").select("via", "hub")
-
-
 def _paths(sources: DataFrame, targets: DataFrame) -> DataFrame:
     strength = F.col("source_weight").cast("bigint") * F.col("target_weight")
     return tiled_join(sources, targets, ["via"]).select("source", "target", strength.alias("strength"))
@@ -49,7 +38,7 @@ def _strengths_around_hubs(sources: DataFrame, targets: DataFrame, hubs: DataFra
     """Exact strengths of the pairs that share an ordinary `via`, and of those that a hub's shortlist names."""
     hubs = F.broadcast(hubs)
     hub_sources, hub_targets = sources.join(hubs, "via"), targets.join(hubs, "via")
-    shortlisted = tiled_join(hub_sources.select("hub", "source"), _shortlists(hub_targets, k), ["hub"])
+    shortlisted = tiled_join(hub_sources.select("hub", "source"), materialize(_shortlists(hub_targets, k)), ["hub"])
     ordinary = _paths(sources.join(hubs, "via", "left_anti"), targets.join(hubs, "via", "left_anti"))
     pairs = _add_up(ordinary.union(shortlisted.select("source", "target", F.lit(0))))
     for end, rows in (("source", hub_sources), ("target", hub_targets)):

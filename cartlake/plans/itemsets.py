@@ -7,32 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.plans.lineage import materialize
-from cartlake.plans.pairs import tiled_join
-from cartlake.plans.ranking import top
+from cartlake.plans.pairs import HUB_PAIRS, find_hubs, tiled_join
 from cartlake.plans.shapes import join_summary, union_all
 
-# A bigint has room for one bit for each of this many baskets.
-_MAX_SET_ASIDE = 63
 
-
-def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int, hub_pairs: int = HUB_PAIRS) -> DataFrame:
     """Sets of 2 to `max_size` items in at least `min_support` baskets: items (ascending), support.
 
     `baskets` holds distinct (basket, item) rows. Within a basket, two frequent sets that differ only in their
     last item make a candidate one item larger, so items and sets that are rare are never extended.
 
-    The `min_support - 1` largest baskets make no candidates at all, since a frequent set must also lie in some
-    other basket. Each item carries one bit for each of them, and a set's shared bits complete its count.
+    The very largest baskets are hubs. Each set carries the list of the hubs that hold it, which completes its
+    count. So a hub has to make candidates only of those sets that would be frequent through hubs alone.
     """
     if min_support < 1 or max_size < 2:
         raise ValueError("Item sets need a support of at least 1 and a size of at least 2.")
-    held = _frequent_items(materialize(baskets), min_support)
+    held = _frequent_items(materialize(baskets), min_support, hub_pairs)
+    is_needed = ~F.col("in_hub") | (F.size("hubs") >= min_support)
+    support = (F.count_if(~F.col("in_hub")) + F.max(F.size("hubs"))).alias("support")
     levels = []
     for size in range(2, max_size + 1):
         items = [f"item_{n}" for n in range(1, size + 1)]
-        candidates = _extend(materialize(held), items)
-        support = F.count("*") + F.bit_count(F.max("large_baskets"))
-        frequent = candidates.groupBy(*items).agg(support.alias("support")).where(F.col("support") >= min_support)
+        candidates = _extend(materialize(held.where(is_needed)), items)
+        frequent = candidates.groupBy(*items).agg(support).where(F.col("support") >= min_support)
         if size < max_size:
             frequent = materialize(frequent)
             held = candidates.join(frequent, items, "left_semi")
@@ -40,23 +37,22 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> Da
     return union_all(levels)
 
 
-def _frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
-    """The frequent items of all but the largest baskets, each with the bits of the largest that hold it."""
-    set_aside = min(min_support - 1, _MAX_SET_ASIDE)
-    largest = top(baskets.groupBy("basket").count(), [F.desc("count"), "basket"], set_aside)
-    bits = largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
-    marked = baskets.join(F.broadcast(bits), "basket", "left")
+def _frequent_items(baskets: DataFrame, min_support: int, hub_pairs: int) -> DataFrame:
+    """basket, in_hub, item_1, hubs for every occurrence of a frequent item."""
+    sizes = baskets.groupBy("basket").agg((F.count("*") ** 2).alias("pairs"))
+    marked = baskets.join(F.broadcast(materialize(find_hubs(sizes, "basket", hub_pairs))), "basket", "left")
     frequent = (
         marked.groupBy("item")
-        .agg(F.count("*").alias("support"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("large_baskets"))
+        .agg(F.count("*").alias("support"), F.collect_list("hub").alias("hubs"))
         .where(F.col("support") >= min_support)
     )
-    ordinary = join_summary(marked.where("bit IS NULL"), frequent, ["item"])
-    return ordinary.select("basket", F.col("item").alias("item_1"), "large_baskets")
+    occurrences = join_summary(marked, frequent, ["item"])
+    return occurrences.selectExpr("basket", "hub IS NOT NULL AS in_hub", "item AS item_1", "hubs")
 
 
 def _extend(held: DataFrame, items: list[str]) -> DataFrame:
     *shared, last, added = items
-    siblings = held.withColumnsRenamed({last: added, "large_baskets": "sibling_baskets"})
+    siblings = held.selectExpr("basket", *shared, f"{last} AS {added}", "hubs AS sibling_hubs")
     joined = tiled_join(held, siblings, ["basket", *shared]).where(F.col(last) < F.col(added))
-    return joined.selectExpr("basket", *items, "large_baskets & sibling_baskets AS large_baskets")
+    shared_hubs = "IF(size(hubs) = 0, hubs, array_intersect(hubs, sibling_hubs)) AS hubs"
+    return joined.selectExpr("basket", "in_hub", *items, shared_hubs)

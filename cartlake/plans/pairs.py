@@ -1,4 +1,4 @@
-"""Spreading the pairs of a large group over the whole cluster."""
+"""Finding the groups that have too many pairs, and spreading the pairs of a large group over the cluster."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.plans.lineage import materialize_counting
+from cartlake.plans.ranking import top
 from cartlake.plans.shapes import join_summary
 from cartlake.session import shuffle_partitions
 
+HUB_PAIRS = 65_536
+MAX_HUBS = 1024
 TILE_ROWS = 512
 _TILES_PER_TASK = 16
 
 
+def find_hubs(sizes: DataFrame, key: str, hub_pairs: int) -> DataFrame:
+    """The keys whose `pairs` are worth avoiding, numbered as `hub` from the busiest; `MAX_HUBS` at most.
+
+    Callers list each item's hubs beside it, so every further hub makes rows wider. The n-th therefore needs over
+    n times `hub_pairs` pairs. This chooses between two exact methods and never changes a result.
+    """
+    busiest = top(sizes.where(F.col("pairs") > hub_pairs), [F.desc("pairs"), key], MAX_HUBS, "hub")
+    return busiest.where(F.col("pairs") / F.col("hub") > hub_pairs).select(key, "hub")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, group: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """A many-to-many join on `group` in which no task gets the whole of a large group.
 

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations
 from pathlib import Path
 from random import Random
@@ -77,13 +78,15 @@ def test_frequent_searches_stand_out_of_a_long_tail(spark, crowd):
     assert all(counts[term] >= 0.004 * total and abs(n - counts[term]) <= 0.001 * total for term, n in reported.items())
 
 
-def test_similar_products_are_all_found(spark, sample_dir):
+@pytest.mark.parametrize("shop", ["sample_dir", "awkward_dir"])
+def test_similar_products_are_all_found(request, spark, shop):
+    folder = request.getfixturevalue(shop)
     sql = """SELECT product_id, list(DISTINCT user_id) AS users FROM user_events
              WHERE event_type = 'page_view' AND user_id IS NOT NULL AND product_id IS NOT NULL
              GROUP BY 1 HAVING len(users) >= 5 ORDER BY 1"""
-    audiences = [(product, set(users)) for product, users in tuples(query(sample_dir, sql))]
+    audiences = [(product, set(users)) for product, users in tuples(query(folder, sql))]
     pairs = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(audiences, 2)]
-    found = recommendations.approx_similar_products(spark, sample_dir)
+    found = recommendations.approx_similar_products(spark, folder)
     assert sorted(tuples(found)) == [pair for pair in pairs if pair[3] >= 0.3]
 
 
@@ -149,12 +152,27 @@ def test_a_carts_score_does_not_depend_on_its_outcome(spark, awkward_dir, tmp_pa
     assert after == pytest.approx(before)
 
 
-def test_segments_are_tight_and_their_model_is_saved(spark, sample_dir, output_dir):
+def customer_measures(folder: Path) -> list[tuple]:
     sql = """SELECT user_id, DATE '2026-03-01' - max(order_date)::DATE, count(*), greatest(sum(total_amount), 0)
              FROM shop_orders JOIN shop_users USING (user_id)
              WHERE status <> 'cancelled' AND order_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+    return tuples(query(folder, sql))
+
+
+def test_equal_customers_share_a_segment_even_without_any_spread(spark, tmp_path):
+    orders = [
+        dict(order_id=n, user_id=n, status="shipped", order_date=at(f"2026-02-0{1 + n // 4}"), total_amount=amount)
+        for n, amount in enumerate([None, Decimal(0), Decimal(-5), None, Decimal(0), None])
+    ]
+    shop = write_shop(tmp_path, shop_users=[{"user_id": n} for n in range(1, 9)], shop_orders=orders)
+    rows = sorted(tuples(models.customer_segments(spark, shop)))
+    assert [row[:4] for row in rows] == customer_measures(shop)
+    assert [row[4] for row in rows] == [1, 1, 1, 0, 0]
+
+
+def test_segments_are_tight_and_their_model_is_saved(spark, sample_dir, output_dir):
     rows = sorted(tuples(models.customer_segments(spark, sample_dir, output_dir=output_dir)))
-    assert [row[:4] for row in rows] == tuples(query(sample_dir, sql))
+    assert [row[:4] for row in rows] == customer_measures(sample_dir)
     raw = np.array([(days, np.log1p(orders), np.log1p(float(spent))) for _, days, orders, spent, _ in rows])
     points, labels = (raw - raw.mean(0)) / raw.std(0), np.array([row[4] for row in rows])
     assert set(labels) == set(range(5))

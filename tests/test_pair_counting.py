@@ -34,11 +34,11 @@ def test_tiles_give_every_pair_once_and_share_out_a_large_group(spark):
 
 
 @pytest.mark.parametrize(
-    ("hub_pairs", "max_hubs", "max_weight"),
-    [(10**9, 64, 3), (200, 64, 1), (200, 64, 3), (200, 2, 2), (0, 64, 2)],
+    ("hub_pairs", "max_weight"),
+    [(10**9, 3), (200, 1), (200, 3), (2000, 2), (0, 2)],
     ids=["no hubs", "hubs with ties", "weighted hubs", "more giants than hubs", "only hubs"],
 )
-def test_hubs_never_change_the_top_k(spark, hub_pairs, max_hubs, max_weight):
+def test_hubs_never_change_the_top_k(spark, hub_pairs, max_weight):
     dice = Random(max_weight)
     sources, targets = (
         [(via, item, dice.randint(1, max_weight)) for via, item in memberships(seed, 30, 90, giants=3)]
@@ -59,20 +59,23 @@ def test_hubs_never_change_the_top_k(spark, hub_pairs, max_hubs, max_weight):
         spark.createDataFrame(targets, "via long, target long, target_weight long"),
         3,
         hub_pairs,
-        max_hubs,
     )
     assert sorted(tuples(found)) == sorted(expected)
 
 
-def test_a_user_who_touches_every_product_is_not_paired_out(spark):
-    """Enumerating this user's ten billion pairs would not finish."""
-    sources = spark.range(100_000).selectExpr("least(id, 0) AS via", "id AS source", "1 AS source_weight")
+def test_users_who_touch_every_product_are_not_paired_out(spark):
+    """Enumerating the thirty billion pairs of these three users would not finish."""
+    sources = spark.range(300_000).selectExpr("id % 3 AS via", "id div 3 AS source", "1 AS source_weight")
     found = strongest_targets(sources, sources.toDF("via", "target", "target_weight"), 2)
-    assert bag(found.groupBy("target").count()) == Counter([(0, 99_999), (1, 99_999), (2, 2)])
+    assert bag(found.groupBy("target", "strength").count()) == Counter([(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)])
 
 
-@pytest.mark.parametrize(("min_support", "giants", "max_size"), [(4, 1, 4), (4, 5, 4), (1, 1, 2)])
-def test_frequent_itemsets_are_exact(spark, min_support, giants, max_size):
+@pytest.mark.parametrize(
+    ("min_support", "giants", "max_size", "hub_pairs"),
+    [(4, 2, 4, 10**9), (4, 2, 4, 50), (4, 6, 4, 15), (1, 1, 2, 50)],
+    ids=["no hubs", "too few hubs to suffice", "frequent through hubs alone", "every pair"],
+)
+def test_frequent_itemsets_are_exact(spark, min_support, giants, max_size, hub_pairs):
     rows = memberships(3, 60, 18, giants)
     counts = Counter(
         items
@@ -80,14 +83,15 @@ def test_frequent_itemsets_are_exact(spark, min_support, giants, max_size):
         for size in range(2, max_size + 1)
         for items in combinations([item for owner, item in rows if owner == basket], size)
     )
-    found = frequent_itemsets(spark.createDataFrame(rows, "basket long, item long"), min_support, max_size)
+    found = frequent_itemsets(spark.createDataFrame(rows, "basket long, item long"), min_support, max_size, hub_pairs)
     expected = sorted((list(items), count) for items, count in counts.items() if count >= min_support)
     assert sorted(tuples(found)) == expected
     assert max(len(items) for items, _ in expected) == max_size
 
 
-def test_baskets_of_every_product_count_without_being_paired_out(spark):
-    giants = spark.range(4 * 50_000).selectExpr("id % 4 AS basket", "id div 4 AS item")
+def test_giant_baskets_count_without_being_paired_out(spark):
+    """Each half of the products lies in four giant baskets, and each product in one more with its neighbour."""
+    giants = spark.range(4 * 50_000).selectExpr("id % 4 + 4 * (id div 100000) AS basket", "id div 4 AS item")
     twos = spark.range(50_000).selectExpr("10 + id div 2 AS basket", "id AS item")
     found = frequent_itemsets(giants.union(twos), 5, 2)
     assert tuples(found.groupBy("support").count()) == [(5, 25_000)]

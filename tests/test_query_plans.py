@@ -42,8 +42,9 @@ def test_a_top_k_per_user_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit .* 5, Partial", plan_of(reports.recent_views_per_user(spark, sample_dir)))
 
 
-def test_each_document_is_parsed_once(spark, sample_dir, plan_of):
-    assert plan_of(quality.check_unique_keys(spark, sample_dir)).count("parseJson") == 1
+def test_each_document_is_parsed_once_and_the_rules_are_constants(spark, sample_dir, plan_of):
+    plan = plan_of(quality.check_unique_keys(spark, sample_dir))
+    assert plan.count("parseJson") == 1 and not re.search("from_json|JsonToStructs", plan)
 
 
 def test_a_join_to_a_summary_is_split_on_its_hot_key(spark, plan_of, set_conf):
