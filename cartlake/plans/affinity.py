@@ -5,7 +5,7 @@ pair and positive weights. The strength from a source to another target is the s
 they share, of the product of the two weights.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.plans.lineage import materialize, materialize_counting
@@ -44,9 +44,16 @@ def _strengths_around_hubs(sources: DataFrame, targets: DataFrame, hubs: DataFra
     for end, rows in (("source", hub_sources), ("target", hub_targets)):
         weights = F.map_from_entries(F.collect_list(F.struct("hub", F.col(f"{end}_weight").cast("bigint"))))
         pairs = join_summary(pairs, rows.groupBy(end).agg(weights.alias(f"{end}_hubs")), [end], "left")
-    products = F.map_values(F.map_zip_with("source_hubs", "target_hubs", lambda hub, left, right: left * right))
-    through_hubs = F.aggregate(F.array_compact(products), F.lit(0).cast("bigint"), lambda total, term: total + term)
-    return pairs.select("source", "target", (F.col("strength") + F.coalesce(through_hubs, F.lit(0))).alias("strength"))
+    strength = F.col("strength") + _dot_product(F.col("source_hubs"), F.col("target_hubs"))
+    return pairs.select("source", "target", strength.alias("strength"))
+
+
+def _dot_product(left: Column, right: Column) -> Column:
+    """The sum over the keys that two maps share. One entry is the usual case, and needs no interpreted lambda."""
+    single = F.map_values(left)[0] * F.try_element_at(right, F.map_keys(left)[0])
+    products = F.map_values(F.map_zip_with(left, right, lambda key, a, b: F.coalesce(a * b, F.lit(0))))
+    several = F.aggregate(products, F.lit(0).cast("bigint"), lambda total, product: total + product)
+    return F.coalesce(F.when(F.size(left) == 1, single).otherwise(several), F.lit(0))
 
 
 def _shortlists(hub_targets: DataFrame, k: int) -> DataFrame:

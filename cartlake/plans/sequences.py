@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.values import constant
-from cartlake.plans.lineage import materialize
+from cartlake.plans.lineage import materialize_counting
 
 Order = Sequence[Column | str]
 Aggregate = Callable[[str], Column]
@@ -26,18 +26,16 @@ _INDEX_BITS = 33
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1, without gaps."""
-    sliced = _slice(rows, order)
+    sliced, _ = _slice(rows, order)
     return sliced.select(*rows.columns, (_rows_before(_slice_starts(sliced)) + 1).alias(name))
 
 
-def look_ahead(
-    rows: DataFrame, group: Sequence[str], order: Order, value: str, names: Sequence[str]
-) -> DataFrame:
+def look_ahead(rows: DataFrame, group: Sequence[str], order: Order, value: str, names: Sequence[str]) -> DataFrame:
     """Add `value` of the group's next row as `names[0]`, of the row after that as `names[1]`, and so on.
 
     Each slice borrows the few rows that follow it.
     """
-    sliced = _slice(rows, [*group, *order])
+    sliced, slices = _slice(rows, [*group, *order])
     starts = _slice_starts(sliced)
 
     def borrower(start: Column, next_slice: Column) -> Column:
@@ -45,7 +43,7 @@ def look_ahead(
 
     heads = sliced.where(_index_in_slice() < len(names))
     lent = heads.withColumn("_host", F.explode(F.array_compact(F.transform(starts, borrower))))
-    hosted = sliced.withColumn("_host", F.col("_slice")).unionByName(lent)
+    hosted = sliced.withColumn("_host", F.col("_slice")).unionByName(lent).repartitionById(slices, "_host")
     in_order = Window.partitionBy("_host", *group).orderBy("_position")
     ahead = hosted.withColumns({name: F.lead(value, n).over(in_order) for n, name in enumerate(names, 1)})
     return ahead.where("_host = _slice").select(*rows.columns, *names)
@@ -75,10 +73,12 @@ def latest_before(rows: DataFrame, group: Sequence[str], order: Order, values: M
     return scanned.select(*rows.columns, *latest)
 
 
-def _slice(rows: DataFrame, order: Order) -> DataFrame:
+def _slice(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows with their `_slice` and an ascending `_position`, and the number of tasks that one per slice takes."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return materialize(in_order.withColumns(marks))
+    sliced, slices = materialize_counting(in_order.withColumns(marks), _index_in_slice() == 0)
+    return sliced, max(slices, 1)
 
 
 def _index_in_slice() -> Column:
@@ -104,11 +104,13 @@ def _scan(
     Only a group that opens a slice can reach back into another, so the carried table has at most two rows
     per slice, whatever the size of the data.
     """
+    sliced, slices = _slice(rows, [*group, *order])
     # As a struct, the group joins on null keys too.
-    sliced = _slice(rows, [*group, *order]).withColumn("_group", F.struct(*group))
-    openers = sliced.where(_index_in_slice() == 0).select("_group")
+    whole_group = F.struct(*group).alias("_group")
+    openers = sliced.where(_index_in_slice() == 0).select(whole_group)
     summaries = (
-        sliced.join(F.broadcast(openers), "_group", "left_semi")
+        sliced.select("*", whole_group)
+        .join(F.broadcast(openers), "_group", "left_semi")
         .groupBy("_group", "_slice")
         .agg(*(per_slice(value).alias(value) for value in values))
     )
@@ -118,5 +120,7 @@ def _scan(
     )
     in_slice = Window.partitionBy("_slice", *group).orderBy("_position")
     earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    within = sliced.withColumns({f"_within_{value}": running(value).over(earlier_rows) for value in values})
+    within = sliced.repartitionById(slices, "_slice").select(
+        "*", whole_group, *(running(value).over(earlier_rows).alias(f"_within_{value}") for value in values)
+    )
     return within.join(F.broadcast(carried), ["_group", "_slice"], "left")

@@ -56,4 +56,4 @@ def test_a_group_with_all_rows_at_one_time_is_still_shared_among_tasks(spark):
     rows = spark.range(8000).selectExpr("1 AS key", "0 AS time", "id")
     ahead = look_ahead(rows, ["key"], ORDER, "id", ["next"])
     shares = ahead.groupBy(F.spark_partition_id()).agg(F.count("next").alias("rows")).collect()
-    assert max(share.rows for share in shares) < 4000
+    assert max(share.rows for share in shares) < 1500
