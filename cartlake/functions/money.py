@@ -29,7 +29,7 @@ def shipping_fee(option: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
     """The quotient of two integers, rounded half up; null if the denominator is 0.
 
-    Decimal division rounds by itself, and rounding twice can be one digit off. Integer division cuts instead,
+    A decimal quotient is already rounded, and rounding twice can be one digit off. Integer division cuts instead,
     and keeps exactly the one extra digit that decides.
     """
     shift = 10 ** (decimals + 1)

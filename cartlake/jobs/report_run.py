@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from textwrap import shorten
 from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,7 @@ REPORTS = (
     Report(13, reports.customer_recency, ("shop_users", "shop_orders")),
 )
 _SESSION_CHECK_TABLES = ("shop_users", "user_sessions")
+_PREVIEW_WIDTH = 40
 
 
 def run_all_reports(
@@ -75,18 +77,13 @@ def run_all_reports(
     shop = Shop(spark, data_dir, output_dir)
     shop.require(sorted({*_SESSION_CHECK_TABLES, *(table for report in chosen for table in report.tables)}))
     store = shop.output
-    seconds = dict(zip(chosen, run_concurrently(spark, lambda report: _run(report, data_dir, store, as_of), chosen)))
-    for report, took in seconds.items():
-        print(f"Report {report.number}, {report.name}: {'FAILED' if took is None else f'stored in {took:.1f} s'}")
-        if took is not None and preview_rows:
-            store.read(report.stored_as).show(preview_rows)
-    counts = [_count(report, store) for report, took in seconds.items() if took is not None]
-    if counts:
-        union_all(counts).show(len(counts), truncate=False)
+    outcomes = run_concurrently(spark, lambda report: _run(report, data_dir, store, as_of, preview_rows), chosen)
+    for report, outcome in zip(chosen, outcomes):
+        print(f"Report {report.number}, {report.name}: {outcome or 'FAILED'}\n")
     _check_sessions(data_dir, store, as_of)
-    if failed := [report.name for report, took in seconds.items() if took is None]:
+    if failed := [report.name for report, outcome in zip(chosen, outcomes) if outcome is None]:
         raise ReportsFailed(f"Failed: {', '.join(failed)}.")
-    return union_all(counts)
+    return union_all(_count(report, store) for report in chosen)
 
 
 def _choose(only: Sequence[str]) -> list[Report]:
@@ -97,16 +94,18 @@ def _choose(only: Sequence[str]) -> list[Report]:
     return [report for report in REPORTS if report in wanted or not wanted]
 
 
-def _run(report: Report, data_dir: str, store: Store, as_of: datetime) -> float | None:
-    """Store one report. Returns the seconds that it took, or None if it failed."""
+def _run(report: Report, data_dir: str, store: Store, as_of: datetime, preview_rows: int) -> str | None:
+    """Store one report. Returns its size, duration and first rows as text, or None if it failed."""
     started = monotonic()
     options = {"as_of": as_of} if "as_of" in inspect.signature(report.job).parameters else {}
     try:
-        store.commit({report.stored_as: Replace(report.job(store.spark, data_dir, **options))})
+        stored = store.save(report.stored_as, Replace(report.job(store.spark, data_dir, **options)))
     except Exception:
         log.exception("Report %s failed.", report.name)
         return None
-    return monotonic() - started
+    preview = [stored.columns, *(row.values() for row in stored.limit(preview_rows).toArrow().to_pylist())]
+    lines = (" | ".join(shorten(str(value), _PREVIEW_WIDTH) for value in row) for row in preview)
+    return "\n    ".join([f"{stored.count()} rows in {monotonic() - started:.1f} s", *lines])
 
 
 def _count(report: Report, store: Store) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.plans.lineage import materialize, materialize_counting
@@ -71,18 +71,13 @@ def find_ancestors(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Group the bigint nodes of undirected (node, other) edges: node, component (its lowest node), size.
 
-    Randomised contraction (Bögeholz et al. 2020): every node merges into whichever of itself and its
-    neighbours has the lowest hash. The graph shrinks by a constant share in each pass, whatever its shape.
+    Randomised contraction (after Bögeholz et al. 2020): every node merges into a nearby one with a low hash. The
+    graph can be expected to shrink by a constant share in each pass, whatever its shape.
     """
     merges = []
     edges, remaining = materialize_counting(edges.select("node", "other"))
     while remaining or not merges:
-        ends = F.array("node", "other")
-        around = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        around = around.select("node", F.explode("ends").alias("near"))
-        # The hash is one-to-one on a bigint, so there are no ties and a recomputation agrees.
-        leader = F.min_by("near", F.xxhash64(F.lit(len(merges)), "near"))
-        leaders = around.groupBy("node").agg(leader.alias("leader"))
+        leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
         moved = join_summary(join_summary(edges, leaders, ["node"]), leaders.toDF("other", "peer"), ["other"])
         between = moved.where("leader != peer")
@@ -140,6 +135,22 @@ def page_rank(
     return scores.where("node IS NOT NULL").select("node", "score")
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's `leader`: its neighbour with the lowest hash, or that one's, whichever is lower.
+
+    The second step makes a whole star agree at once. The hash is one-to-one on a bigint, so there are no ties
+    and a recomputation chooses the same leaders.
+    """
+
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = edges.union(edges.select("other", "node"))
+    nearest = both_ways.groupBy("node").agg(F.min_by("other", draw("other")).alias("near"))
+    leader = F.when(draw("near") < draw("further"), F.col("near")).otherwise(F.col("further"))
+    return join_summary(nearest, nearest.toDF("near", "further"), ["near"]).select("node", leader.alias("leader"))
+
+
 def _flows(nodes: DataFrame, edges: DataFrame, node_count: int, edges_per_part: int) -> DataFrame:
     """The share of its score that each source passes to each target: source, part, target, target_parts, share."""
     outgoing = edges.groupBy("source").agg(
