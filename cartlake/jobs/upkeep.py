@@ -12,7 +12,7 @@ from cartlake.operators import caches, events, inventory, maintenance, records
 from cartlake.plans.lineage import materialize
 from cartlake.plans.shapes import union_all
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Change, Replace, Upsert
+from cartlake.sources.store import Change, Replace, ReplacePartitions, Upsert
 
 _PRODUCT_VALUES = ("category_id", "product_name", "description", "base_price", "stock_quantity")
 
@@ -84,15 +84,20 @@ def expire_events(
 ) -> DataFrame:
     """Store the event log by month without the rows past their retention, and count both kinds per month.
 
-    Events without a time are kept.
+    Events without a time are kept. Once the log is stored by month, only the month of the cutoff is written again.
     """
     shop = Shop(spark, data_dir, output_dir)
-    log = events.with_month(shop.events)
-    is_expired = F.col("event_time") < instant(as_of - timedelta(days=days))
-    retained = log.where(~is_expired | F.col("event_time").isNull())
-    # The log arrives roughly in time order, so each task writes few months and no shuffle is needed.
-    stored = shop.output.save(shop_table("user_events"), Replace(retained, partition_by=["event_month"]))
-    expired = log.where(is_expired).groupBy("event_month").agg(F.count("*").alias("expired_rows"))
+    files, log = shop.files("user_events"), events.with_month(shop.events)
+    time, cutoff = F.col("event_time"), instant(as_of - timedelta(days=days))
+    expired = materialize(log.where(time < cutoff).groupBy("event_month").agg(F.count("*").alias("expired_rows")))
+    if files.partition_by:
+        months = [row.event_month for row in expired.collect()]
+        rest_of_month = (time >= cutoff) & (time < F.last_day(cutoff) + 1) & F.col("event_month").isin(months)
+        change = ReplacePartitions(log.where(rest_of_month), months, base=files)
+    else:
+        # The log arrives roughly in time order, so each task writes few months and no shuffle is needed.
+        change = Replace(log.where((time >= cutoff) | time.isNull()), partition_by=["event_month"])
+    stored = shop.output.save(shop_table("user_events"), change)
     kept = stored.groupBy("event_month").agg(F.count("*").alias("kept_rows"), F.min("event_time").alias("oldest_kept"))
     return expired.join(kept, "event_month", "full").fillna(0)
 

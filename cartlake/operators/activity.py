@@ -60,8 +60,9 @@ def live_sessions(merged: DataFrame, lifetime: timedelta, now: Column) -> DataFr
 
 
 def since_start_of(live: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The rows whose `time` falls in their user's live session."""
-    matched = join_summary(rows, live.select("user_id", "session_start"), ["user_id"])
+    """The rows whose `time` falls in their user's live session. Files older than every session are skipped."""
+    recent = rows.where(F.col(time) >= live.select(F.min("session_start")).scalar())
+    matched = join_summary(recent, live.select("user_id", "session_start"), ["user_id"])
     return matched.where(F.col(time) >= F.col("session_start")).select(*rows.columns)
 
 

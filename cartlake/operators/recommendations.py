@@ -43,13 +43,12 @@ def count_bought_with(
             F.expr("sum(named - int(own_shelf <=> shelf AND is_named)) AS from_named"),
         )
     )
-    with_match = shelves.join(shelved.where("is_named").select("category_id").distinct(), "category_id", "left_semi")
-    matched = with_match.selectExpr("shelf", "true AS has_match").distinct()
+    matched = shelved.join(shelves, "category_id").groupBy("shelf").agg(F.bool_or("is_named").alias("has_match"))
     return (
-        join_summary(paths, matched, ["shelf"], "left")
+        join_summary(paths, matched, ["shelf"])
         .selectExpr(
             "shelf",
-            "has_match IS NULL AS used_fallback",
+            "NOT has_match AS used_fallback",
             "product_id",
             "IF(has_match, from_named, from_any) AS co_purchase_count",
         )

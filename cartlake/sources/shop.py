@@ -87,7 +87,9 @@ class Shop:
         """The files of a table as a stream, including those that are added to its folder later."""
         if not self.data.folder.exists(f"{name}.parquet"):
             raise FileNotFoundError(f"There are no arriving files to stream in {self.data.folder.path(name)}.parquet.")
-        reader = self.spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
+        # By default, Spark would skip a file that arrives with a modification time of over a week ago.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(ddl(TABLES[name])).options(**options)
         # A stream accepts a single file only through a pattern.
         return reader.parquet(self.data.folder.path(f"{{{name}.parquet}}"))
 

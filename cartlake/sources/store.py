@@ -9,8 +9,10 @@ import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 from threading import Lock
 from typing import Protocol
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +56,11 @@ class Table:
 
     def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         schema = self.schema if isinstance(self.schema, str) else StructType.fromJson(self.schema)
-        rows = spark.read.load(folders, self.file_format, schema, **FORMATS[self.file_format].read)
-        return rows.select(*schema.names) if self.partition_by else rows
+        reader = spark.read.format(self.file_format).schema(schema).options(**FORMATS[self.file_format].read)
+        if not self.partition_by:
+            return reader.load(folders)
+        versions = (reader.load(list(parts), basePath=version) for version, parts in groupby(folders, _version_of))
+        return union_all(versions).select(*schema.names)
 
 
 class Change(Protocol):
@@ -87,6 +92,25 @@ class Replace:
         return Table(rows.schema.jsonValue(), [folder], self.file_format, list(self.partition_by))
 
 
+@dataclass(frozen=True)
+class ReplacePartitions:
+    """Make these rows the only ones with these `values` of a table's one partition column. Other files stay."""
+
+    rows: DataFrame
+    values: Sequence[str]
+    base: Table | None = None
+
+    def write(self, folder: str, current: Table | None) -> Table:
+        current = current or self.base
+        [column] = current.partition_by
+        Replace(self.rows, [column]).write(folder)
+        partitions = []
+        for used in current.folders:
+            partitions += Folder(self.rows.sparkSession, used).glob("*=*") if _version_of(used) == used else [used]
+        kept = [partition for partition in partitions if unquote(partition.rpartition("=")[2]) not in self.values]
+        return replace(current, folders=[*kept, folder])
+
+
 @dataclass(frozen=True)
 class Append:
     """Add rows, with new keys, to an unpartitioned table. If the store lacks it, it starts from `base`."""
@@ -170,7 +194,9 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Replaced versions and the remains of failed jobs. They can be removed while no job uses the store."""
         used = {folder for table in self.tables.values() for folder in table.folders + table.recent}
-        return sorted(set(self.folder.glob("data/*/*")).difference(used, self.notes.values()))
+        partly_used = set(map(_version_of, used)) - used
+        partitions = [part for version in partly_used for part in Folder(self.spark, version).glob("*=*")]
+        return sorted({*self.folder.glob("data/*/*"), *partitions}.difference(used, partly_used, self.notes.values()))
 
     def commit(self, changes: Mapping[str, Change], notes: Mapping[str, str | int] | None = None) -> None:
         """Apply all changes or none. `notes`, such as a stream's progress, become visible along with them."""
@@ -213,5 +239,11 @@ class Store:
         self.version, self.tables, self.notes = version, tables, latest["notes"]
 
 
+def _version_of(folder: str) -> str:
+    """The folder that one write has made, given that folder or one of its partitions."""
+    parent, _, name = folder.rpartition("/")
+    return parent if "=" in name else folder
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"

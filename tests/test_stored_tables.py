@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -49,15 +50,26 @@ def test_deleting_in_place_makes_no_orphan_and_leaves_nothing_for_a_second_run(s
     assert deletions() == []
 
 
-def test_retained_events_are_unchanged_and_a_second_run_drops_nothing(spark, awkward_dir, output_dir):
-    options = {"output_dir": output_dir, "as_of": at("2026-02-11"), "days": 10}
-    upkeep.expire_events(spark, awkward_dir, **options)
-    assert set(tuples(upkeep.expire_events(spark, awkward_dir, **options).select("expired_rows"))) == {(0,)}
-    retained = Shop(spark, awkward_dir, output_dir).events
-    cutoff = at("2026-02-01")
-    expected = [row for row in read_rows(awkward_dir, "user_events") if (row["event_time"] or cutoff) >= cutoff]
-    assert Counter(map(repr, dicts(retained))) == Counter(map(repr, expected))
-    assert all("/event_month=" in file for file in retained.inputFiles())
+def test_retention_moves_on_without_rewriting_later_months(spark, awkward_dir, output_dir):
+    def expire(cutoff: str) -> int:
+        months = upkeep.expire_events(spark, awkward_dir, output_dir=output_dir, as_of=at(cutoff), days=0)
+        retained = dicts(Shop(spark, awkward_dir, output_dir).events)
+        expected = [row for row in originals if row["event_time"] is None or row["event_time"] >= at(cutoff)]
+        assert Counter(map(repr, retained)) == Counter(map(repr, expected))
+        return sum(month["expired_rows"] for month in dicts(months))
+
+    def files_of(month: str) -> set[str]:
+        return {file for file in Shop(spark, awkward_dir, output_dir).events.inputFiles() if f"month={month}/" in file}
+
+    originals = read_rows(awkward_dir, "user_events")
+    assert expire("2025-03-01") > 0
+    march = files_of("2026-03")
+    assert expire("2026-02-08") > 0 and expire("2026-02-22") > 0 and expire("2026-02-22") == 0
+    assert march and files_of("2026-03") == march and not files_of("2025-09")
+    unused = Store(spark, output_dir).unused_folders()
+    assert any(folder.endswith("event_month=2025-09") for folder in unused)
+    in_use = map(Path.from_uri, Shop(spark, awkward_dir, output_dir).events.inputFiles())
+    assert not any(file.is_relative_to(Path.from_uri(folder)) for file in in_use for folder in unused)
 
 
 def test_wrong_counters_are_corrected_and_stray_ones_listed(spark, awkward_dir, output_dir):

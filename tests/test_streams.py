@@ -1,6 +1,7 @@
 """Streams fed in parts, out of order, and across stops and crashes."""
 
 import json
+import os
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -109,6 +110,14 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, output_dir):
     ]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, tmp_path, output_dir):
+    shop = write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-01")])
+    events.stream_view_counters(spark, shop, output_dir=output_dir)
+    deliver(shop, "user_events", [event(2, "2026-02-01")])
+    os.utime(shop / "user_events.parquet" / "part-1.parquet", (0, 0))
+    assert tuples(events.stream_view_counters(spark, shop, output_dir=output_dir)) == [(1, "page_views:1", 2)]
+
+
 def test_an_emptied_cart_line_is_removed_and_a_late_add_brings_it_back(spark, tmp_path, output_dir):
     def quantities(*arriving: dict) -> list[tuple]:
         deliver(shop, "user_events", list(arriving))
