@@ -69,7 +69,8 @@ def graph_merge_purchases(spark: SparkSession, data_dir: str, *, output_dir: str
 def co_purchase_edges(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Replace the frequently-bought-with edges: for each ordered pair of products, the orders that hold both.
 
-    The stored table also has an `added_count`, in which the stream of new orders keeps its share.
+    The stored table also has an `added_count`, in which the stream of new orders keeps its share. Replacing the
+    edges drops that share, so book the streamed orders first.
     """
     shop = Shop(spark, data_dir, output_dir)
     edges = graph.co_purchase_edges(graph.baskets(shop.order_items))

@@ -1,7 +1,7 @@
 """Spark settings that the jobs depend on, and a session builder for the command line."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -68,10 +68,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
+
+    After a failure, those that are still waiting are not started, and the error is raised.
+    """
     items = list(items)
     if len(items) <= 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+        wait(futures, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]

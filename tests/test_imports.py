@@ -10,6 +10,7 @@ import pytest
 
 from cartlake.jobs import imports, quality, reports
 from cartlake.model import feeds
+from cartlake.operators import relational
 from cartlake.operators.records import Screening
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Replace, Store
@@ -209,6 +210,13 @@ def test_an_imported_shop_can_be_reported_on(spark, delivery, judged, output_dir
     assert reports.order_history(spark, output_dir).count() == sum(payments[key] * lines[key] for key in orders) > 0
 
 
+def test_a_list_too_long_for_one_row_stops_the_import(spark, sample_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_LIST_ENTRIES", 1)
+    with pytest.raises(ValueError, match="addresses, too many"):
+        imports.import_shop(spark, sample_dir, output_dir=output_dir)
+    assert Store(spark, output_dir).tables == {}
+
+
 def test_shared_keys_are_listed(spark, delivery, judged):
     holders = defaultdict(list)
     for one in judged:

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.jobs import behaviour, recommendations, reports
+from cartlake.jobs import behaviour, graph, recommendations, reports
 from cartlake.jobs.report_run import ReportsFailed, run_all_reports
+from cartlake.registry import defining_sql
 from cartlake.sources.store import Store
-from tests.support.tables import assert_as_defined, at, bag, tuples, write_shop
+from tests.support.tables import assert_as_defined, at, bag, query, tuples, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,23 @@ def test_repeated_views_add_weight_but_repeated_purchases_do_not(spark, little_s
     assert tuples(viewed.select("product_id", "view_pairs")) == [(301, 2), (201, 1)]
 
 
+def test_a_subgraph_keeps_only_edges_between_its_nodes(spark, little_shop):
+    part = graph.graph_subgraph(spark, little_shop, user_condition="user_id = 3", product_condition="product_id > 200")
+    assert sorted(tuples(part.where("label != 'Category'"))) == [
+        ("BELONGS_TO", "201", "fashion", None),
+        ("PURCHASED", "3", "301", 2),
+        ("Product", "201", "", None),
+        ("Product", "301", "", None),
+        ("User", "3", "", None),
+    ]
+
+
+def test_paths_can_be_shorter_and_start_at_one_product(spark, awkward_dir):
+    sql = f"""SELECT product_id, next_id, count(*) AS paths, count(DISTINCT user_id) AS users
+              FROM ({defining_sql("_view_sequences")}) WHERE product_id = 2 AND next_id IS NOT NULL GROUP BY ALL"""
+    assert bag(behaviour.browsing_paths(spark, awkward_dir, hops=1, start_product_id=2)) == bag(query(awkward_dir, sql))
+
+
 def test_gaps_count_calendar_days(spark, little_shop):
     gaps = reports.days_between_purchases(spark, little_shop, username="SHOPPER1")
     assert tuples(gaps) == [(1, "shopper1", 3, Decimal("1.7"))]

@@ -1,9 +1,11 @@
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.errors import PySparkException
 
 from cartlake.plans.lineage import materialize, scratch_space, shared_folder
+from cartlake.session import run_concurrently
 from cartlake.sources import store as store_module
 from cartlake.sources.store import Append, ConflictingCommit, Replace, Store, Upsert
 from tests.support.tables import tuples
@@ -30,6 +32,19 @@ def test_a_failed_commit_shows_none_of_its_tables(spark, output_dir):
     assert "b" not in Store(spark, output_dir)
 
 
+def test_waiting_writes_are_not_started_after_a_failure(spark):
+    def write(number: int) -> None:
+        started.append(number)
+        if number == 3:
+            raise OSError("disk full")
+        sleep(2)
+
+    started = []
+    with pytest.raises(OSError, match="disk full"):
+        run_concurrently(spark, write, range(80))
+    assert len(started) < 80
+
+
 def test_writers_conflict_only_over_the_same_table(spark, output_dir):
     first, second, third = (Store(spark, output_dir) for _ in range(3))
     first.commit({"a": Append(spark.range(1))})

@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from cartlake.jobs.catalog import PRODUCT_CACHE, hot_product_cache
 from cartlake.model import feeds
+from cartlake.operators.events import enrich, shape_payload
 from cartlake.registry import JOBS, defining_sql
+from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
 from cartlake.streaming import commerce, events, shoppers
-from cartlake.streaming.runner import Pacing
+from cartlake.streaming.runner import Pacing, append_to_logs
 from tests.support.awkward import awkward_tables
 from tests.support.plain_records import accepted, judge_all
 from tests.support.tables import assert_as_defined, at, bag, raw_records, read_rows, tuples, write_rows, write_shop
@@ -100,6 +102,14 @@ def test_ingest_stores_each_valid_document_once_and_quarantines_the_rest(spark,
     assert bag(quarantined) == Counter((one.record_no, one.verdict) for one in judged if one.verdict)
 
 
+def test_enrichment_also_works_directly_on_a_stream(spark, awkward_dir, output_dir):
+    shop = Shop(spark, awkward_dir, output_dir)
+    distinct = shape_payload(shop.stream("user_events", files_per_batch=1)).distinct()
+    enriched = enrich(distinct, shop.products, shop.categories, shop.sessions)
+    stored = append_to_logs(shop.output, Pacing(), {"enriched": enriched})["enriched"]
+    assert_as_defined(stored, "enrich_events", awkward_dir)
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path, output_dir):
     apart = [event(1, "2026-02-01", device_type="tablet"), event(3, "2026-02-03")]
     shop = write_shop(tmp_path / "shop", user_events=apart)
