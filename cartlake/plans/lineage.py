@@ -1,29 +1,30 @@
 """Cutting lineage with tables in the cluster's shared folder, which outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.sources.filesystem import ScratchFolder
+from cartlake.session import shuffle_partitions
+from cartlake.sources.filesystem import Folder, ScratchFolder
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir` or, where that is unset, one inside the session's warehouse."""
     context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    on_one_machine = context.master.partition("[")[0] == "local"
+    if warehouse.location.startswith("file:") and not on_one_machine:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlake-"))
-    return context.getCheckpointDir()
+    return warehouse.path("cartlake-checkpoints")
 
 
 @contextmanager
@@ -37,6 +38,21 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch.reset(token)
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator on a DataFrame: materialize its result, and discard the tables that led to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        folder = _new_folder(spark)
+        with scratch_space(spark):
+            result = operator(rows, *arguments, **options)
+            result.write.parquet(folder)
+        return spark.read.schema(result.schema).parquet(folder)
+
+    return run
+
+
 def materialize(
     rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None
 ) -> DataFrame:
@@ -45,7 +61,7 @@ def materialize(
     Compared with `checkpoint()`, Parquet lets later steps skip columns and tells the optimizer the true size.
     """
     spark = spark or rows.sparkSession
-    folder = f"{_scratch.get() or shared_folder(spark)}/rows-{uuid4().hex}"
+    folder = _new_folder(spark)
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -55,3 +71,23 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     seen = Observation()
     counted = F.count("*") if where is None else F.count_if(where)
     return materialize(rows.observe(seen, counted.alias("rows"))), seen.get["rows"]
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize` in buckets, so that neither the write nor a later join on `key` shuffles these rows.
+
+    A task writes one file for each bucket that it has rows of, so this suits rows that come grouped by the key.
+    """
+    spark = rows.sparkSession
+    table = f"scratch_{uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=_new_folder(spark), compression="zstd")
+    try:
+        return spark.table(table)
+    finally:
+        # The resolved DataFrame knows its buckets, and dropping an external table leaves its files.
+        spark.sql(f"DROP TABLE {table}")
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return f"{_scratch.get() or shared_folder(spark)}/rows-{uuid4().hex}"

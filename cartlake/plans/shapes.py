@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cartlake.session import shuffle_partitions
 
+# Some tens of megabytes of narrow rows.
+BROADCAST_ROWS = 500_000
 _NUMBERS_PER_ROW = 1024
 
 
@@ -27,6 +29,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(regrouped, list(keys), how)
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for a broadcast join if their measured `count` is small. More are joined by a shuffle."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a value such as a parsed document, which must be computed only once per row.
 
