@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 _PIECE_SIZE = 1 << 20
 _PIECE_ROWS = 512
@@ -18,6 +19,10 @@ class Words(NamedTuple):
     indexes: np.ndarray
     per_text: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, the same in every task."""
+        return np.fromiter((xxh3_64_intdigest(word.encode()) for word in self.spellings), np.uint64)[self.indexes]
+
 
 def pieces(values: pa.Array) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of whole rows of about a million elements, which bounds a task's work arrays."""

@@ -1,11 +1,11 @@
 """A pair of interpolated Kneser-Ney bigram models, one per class, that back off to counts shared by both.
 
-    P_c(w | v) = max(C_c(v w) - D, 0) / C_c(v)  +  rest * P_c(w)
-    P_c(w)     = max(N_c(. w) - D, 0) / N_c(. .)  +  rest * P(w)
-    P(w)       = max(N(. w) - D, 0) / N(. .)  +  rest / vocabulary size
+    P_c(w | v) = (C_c(v w) - D * T_c(v w)) / C_c(v)  +  rest * P_c(w)
+    P_c(w)     = max(T_c(. w) - D, 0) / T_c(. .)     +  rest * P(w)
+    P(w)       = max(T(. w) - D, 0) / T(. .)         +  rest / vocabulary size
 
-C counts occurrences, N counts the distinct tokens that precede w, and each `rest` is what the discounts set free.
-Spark gathers the counts; this module only turns them into lookup tables.
+C counts occurrences and T distinct word pairs, so T(v w) is 0 or 1 unless a token stands for several words. Each
+`rest` is what the discounts set free. Spark gathers the counts; this module only turns them into lookup tables.
 """
 
 from typing import NamedTuple
@@ -23,17 +23,22 @@ class BigramModels(NamedTuple):
 
 
 def estimate(
-    bigrams: np.ndarray, counts: np.ndarray, context_totals: np.ndarray, continuations: np.ndarray, discount: float
+    bigrams: np.ndarray,
+    counts: np.ndarray,
+    types: np.ndarray,
+    context_totals: np.ndarray,
+    continuations: np.ndarray,
+    discount: float,
 ) -> BigramModels:
-    """Smooth the `counts` of some (previous, token) `bigrams`. The mass of those not listed goes to the backoff.
+    """Smooth the `counts` and `types` of some (previous, token) `bigrams`. The mass of all others is backed off.
 
-    `counts` and `context_totals` have a column per class, and `continuations` has one more for both together.
+    Each table has a column per class, and `continuations` has one more for both together.
     """
     size = len(context_totals)
     shared = _interpolate(continuations[:, -1:], np.full((size, 1), 1 / size), discount)
     unigram = _interpolate(continuations[:, :-1], shared, discount)
     previous, tokens = bigrams.T
-    own = np.maximum(counts - discount, 0) / np.maximum(context_totals[previous], 1)
+    own = (counts - discount * types) / np.maximum(context_totals[previous], 1)
     backoff = np.ones(context_totals.shape)
     np.subtract.at(backoff, previous, own)
     keys = previous * size + tokens

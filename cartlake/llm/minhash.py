@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 from cartlake.llm.batches import offsets, pieces, split_words
 
@@ -38,8 +37,7 @@ def shingle(texts: pa.Array, size: int) -> Iterator[Bag]:
     """
     for piece in pieces(texts):
         words = split_words(piece)
-        hashed = np.fromiter((xxh3_64_intdigest(word.encode()) for word in words.spellings), np.uint64)
-        padded = np.insert(hashed[words.indexes], offsets(words.per_text)[1:].repeat(size), 0)
+        padded = np.insert(words.hashes(), offsets(words.per_text)[1:].repeat(size), 0)
         runs = np.zeros(len(padded) - size + 1, np.uint64)
         for place in range(size):
             runs = runs * _INCREMENT + padded[place : place + len(runs)]
