@@ -1,6 +1,6 @@
 """Cutting lineage with tables in the cluster's shared folder, which outlive any executor."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -73,7 +73,7 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     return materialize(rows.observe(seen, counted.alias("rows"))), seen.get["rows"]
 
 
-def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+def materialize_bucketed(rows: DataFrame, key: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """`materialize` in buckets, so that neither the write nor a later join on `key` shuffles these rows.
 
     A task writes one file for each bucket that it has rows of, so this suits rows that come grouped by the key.
@@ -81,7 +81,8 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     spark = rows.sparkSession
     table = f"scratch_{uuid4().hex}"
     buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=_new_folder(spark), compression="zstd")
+    writer = rows.write.bucketBy(buckets, key).options(**options or {})
+    writer.saveAsTable(table, "parquet", path=_new_folder(spark), compression="zstd")
     try:
         return spark.table(table)
     finally:
