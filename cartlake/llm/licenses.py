@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.values import constant
-from cartlake.llm.columns import let, positions, text_or_empty, words
+from cartlake.llm.columns import positions, text_or_empty, words
 from cartlake.llm.license_notices import PHRASES, TEMPLATES
 from cartlake.plans.lineage import keeping_only_result, materialize
 from cartlake.plans.shapes import with_costly_column

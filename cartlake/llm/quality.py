@@ -169,7 +169,7 @@ def _measured(docs: DataFrame, text_col: str, stratum_col: str) -> DataFrame:
 
 def _null_safe(column: str) -> Column:
     """Wrapped in a struct, a null joins like any other value."""
-    return F.struct(F.col(column).alias("value"))
+    return F.struct(F.col(column).cast("string").alias("value"))
 
 
 def _grid_scores(rules: Rules) -> Column:
