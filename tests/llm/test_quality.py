@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.llm import quality, queries
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, table, vocabulary
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, by_id, prose, table, vocabulary
 from tests.support.tables import dicts, read_rows, tuples
 
 WORDS = vocabulary(9)
@@ -43,7 +43,7 @@ def test_measures_are_exact(spark, no_cutoffs):
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "#*$%&|<> !", *(" ".join(WORDS[:count]) for count in (19, 20))]
     texts += [f"{run} {' '.join(WORDS[20 : 20 + others])} {run}" for others in (69, 70)]
     texts += [prose(dice, ["a", "b"], length, 3) for length in range(5, 80)] + [prose(dice, WORDS[:9], 200_000)]
-    docs = documents(spark, texts).withColumn("lang", F.lit(None).cast("int"))
+    docs = table(spark, [(*row, None) for row in enumerate(texts)], f"{DOCUMENTS}, lang int")
     found = by_id(quality.judge(docs, no_cutoffs))
     for number, text in enumerate(texts):
         assert tuple(found[number][name] for name in BASE) == plain_base(text)

@@ -45,6 +45,7 @@ def plain_log_likelihood(text: str, label: int, examples: list[tuple], known: di
 
     def continuation(types: Counter, token: str, lower: float) -> float:
         endings = Counter(word for _, word in types.elements())
+        endings.update([f"{word[:5]}-" for word in endings if word.isalpha() and f"{word[:5]}-" in known])
         return (max(endings[token] - 0.75, 0) + 0.75 * len(endings) * lower) / endings.total()
 
     (counts, types), (_, shared), logs = counted({label}), counted({0, 1}), []
