@@ -6,6 +6,7 @@ weight. Everything here is a DataFrame operation, and only the cells' token sums
 """
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +27,11 @@ _MAX_WEIGHT = 1e12
 
 @dataclass(frozen=True)
 class Tempered:
-    """A target in which each value's share follows its tokens to this power: 1 keeps the shares, 0 makes them equal."""
+    """A target in which each value's share follows its tokens to this power: 1 keeps the shares, 0 makes them equal.
+
+    A rare value cannot give more than it has. Its rate stops halfway from the mixture's `token_share` to its
+    `max_epochs`, which leaves the other dimensions room, and the other values make up the difference.
+    """
 
     exponent: float
 
@@ -89,13 +94,14 @@ def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> Dat
     def drawn(dimension: str) -> Column:
         return F.sum(F.col("tokens") * probability).over(_same_value(dimension))
 
-    cells = _with_goals(gathered(cells), mixture).withColumn("weight", F.lit(float(mixture.token_share)))
+    cells, goals = gathered(cells), F.col("goals")
+    wanted = F.struct(*(_goal(cells, mixture, name).alias(name) for name in dimensions))
+    cells = cells.withColumns({"goals": wanted, "weight": F.lit(float(mixture.token_share))})
     for sweep in range(1, mixture.max_sweeps + 1):
         for dimension in dimensions:
-            factor = F.coalesce(F.try_divide(F.col("goals")[dimension], drawn(dimension)), F.lit(0.0))
+            factor = F.coalesce(F.try_divide(goals[dimension], drawn(dimension)), F.lit(0.0))
             cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
         if sweep % _SWEEPS_PER_PASS == 0 or sweep == mixture.max_sweeps:
-            goals = F.col("goals")
             misses = (F.abs(drawn(name) - goals[name]) > mixture.tolerance * goals[name] for name in dimensions)
             cells = cells.withColumn("is_off", reduce(lambda either, miss: either | miss, misses))
             cells, off_count = materialize_counting(cells, F.col("is_off"))
@@ -139,26 +145,24 @@ def repeat_drawn(drawn: DataFrame) -> DataFrame:
     return unpack(pack(drawn, copy=F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
-def _with_goals(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add a struct that gives, per dimension, the tokens wanted of the cell's value."""
-
-    def of_value(name: str) -> Column:
-        return F.sum("tokens").over(_same_value(name))
-
-    def wish(name: str, target: Tempered | Mapping[object, float]) -> Column:
-        if isinstance(target, Tempered):
-            return F.pow(of_value(name), target.exponent)
-        choices = (F.when(F.col("cell")[name].eqNullSafe(value), float(weight)) for value, weight in target.items())
-        return F.coalesce(*choices, F.lit(0.0))
-
-    wishes = {name: wish(name, target) for name, target in mixture.targets.items()}
-    # A value's wish is spread over its cells, so that summing all cells counts it once.
-    spread = F.struct(*((wishes[name] * F.col("tokens") / of_value(name)).alias(name) for name in wishes))
-    totals = cells.withColumn("spread", spread).agg(F.sum("tokens"), *(F.sum(F.col("spread")[name]) for name in wishes))
-    tokens, *wish_totals = totals.first()
-    scales = (mixture.token_share * float(tokens) / total if total else 0.0 for total in wish_totals)
-    goals = ((wishes[name] * scale).alias(name) for name, scale in zip(wishes, scales))
-    return cells.withColumn("goals", F.struct(*goals))
+def _goal(cells: DataFrame, mixture: Mixture, dimension: str) -> Column:
+    """The tokens wanted of a cell's value. Whatever exceeds a value's limit is dealt out again, until nothing does."""
+    target, supply = mixture.targets[dimension], F.sum("tokens").over(_same_value(dimension))
+    if isinstance(target, Tempered):
+        wish, limit = F.pow(supply, target.exponent), supply * (mixture.token_share + mixture.max_epochs) / 2
+    else:
+        listed = (F.when(F.col("cell")[dimension].eqNullSafe(value), float(weight)) for value, weight in target.items())
+        wish, limit = F.coalesce(*listed, F.lit(0.0)), F.lit(math.inf)
+    values = cells.select(F.col("cell")[dimension], supply, wish, limit).toDF("value", "supply", "wish", "limit")
+    scale, limited = 0.0, None
+    while True:
+        is_limited = F.col("wish") * scale > F.col("limit")
+        rest = F.sum(F.col("supply") * mixture.token_share - F.when(is_limited, F.col("limit")).otherwise(0))
+        rescaled = F.try_divide(rest, F.sum(F.when(~is_limited, F.col("wish"))))
+        scale, now_limited = values.distinct().agg(F.greatest(rescaled, F.lit(scale)), F.count_if(is_limited)).first()
+        if now_limited == limited:
+            return F.least(wish * scale, limit)
+        limited = now_limited
 
 
 def _cell(dimensions: list[str]) -> Column:

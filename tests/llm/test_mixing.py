@@ -50,7 +50,7 @@ def test_a_draw_meets_the_targets_despite_a_hot_source_and_depends_only_on_the_s
 
 def test_a_target_out_of_reach_is_reported_and_nothing_is_repeated(spark, caplog):
     docs = table(spark, [(1, "small", 10), (2, "large", 990)], DOCS)
-    cells = mixing.rake(docs, Mixture({"source": Tempered(0)}, max_sweeps=3))
+    cells = mixing.rake(docs, Mixture({"source": {"small": 1, "large": 1}}, max_sweeps=3))
     assert "off target" in caplog.text
     assert sorted(tuples(mixing.marginals(cells))) == [
         ("source", "large", 990, pytest.approx(250), pytest.approx(250)),
@@ -58,6 +58,13 @@ def test_a_target_out_of_reach_is_reported_and_nothing_is_repeated(spark, caplog
     ]
 
 
+def test_a_tempered_target_asks_no_value_for_more_than_it_can_give(spark, caplog):
+    docs = table(spark, [(1, "tiny", 8), (2, "small", 240), (3, "large", 752)], DOCS)
+    cells = mixing.rake(docs, Mixture({"source": Tempered(0)}))
+    drawn = dict(tuples(mixing.marginals(cells).select("value", "expected_tokens")))
+    assert drawn == pytest.approx({"tiny": 6, "small": 180, "large": 314}) and "off target" not in caplog.text
+
+
 def test_odd_rows_clashing_columns_and_no_rows(spark):
     rows = [(None, "a", 5), (None, "a", 5), (2, "a", 0), (3, "a", None), (4, "a", -1), (5, "unlisted", 10)]
     docs = table(spark, rows, DOCS).withColumns({name: F.lit("mine") for name in ("cell", "weight", "copies")})
