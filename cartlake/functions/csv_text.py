@@ -34,6 +34,11 @@ def closes_quoted_field(line: Column) -> Column:
     return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
 
 
+def count_separators(line: Column) -> Column:
+    """The commas outside quotes. A quote that is still open runs to the end of the line."""
+    return F.regexp_count(F.regexp_replace(line, '"[^"]*+"?', ""), F.lit(","))
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

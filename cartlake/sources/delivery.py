@@ -1,127 +1,206 @@
 """Cutting delivered files into raw records: record_no, feed, received_at, raw_text.
 
-Spark reads a CSV file with quoted line breaks, or a JSON array, in one task and keeps no raw text. Here every
-file is read as splittable text, and the pieces that belong to one record are put together again by a shuffle.
+Spark reads a CSV file with quoted line breaks, or a JSON array, in one task and keeps no raw text. Here every file
+is read in splits, as lines or as the pieces between commas. Which pieces form a record is worked out from a few
+numbers per piece, and all that a split needs to know of the others travels in one row per split. The text itself is
+shuffled once if some record has several pieces, and otherwise not at all.
 """
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.csv_text import closes_quoted_field, opens_quoted_field
+from cartlake.functions import csv_text
+from cartlake.functions.values import look_up
 from cartlake.model.feeds import Feed
-from cartlake.plans.sequences import latest_before, look_ahead, number_rows, total_before
-from cartlake.plans.shapes import union_all
-from cartlake.sources.filesystem import Folder, peek
+from cartlake.plans.lineage import materialize, materialize_counting
+from cartlake.plans.shapes import broadcast_if_few, union_all
+from cartlake.plans.traversal import find_roots
+from cartlake.sources.filesystem import Folder
 
-# A lost quote or bracket must not turn the rest of a file into one row. A run of more pieces than this is
-# handed on in parts, which end up in quarantine.
-MAX_PIECES = 1_000_000
-
-_PEEKED_BYTES = 4096
-_OPENS_ARRAY = re.compile(r"\ufeff?\s*\[(?!\s*\]\s*\S)")
+_SPLIT = ["feed", "file", "split"]
+_PIECES_PER_TASK = 100_000
+_ARRAY_START, _ARRAY_END = r"\A\s*\[", r"\]\s*\z"
 
 
 def read_delivery(spark: SparkSession, location: str, feeds: Sequence[Feed]) -> DataFrame:
-    """Read `<location>/<feed name>` for each feed: a file, or a folder of files of one shape.
+    """Read `<location>/<feed name>` for each feed: a file, or a folder of files.
 
-    JSON may be one document per line or one array. Records are numbered by feed, file name and position.
+    A JSON file is an array of records if it opens with a bracket that closes at its very end. Any other has one
+    record per line. Records are numbered by feed, file name and position.
     """
     folder = Folder(spark, location)
     if missing := [feed.name for feed in feeds if not folder.exists(feed.name)]:
         raise FileNotFoundError(f"Missing in {folder.location}: {', '.join(missing)}.")
 
-    def pieces(chosen: list[Feed], separator: str) -> DataFrame:
+    def cut(chosen: Sequence[Feed], separator: str) -> DataFrame:
         return union_all(_pieces(spark, folder.path(feed.name), feed, separator) for feed in chosen)
 
-    tables = [feed for feed in feeds if feed.is_csv]
-    arrays = [feed for feed in feeds if not feed.is_csv and _holds_arrays(spark, folder.path(feed.name))]
-    lines = [feed for feed in feeds if feed not in tables + arrays]
     records = []
-    if tables:
-        records.append(_csv_records(_numbered(pieces(tables, "\n"))))
-    if arrays:
-        records.append(_array_entries(_numbered(pieces(arrays, ","))))
-    if lines:
-        records.append(pieces(lines, "\n"))
-    numbered = number_rows(union_all(records), ["feed", "file", "position"], "record_no")
-    return numbered.selectExpr("record_no", "feed", "received_at", "text AS raw_text")
-
-
-def _holds_arrays(spark: SparkSession, path: str) -> bool:
-    for file in sorted(spark.read.text(path).inputFiles()):
-        if start := peek(spark, file, _PEEKED_BYTES):
-            return bool(_OPENS_ARRAY.match(start))
-    return False
+    if tables := [feed for feed in feeds if feed.is_csv]:
+        lines = _numbered(cut(tables, "\n"))
+        records.append(_join_spans(lines, _quoted_spans(lines, tables), "\n"))
+    if documents := [feed for feed in feeds if not feed.is_csv]:
+        entries, arrays = _array_entries(cut(documents, ","))
+        # The filter on the file's name keeps Spark from opening an array, which may be a single huge line.
+        records += [entries, cut(documents, "\n").where(~F.col("file").isin(arrays))]
+    return _numbered(union_all(records)).selectExpr("number AS record_no", "feed", "received_at", "text AS raw_text")
 
 
 def _pieces(spark: SparkSession, path: str, feed: Feed, separator: str) -> DataFrame:
     return spark.read.text(path, lineSep=separator).select(
         F.lit(feed.name).alias("feed"),
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("index")).alias("position"),
         F.col("value").alias("text"),
     )
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
-    return number_rows(pieces, ["file", "position"], "piece_no")
+    """Store pieces that come in order within each split, and give them a `number` from 1 by the splits' sizes."""
+    stored = materialize(pieces.withColumn("index", F.monotonically_increasing_id()))
+    splits = stored.groupBy(*_SPLIT).agg(F.count("*").alias("pieces"), F.max("index").alias("last_index"))
+    last_number = F.sum("pieces").over(Window.orderBy(*_SPLIT))
+    shifts = splits.select(*_SPLIT, (last_number - F.col("last_index")).alias("shift"))
+    shifted = stored.join(broadcast_if_few(*materialize_counting(shifts)), _SPLIT)
+    return shifted.select(*pieces.columns, F.expr("index + shift AS number"))
 
 
-def _csv_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of records that hold line breaks.
+def _quoted_spans(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The `first` and `last` line of each CSV record that holds line breaks.
 
-    Such a record runs from a line with an odd number of quotes to the next one, provided that the first can
-    open a field and the second can close it. A stray quote therefore spoils its own line and no other.
+    Lines are joined only if that gives a well-quoted record with the feed's number of fields. Otherwise each is
+    judged by itself, so a stray or lost quote spoils its own line and no other.
     """
-    odd = lines.where(_occurrences(F.col("text"), '"') % 2 == 1).select(
-        "file",
-        "piece_no",
-        opens_quoted_field(F.col("text")).alias("opens"),
-        F.when(closes_quoted_field(F.col("text")), F.col("piece_no")).alias("closer"),
+    text = F.col("text")
+    reopened = F.concat(F.lit('"'), text)
+    marks = lines.where(text.contains('"')).select(
+        *_SPLIT,
+        "number",
+        F.when(csv_text.opens_quoted_field(text), csv_text.count_separators(text)).alias("opens"),
+        F.when(csv_text.opens_quoted_field(reopened), csv_text.count_separators(reopened)).alias("continues"),
+        F.when(csv_text.closes_quoted_field(text), csv_text.count_separators(reopened)).alias("closes"),
     )
-    paired = look_ahead(odd, ["file"], ["piece_no"], "closer", ["last"])
-    # A line such as `",x` can do both. Of a run of pairs that overlap in such lines, every other one is real.
-    paired = paired.withColumn("pair", F.expr("int(opens AND last IS NOT NULL)"))
-    paired = total_before(paired, ["file"], ["piece_no"], "pair", "pairs")
-    paired = paired.withColumn("at_break", F.expr("IF(pair = 0, pairs, NULL)"))
-    paired = latest_before(paired, ["file"], ["piece_no"], {"before_run": "at_break"})
-    spans = paired.where("pair = 1 AND (pairs - coalesce(before_run, 0)) % 2 = 0").selectExpr(
-        "piece_no", "struct(piece_no AS first, last) AS span"
-    )
-    placed = latest_before(lines.join(spans, "piece_no", "left"), ["file"], ["piece_no"], {"latest": "span"})
-    return _join_pieces(placed, F.expr("IF(piece_no <= latest.last, latest.first, piece_no)"), "\n")
+    marks, openers = materialize_counting(marks, F.col("opens").isNotNull())
+    if not openers:
+        return marks.selectExpr("number AS first", "number AS last").limit(0)
+    ends = _total_before(marks, F.coalesce("continues", F.lit(0)), "passed").where("continues IS NULL")
+    paired = _with_next(ends, F.struct("number", F.expr("passed + closes AS separators")), "next")
+    wanted = look_up({feed.name: len(feed.fields) - 1 for feed in feeds}, F.col("feed"))
+    spans = paired.where(F.expr("opens + next.separators - passed") == wanted)
+    spans = materialize(spans.selectExpr("number AS first", "next.number AS last"))
+    # A line such as `",x` can end one span and start the next. Of a run of such spans, every other one is real.
+    overlaps = spans.selectExpr("first AS node").join(spans.toDF("parent", "node"), "node", "left")
+    return spans.join(find_roots(overlaps).where("depth % 2 = 0").selectExpr("node AS first"), "first")
+
+
+def _array_entries(pieces: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The entries of those JSON files that are one array, and the names of these files.
+
+    Like the listing of a folder, what is collected here has at most one row per file.
+    """
+    heads = pieces.where("split = 0").withColumn("index", F.monotonically_increasing_id())
+    heads = heads.groupBy("file").agg(F.min_by(F.col("text").rlike(_ARRAY_START), "index").alias("opens"))
+    if not (candidates := [row.file for row in heads.where("opens").collect()]):
+        return pieces.limit(0), []
+    pieces = _numbered(pieces.where(F.col("file").isin(candidates)))
+    nested = materialize(_nesting(pieces))
+    first_exit = F.min(F.when(F.col("leaves"), F.struct("number", "ends_there"))).alias("exit")
+    files = nested.groupBy("file").agg(F.min("number").alias("first"), F.max("number").alias("last"), first_exit)
+    arrays = files.where("exit.number = last AND exit.ends_there").collect()
+    names, firsts, lasts = ([array[column] for array in arrays] for column in ("file", "first", "last"))
+
+    is_first, is_last = F.col("number").isin(firsts), F.col("number").isin(lasts)
+    bare = pieces.where(F.col("file").isin(names))
+    for is_edge, bracket in ((is_first, _ARRAY_START), (is_last, _ARRAY_END)):
+        bare = bare.withColumn("text", F.when(is_edge, F.regexp_replace("text", bracket, "")).otherwise(F.col("text")))
+    bare = bare.where(~(is_first & is_last & F.col("text").rlike(r"\A\s*\z")))
+    # An entry of several pieces has one that only starts it, and the next such edge is the one that only ends it.
+    edges = nested.where(F.col("file").isin(names) & (F.col("starts_entry") != F.col("ends_entry")))
+    spans = _with_next(edges, F.col("number"), "last").where("starts_entry").selectExpr("number AS first", "last")
+    return _join_spans(bare, spans, ","), names
+
+
+def _nesting(pieces: DataFrame) -> DataFrame:
+    """For each piece of JSON: whether it starts or ends an entry of the outer array, and whether it leaves that."""
+    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
 
+    def brackets(opening: str) -> Column:
+        return F.regexp_replace(F.concat(F.lit(opening), unescaped), r'"[^"]*+"?|[^"\[\]{}]++', "")
 
-def _array_entries(pieces: DataFrame) -> DataFrame:
-    """Join the pieces between those commas that stand outside every string and directly in the file's array."""
-    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
-    counted = pieces.withColumn("quotes", _occurrences(unescaped, '"'))
-    counted = total_before(counted, ["file"], ["piece_no"], "quotes", "quotes_before")
-    reopened = F.concat(F.when(F.col("quotes_before") % 2 == 1, '"').otherwise(""), unescaped)
-    bare = F.regexp_replace(reopened, '"[^"]*+"?', "")
-    nested = counted.withColumn("opened", _occurrences(bare, "[{") - _occurrences(bare, "]}"))
-    nested = total_before(nested, ["file"], ["piece_no"], "opened", "depth")
-    text = F.when(F.col("depth") == 0, F.regexp_replace("text", r"\A\s*\[", "")).otherwise(F.col("text"))
-    text = F.when(F.expr("depth + opened = 0"), F.regexp_replace(text, r"\]\s*\z", "")).otherwise(text)
-    marked = nested.withColumns({"text": text, "start": F.expr("IF(depth <= 1, piece_no, NULL)")})
-    is_empty_array = F.expr("depth = 0 AND opened = 0") & F.col("text").rlike(r"\A\s*\z")
-    placed = latest_before(marked.where(~is_empty_array), ["file"], ["piece_no"], {"latest": "start"})
-    return _join_pieces(placed, F.coalesce("start", "latest"), ",")
-
-
-def _join_pieces(pieces: DataFrame, first_piece: Column, separator: str) -> DataFrame:
-    part = F.floor((F.col("piece_no") - first_piece) / MAX_PIECES)
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "text")))
-    return (
-        pieces.groupBy("feed", "file", "received_at", first_piece.alias("first_piece"), part.alias("part"))
-        .agg(F.min("position").alias("position"), F.array_join(in_order["text"], separator).alias("text"))
-        .drop("first_piece", "part")
+    # A piece cannot see whether it starts inside a string, so its brackets are listed for both cases.
+    facts = pieces.select(
+        *_SPLIT,
+        "number",
+        _occurrences(unescaped, '"').alias("quotes"),
+        F.array(brackets(""), brackets('"')).alias("cases"),
+        F.col("text").rlike(_ARRAY_END).alias("shuts"),
+    )
+    facts = _total_before(materialize(facts), F.col("quotes"), "quotes_before")
+    facts = facts.withColumn("brackets", F.expr("cases[int(quotes_before % 2)]"))
+
+    def opened(text: Column) -> Column:
+        return 2 * _occurrences(text, "[{") - F.length(text)
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        return F.nullif(depth + opened(bracket), F.lit(0))
+
+    but_last = F.regexp_extract_all("brackets", F.lit(".(?=.)"), 0)
+    depth, after = F.col("depth"), F.col("depth") + opened(F.col("brackets"))
+    leaves_early = (F.length("brackets") > 1) & F.aggregate(but_last, depth, descend).isNull()
+    ends_outside = F.expr("(quotes_before + quotes) % 2 = 0")
+    return _total_before(facts, opened(F.col("brackets")), "depth").select(
+        *_SPLIT,
+        "number",
+        ((depth <= 1) & F.expr("quotes_before % 2 = 0")).alias("starts_entry"),
+        ((after <= 1) & ends_outside).alias("ends_entry"),
+        (leaves_early | (after == 0)).alias("leaves"),
+        (~leaves_early & ends_outside & F.col("shuts")).alias("ends_there"),
     )
 
 
+def _join_spans(pieces: DataFrame, spans: DataFrame, separator: str) -> DataFrame:
+    """Join the pieces of each (first, last) span. Runs of pieces are the new splits, and a span goes to its first's."""
+    spans, span_count = materialize_counting(spans)
+    if not span_count:
+        return pieces.drop("number")
+
+    def run_of(number: str) -> Column:
+        return F.expr(f"{number} DIV {_PIECES_PER_TASK}")
+
+    crossing = spans.where(run_of("first") < run_of("last"))
+    overhangs = crossing.select("*", F.explode(F.sequence(run_of("first") + 1, run_of("last"))).alias("split"))
+    overhangs = broadcast_if_few(*materialize_counting(overhangs))
+    hosted = pieces.withColumn("split", run_of("number")).join(overhangs, "split", "left")
+    hosted = hosted.withColumn("split", run_of("IF(number <= last, first, number)")).drop("first", "last")
+    notices = spans.select(run_of("first").alias("split"), F.col("first").alias("number"), F.struct("*").alias("span"))
+    latest = F.last("span", ignorenulls=True).over(Window.partitionBy("split").orderBy("number", "file"))
+    placed = union_all([hosted, notices]).withColumn("span", latest).where("file IS NOT NULL")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], separator)
+    first = F.expr("IF(number <= span.last, span.first, number) AS first")
+    records = placed.groupBy(*_SPLIT, "received_at", first).agg(text.alias("text"))
+    return records.sortWithinPartitions("first").drop("first")
+
+
+def _total_before(pieces: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the sum of the value over the earlier pieces of the file."""
+    totals = pieces.groupBy(*_SPLIT).agg(F.sum(value).alias("total"))
+    carried = F.sum("total").over(Window.partitionBy("file").orderBy("split")) - F.col("total")
+    within = F.sum(value).over(Window.partitionBy(*_SPLIT).orderBy("number")) - value
+    joined = pieces.join(totals.select(*_SPLIT, carried.alias("carried")), _SPLIT)
+    return joined.select(*pieces.columns, (F.col("carried") + within).alias(name))
+
+
+def _with_next(pieces: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the non-null value of the file's next one among these pieces."""
+    heads = pieces.groupBy(*_SPLIT).agg(F.min_by(value, "number").alias("head"))
+    carried = F.lead("head").over(Window.partitionBy("file").orderBy("split"))
+    within = F.lead(value).over(Window.partitionBy(*_SPLIT).orderBy("number"))
+    joined = pieces.join(heads.select(*_SPLIT, carried.alias("carried")), _SPLIT)
+    return joined.select(*pieces.columns, F.coalesce(within, "carried").alias(name))
+
+
 def _occurrences(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
