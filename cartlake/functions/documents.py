@@ -31,6 +31,12 @@ def parse_object(text: Column) -> Column:
     return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
+def with_numbers_as_written(text: Column) -> Column:
+    """Valid JSON text as a variant in which each number is the string that spells it. Parsing would drop zeros."""
+    up_to_number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)(-?\d[\d.eE+-]*+)'
+    return F.try_parse_json(F.regexp_replace(text, up_to_number, '$1"$2"'))
+
+
 def member(document: Column, path: str, sql_type: str = "variant") -> Column:
     """The value at a dotted path, converted to the type; null if it is absent or cannot be converted."""
     return F.try_variant_get(document, f"$.{path}", sql_type)

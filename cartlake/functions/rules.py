@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.documents import member
+from cartlake.functions.documents import member, with_numbers_as_written
 from cartlake.functions.values import constant
 from cartlake.model.feeds import Feed
 from cartlake.model.fields import ARRAY, ARRIVAL, DATE, FLAG, ID, INT, MONEY, OBJECT, TEXT, TIME, Field
@@ -129,6 +129,14 @@ def first_json_breach(
     return F.coalesce(*(F.concat(F.lit(f"{name}: "), broken) for name, broken in checks.items()))
 
 
+def misspelled_amount(text: Column, fields: Sequence[Field]) -> Column:
+    """'<member>: type' for the first amount that is not written with at most two decimals, such as 1.500; or null."""
+    written = with_numbers_as_written(text)
+    amounts = [field.name for field in fields if field.kind == MONEY]
+    breaches = (F.when(~member(written, name, TEXT).rlike(_MONEY), f"{name}: type") for name in amounts)
+    return F.coalesce(*breaches, F.lit(None))
+
+
 def json_value(document: Column, field: Field, arrival: Column) -> Column:
     """A valid member in its type. An absent one takes the field's default, but an explicit null stays null."""
     value = member(document, field.name, field.sql_type)

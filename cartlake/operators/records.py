@@ -90,6 +90,12 @@ def invalid_records(judged: DataFrame) -> DataFrame:
     return judged.where("verdict IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
+def not_yet_in(quarantine: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rejected records that a quarantine lacks. Another delivery may use the same numbers for other records."""
+    record = F.struct(*RAW_COLUMNS).alias("record")
+    return rejected.select("*", record).join(quarantine.select(record), "record", "left_anti").drop("record")
+
+
 def repeated_keys(judged: DataFrame) -> DataFrame:
     """Key and unique values that occur in several valid records of a feed, with the first and last of these."""
     return (
@@ -154,6 +160,7 @@ def _judge_csv(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def _judge_json(records: DataFrame, feed: Feed) -> DataFrame:
     document, key_name = F.col("document"), feed.columns[0]
     breach = rules.first_json_breach(document, feed.fields, feed.strict_nulls)
+    breach = F.coalesce(breach, rules.misspelled_amount(F.col("raw_text"), feed.fields))
     reason = F.when(document.isNull(), "not one JSON object").otherwise(breach)
     verdict = F.when(document.isNull(), "malformed").when(F.col("reason").isNotNull(), "invalid")
     key = F.struct(F.lit(key_name).alias("column_name"), member(document, key_name, "string").alias("key_value"))

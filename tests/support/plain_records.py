@@ -118,7 +118,7 @@ def _checked(item: Field, value: str | int | Decimal | date | list | dict | None
         return None
     if item.kind in _LIMITS and not -_LIMITS[item.kind] <= value < _LIMITS[item.kind]:
         raise _Broken("type")
-    if item.kind == fields.MONEY and (abs(value) >= 10**8 or value != round(value, 2)):
+    if item.kind == fields.MONEY and (abs(value) >= 10**8 or Decimal(value).as_tuple().exponent < -2):
         raise _Broken("type")
     if item.max_length and len(value) > item.max_length:
         raise _Broken("length")
