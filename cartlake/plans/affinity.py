@@ -5,13 +5,14 @@ pair and positive weights. The strength from a source to another target is the s
 they share, of the product of the two weights.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.plans.lineage import materialize, materialize_counting
 from cartlake.plans.pairs import HUB_PAIRS, find_hubs, side_sizes, tiled_join
 from cartlake.plans.ranking import top_per_group
-from cartlake.plans.shapes import join_summary
 
 
 def strongest_targets(sources: DataFrame, targets: DataFrame, k: int, hub_pairs: int = HUB_PAIRS) -> DataFrame:
@@ -35,19 +36,41 @@ def _add_up(paths: DataFrame) -> DataFrame:
 
 
 def _strengths_around_hubs(sources: DataFrame, targets: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
-    """Exact strengths of the pairs that share an ordinary `via`, and of those that a hub's shortlist names."""
+    """Exact strengths of the pairs that share an ordinary `via`, and of each source's k best through hubs alone."""
     hubs = F.broadcast(hubs)
-    hub_sources, hub_targets = sources.join(hubs, "via"), targets.join(hubs, "via")
-    shortlisted = tiled_join(hub_sources.select("hub", "source"), materialize(_shortlists(hub_targets, k)), ["hub"])
+    ends = {"source": sources.join(hubs, "via"), "target": targets.join(hubs, "via")}
+    weights = {end: materialize(_weights_by_hub(rows, end)) for end, rows in ends.items()}
     ordinary = _paths(sources.join(hubs, "via", "left_anti"), targets.join(hubs, "via", "left_anti"))
-    pairs = _add_up(ordinary.union(shortlisted.select("source", "target", F.lit(0))))
-    for end, rows in (("source", hub_sources), ("target", hub_targets)):
-        weights = F.map_from_entries(F.collect_list(F.struct("hub", F.col(f"{end}_weight").cast("bigint"))))
-        pairs = join_summary(pairs, rows.groupBy(end).agg(weights.alias(f"{end}_hubs")), [end], "left")
+    best = _best_through_hubs(ends | {"target": _shortlists(ends["target"], k)}, weights, k)
+    pairs = _add_up(ordinary.union(best.select("source", "target", F.lit(0))))
+    for end in ends:
+        pairs = pairs.join(weights[end], end, "left")
     strength = F.col("strength") + _dot_product(F.col("source_hubs"), F.col("target_hubs"))
     return pairs.select("source", "target", strength.alias("strength"))
 
 
+def _weights_by_hub(rows: DataFrame, end: str) -> DataFrame:
+    entries = F.collect_list(F.struct("hub", F.col(f"{end}_weight").cast("bigint")))
+    return rows.groupBy(end).agg(F.map_from_entries(entries).alias(f"{end}_hubs"))
+
+
+def _best_through_hubs(ends: Mapping[str, DataFrame], weights: Mapping[str, DataFrame], k: int) -> DataFrame:
+    """Each source's first k targets by the hubs' part of their strength.
+
+    Both ends carry their weights in all hubs, so a pair gets that whole part where it meets in its least busy hub,
+    and is skipped in the others. No pair is shuffled to be summed: each task passes on k per source.
+    """
+
+    def with_weights(end: str) -> DataFrame:
+        quieter = F.filter(F.map_keys(f"{end}_hubs"), lambda hub: hub > F.col("hub"))
+        return materialize(ends[end].select("hub", end).join(weights[end], end).withColumn(f"{end}_quieter", quieter))
+
+    met = tiled_join(with_weights("source"), with_weights("target"), ["hub"])
+    once = met.where("source != target AND NOT arrays_overlap(source_quieter, target_quieter)")
+    scored = once.select("source", "target", _dot_product(F.col("source_hubs"), F.col("target_hubs")).alias("strength"))
+    return top_per_group(scored, ["source"], [F.desc("strength"), "target"], k)
+
+
 def _dot_product(left: Column, right: Column) -> Column:
     """The sum over the keys that two maps share. One entry is the usual case, and needs no interpreted lambda."""
     single = F.map_values(left)[0] * F.try_element_at(right, F.map_keys(left)[0])

@@ -45,9 +45,10 @@ def tiled_join(left: DataFrame, right: DataFrame, group: Sequence[str], tile_row
     tile = [*group, "_row", "_column"]
 
     def spread(rows: DataFrame, fixed: str, repeated: str) -> DataFrame:
+        hashable = [name for name, sql_type in rows.dtypes if "map<" not in sql_type]
         placed = join_summary(rows, grids, group, "left").select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{fixed}s", F.lit(1))).alias(fixed),
+            F.pmod(F.xxhash64(*hashable), F.coalesce(f"{fixed}s", F.lit(1))).alias(fixed),
             F.expr(f"explode(sequence(0, coalesce({repeated}s, 1) - 1)) AS {repeated}"),
         )
         return placed.repartition(tasks, *tile)

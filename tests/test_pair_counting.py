@@ -5,11 +5,14 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.plans import affinity
 from cartlake.plans.affinity import strongest_targets
 from cartlake.plans.itemsets import frequent_itemsets
+from cartlake.plans.lineage import materialize
 from cartlake.plans.pairs import tiled_join
 from cartlake.plans.similarity import similar_sets
 from tests.support.tables import bag, tuples
@@ -70,6 +73,25 @@ def test_users_who_touch_every_product_are_not_paired_out(spark):
     assert bag(found.groupBy("target", "strength").count()) == Counter([(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)])
 
 
+def test_pairs_of_many_different_heavy_users_are_not_shuffled(spark, monkeypatch):
+    def counting_add_up(paths):
+        shuffled.append(paths.count())
+        return add_up(paths)
+
+    viewed, shuffled, add_up = np.random.default_rng(1).integers(2, size=(40, 300)), [], affinity._add_up
+    monkeypatch.setattr(affinity, "_add_up", counting_add_up)
+    rows = [(*pair, 1) for pair in np.argwhere(viewed).tolist()]
+    sources = materialize(spark.createDataFrame(rows, "via long, source long, source_weight long"))
+    found = strongest_targets(sources, sources.toDF("via", "target", "target_weight"), 3, hub_pairs=100)
+    strengths = viewed.T @ viewed * (1 - np.eye(300, dtype=int))
+    assert set(tuples(found)) == {
+        (source, target, row[target], place)
+        for source, row in enumerate(strengths)
+        for place, target in enumerate(np.argsort(-row, kind="stable")[:3], 1)
+    }
+    assert shuffled == [3 * 300] and (viewed.sum(axis=1) ** 2).sum() > 800_000
+
+
 @pytest.mark.parametrize(
     ("min_support", "giants", "max_size", "hub_pairs"),
     [(4, 2, 4, 10**9), (4, 2, 4, 50), (4, 6, 4, 15), (1, 1, 2, 50)],
