@@ -8,16 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.model.business import DEVICES
 from cartlake.operators.carts import priced_lines
+from cartlake.plans.sequences import total_before
 from cartlake.plans.shapes import join_summary
 
-# Scores are compared to this many decimals, which bounds their histogram.
-_SCORE_DECIMALS = 5
-
 _INPUTS = (
     *(f"log1p(greatest({size}, 0))" for size in ("lines", "units", "worth")),
     "lines IS NULL",
@@ -68,16 +66,16 @@ def areas_under_curve(scored: DataFrame, scores: Sequence[str]) -> DataFrame:
     """For each score column, the area under the ROC curve over the labelled carts; ties count half."""
 
     def entry(name: str) -> Column:
-        return F.struct(F.lit(name).alias("method"), F.round(name, _SCORE_DECIMALS).alias("score"))
+        return F.struct(F.lit(name).alias("method"), F.col(name).alias("score"))
 
     converted = F.col("converted_to_order")
     histogram = (
         scored.select(converted, F.inline(F.array(*map(entry, scores))))
         .groupBy("method", "score")
         .agg(F.count_if(converted).cast("double").alias("won"), F.count_if(~converted).alias("lost"))
-        .withColumn("beaten", F.sum("lost").over(Window.partitionBy("method").orderBy("score")) - F.col("lost") / 2)
     )
-    return histogram.groupBy("method").agg(F.expr("try_divide(sum(won * beaten), sum(won) * sum(lost)) AS auc"))
+    ranked = total_before(histogram, ["method"], ["score"], "lost", "beaten").groupBy("method")
+    return ranked.agg(F.expr("try_divide(sum(won * (beaten + lost / 2)), sum(won) * sum(lost)) AS auc"))
 
 
 def _with_vector(carts: DataFrame) -> DataFrame:

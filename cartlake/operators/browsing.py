@@ -8,14 +8,14 @@ from cartlake.operators.events import once, page_views
 from cartlake.plans.sequences import look_ahead
 from cartlake.plans.traversal import nearest_origins, page_rank
 
-_ORDINALS = ("first", "second", "third", "fourth", "fifth", "sixth")
+_ORDINALS = dict(enumerate(("first", "second", "third", "fourth", "fifth", "sixth"), 1))
 
 
 def paths(events: DataFrame, hops: int, start_product_id: int | None = None) -> DataFrame:
     """Every sequence of `hops + 1` consecutive views, with how often and by how many users it was taken."""
-    if not 1 <= hops < len(_ORDINALS):
-        raise ValueError(f"A path has from 1 to {len(_ORDINALS) - 1} hops, not {hops}.")
-    stops = [f"{ordinal}_product_id" for ordinal in _ORDINALS[: hops + 1]]
+    if hops < 1:
+        raise ValueError(f"A path has at least one hop, not {hops}.")
+    stops = [f"{_ORDINALS.get(stop, f'stop_{stop}')}_product_id" for stop in range(1, hops + 2)]
     taken = _views_with_next(events, stops[1:]).withColumnRenamed("product_id", stops[0]).where(present(stops[-1]))
     if start_product_id is not None:
         taken = taken.where(F.col(stops[0]) == start_product_id)
