@@ -1,4 +1,4 @@
-"""Instants, months and parts of the day. Calendar fields follow the session's zone, which jobs set to UTC."""
+"""Instants, months and parts of the day. Calendar fields follow the session's zone, which is UTC in every job."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -24,6 +24,16 @@ def month_label(time: Column | str) -> Column:
     return F.coalesce(F.date_format(time, "yyyy-MM"), F.lit(NO_TIME))
 
 
+def in_months(label: str, first: Column | None, last: Column | None) -> Column:
+    """Whether a `month_label` column lies from the month of one time to that of another. Either may be left open."""
+    month, inside = F.col(label).try_cast("date"), F.lit(True)
+    if first is not None:
+        inside &= month >= F.trunc(first, "month")
+    if last is not None:
+        inside &= month <= F.trunc(last, "month")
+    return inside
+
+
 def day_label(time: Column | str) -> Column:
     """'YYYY-MM-DD', or 'none' for a null time."""
     return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit(NO_TIME))

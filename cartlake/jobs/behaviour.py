@@ -5,24 +5,28 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import instant
+from cartlake.functions.times import in_months, instant, month_label
 from cartlake.operators import browsing, catalog, events, sketches
+from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize
 from cartlake.sources.shop import Shop
-from cartlake.sources.store import Replace, Upsert
+from cartlake.sources.store import Replace, ReplacePartitions
 
 DAILY_VIEWS = "views/daily"
 
 
+@keeping_only_result
 def search_term_frequency(spark: SparkSession, data_dir: str, *, user_id: int | None = None) -> DataFrame:
     """Count and rank each user's search terms."""
     return events.search_term_frequency(events.of_user(Shop(spark, data_dir).events, user_id))
 
 
+@keeping_only_result
 def search_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every search term how often it finds nothing, and how often a click follows."""
     return events.search_click_through(Shop(spark, data_dir).events)
 
 
+@leaving_no_scratch
 def daily_page_views(
     spark: SparkSession,
     data_dir: str,
@@ -34,20 +38,25 @@ def daily_page_views(
     """Keep a stored table of page views per day and product, and return all of it.
 
     With `first_day` or `last_day`, an existing table is refreshed from the events of those days and the days
-    between alone, and the totals of all others stay as they are.
+    between alone, and the totals of all others stay as they are. Only the months of those days are written again.
     """
     shop = Shop(spark, data_dir, output_dir)
+
+    def totals(viewed: DataFrame) -> DataFrame:
+        return events.daily_views(viewed).withColumn("view_month", month_label("view_date"))
+
     if DAILY_VIEWS not in shop.output or not (first_day or last_day):
-        totals = events.daily_views(shop.events)
-        return shop.output.save(DAILY_VIEWS, Replace(totals, sort_by=["view_date", "product_id"]))
-    fresh, stale = shop.events, shop.output.read(DAILY_VIEWS).select("view_date").distinct()
-    if first_day:
-        fresh = fresh.where(F.col("event_time") >= instant(datetime.combine(first_day, time.min)))
-        stale = stale.where(F.col("view_date") >= first_day)
-    if last_day:
-        fresh = fresh.where(F.col("event_time") < instant(datetime.combine(last_day + timedelta(days=1), time.min)))
-        stale = stale.where(F.col("view_date") <= last_day)
-    return shop.output.save(DAILY_VIEWS, Upsert(events.daily_views(fresh), ["view_date"], cleared=stale))
+        change = Replace(totals(shop.events), ["view_month"], ["view_date", "product_id"])
+    else:
+        since = first_day and instant(datetime.combine(first_day, time.min))
+        until = last_day and instant(datetime.combine(last_day + timedelta(days=1), time.min))
+        fresh = materialize(totals(shop.events_between(since, until)))
+        stored = shop.output.read(DAILY_VIEWS).where(in_months("view_month", since, until))
+        is_stale = F.col("view_date").between(first_day or date.min, last_day or date.max)
+        [months] = fresh.unionByName(stored.where(is_stale)).agg(F.collect_set("view_month")).first()
+        other_days = stored.where(F.col("view_month").isin(months) & ~is_stale)
+        change = ReplacePartitions(fresh.unionByName(other_days), months)
+    return shop.output.save(DAILY_VIEWS, change).drop("view_month")
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +65,7 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.enrich(events.shape_payload(shop.events).distinct(), shop.products, shop.categories, shop.sessions)
 
 
+@keeping_only_result
 def browsing_paths(
     spark: SparkSession, data_dir: str, *, hops: int = 2, start_product_id: int | None = None
 ) -> DataFrame:
@@ -63,6 +73,7 @@ def browsing_paths(
     return browsing.paths(Shop(spark, data_dir).events, hops, start_product_id)
 
 
+@keeping_only_result
 def browsing_graph_rank(
     spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -70,6 +81,7 @@ def browsing_graph_rank(
     return browsing.rank_pages(Shop(spark, data_dir).events, iterations, damping)
 
 
+@keeping_only_result
 def browsing_hops_from_headphones(
     spark: SparkSession,
     data_dir: str,

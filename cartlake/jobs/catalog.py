@@ -1,15 +1,24 @@
 """Searching, rebuilding and watching the product catalog."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from cartlake.operators import caches, catalog
+from pyspark.sql import functions as F
+
+from cartlake.functions.times import instant
+from cartlake.model.business import AS_OF
+from cartlake.model.fields import ddl
+from cartlake.model.tables import TABLES
+from cartlake.operators import caches, catalog, events
+from cartlake.plans.lineage import keeping_only_result, materialize
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Replace
 
 PRODUCT_CACHE = "cache/products"
 
+_READ = ("product_id", "event_time")
+
 
 def category_products(spark: SparkSession, data_dir: str, *, category: str = "fashion") -> DataFrame:
     """List the name, price, stock and description of a category's products, from the product table alone."""
@@ -59,11 +68,39 @@ def build_catalog_documents(spark: SparkSession, data_dir: str, *, output_dir: s
     )
 
 
-def hot_product_cache(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, k: int = 100) -> DataFrame:
+def hot_product_cache(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF, k: int = 100
+) -> DataFrame:
     """Replace the cache of the k most viewed products with JSON records that live ten minutes."""
+    return _warm(Shop(spark, data_dir, output_dir), as_of, k).drop("loaded_at", "expires_at")
+
+
+@keeping_only_result
+def product_cache_reads(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Serve every page view through the product cache, loading a record for ten minutes wherever none is alive.
+
+    Returns each view as a 'hit', a 'miss' or 'not_found', and stores every product's last record. In a shop without
+    a catalog, the records hold the core data alone.
+    """
     shop = Shop(spark, data_dir, output_dir)
-    records = caches.hot_product_records(shop.events, shop.products, shop.catalog, k)
-    return shop.output.save(PRODUCT_CACHE, Replace(records))
+    reads = materialize(events.once(events.page_views(shop.events, *_READ), *_READ))
+    misses = materialize(caches.cache_misses(reads, shop.products))
+    last_loads = misses.groupBy("product_id").agg(F.max("event_time").alias("loaded_at"))
+    records = caches.product_records(shop.products.join(last_loads, "product_id"), _documents(shop))
+    shop.output.commit({PRODUCT_CACHE: Replace(records)})
+    return caches.served_reads(reads, misses, shop.products, _documents(shop))
+
+
+def product_cache_lookup(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF, k: int = 100
+) -> DataFrame:
+    """Fetch every product from the stored cache, or from the tables if its record is missing, expired or outdated.
+
+    If there is no cache, it is first warmed with the k most viewed products.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    cache = shop.output.read(PRODUCT_CACHE) if PRODUCT_CACHE in shop.output else _warm(shop, as_of, k)
+    return caches.look_up_products(shop.products, _documents(shop), cache, instant(as_of))
 
 
 def catalog_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +112,15 @@ def catalog_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which attribute names and value types each category uses, so that stray spellings stand out."""
     return catalog.attribute_profile(Shop(spark, data_dir).catalog)
+
+
+def _warm(shop: Shop, as_of: datetime, k: int) -> DataFrame:
+    hottest = caches.hottest_products(shop.events, shop.products, k).withColumn("loaded_at", instant(as_of))
+    return shop.output.save(PRODUCT_CACHE, Replace(caches.product_records(hottest, _documents(shop), "view_count")))
+
+
+def _documents(shop: Shop) -> DataFrame:
+    """The catalog, or no documents if it is unavailable."""
+    if shop.has("product_catalog"):
+        return shop.catalog
+    return shop.spark.createDataFrame([], ddl(TABLES["product_catalog"])).limit(0)

@@ -1,4 +1,9 @@
-"""Exporting the shop in the formats of a delivery. Each export is measured on its files as read back."""
+"""Exporting the shop in the formats of a delivery. Each export is measured on its files as read back.
+
+Every run writes new folders and logs where they are. `cartlake tables OUTPUT_DIR` names the current ones at any time.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +11,19 @@ from pyspark.sql import functions as F
 from cartlake.model import feeds
 from cartlake.model.feeds import Feed
 from cartlake.model.fields import FLAG, TEXT
+from cartlake.model.tables import LISTS
 from cartlake.operators import events, relational
 from cartlake.plans.shapes import union_all
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Replace
 
+log = logging.getLogger(__name__)
+
 
 def export_csv_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the relational data as twelve CSV data sets, and count the rows, nulls and characters in each."""
     shop = Shop(spark, data_dir, output_dir)
-    flat = relational.flatten(shop.tables(relational.RELATIONAL_TABLES))
+    flat = relational.flatten(shop.tables([*relational.RELATIONAL_TABLES, *LISTS]))
     spelled = {feed: _with_spelled_flags(flat[feed.table_name], feed) for feed in feeds.CSV_FEEDS}
     return union_all(_measure_table(rows, feed) for feed, rows in _export(shop, spelled, "csv").items())
 
@@ -32,6 +40,8 @@ def export_json_documents(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def _export(shop: Shop, data: dict[Feed, DataFrame], file_format: str) -> dict[Feed, DataFrame]:
     shop.output.commit({f"export/{feed.name}": Replace(rows, file_format=file_format) for feed, rows in data.items()})
+    for feed in data:
+        log.info("Exported %s to %s.", feed.name, *shop.output.tables[f"export/{feed.name}"].folders)
     return {feed: shop.output.read(f"export/{feed.name}") for feed in data}
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.model.feeds import ORDER_REQUESTS
 from cartlake.operators import checkout, graph
 from cartlake.operators.records import Screening
+from cartlake.plans.lineage import leaving_no_scratch
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Append, Replace, Store
 
@@ -51,6 +52,7 @@ def graph_order_edges(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return graph.all_edges(_save(shop.output, "order_graph", orders))
 
 
+@leaving_no_scratch
 def graph_merge_purchases(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Add the purchases in new order requests to the stored edges, where no edge links that user and product yet.
 
@@ -66,6 +68,7 @@ def graph_merge_purchases(spark: SparkSession, data_dir: str, *, output_dir: str
     return store.save(PURCHASES, Append(added.withColumn("origin", F.lit("added"))))
 
 
+@leaving_no_scratch
 def co_purchase_edges(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Replace the frequently-bought-with edges: for each ordered pair of products, the orders that hold both.
 

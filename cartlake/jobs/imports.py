@@ -4,6 +4,7 @@ Every import replaces its tables and its quarantine in one commit. A failure at
 earlier outputs as they were, and a rerun loads nothing twice. Rows that name a missing row are still loaded.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,18 @@ from cartlake.jobs.sessions import SESSION_CACHE
 from cartlake.model import feeds
 from cartlake.model.business import AS_OF
 from cartlake.model.feeds import Feed
+from cartlake.model.fields import ddl
+from cartlake.model.tables import TABLES
 from cartlake.operators import caches, events, graph, quality, relational
 from cartlake.operators.records import Screening
+from cartlake.plans.lineage import leaving_no_scratch
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Replace, Store
+from cartlake.sources.store import Alias, Change, Replace, Store
 
 # The column that counts each verdict.
 _VERDICT_COUNTS = {"headers": "header", "malformed": "malformed", "invalid": "invalid", "repeated": "repeated"}
+# In this order, a scan for one customer's orders and their lines can skip nearly everything else.
+_SORTED_BY = {feeds.ORDERS.name: ["user_id", "order_id"], feeds.ORDER_ITEMS.name: ["order_id", "order_item_id"]}
 
 
 class Import:
@@ -41,8 +47,8 @@ class Import:
         """The rows that will be stored for a feed."""
         return self.changes[self.stored_as(feed)].rows
 
-    def commit(self) -> None:
-        self.store.commit({**self.changes, self.quarantine: Replace(self.screening.rejected())})
+    def commit(self, more: Mapping[str, Change | Alias] | None = None) -> None:
+        self.store.commit({**self.changes, **(more or {}), self.quarantine: Replace(self.screening.rejected())})
 
     def _laid_out(self, feed: Feed) -> Replace:
         rows = self.screening.accepted(feed)
@@ -54,15 +60,16 @@ class Import:
         if feed is feeds.EVENT_DOCUMENTS:
             by_month = events.with_month(events.from_documents(rows))
             return Replace(by_month, ["event_month"], ["user_id", "event_time", "event_id"])
-        return Replace(rows)
+        return Replace(rows, sort_by=_SORTED_BY.get(feed.name, ()))
 
 
+@leaving_no_scratch
 def setup_and_import(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Turn a whole delivery into twelve tables, two collections, the purchase graph and the session cache.
 
-    Returns the number of rows read back from each output.
+    Afterwards `output_dir` is a shop, which any batch job can read. Returns the rows read back from each output.
     """
     load = Import(Shop(spark, data_dir, output_dir), "delivery", *feeds.CSV_FEEDS, *feeds.DOCUMENT_FEEDS)
     purchase_graph = graph.purchase_graph(
@@ -70,32 +77,25 @@ def setup_and_import(
     )
     load.changes |= {f"graph/{label}": Replace(rows) for label, rows in purchase_graph.items()}
     load.changes[SESSION_CACHE] = Replace(caches.session_records(load.rows(feeds.SESSIONS), instant(as_of)))
-    load.commit()
+    load.commit(_as_shop(load))
     return quality.row_counts({name: load.store.read(name) for name in load.changes}).selectExpr(
         "split_part(table_name, '/', 1) AS store", "split_part(table_name, '/', 2) AS output_name", "row_count"
     )
 
 
+@leaving_no_scratch
 def import_shop(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Load a delivery as a shop's own tables, so that `output_dir` can be the `data_dir` of any batch job.
+    """Load a delivery as a shop's own tables, without building the graph and the cache.
 
-    Addresses and payments are nested into their user and order, or quarantined if that was not loaded. Returns
-    the number of rows read back from each table.
+    Addresses and payments whose user or order was not loaded are quarantined. Returns the rows of each shop table.
     """
     shop = Shop(spark, data_dir, output_dir)
     load = Import(shop, "delivery", *feeds.CSV_FEEDS, *feeds.DOCUMENT_FEEDS)
-    flat = {feed.table_name: load.rows(feed).select(*feed.columns) for feed in feeds.CSV_FEEDS}
-    tables = relational.nest(flat)
-    tables["product_catalog"] = relational.catalog_from_documents(load.rows(feeds.CATALOG_DOCUMENTS))
-    stored_events = load.changes[load.stored_as(feeds.EVENT_DOCUMENTS)]
-    load.changes = {shop_table(name): Replace(rows) for name, rows in tables.items()}
-    load.changes[shop_table("user_events")] = stored_events
-    for entries, owners, owner in (("addresses", "users", "user_id"), ("payments", "orders", "order_id")):
-        load.changes[f"quarantine/unowned_{entries}"] = Replace(flat[entries].join(flat[owners], owner, "left_anti"))
-    load.commit()
-    return quality.row_counts(shop.tables([*tables, "user_events"]))
+    load.commit(_as_shop(load))
+    return quality.row_counts(shop.tables([*relational.RELATIONAL_TABLES, "product_catalog", "user_events"]))
 
 
+@leaving_no_scratch
 def import_csv_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the twelve CSV feeds into typed tables, and account for every record of each."""
     load = Import(Shop(spark, data_dir, output_dir), "csv_tables", *feeds.CSV_FEEDS)
@@ -111,16 +111,19 @@ def import_csv_tables(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return accounted.select("table_name", sum(map(F.col, counts)).alias("records"), *counts)
 
 
+@leaving_no_scratch
 def import_products_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the product file into a table with one folder per category. Text is kept exactly as it was sent."""
     return _import_one(Shop(spark, data_dir, output_dir), feeds.PRODUCTS)
 
 
+@leaving_no_scratch
 def import_carts_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the cart file into a table with one folder per month, with typed flags and null for empty fields."""
     return _import_one(Shop(spark, data_dir, output_dir), feeds.CARTS).drop("created_month")
 
 
+@leaving_no_scratch
 def import_catalog_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Validate and store catalog documents, with the types and nesting of their free-form parts.
 
@@ -140,6 +143,7 @@ def import_catalog_documents(spark: SparkSession, data_dir: str, *, output_dir:
     )
 
 
+@leaving_no_scratch
 def import_event_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load behaviour documents as typed events, one folder per month, sorted by user and time."""
     return _import_one(Shop(spark, data_dir, output_dir), feeds.EVENT_DOCUMENTS).select(
@@ -155,6 +159,21 @@ def import_event_documents(spark: SparkSession, data_dir: str, *, output_dir: st
     )
 
 
+def _as_shop(load: Import) -> dict[str, Change | Alias]:
+    """Publish a whole delivery under the shop's table names too. Those of the same shape share their files."""
+    flat = {feed.table_name: load.rows(feed).select(*feed.columns) for feed in feeds.CSV_FEEDS}
+    tables = {name: Alias(f"table/{source}", ddl(TABLES[name])) for source, name in relational.SAME_SHAPE.items()}
+    tables["user_events"] = Alias(load.stored_as(feeds.EVENT_DOCUMENTS))
+    tables["product_catalog"] = Replace(relational.catalog_from_documents(load.rows(feeds.CATALOG_DOCUMENTS)))
+    returned = relational.returned_lines(flat["return_items"], flat["returns"])
+    tables["return_items"] = Replace(returned, sort_by=["user_id", "return_item_id"])
+    unowned = {}
+    for entries, owners, owner in (("addresses", "users", "user_id"), ("payments", "orders", "order_id")):
+        tables[entries] = Replace(relational.child_rows(flat[entries], flat[owners], owner))
+        unowned[f"quarantine/unowned_{entries}"] = Replace(flat[entries].join(flat[owners], owner, "left_anti"))
+    return {shop_table(name): change for name, change in tables.items()} | unowned
+
+
 def _import_one(shop: Shop, feed: Feed) -> DataFrame:
     load = Import(shop, feed.table_name, feed)
     load.commit()

@@ -11,7 +11,7 @@ from cartlake.functions.times import instant, months_before
 from cartlake.learning import conversion, recommender, segments
 from cartlake.model.business import AS_OF
 from cartlake.operators import graph, sales
-from cartlake.plans.lineage import materialize
+from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize
 from cartlake.plans.shapes import join_summary
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Replace, Store
@@ -27,6 +27,7 @@ CONVERSION_QUALITY = "model/conversion/quality"
 SEGMENT_MODEL = "model/segments"
 
 
+@leaving_no_scratch
 def learned_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -61,6 +62,7 @@ def learned_recommendations(
     return recommended
 
 
+@keeping_only_result
 def cart_conversion_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF, days: int = 30
 ) -> DataFrame:
@@ -84,6 +86,7 @@ def cart_conversion_model(
     return scored.select("cart_id", "conversion_probability", "converted_to_order")
 
 
+@keeping_only_result
 def customer_segments(
     spark: SparkSession,
     data_dir: str,

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import instant
-from cartlake.model.business import AS_OF
+from cartlake.model.business import AS_OF, INVENTORY_LIFETIME
 from cartlake.model.feeds import ORDER_REQUESTS, RETURN_REQUESTS, Feed
 from cartlake.model.tables import TABLES
-from cartlake.operators import bookings, checkout, maintenance
-from cartlake.operators.records import Screening
-from cartlake.plans.lineage import materialize
+from cartlake.operators import bookings, caches, checkout, maintenance
+from cartlake.operators.records import Screening, not_yet_in
+from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize, materialize_counting
 from cartlake.plans.ranking import exact_sample
+from cartlake.plans.shapes import union_all
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Append, Change, Replace, Store, Upsert
+from cartlake.sources.store import Append, Change, Store, Upsert
 
 ORDER_DECISIONS = "orders/decisions"
 ORDER_HEADERS = "orders/headers"
@@ -26,12 +27,15 @@ ORDER_LINES = "orders/lines"
 ORDER_PAYMENTS = "orders/payments"
 REGISTERED_ORDERS = "orders/registered"
 BOOKED_ORDERS = "orders/booked"
+UNBOOKED_ORDERS = "quarantine/unbooked_orders"
+INVENTORY_CACHE = "cache/inventory"
 RETURN_DECISIONS = "returns/decisions"
 RETURNED_LINES = "returns/lines"
 
 _REGISTERED_COLUMNS = ("request_id", "user_id", "order_date", "status", "shipping_option")
 
 
+@leaving_no_scratch
 def place_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Price order requests with tax and shipping, and store header, lines and payment together or not at all.
 
@@ -40,16 +44,19 @@ def place_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return _place(Shop(spark, data_dir, output_dir)).read(ORDER_DECISIONS)
 
 
+@leaving_no_scratch
 def snapshot_order_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Place any new order requests, and list the stored lines with the name and price frozen on them."""
     return _place(Shop(spark, data_dir, output_dir)).read(ORDER_LINES)
 
 
+@leaving_no_scratch
 def derive_payments(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Place any new order requests, and list the one stored payment of each placed order."""
     return _place(Shop(spark, data_dir, output_dir)).read(ORDER_PAYMENTS)
 
 
+@leaving_no_scratch
 def register_new_orders(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -68,6 +75,7 @@ def register_new_orders(
     return shop.output.read(REGISTERED_ORDERS)
 
 
+@leaving_no_scratch
 def compute_refunds(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Decide return requests, and store each newly returned line with its restocking fee and refund.
 
@@ -76,40 +84,53 @@ def compute_refunds(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     return _refund(Shop(spark, data_dir, output_dir)).read(RETURN_DECISIONS)
 
 
+@leaving_no_scratch
 def book_placed_orders(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Place any new order requests and enter them in the shop's own tables, where reports see them.
 
-    One commit adds each order with its payment and lines and, if it counts as a sale, takes its units out of stock.
-    An order keeps the id that it has been registered with. Returns every placed order with its `order_id`, which
-    stays null for one whose amounts are too large for the tables.
+    One commit adds each order with its payment and lines and, if it counts as a sale, takes its units out of stock
+    and reloads the products' counters. Ids follow the order of arrival, unless an order has been registered before.
+
+    Returns every placed order with its outcome: 'booked', with an `order_id`, or 'amount_too_large' for the money
+    columns of the shop's tables. Such an order is also quarantined with its payment, to be settled by hand.
     """
     shop = Shop(spark, data_dir, output_dir)
-    store = _place(shop)
-    headers = bookings.fitting(store.read(ORDER_HEADERS), store.read(ORDER_LINES))
-    if BOOKED_ORDERS in store:
-        headers = headers.join(store.read(BOOKED_ORDERS), "request_id", "left_anti")
-    registered = store.read_or_empty(REGISTERED_ORDERS, headers.selectExpr("0L AS order_id", *_REGISTERED_COLUMNS))
-    unregistered = headers.join(registered, "request_id", "left_anti")
-    numbered = maintenance.with_next_ids(unregistered, shop.orders, "order_id", ["request_id"])
-    headers = numbered.unionByName(headers.join(registered.select("request_id", "order_id"), "request_id"))
-    orders = bookings.order_rows(headers, store.read(ORDER_PAYMENTS), shop.orders, instant(as_of))
+    store, now = _place(shop), instant(as_of)
+    placed, payments = store.read(ORDER_HEADERS), store.read(ORDER_PAYMENTS)
+    undecided = placed.join(store.read_or_empty(BOOKED_ORDERS, placed), "request_id", "left_anti")
+    decided = materialize(bookings.with_outcome(undecided, store.read(ORDER_LINES)))
+    booked, refused = decided.where("outcome = 'booked'"), decided.where("outcome != 'booked'")
+
+    registered = store.read_or_empty(REGISTERED_ORDERS, booked.selectExpr("0L AS order_id", *_REGISTERED_COLUMNS))
+    known, known_count = materialize_counting(booked.join(registered.select("request_id", "order_id"), "request_id"))
+    unregistered = booked.join(registered, "request_id", "left_anti")
+    numbered = maintenance.with_next_ids(unregistered, shop.orders, "order_id", ["record_no", "request_id"])
+    headers = numbered.unionByName(known)
+
+    orders = bookings.order_rows(headers, payments, shop.payments, now)
     lines = bookings.line_rows(headers, store.read(ORDER_LINES), shop.order_items)
-    stock = bookings.after_sales(shop.products, headers, lines, instant(as_of))
+    stock = materialize(bookings.after_sales(shop.products, headers, lines, now))
+    counters = caches.counter_records(stock, F.col("stock_quantity"), now + INVENTORY_LIFETIME)
+    # Only an order that has been registered has a row to replace.
+    stored_orders = shop.files("shop_orders")
+    entered = Upsert(orders, ["order_id"], base=stored_orders) if known_count else Append(orders, base=stored_orders)
     store.commit(
         {
             REGISTERED_ORDERS: Append(numbered.select(*registered.columns)),
-            BOOKED_ORDERS: Append(headers.select("request_id", "order_id")),
-            shop_table("shop_orders"): Upsert(orders, ["order_id"], base=shop.files("shop_orders")),
+            BOOKED_ORDERS: Append(union_all([headers, refused]).select("request_id", "outcome", "order_id")),
+            UNBOOKED_ORDERS: Append(refused.withColumnRenamed("outcome", "reason").join(payments, "request_id")),
+            INVENTORY_CACHE: Upsert(counters, ["product_id"]),
+            shop_table("shop_orders"): entered,
             shop_table("order_items"): Append(lines, base=shop.files("order_items")),
             shop_table("products"): Upsert(stock, ["product_id"], base=shop.files("products")),
         }
     )
-    placed = store.read(ORDER_HEADERS).select("request_id", "user_id", "total_amount")
-    return placed.join(store.read(BOOKED_ORDERS), "request_id", "left")
+    return placed.select("request_id", "user_id", "total_amount").join(store.read(BOOKED_ORDERS), "request_id")
 
 
+@keeping_only_result
 def book_refunds(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -128,15 +149,16 @@ def book_refunds(
 def reprice_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what every stored order should cost by the pricing rules, and where it would ship today."""
     shop = Shop(spark, data_dir)
-    return checkout.reprice_orders(shop.orders, shop.order_items, shop.users)
+    return checkout.reprice_orders(shop.orders, shop.order_items, _customers(shop))
 
 
 def audit_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose tax, shipping fee, total or payments disagree with their lines and the pricing rules."""
     shop = Shop(spark, data_dir)
-    return checkout.audit_amounts(shop.orders, shop.order_items)
+    return checkout.audit_amounts(shop.orders, shop.order_items, shop.payments)
 
 
+@keeping_only_result
 def sample_delivered_orders(
     spark: SparkSession, data_dir: str, *, status: str = "delivered", fraction: float = 0.08, seed: int = 42
 ) -> DataFrame:
@@ -151,12 +173,17 @@ def _undecided(shop: Shop, feed: Feed, decisions: str) -> tuple[DataFrame, dict[
     requests = screening.accepted(feed)
     if decisions in shop.output:
         requests = requests.join(shop.output.read(decisions), "request_id", "left_anti")
-    return requests, {f"quarantine/{feed.name}": Replace(screening.rejected())}
+    quarantine, rejected = f"quarantine/{feed.name}", screening.rejected()
+    return requests, {quarantine: Append(not_yet_in(shop.output.read_or_empty(quarantine, rejected), rejected))}
+
+
+def _customers(shop: Shop) -> DataFrame:
+    return checkout.shipping_addresses(shop.users, shop.addresses)
 
 
 def _place(shop: Shop) -> Store:
     requests, changes = _undecided(shop, ORDER_REQUESTS, ORDER_DECISIONS)
-    placed = checkout.check_out(materialize(requests), shop.users, shop.products)
+    placed = checkout.check_out(materialize(requests), _customers(shop), shop.products)
     changes[ORDER_DECISIONS] = Append(placed.decisions)
     changes[ORDER_HEADERS] = Append(placed.headers)
     changes[ORDER_LINES] = Append(placed.lines)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.model import feeds
+from cartlake.model.tables import LISTS
 from cartlake.operators import quality, records
 from cartlake.operators.relational import RELATIONAL_TABLES
 from cartlake.sources.shop import Shop
@@ -27,12 +28,12 @@ def check_catalog_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the foreign-key values in the stored tables that name no row, since imports do not reject them."""
-    return quality.orphans(Shop(spark, data_dir).tables(RELATIONAL_TABLES))
+    return quality.orphans(Shop(spark, data_dir).tables([*RELATIONAL_TABLES, *LISTS]))
 
 
 def check_stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values in the stored tables that are missing, too long or not allowed."""
-    return quality.broken_values(Shop(spark, data_dir).tables(RELATIONAL_TABLES))
+    return quality.broken_values(Shop(spark, data_dir).tables([*RELATIONAL_TABLES, *LISTS]))
 
 
 def check_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from datetime import datetime
 from textwrap import shorten
 from time import monotonic
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.jobs import reports, sessions
+from cartlake.functions.money import TOTAL, total_or_zero
+from cartlake.jobs import imports, reports, sessions
 from cartlake.model.business import AS_OF
 from cartlake.plans.shapes import union_all
 from cartlake.session import run_concurrently
@@ -27,8 +28,11 @@ class ReportsFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Report:
+    """A standard report, the column whose sum serves as its control total, and the tables that it reads."""
+
     number: int
     job: Callable[..., DataFrame]
+    control: str
     tables: tuple[str, ...]
 
     @property
@@ -39,21 +43,26 @@ class Report:
     def stored_as(self) -> str:
         return f"report/{self.name}"
 
+    def run(self, spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+        options = {"as_of": as_of} if "as_of" in inspect.signature(self.job).parameters else {}
+        return self.job(spark, data_dir, **options)
+
 
+_SHELVES, _ORDERS = ("products", "categories"), ("shop_users", "shop_orders")
 REPORTS = (
-    Report(1, reports.fashion_products_with_attributes, ("products", "categories", "product_catalog")),
-    Report(2, reports.recent_views_per_user, ("user_events",)),
-    Report(3, reports.low_stock_products, ("products", "categories")),
-    Report(4, reports.blue_or_large_fashion, ("products", "categories", "product_catalog")),
-    Report(5, reports.product_popularity, ("user_events",)),
-    Report(6, reports.searches_by_time_of_day, ("user_events",)),
-    Report(7, reports.cart_summary, ("carts", "cart_items", "products")),
-    Report(8, reports.order_history, ("shop_users", "shop_orders", "order_items")),
-    Report(9, reports.return_history, ("shop_users", "return_items", "products")),
-    Report(10, reports.days_between_purchases, ("shop_users", "shop_orders")),
-    Report(11, reports.cart_abandonment_rate, ("carts",)),
-    Report(12, reports.bought_with_headphones, ("shop_users", "products", "categories", "shop_orders", "order_items")),
-    Report(13, reports.customer_recency, ("shop_users", "shop_orders")),
+    Report(1, reports.fashion_products_with_attributes, "base_price", (*_SHELVES, "product_catalog")),
+    Report(2, reports.recent_views_per_user, "product_id", ("user_events",)),
+    Report(3, reports.low_stock_products, "stock_quantity", _SHELVES),
+    Report(4, reports.blue_or_large_fashion, "matching_variants", (*_SHELVES, "product_catalog")),
+    Report(5, reports.product_popularity, "unique_viewer_count", ("user_events",)),
+    Report(6, reports.searches_by_time_of_day, "frequency", ("user_events",)),
+    Report(7, reports.cart_summary, "total_amount", ("carts", "cart_items", "products")),
+    Report(8, reports.order_history, "subtotal", (*_ORDERS, "order_items")),
+    Report(9, reports.return_history, "refund_amount", ("shop_users", "return_items", "products")),
+    Report(10, reports.days_between_purchases, "avg_days_between_purchases", _ORDERS),
+    Report(11, reports.cart_abandonment_rate, "cart_abandonment_pct", ("carts",)),
+    Report(12, reports.bought_with_headphones, "co_purchase_count", (*_SHELVES, *_ORDERS, "order_items")),
+    Report(13, reports.customer_recency, "days_since_last_purchase", _ORDERS),
 )
 _SESSION_CHECK_TABLES = ("shop_users", "user_sessions")
 _PREVIEW_WIDTH = 40
@@ -86,6 +95,21 @@ def run_all_reports(
     return union_all(_count(report, store) for report in chosen)
 
 
+def setup_then_reports(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Set up every store from a delivery, and then run the standard reports on what was stored.
+
+    No report runs if the setup fails. Returns each stored report's row count and the sum of its control column.
+    """
+    shop_dir = Shop(spark, data_dir, output_dir).output.folder.location
+    imports.setup_and_import(spark, data_dir, output_dir=shop_dir, as_of=as_of)
+    run_all_reports(spark, shop_dir, output_dir=shop_dir, as_of=as_of)
+    store = Store(spark, shop_dir)
+    totals = (total_or_zero(F.sum(F.col(report.control).cast(TOTAL))).alias("control_total") for report in REPORTS)
+    return union_all(_count(report, store, total) for report, total in zip(REPORTS, totals))
+
+
 def _choose(only: Sequence[str]) -> list[Report]:
     by_label = {label: report for report in REPORTS for label in (str(report.number), report.name)}
     if unknown := [label for label in map(str, only) if label not in by_label]:
@@ -97,9 +121,8 @@ def _choose(only: Sequence[str]) -> list[Report]:
 def _run(report: Report, data_dir: str, store: Store, as_of: datetime, preview_rows: int) -> str | None:
     """Store one report. Returns its size, duration and first rows as text, or None if it failed."""
     started = monotonic()
-    options = {"as_of": as_of} if "as_of" in inspect.signature(report.job).parameters else {}
     try:
-        stored = store.save(report.stored_as, Replace(report.job(store.spark, data_dir, **options)))
+        stored = store.save(report.stored_as, Replace(report.run(store.spark, data_dir, as_of)))
     except Exception:
         log.exception("Report %s failed.", report.name)
         return None
@@ -108,9 +131,9 @@ def _run(report: Report, data_dir: str, store: Store, as_of: datetime, preview_r
     return "\n    ".join([f"{stored.count()} rows in {monotonic() - started:.1f} s", *lines])
 
 
-def _count(report: Report, store: Store) -> DataFrame:
-    counted = store.read(report.stored_as).select(F.lit(report.number), F.lit(report.name), F.count("*"))
-    return counted.toDF("report_no", "report_name", "row_count")
+def _count(report: Report, store: Store, *totals: Column) -> DataFrame:
+    labels = F.lit(report.number).alias("report_no"), F.lit(report.name).alias("report_name")
+    return store.read(report.stored_as).select(*labels, F.count("*").alias("row_count"), *totals)
 
 
 def _check_sessions(data_dir: str, store: Store, as_of: datetime) -> None:

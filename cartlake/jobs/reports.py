@@ -10,6 +10,7 @@ from cartlake.functions.times import instant, months_before
 from cartlake.model.business import AS_OF
 from cartlake.operators import carts, catalog, customers, events, graph, recommendations
 from cartlake.plans.ranking import top
+from cartlake.plans.shapes import narrowed_to
 from cartlake.sources.shop import Shop
 
 
@@ -40,7 +41,7 @@ def recent_views_per_user(
 ) -> DataFrame:
     """List the last k distinct products that each user viewed in the past calendar `months`, or `days` if given."""
     since = months_before(as_of, months) if days is None else instant(as_of - timedelta(days=days))
-    return events.recent_views(events.of_user(Shop(spark, data_dir).events, user_id), since, k)
+    return events.recent_views(events.of_user(Shop(spark, data_dir).events_between(since), user_id), k)
 
 
 def low_stock_products(spark: SparkSession, data_dir: str, *, threshold: int = 5) -> DataFrame:
@@ -84,19 +85,22 @@ def order_history(spark: SparkSession, data_dir: str, *, username: str | None =
     There is one row per line and payment, so an unpaid order has none and two payments double the lines.
     """
     shop = Shop(spark, data_dir)
-    return customers.order_history(customers.named(shop.users, username), shop.orders, shop.order_items)
+    users, orders = _of_customer(shop, username, shop.orders)
+    lines = shop.order_items if username is None else narrowed_to(shop.order_items, orders, "order_id")
+    paid_orders = shop.with_entries(orders, "payments", "payment_method", "payment_status")
+    return customers.order_history(users, paid_orders, lines)
 
 
 def return_history(spark: SparkSession, data_dir: str, *, username: str | None = None) -> DataFrame:
     """List each customer's returned items with refund, fee and status, newest first."""
     shop = Shop(spark, data_dir)
-    return customers.return_history(customers.named(shop.users, username), shop.return_items, shop.products)
+    return customers.return_history(*_of_customer(shop, username, shop.return_items), shop.products)
 
 
 def days_between_purchases(spark: SparkSession, data_dir: str, *, username: str | None = None) -> DataFrame:
     """Give each customer's mean number of days between purchases, null with fewer than two."""
     shop = Shop(spark, data_dir)
-    return customers.purchase_gaps(customers.named(shop.users, username), shop.orders)
+    return customers.purchase_gaps(*_of_customer(shop, username, shop.orders))
 
 
 def cart_abandonment_rate(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = 30) -> DataFrame:
@@ -129,3 +133,9 @@ def customer_recency(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
     """Give every customer's number of orders and days since the last; the most recent first, non-buyers last."""
     shop = Shop(spark, data_dir)
     return customers.recency(shop.users, shop.orders, instant(as_of))
+
+
+def _of_customer(shop: Shop, username: str | None, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The named users and, with their ids pushed into its scan, a table of theirs. Without a name, all of both."""
+    users = customers.named(shop.users, username)
+    return users, rows if username is None else narrowed_to(rows, users, "user_id")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.functions.times import instant
 from cartlake.model.business import AS_OF
 from cartlake.operators import caches, sessions
-from cartlake.sources.shop import Shop
+from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize
+from cartlake.sources.shop import Shop, shop_table
 from cartlake.sources.store import Replace
 
 log = logging.getLogger(__name__)
@@ -36,22 +37,41 @@ def session_cache_lookup(
     return caches.look_up_sessions(shop.users, cache)
 
 
+@leaving_no_scratch
+def expire_sessions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Apply the sliding 24-hour lifetime to the session table, and keep cache records only for what is still active.
+
+    Table and cache change in one commit. Returns every session as 'expired', 'refreshed' or 'unchanged'.
+    """
+    shop, table = Shop(spark, data_dir, output_dir), shop_table("user_sessions")
+    updated = materialize(sessions.apply_lifetime(shop.sessions, shop.events, instant(as_of)))
+    shop.output.commit({table: Replace(updated), SESSION_CACHE: _cache_of(updated, as_of)})
+    return shop.output.read(table).select("session_id", "user_id", "status", "last_active_at", "expires_at", "outcome")
+
+
 def cross_device_users(spark: SparkSession, data_dir: str, *, min_devices: int = 2, k: int = 5) -> DataFrame:
     """Check that sessions travel: the k users on several devices who restored the most sessions."""
     return sessions.cross_device_users(Shop(spark, data_dir).sessions, min_devices, k)
 
 
+@keeping_only_result
 def restore_session_on_login(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every login, find the earlier session and the open cart to restore, and where the session comes from."""
     shop = Shop(spark, data_dir)
     return sessions.restore_on_login(shop.sessions, shop.carts)
 
 
+@keeping_only_result
 def session_restore_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every session back along its restore links to the login where it began."""
     return sessions.restore_chains(Shop(spark, data_dir).sessions)
 
 
 def _warm(shop: Shop, as_of: datetime) -> DataFrame:
-    records = caches.session_records(shop.sessions, instant(as_of))
-    return shop.output.save(SESSION_CACHE, Replace(records, sort_by=["cache_key"]))
+    return shop.output.save(SESSION_CACHE, _cache_of(shop.sessions, as_of))
+
+
+def _cache_of(logins: DataFrame, as_of: datetime) -> Replace:
+    return Replace(caches.session_records(logins, instant(as_of)), sort_by=["cache_key"])

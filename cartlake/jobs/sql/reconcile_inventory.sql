@@ -1,9 +1,6 @@
 WITH readings AS (
-    SELECT TRY_CAST(doc ->> 'product_id' AS BIGINT) AS product_id, TRY_CAST(doc ->> 'counter' AS INT) AS live_count
-    FROM {{_json_records}}
-    WHERE feed = 'inventory_counters'
-      AND product_id IS NOT NULL AND json_type(doc, 'product_id') LIKE '%BIGINT'
-      AND live_count IS NOT NULL AND json_type(doc, 'counter') LIKE '%BIGINT'
+    SELECT product_id, live_count
+    FROM {{_counter_readings}}
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY record_no DESC) = 1
 )
 SELECT product_id,

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import instant, months_before
 from cartlake.model.business import AS_OF
 from cartlake.model.feeds import INVENTORY_COUNTERS, PRODUCT_CHANGES
-from cartlake.operators import caches, events, inventory, maintenance, records
-from cartlake.plans.lineage import materialize
+from cartlake.model.tables import ADDRESSES, LISTS
+from cartlake.operators import caches, inventory, maintenance, records
+from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize
 from cartlake.plans.shapes import union_all
+from cartlake.sources import event_log
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Change, Replace, ReplacePartitions, Upsert
+from cartlake.sources.store import Append, Change, Replace
 
 _PRODUCT_VALUES = ("category_id", "product_name", "description", "base_price", "stock_quantity")
 
 
+@leaving_no_scratch
 def upsert_products(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Apply each product's latest change to the product table; `updated_at` moves only if a value does.
 
@@ -26,33 +29,37 @@ def upsert_products(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     screening = records.Screening(shop.records([PRODUCT_CHANGES]), [PRODUCT_CHANGES])
     changes = maintenance.latest_changes(screening.accepted(PRODUCT_CHANGES), "product_id")
     merged = maintenance.upsert_rows(shop.products, changes, "product_id", _PRODUCT_VALUES)
-    shop.output.commit(
-        {shop_table("products"): Replace(merged), "quarantine/product_changes": Replace(screening.rejected())}
-    )
+    quarantine, rejected = f"quarantine/{PRODUCT_CHANGES.name}", screening.rejected()
+    rejected = records.not_yet_in(shop.output.read_or_empty(quarantine, rejected), rejected)
+    shop.output.commit({shop_table("products"): Replace(merged), quarantine: Append(rejected)})
     return shop.output.read(shop_table("products"))
 
 
+@keeping_only_result
 def delete_dormant_users(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF, months: int = 6
 ) -> DataFrame:
     """Delete the accounts without activity in the past months, along with their addresses and sessions.
 
-    An account with carts, orders or returns is 'blocked' and stays whole. Links from other users' sessions and
-    orders to a deleted session or address are cleared. Returns one row per dormant account.
+    An account is 'blocked', and stays whole, if a cart, an order or a return names it, one of its sessions or one of
+    its addresses. Restore links to a deleted session are cleared. Returns one row per dormant account.
     """
     shop = Shop(spark, data_dir, output_dir)
-    tables = shop.tables(["shop_users", "user_sessions", "carts", "shop_orders", "return_items"])
+    tables = shop.tables(["shop_users", "user_sessions", "carts", "shop_orders", "return_items", *LISTS])
     active = tables["user_sessions"].where(F.col("last_active_at") >= months_before(as_of, months))
     dormant = tables["shop_users"].join(active.select("user_id").distinct(), "user_id", "left_anti")
-    dormant = materialize(dormant.select("user_id", "addresses"))
+    dormant = materialize(dormant.select("user_id", ADDRESSES))
     deletion = maintenance.delete_rows(tables, "shop_users", dormant)
-    deleted = dormant.join(deletion.deleted["shop_users"].selectExpr("key AS user_id"), "user_id", "left_semi")
-    unlinked = maintenance.unlink_addresses(tables["shop_orders"], deleted, deletion.tables["shop_users"])
-    orders = Upsert(unlinked, ["order_id"], base=shop.files("shop_orders"))
-    shop.output.commit(_replacing(deletion.tables) | {shop_table("shop_orders"): orders})
-    return _account_for_users(dormant, deletion, tables["return_items"])
+    remaining = {name: rows for name, rows in deletion.tables.items() if name != ADDRESSES}
+    if shop.has(ADDRESSES):
+        children = shop.files(ADDRESSES).read(shop.spark)
+        remaining[ADDRESSES] = children.join(remaining["shop_users"], "user_id", "left_semi")
+    addresses = shop.with_entries(dormant, ADDRESSES, "address_id")
+    shop.output.commit(_replacing(remaining))
+    return _account_for_users(dormant, deletion, tables["return_items"], addresses)
 
 
+@keeping_only_result
 def purge_carts_and_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF, days: int = 30
 ) -> DataFrame:
@@ -79,6 +86,7 @@ def purge_carts_and_sessions(
     )
 
 
+@keeping_only_result
 def expire_events(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF, days: int = 365
 ) -> DataFrame:
@@ -87,21 +95,13 @@ def expire_events(
     Events without a time are kept. Once the log is stored by month, only the month of the cutoff is written again.
     """
     shop = Shop(spark, data_dir, output_dir)
-    files, log = shop.files("user_events"), events.with_month(shop.events)
-    time, cutoff = F.col("event_time"), instant(as_of - timedelta(days=days))
-    expired = materialize(log.where(time < cutoff).groupBy("event_month").agg(F.count("*").alias("expired_rows")))
-    if files.partition_by:
-        months = [row.event_month for row in expired.collect()]
-        rest_of_month = (time >= cutoff) & (time < F.last_day(cutoff) + 1) & F.col("event_month").isin(months)
-        change = ReplacePartitions(log.where(rest_of_month), months, base=files)
-    else:
-        # The log arrives roughly in time order, so each task writes few months and no shuffle is needed.
-        change = Replace(log.where((time >= cutoff) | time.isNull()), partition_by=["event_month"])
-    stored = shop.output.save(shop_table("user_events"), change)
+    expired = event_log.expire(shop, instant(as_of - timedelta(days=days)))
+    stored = shop.stored_events()
     kept = stored.groupBy("event_month").agg(F.count("*").alias("kept_rows"), F.min("event_time").alias("oldest_kept"))
     return expired.join(kept, "event_month", "full").fillna(0)
 
 
+@keeping_only_result
 def reconcile_inventory(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Find live stock counters that are missing, stray or differ from the product table, which wins.
 
@@ -120,7 +120,9 @@ def _replacing(tables: dict[str, DataFrame]) -> dict[str, Change]:
     return {shop_table(name): Replace(rows) for name, rows in tables.items()}
 
 
-def _account_for_users(dormant: DataFrame, deletion: maintenance.Deletion, return_items: DataFrame) -> DataFrame:
+def _account_for_users(
+    dormant: DataFrame, deletion: maintenance.Deletion, return_items: DataFrame, addresses: DataFrame
+) -> DataFrame:
     user = F.col("root").alias("user_id")
     blocking = deletion.blockers.groupBy(user).agg(
         F.count_if(F.col("table_name") == "carts").alias("blocking_carts"),
@@ -129,8 +131,8 @@ def _account_for_users(dormant: DataFrame, deletion: maintenance.Deletion, retur
     )
     returns = return_items.groupBy("user_id").agg(F.count_distinct("return_id").alias("blocking_returns"))
     sessions = deletion.deleted["user_sessions"].groupBy(user).agg(F.count("*").alias("deleted_sessions"))
-    joined = dormant
-    for counts in (blocking, returns, sessions):
+    joined = dormant.select("user_id")
+    for counts in (blocking, returns, sessions, addresses.groupBy("user_id").agg(F.count("*").alias("addresses"))):
         joined = joined.join(counts, "user_id", "left")
     return joined.fillna(0).selectExpr(
         "user_id",
@@ -138,6 +140,6 @@ def _account_for_users(dormant: DataFrame, deletion: maintenance.Deletion, retur
         "blocking_carts",
         "blocking_orders",
         "blocking_returns",
-        "IF(outcome IS NULL, coalesce(array_size(addresses), 0L), 0L) AS deleted_addresses",
+        "IF(outcome IS NULL, addresses, 0L) AS deleted_addresses",
         "deleted_sessions",
     )

@@ -16,6 +16,10 @@ SHIPPING_FEES = {
 }
 RESTOCKING_RATES = (Decimal("0"), Decimal("0.1"), Decimal("0.15"))
 
+# The days after its date within which an order is expected to leave and to arrive, by shipping option.
+DAYS_TO_SHIP = {"standard": 3, "mid_tier": 2, "expedited": 1, "overnight": 1}
+DAYS_TO_DELIVER = {"standard": 10, "mid_tier": 7, "expedited": 5, "overnight": 3}
+
 # The allowed values of enumerated columns.
 DEVICES = ("tablet", "laptop", "mobile", "desktop")
 ADDRESS_TYPES = ("shipping", "billing")

@@ -55,6 +55,10 @@ TABLES: dict[str, tuple[Field, ...]] = {
     ),
 }
 
+# The lists whose entries are also read as tables, and the table that owns each.
+ADDRESSES = "addresses"
+LISTS = {ADDRESSES: "shop_users", "payments": "shop_orders"}
+
 
 def columns_of(table: str) -> list[str]:
     """The table's column names, in order."""
@@ -63,7 +67,7 @@ def columns_of(table: str) -> list[str]:
 
 def key_of(table: str) -> str:
     """The name of the table's key column."""
-    return TABLES[table][0].name
+    return "address_id" if table == ADDRESSES else TABLES[table][0].name
 
 
 class OnDelete(Enum):
@@ -85,13 +89,11 @@ class ForeignKey:
     within: str | None = None
 
 
-# Addresses have no table of their own: they are the entries of shop_users.addresses.
-ADDRESSES = "addresses"
-
 # A key that cascades into a table comes before the keys that name that table.
 FOREIGN_KEYS = (
     ForeignKey("categories", "parent_category_id", "categories"),
     ForeignKey("products", "category_id", "categories"),
+    ForeignKey(ADDRESSES, "user_id", "shop_users", OnDelete.CASCADE),
     ForeignKey("user_sessions", "user_id", "shop_users", OnDelete.CASCADE),
     ForeignKey("user_sessions", "restored_from_session_id", "user_sessions", OnDelete.UNLINK),
     ForeignKey("carts", "user_id", "shop_users"),

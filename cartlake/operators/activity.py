@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from cartlake.functions.money import total_or_zero
 from cartlake.functions.times import period_number
 from cartlake.functions.values import or_zero
-from cartlake.operators.carts import replay_contents
-from cartlake.operators.events import of_types, page_views
 from cartlake.plans.ranking import top_per_group
 from cartlake.plans.shapes import join_summary
 
@@ -60,9 +58,8 @@ def live_sessions(merged: DataFrame, lifetime: timedelta, now: Column) -> DataFr
 
 
 def since_start_of(live: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The rows whose `time` falls in their user's live session. Files older than every session are skipped."""
-    recent = rows.where(F.col(time) >= live.select(F.min("session_start")).scalar())
-    matched = join_summary(recent, live.select("user_id", "session_start"), ["user_id"])
+    """The rows whose `time` falls in their user's live session."""
+    matched = join_summary(rows, live.select("user_id", "session_start"), ["user_id"])
     return matched.where(F.col(time) >= F.col("session_start")).select(*rows.columns)
 
 
@@ -73,22 +70,14 @@ def latest_products(views: DataFrame, k: int) -> DataFrame:
     return ranked.select("user_id", "view_rank", "product_id", "last_viewed")
 
 
-def live_records(live: DataFrame, events: DataFrame, products: DataFrame, recent_products: int) -> DataFrame:
-    """What restores each live session on another device, given its distinct events: device, cart, latest views."""
-    carts = (
-        replay_contents(of_types(events, CART_EVENTS, "product_id"))
-        .join(products, "product_id")
-        .groupBy("user_id")
-        .agg(F.sum("quantity").alias("cart_units"), F.sum(F.expr("quantity * base_price")).alias("cart_total"))
-    )
-    views = page_views(events, "product_id").groupBy("user_id", "product_id")
-    last_views = views.agg(F.max(F.struct("event_time", "event_id")).alias("seen"))
-    newest_first = F.sort_array(F.collect_list(F.struct("place", "product_id")))["product_id"]
-    viewed = (
-        top_per_group(last_views, ["user_id"], [F.desc("seen")], recent_products)
-        .groupBy("user_id")
-        .agg(F.array_join(newest_first.cast("array<string>"), ",").alias("recently_viewed"))
+def live_records(live: DataFrame, cart_lines: DataFrame, latest_views: DataFrame) -> DataFrame:
+    """What restores each live session on another device, given its priced cart lines and its `latest_products`."""
+    carts = cart_lines.groupBy("user_id").agg(
+        F.sum("quantity").alias("cart_units"), F.sum(F.expr("quantity * base_price")).alias("cart_total")
     )
+    newest_first = F.sort_array(F.collect_list(F.struct("view_rank", "product_id")))["product_id"]
+    listed = F.array_join(newest_first.cast("array<string>"), ",")
+    viewed = latest_views.groupBy("user_id").agg(listed.alias("recently_viewed"))
     return (
         live.join(carts, "user_id", "left")
         .join(viewed, "user_id", "left")

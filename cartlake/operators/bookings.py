@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.values import look_up
+from cartlake.model.business import DAYS_TO_DELIVER, DAYS_TO_SHIP
 from cartlake.model.feeds import PAYMENTS
 from cartlake.model.fields import INT, MONEY
 from cartlake.model.tables import TABLES, columns_of
@@ -11,20 +13,26 @@ from cartlake.operators.sales import product_sales
 from cartlake.plans.sequences import number_rows
 
 
-def fitting(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The placed orders whose amounts all fit the money columns of the shop's tables."""
-    too_large = lines.where(F.col("subtotal").try_cast(MONEY).isNull())
-    return headers.where(F.col("total_amount").try_cast(MONEY).isNotNull()).join(too_large, "request_id", "left_anti")
+def with_outcome(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to placed orders the `outcome` 'booked', or 'amount_too_large' if one does not fit the shop's tables."""
+    largest = lines.groupBy("request_id").agg(F.max(F.abs("subtotal")).alias("largest_line"))
+    fits = F.greatest(F.abs("total_amount"), "largest_line").try_cast(MONEY).isNotNull()
+    outcome = F.when(fits, "booked").otherwise("amount_too_large")
+    return headers.join(largest, "request_id").select(*headers.columns, outcome.alias("outcome"))
 
 
-def order_rows(headers: DataFrame, payments: DataFrame, orders: DataFrame, now: Column) -> DataFrame:
-    """Rows of `shop_orders` for headers that have their `order_id`. Payment ids follow those in `orders`."""
+def order_rows(headers: DataFrame, payments: DataFrame, earlier_payments: DataFrame, now: Column) -> DataFrame:
+    """Rows of `shop_orders` for headers that have their `order_id`, with their payment and their expected dates."""
     paid = headers.join(payments, "request_id")
     paid = paid.withColumns({name: F.col(name).cast(MONEY) for name in ("total_amount", "tax_amount", "amount")})
-    in_use = orders.select(F.array_max("payments.payment_id").alias("payment_id"))
     payment = F.struct(*(name for name in PAYMENTS.columns if name != "order_id"))
-    numbered = with_next_ids(paid, in_use, "payment_id", ["order_id"])
-    return with_defaults(numbered.withColumn("payments", F.array(payment)), TABLES["shop_orders"], now)
+    added = {
+        "payments": F.array(payment),
+        "expected_shipping_date": F.date_add("order_date", look_up(DAYS_TO_SHIP, F.col("shipping_option"))),
+        "expected_delivery_date": F.date_add("order_date", look_up(DAYS_TO_DELIVER, F.col("shipping_option"))),
+    }
+    numbered = with_next_ids(paid, earlier_payments, "payment_id", ["order_id"])
+    return with_defaults(numbered.withColumns(added), TABLES["shop_orders"], now)
 
 
 def line_rows(headers: DataFrame, lines: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
-"""Records for a key/value cache: cache_key, cache_value, ttl_seconds."""
+"""Records for a key/value cache (cache_key, cache_value and a lifetime), and reading through it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.documents import parse_object
-from cartlake.functions.times import TIME_FORMAT, lifetime_seconds, whole_seconds
+from cartlake.functions.times import TIME_FORMAT, lifetime_seconds, period_number, whole_seconds
 from cartlake.functions.values import cache_key
 from cartlake.model import business
 from cartlake.operators.events import view_counts
+from cartlake.plans.lifetimes import find_loads
+from cartlake.plans.lineage import materialize
 from cartlake.plans.ranking import first_per_group
+from cartlake.plans.sequences import latest_before
+from cartlake.plans.shapes import join_summary
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT}
+_MOMENT = ["product_id", "event_time"]
 
 # The members of a cached session, in the order in which they are written.
 _SESSION_MEMBERS = (
@@ -54,20 +59,75 @@ def look_up_sessions(users: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
-def hot_product_records(events: DataFrame, products: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
-    """The k most viewed products, each with its core data, attributes and variants as one JSON value."""
-    hottest = products.join(view_counts(events), "product_id").orderBy(F.desc("view_count"), "product_id").limit(k)
-    attributes = parse_object(F.col("attributes")).alias("attributes")
-    value = json_record("product_id", "product_name", "base_price", "stock_quantity", attributes, "variants")
-    return hottest.join(catalog, "product_id", "left").select(
+def hottest_products(events: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """The k most viewed products, with their `view_count`."""
+    return products.join(view_counts(events), "product_id").orderBy(F.desc("view_count"), "product_id").limit(k)
+
+
+def product_records(loaded: DataFrame, catalog: DataFrame, *more: str) -> DataFrame:
+    """The record of each product row that has a `loaded_at`: core data, attributes and variants as one JSON value."""
+    return loaded.join(catalog, "product_id", "left").select(
         cache_key(business.PRODUCT_KEY, "product_id").alias("cache_key"),
         "product_id",
-        "view_count",
-        value.alias("cache_value"),
+        *more,
+        _product_value().alias("cache_value"),
         lifetime_seconds(business.PRODUCT_LIFETIME).alias("ttl_seconds"),
+        "loaded_at",
+        (F.col("loaded_at") + business.PRODUCT_LIFETIME).alias("expires_at"),
+    )
+
+
+def look_up_products(products: DataFrame, catalog: DataFrame, cache: DataFrame, now: Column) -> DataFrame:
+    """Each product's JSON value: a 'hit' from a record that is alive now, or else a 'miss' from the tables."""
+    found = products.join(cache.select("product_id", "cache_value", "loaded_at"), "product_id", "left")
+    is_alive = (F.col("loaded_at") <= now) & (now < _dead_at(F.col("loaded_at")))
+    return found.join(catalog, "product_id", "left").select(
+        "product_id",
+        F.when(is_alive, "hit").otherwise("miss").alias("outcome"),
+        F.when(is_alive, F.col("cache_value")).otherwise(_product_value()).alias("product_value"),
+    )
+
+
+def cache_misses(reads: DataFrame, products: DataFrame) -> DataFrame:
+    """Of distinct (event_id, product_id, event_time) reads, those that load a product into a cache that starts empty.
+
+    The first read after a whole lifetime without any is sure to. Finding those takes one row per lifetime's length,
+    and leaves only the busy stretches between them to be followed.
+    """
+    lifetime, time = business.PRODUCT_LIFETIME, F.col("event_time")
+    moments = reads.groupBy("product_id", "event_time").agg(F.min("event_id").alias("event_id"))
+    moments = materialize(moments.join(products.select("product_id", "updated_at"), "product_id"))
+    periods = moments.groupBy("product_id", period_number(time, lifetime))
+    periods = periods.agg(F.min(time).alias("event_time"), F.max(time).alias("last"))
+    quiet_since = F.lag("last").over(Window.partitionBy("product_id").orderBy(time))
+    openers = periods.select(*_MOMENT, F.coalesce(time >= quiet_since + lifetime, F.lit(True)).alias("is_sure"))
+    uses = moments.join(openers, _MOMENT, "left").select("product_id", time, time, _dead_at(time), "is_sure")
+    loads = find_loads(uses.toDF("key", "turn", "time", "dead_at", "is_sure"))
+    return moments.join(loads.toDF(*_MOMENT), _MOMENT).select(*reads.columns)
+
+
+def served_reads(reads: DataFrame, misses: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each read with its outcome, and with the load time and some contents of the record that serves it."""
+    marked = reads.join(misses.selectExpr("event_id", "event_time AS own_load"), "event_id", "left")
+    served = latest_before(marked, ["product_id"], ["event_time", "event_id"], {"earlier_load": "own_load"})
+    contents = products.join(catalog, "product_id", "left").selectExpr(
+        "product_id", "product_name", "base_price", "array_size(variants) AS variant_count"
+    )
+    return join_summary(served, contents, ["product_id"], "left").selectExpr(
+        "event_id",
+        "product_id",
+        "CASE WHEN own_load IS NOT NULL THEN 'miss' WHEN earlier_load IS NULL THEN 'not_found' ELSE 'hit' END outcome",
+        "coalesce(own_load, earlier_load) AS loaded_at",
+        *contents.columns[1:],
     )
 
 
+def counter_records(products: DataFrame, counter: Column, expires_at: Column) -> DataFrame:
+    """Live stock counters with their value and their expiry."""
+    columns = cache_key(business.INVENTORY_KEY, "product_id"), "product_id", counter.cast("string"), expires_at
+    return products.select(*columns).toDF("cache_key", "product_id", "cache_value", "expires_at")
+
+
 def inventory_records(products: DataFrame) -> DataFrame:
     """Stock counters that hold the products' `stock_quantity`."""
     return products.select(
@@ -75,3 +135,14 @@ def inventory_records(products: DataFrame) -> DataFrame:
         F.col("stock_quantity").cast("string").alias("cache_value"),
         lifetime_seconds(business.INVENTORY_LIFETIME).alias("ttl_seconds"),
     )
+
+
+def _product_value() -> Column:
+    attributes = parse_object(F.col("attributes")).alias("attributes")
+    return json_record("product_id", "product_name", "base_price", "stock_quantity", attributes, "variants")
+
+
+def _dead_at(loaded_at: Column) -> Column:
+    """A product's record dies with its lifetime, or sooner if the product is updated after the load."""
+    updated_since = F.when(F.col("updated_at") > loaded_at, F.col("updated_at"))
+    return F.least(loaded_at + business.PRODUCT_LIFETIME, updated_since)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import TOTAL, rounded_ratio, total_or_zero
@@ -91,19 +91,53 @@ def abandoned_followup(
     )
 
 
-def replay_contents(cart_events: DataFrame) -> DataFrame:
-    """What distinct add and remove events leave in each user's cart: user_id, product_id, quantity, updated_at.
+def daily_changes(cart_events: DataFrame) -> DataFrame:
+    """Sum up distinct add and remove events per user, product and `day`.
 
-    A remove never takes a quantity below 0. That equals the plain sum of all steps, raised by the deepest
-    point below 0 that the running sum reaches.
+    `net` is the plain sum of the day's steps and `dip` the lowest point that their running sum reaches. With these,
+    `replay_days` gets the same result as from the events.
     """
-    steps = cart_events.selectExpr(
-        "user_id", "product_id", "event_time", "event_id", "IF(event_type = 'add_to_cart', 1, -1) AS step"
+    line_day = ["user_id", "product_id", "day"]
+    steps = cart_events.withColumn("step", F.expr("IF(event_type = 'add_to_cart', 1, -1)"))
+    return total_before(steps, line_day, ["event_time", "event_id"], "step", "before").groupBy(*line_day).agg(
+        F.sum("step").alias("net"), F.expr("min(before + step) AS dip"), F.max("event_time").alias("updated_at")
     )
-    quantity = F.sum("step") - F.least(F.min(F.col("before") + F.col("step")), F.lit(0))
+
+
+def replay_days(days: DataFrame) -> DataFrame:
+    """What `daily_changes` leave in each user's cart: user_id, product_id, quantity, updated_at.
+
+    A remove never takes a quantity below 0. That equals the plain sum of all steps, raised by the deepest point
+    below 0 that the running sum reaches. The window is bounded by the calendar.
+    """
+    before = F.sum("net").over(Window.partitionBy("user_id", "product_id").orderBy("day")) - F.col("net")
+    quantity = F.sum("net") - F.least(F.min("deepest"), F.lit(0))
     return (
-        total_before(steps, ["user_id", "product_id"], ["event_time", "event_id"], "step", "before")
+        days.withColumn("deepest", before + F.col("dip"))
         .groupBy("user_id", "product_id")
-        .agg(quantity.alias("quantity"), F.max("event_time").alias("updated_at"))
+        .agg(quantity.alias("quantity"), F.max("updated_at").alias("updated_at"))
         .where("quantity > 0")
     )
+
+
+def durable_lines(users: DataFrame, carts: DataFrame, cart_items: DataFrame, login: Column) -> DataFrame:
+    """The units per product in each user's newest active cart from before the login, with its `cart_id`."""
+    open_carts = carts.where(F.col("is_active") & (F.col("created_at") < login))
+    newest = open_carts.groupBy("user_id").agg(F.max(F.struct("created_at", "cart_id"))["cart_id"].alias("cart_id"))
+    lines = cart_items.join(newest.join(users, "user_id", "left_semi"), "cart_id")
+    return lines.groupBy("user_id", "product_id", "cart_id").agg(F.sum("quantity").alias("quantity"))
+
+
+def restored(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Name and price the lines of known products that have units, and add each user's `cart_total`."""
+    priced = lines.where("quantity > 0").join(products, "product_id").select(
+        "user_id",
+        "product_id",
+        "restore_source",
+        "cart_id",
+        "product_name",
+        "quantity",
+        F.col("base_price").alias("unit_price"),
+        F.expr("quantity * base_price").cast(TOTAL).alias("line_total"),
+    )
+    return join_summary(priced, priced.groupBy("user_id").agg(F.sum("line_total").alias("cart_total")), ["user_id"])

@@ -23,10 +23,11 @@ class Checkout:
     payments: DataFrame
 
 
-def shipping_addresses(users: DataFrame) -> DataFrame:
-    """Each user's newest shipping address, which has the greatest id; null without one."""
-    shipping = F.filter("addresses", lambda address: address["address_type"] == "shipping")
-    return users.select("user_id", F.array_max(shipping["address_id"]).alias("shipping_address_id"))
+def shipping_addresses(users: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each user with their newest `shipping_address_id`, which is the greatest; null without one."""
+    shipping = addresses.where("address_type = 'shipping'").groupBy("user_id")
+    newest = shipping.agg(F.max("address_id").alias("shipping_address_id"))
+    return users.select("user_id").join(newest, "user_id", "left")
 
 
 def requested_lines(requests: DataFrame) -> DataFrame:
@@ -51,11 +52,14 @@ def amounts_for(goods: Column, shipping_option: Column) -> dict[str, Column]:
     return dict(zip(AMOUNTS, (goods.cast(TOTAL), tax.cast(TOTAL), fee.cast(MONEY), (goods + tax + fee).cast(TOTAL))))
 
 
-def check_out(requests: DataFrame, users: DataFrame, products: DataFrame) -> Checkout:
-    """Decide and price order requests. One is placed whole, or not at all if its user or any product is unknown."""
+def check_out(requests: DataFrame, customers: DataFrame, products: DataFrame) -> Checkout:
+    """Decide and price order requests of the `customers`, as given by `shipping_addresses`.
+
+    A request is placed whole, or not at all if its user or any product is unknown.
+    """
     lines = freeze_lines(requests, products)
     goods = lines.groupBy("request_id").agg(F.count("*").alias("known_lines"), F.sum("subtotal").alias("goods"))
-    customers = shipping_addresses(users).withColumn("is_customer", F.lit(True))
+    customers = customers.withColumn("is_customer", F.lit(True))
     outcome = (
         F.when(F.col("is_customer").isNull(), "unknown_user")
         .when(F.col("line_count") == 0, "no_lines")
@@ -66,9 +70,7 @@ def check_out(requests: DataFrame, users: DataFrame, products: DataFrame) -> Che
     priced["shipping_address_id"] = F.col("shipping_address_id")
     is_placed = F.col("outcome") == "placed"
     decided = materialize(
-        requests.withColumn("line_count", F.size("lines"))
-        .drop("lines")
-        .join(customers, "user_id", "left")
+        join_summary(requests.withColumn("line_count", F.size("lines")).drop("lines"), customers, ["user_id"], "left")
         .join(goods, "request_id", "left")
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(is_placed, value) for name, value in priced.items()})
@@ -76,7 +78,7 @@ def check_out(requests: DataFrame, users: DataFrame, products: DataFrame) -> Che
     placed = decided.where(is_placed)
     return Checkout(
         decisions=decided.select("request_id", "user_id", "outcome", *priced),
-        headers=placed.select("request_id", "user_id", "order_date", "status", "shipping_option", *priced),
+        headers=placed.select("request_id", "user_id", "order_date", "status", "shipping_option", *priced, "record_no"),
         lines=lines.join(placed, "request_id", "left_semi").withColumn("subtotal", F.col("subtotal").cast(TOTAL)),
         payments=payments_for(placed),
     )
@@ -95,17 +97,15 @@ def payments_for(placed: DataFrame) -> DataFrame:
     )
 
 
-def reprice_orders(orders: DataFrame, order_items: DataFrame, users: DataFrame) -> DataFrame:
+def reprice_orders(orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
     """What the rules give for stored orders: amounts from their frozen lines, and today's shipping address."""
     priced = _with_goods(orders.select("order_id", "user_id", "shipping_option"), order_items)
-    return (
-        priced.withColumns(amounts_for(F.col("goods"), F.col("shipping_option")))
-        .join(shipping_addresses(users), "user_id", "left")
-        .select("order_id", "user_id", *AMOUNTS, "shipping_address_id")
-    )
+    priced = priced.withColumns(amounts_for(F.col("goods"), F.col("shipping_option")))
+    addressed = join_summary(priced, customers, ["user_id"], "left")
+    return addressed.select("order_id", "user_id", *AMOUNTS, "shipping_address_id")
 
 
-def audit_amounts(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def audit_amounts(orders: DataFrame, order_items: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order and failed check of its tax, shipping fee, total and approved payments.
 
     A check is skipped where the expected amount cannot be worked out.
@@ -116,17 +116,14 @@ def audit_amounts(orders: DataFrame, order_items: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("check_name"), *amounts)
 
     goods, tax, fee, total = map(F.col, ("goods", "tax_amount", "shipping_fee", "total_amount"))
-    approved = F.filter("payments", lambda payment: payment["payment_status"] == "approved")
-    paid = F.aggregate(
-        F.array_compact(approved["amount"]), F.lit(0).cast(TOTAL), lambda so_far, amount: (so_far + amount).cast(TOTAL)
-    )
+    paid = payments.where("payment_status = 'approved'").groupBy("order_id").agg(F.sum("amount").alias("paid"))
     checks = F.array(
         check("tax", sales_tax(goods), tax),
         check("shipping", shipping_fee(F.col("shipping_option")), fee),
         check("total", goods + tax + fee, total),
-        check("payment", F.when(F.col("status") == "cancelled", 0).otherwise(total), F.coalesce(paid, F.lit(0))),
+        check("payment", F.when(F.col("status") == "cancelled", 0).otherwise(total), F.coalesce("paid", F.lit(0))),
     )
-    compared = _with_goods(orders, order_items).select("order_id", F.inline(checks))
+    compared = _with_goods(orders, order_items).join(paid, "order_id", "left").select("order_id", F.inline(checks))
     return compared.where("expected IS NOT NULL AND expected IS DISTINCT FROM actual")
 
 

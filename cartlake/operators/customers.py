@@ -14,17 +14,17 @@ def named(users: DataFrame, username: str | None) -> DataFrame:
     return users if username is None else users.where(equals_ignoring_case("username", username))
 
 
-def order_history(users: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per order line and payment of its order, as stored; each user's newest order first."""
-    # Zipping the two fields keeps the scan from reading the rest of each payment.
-    payments = "posexplode(arrays_zip(payments.payment_method, payments.payment_status)) AS (index, payment)"
+def order_history(users: DataFrame, paid_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per order line and payment of its order, as stored; each user's newest order first.
+
+    `paid_orders` has each order once per payment, with that payment's `entry_no`, method and status.
+    """
     return (
-        orders.join(users.select("user_id", "username"), "user_id")
-        .selectExpr("*", payments)
+        paid_orders.join(users.select("user_id", "username"), "user_id")
         .join(order_items, "order_id")
         .selectExpr(
             "order_item_id",
-            "index + 1 AS payment_no",
+            "entry_no AS payment_no",
             "user_id",
             "username",
             "order_id",
@@ -34,8 +34,8 @@ def order_history(users: DataFrame, orders: DataFrame, order_items: DataFrame) -
             "quantity",
             "unit_price",
             "subtotal",
-            "payment.payment_method",
-            "payment.payment_status",
+            "payment_method",
+            "payment_status",
             "shipping_option",
             "total_amount",
             "tax_amount",

@@ -74,11 +74,11 @@ def to_documents(events: DataFrame) -> DataFrame:
     return documents.withColumnRenamed("event_time", "timestamp")
 
 
-def recent_views(events: DataFrame, since: Column, k: int) -> DataFrame:
+def recent_views(events: DataFrame, k: int) -> DataFrame:
     """Each user's k most recently viewed products, with the category that the latest view reported."""
-    views = page_views(events, "user_id", "product_id").where(F.col("event_time") >= since)
     latest = (
-        views.groupBy("user_id", "product_id")
+        page_views(events, "user_id", "product_id")
+        .groupBy("user_id", "product_id")
         .agg(F.max(F.struct("event_time", "event_id", "payload.category")).alias("view"))
         .selectExpr("user_id", "product_id", "view.event_time AS last_viewed", "view.category")
     )

@@ -152,9 +152,7 @@ def co_purchase_edges(order_baskets: DataFrame, weight: Column | None = None) ->
     return counted.selectExpr(both_ways, "baskets").toDF("product_id", "other_product_id", "co_purchase_count")
 
 
-def with_added_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The stored frequently-bought-with edges that `added` touches, and its new ones, after adding its counts."""
-    ends, counts = ["product_id", "other_product_id"], ["co_purchase_count", "added_count"]
-    increments = added.withColumn("added_count", F.col("co_purchase_count"))
-    both = stored.join(added, ends, "left_semi").unionByName(increments)
-    return both.groupBy(*ends).agg(*(F.sum(name).alias(name) for name in counts)).where("co_purchase_count > 0")
+def add_up_edges(edges: DataFrame) -> DataFrame:
+    """One frequently-bought-with edge per pair, with the sums of its counts, unless these come to nothing."""
+    counts = (F.sum(name).alias(name) for name in ("co_purchase_count", "added_count"))
+    return edges.groupBy("product_id", "other_product_id").agg(*counts).where("co_purchase_count > 0")

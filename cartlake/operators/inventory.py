@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.values import or_zero
+from cartlake.model.business import INVENTORY_LIFETIME
 from cartlake.operators.sales import sold
+from cartlake.plans.lifetimes import find_loads
+from cartlake.plans.lineage import materialize
+from cartlake.plans.sequences import latest_before, total_before
 
 _MOVED = ("units_ordered", "units_returned")
 
@@ -20,25 +25,60 @@ def counter_problems(products: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def opening_stock(products: DataFrame) -> DataFrame:
-    """The stock of every product before any movement."""
-    unmoved = (f"0L AS {name}" for name in _MOVED)
-    return _with_live_stock(products.selectExpr("product_id", "stock_quantity AS opening_stock", *unmoved))
-
-
 def movements(order_items: DataFrame, return_items: DataFrame) -> DataFrame:
     """Ordered and returned lines as one batch or stream. A return has no `order_id`."""
     ordered = order_items.selectExpr("product_id", "order_id", "quantity AS units_ordered", "0 AS units_returned")
     return ordered.union(return_items.selectExpr("product_id", "NULL", "0", "quantity"))
 
 
-def apply_movements(stock: DataFrame, moves: DataFrame, orders: DataFrame) -> DataFrame:
-    """The new stock rows of the products that moved. An ordered line counts only if its order is a sale."""
-    counted = moves.where("order_id IS NULL").unionByName(moves.join(sold(orders), "order_id", "left_semi"))
-    moved = counted.groupBy("product_id").agg(*(F.sum(name).alias(f"more_{name}") for name in _MOVED))
-    totals = (f"{name} + more_{name} AS {name}" for name in _MOVED)
-    return _with_live_stock(stock.join(moved, "product_id").selectExpr("product_id", "opening_stock", *totals))
+def counted_movements(moves: DataFrame, orders: DataFrame) -> DataFrame:
+    """The `total_movements` of some lines. An ordered line counts only if its order is a sale."""
+    sales = moves.join(sold(orders), "order_id", "left_semi")
+    return total_movements(moves.where("order_id IS NULL").unionByName(sales))
+
+
+def total_movements(moves: DataFrame) -> DataFrame:
+    """product_id, units_ordered, units_returned."""
+    totals = (F.sum(name).alias(name) for name in _MOVED)
+    return moves.where("product_id IS NOT NULL").groupBy("product_id").agg(*totals)
 
 
-def _with_live_stock(stock: DataFrame) -> DataFrame:
+def live_stock(products: DataFrame, moved: DataFrame) -> DataFrame:
+    """Each product's stock as the table has it, its total movements, and what these leave."""
+    stock = products.selectExpr("product_id", "stock_quantity AS opening_stock").join(moved, "product_id", "left")
+    stock = stock.select("product_id", "opening_stock", *map(or_zero, _MOVED))
     return stock.withColumn("live_stock", F.expr("opening_stock - units_ordered + units_returned"))
+
+
+def counter_history(effects: DataFrame, products: DataFrame) -> DataFrame:
+    """Apply orders (with `units`) and counter readings (with `counter`) to their products in order of `record_no`.
+
+    Adds stock_after, action, counter_after and expires_at. A reading sets the counter. An order lowers a live counter
+    and reloads any other from the stock. Setting or reloading it starts a new lifetime.
+    """
+    product, in_order = ["product_id"], ["record_no"]
+    is_reading = F.col("counter").isNotNull()
+    steps = effects.withColumns({"units": or_zero("units"), "reading_no": F.when(is_reading, F.col("record_no"))})
+    steps = total_before(steps, product, in_order, "units", "sold_before")
+    steps = latest_before(steps, product, in_order, {"last_reading_no": "reading_no", "previous_no": "record_no"})
+    use = {
+        # A reading makes all that came before it irrelevant, so each one starts a sequence of its own.
+        "key": F.struct("product_id", F.coalesce("reading_no", "last_reading_no").alias("reading_no")),
+        "turn": F.col("record_no"),
+        "time": F.col("received_at"),
+        "dead_at": F.col("received_at") + INVENTORY_LIFETIME,
+        "is_sure": is_reading | F.col("previous_no").isNull(),
+    }
+    stock = products.select("product_id", "stock_quantity")
+    steps = materialize(steps.join(stock, "product_id", "left").withColumns(use))
+    loads = find_loads(steps.select(*use)).withColumn("loads", F.lit(True))
+    # Less the units sold so far, a load's `level` gives the counter for as long as that load lasts.
+    load = F.expr("IF(loads, struct(coalesce(counter + sold_before, stock_quantity) AS level, dead_at), NULL)")
+    steps = steps.join(loads, ["key", "turn"], "left").withColumn("load", load)
+    return latest_before(steps, product, in_order, {"last_load": "load"}).selectExpr(
+        *effects.columns,
+        "stock_quantity - sold_before - units AS stock_after",
+        "CASE WHEN counter IS NOT NULL THEN 'set' WHEN loads THEN 'reloaded' ELSE 'decremented' END AS action",
+        "coalesce(load, last_load).level - sold_before - units AS counter_after",
+        "coalesce(load, last_load).dead_at AS expires_at",
+    )

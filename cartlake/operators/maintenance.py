@@ -100,23 +100,6 @@ def delete_rows(tables: Mapping[str, DataFrame], table: str, chosen: DataFrame)
     return Deletion(blockers, deleted, unlinked, remaining)
 
 
-def unlink_addresses(orders: DataFrame, deleted_users: DataFrame, remaining_users: DataFrame) -> DataFrame:
-    """The orders that ship or bill to an address that goes with a deleted user, with those links cleared."""
-    address_id = F.explode("addresses.address_id").alias("address_id")
-    gone = deleted_users.select(address_id).subtract(remaining_users.select(address_id).distinct())
-    named = F.array_append(F.coalesce("payments.billing_address_id", F.array()), F.col("shipping_address_id"))
-    uses = join_summary(orders.select("order_id", F.explode(named).alias("address_id")), gone, ["address_id"])
-    affected = orders.join(uses.groupBy("order_id").agg(F.collect_set("address_id").alias("gone")), "order_id")
-
-    def cleared(link: Column) -> Column:
-        return F.when(~F.array_contains("gone", link), link)
-
-    payments = F.transform(
-        "payments", lambda payment: payment.withField("billing_address_id", cleared(payment["billing_address_id"]))
-    )
-    return affected.withColumns({"shipping_address_id": cleared(F.col("shipping_address_id")), "payments": payments})
-
-
 def _follow_keys(
     tables: Mapping[str, DataFrame], table: str, chosen: DataFrame
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -126,7 +109,7 @@ def _follow_keys(
     for key in FOREIGN_KEYS:
         if key.parent not in doomed or key.on_delete is OnDelete.UNLINK:
             continue
-        links = tables[key.table].selectExpr(f"{key_of(key.table)} AS child", f"{key.column} AS key")
+        links = tables[key.within or key.table].selectExpr(f"{key_of(key.table)} AS child", f"{key.column} AS key")
         children = links.join(doomed[key.parent], "key")
         if key.on_delete is OnDelete.CASCADE:
             doomed[key.table] = materialize(children.selectExpr("root", "child AS key"))

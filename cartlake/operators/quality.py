@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.rules import broken_json_rule, broken_value_rule
 from cartlake.model.feeds import Feed
-from cartlake.model.fields import ARRAY, Field
-from cartlake.model.tables import ADDRESSES, FOREIGN_KEYS, TABLES, ForeignKey, key_of
+from cartlake.model.fields import Field
+from cartlake.model.tables import FOREIGN_KEYS, LISTS, TABLES, ForeignKey, key_of
 from cartlake.operators.records import inspect_csv, parse_documents
 from cartlake.plans.shapes import union_all
 
@@ -35,21 +35,18 @@ def broken_documents(records: DataFrame, feed: Feed) -> DataFrame:
 def broken_values(tables: Tables) -> DataFrame:
     """Stored values, list entries included, that break a rule: table_name, row_key, column_name, broken_rule."""
 
-    def check(row: Column, fields: Sequence[Field], prefix: str = "") -> Column:
-        return F.array(*(_about(prefix + field.name, broken_value_rule(row[field.name], field)) for field in fields))
-
-    def check_entries(field: Field) -> Column:
-        checks = F.transform(field.name, lambda entry: check(entry, _with_rules(field.members), f"{field.name}."))
-        return F.coalesce(F.array_distinct(F.flatten(checks)), F.array())
+    def check(name: str, rows: DataFrame, fields: Sequence[Field], prefix: str = "") -> DataFrame:
+        checks = (_about(prefix + one.name, broken_value_rule(F.col(one.name), one)) for one in _with_rules(fields))
+        findings = rows.select(F.lit(name), F.col(key_of(name)).cast("string"), F.inline(F.array(*checks)))
+        return findings.toDF("table_name", "row_key", "column_name", "broken_rule").where("broken_rule IS NOT NULL")
 
     def check_table(name: str, rows: DataFrame) -> DataFrame:
-        lists = [field for field in TABLES[name] if field.kind == ARRAY and _with_rules(field.members)]
-        findings = F.concat(check(F.struct("*"), _with_rules(TABLES[name])), *map(check_entries, lists))
-        return rows.select(F.lit(name), F.col(key_of(name)).cast("string"), F.inline(findings)).toDF(
-            "table_name", "row_key", "column_name", "broken_rule"
-        )
+        if name not in LISTS:
+            return check(name, rows, TABLES[name])
+        [members] = [field.members for field in TABLES[LISTS[name]] if field.name == name]
+        return check(LISTS[name], rows, members, f"{name}.").distinct()
 
-    return union_all(check_table(name, rows) for name, rows in tables.items()).where("broken_rule IS NOT NULL")
+    return union_all(check_table(name, rows) for name, rows in tables.items())
 
 
 def duplicate_keys(tables: Tables) -> DataFrame:
@@ -74,8 +71,8 @@ def orphans(tables: Tables) -> DataFrame:
     All keys go through one aggregation and one join, and a hot value is a single row by the time of the join.
     """
     used = union_all(
-        tables[name].select(F.lit(name).alias("table_name"), F.inline(F.concat(*map(_uses, keys))))
-        for name, keys in groupby(FOREIGN_KEYS, attrgetter("table"))
+        tables[within or name].select(F.lit(name).alias("table_name"), F.inline(F.array(*map(_use, keys))))
+        for (name, within), keys in groupby(FOREIGN_KEYS, attrgetter("table", "within"))
     )
     existing = union_all(
         _keys_of(tables, parent).select(F.lit(parent).alias("parent"), F.col("key").cast("string").alias("value"))
@@ -105,16 +102,10 @@ def _with_rules(fields: Sequence[Field]) -> list[Field]:
     return [field for field in fields if field.required or field.max_length or field.allowed or field.positive]
 
 
-def _uses(key: ForeignKey) -> Column:
-    def use(value: Column) -> Column:
-        return _about(key.column, value.cast("string")).withField("parent", F.lit(key.parent))
-
-    if key.within:
-        return F.coalesce(F.transform(f"{key.within}.{key.column}", use), F.array())
-    return F.array(use(F.col(key.column)))
+def _use(key: ForeignKey) -> Column:
+    return _about(key.column, F.col(key.column).cast("string")).withField("parent", F.lit(key.parent))
 
 
 def _keys_of(tables: Tables, parent: str) -> DataFrame:
-    if parent == ADDRESSES:
-        return tables["shop_users"].select(F.explode("addresses.address_id").alias("key")).distinct()
-    return tables[parent].select(F.col(key_of(parent)).alias("key"))
+    keys = tables[parent].select(F.col(key_of(parent)).alias("key"))
+    return keys.distinct() if parent in LISTS else keys

@@ -8,61 +8,41 @@ from pyspark.sql import functions as F
 from cartlake.functions.documents import exact_member, parse_object
 from cartlake.model import feeds
 from cartlake.model.tables import VARIANTS, columns_of
+from cartlake.plans.sequences import total_before
 
-# The tables that have the same columns on both sides: flat name, shop name.
-_SAME_SHAPE = {
+# The flat tables that have the columns of a shop table, but for its list: flat name, shop name.
+SAME_SHAPE = {
+    "users": "shop_users",
     "categories": "categories",
     "products": "products",
     "sessions": "user_sessions",
     "carts": "carts",
     "cart_items": "cart_items",
     "order_items": "order_items",
+    "orders": "shop_orders",
 }
-RELATIONAL_TABLES = ("shop_users", *_SAME_SHAPE.values(), "shop_orders", "return_items")
-
-# A list is part of one row, and a row has to fit into the memory of a task.
-MAX_LIST_ENTRIES = 1_000_000
+RELATIONAL_TABLES = (*SAME_SHAPE.values(), "return_items")
 
 
 def flatten(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The twelve flat tables, in the columns of their feeds. Nothing is validated or dropped."""
-
-    def entries(table: str, owner: str, name: str) -> DataFrame:
-        return tables[table].select(owner, F.inline(F.array_compact(name)))
-
     returns = tables["return_items"].withColumnRenamed("return_status", "status")
-    flat = {flat_name: tables[name] for flat_name, name in _SAME_SHAPE.items()} | {
-        "users": tables["shop_users"],
-        "addresses": entries("shop_users", "user_id", "addresses"),
-        "orders": tables["shop_orders"],
-        "payments": entries("shop_orders", "order_id", "payments"),
-        "returns": returns.select(*feeds.RETURNS.columns).distinct(),
-        "return_items": tables["return_items"],
-    }
+    flat = {**tables, "returns": returns.select(*feeds.RETURNS.columns).distinct()}
+    flat |= {flat_name: tables[name] for flat_name, name in SAME_SHAPE.items()}
     return {feed.table_name: flat[feed.table_name].select(*feed.columns) for feed in feeds.CSV_FEEDS}
 
 
-def nest(flat: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The shop's tables from flat ones. An address or payment whose owner is missing has no place in them.
-
-    The entries are counted before any list is built, and an owner with over `MAX_LIST_ENTRIES` is an error.
-    """
+def child_rows(entries: DataFrame, owners: DataFrame, owner: str) -> DataFrame:
+    """The addresses or payments whose owner exists, with the `entry_no` that each has by its id among the owner's."""
+    owned = entries.join(owners, owner, "left_semi").withColumn("one", F.lit(1))
+    counted = total_before(owned, [owner], entries.columns[:1], "one", "earlier")
+    return counted.selectExpr(*entries.columns, "int(earlier + 1) AS entry_no")
 
-    def with_entries(owners: str, owner: str, name: str) -> DataFrame:
-        owned = flat[name].join(flat[owners], owner, "left_semi")
-        if crowded := owned.groupBy(owner).count().where(F.col("count") > MAX_LIST_ENTRIES).first():
-            raise ValueError(f"The {owner} {crowded[owner]} has {crowded['count']} {name}, too many for one row.")
-        entry = F.struct(*(column for column in flat[name].columns if column != owner))
-        lists = owned.groupBy(owner).agg(F.sort_array(F.collect_list(entry)).alias(name))
-        return flat[owners].join(lists, owner, "left")
 
-    headers = flat["returns"].withColumnRenamed("status", "return_status")
-    nested = {name: flat[flat_name] for flat_name, name in _SAME_SHAPE.items()} | {
-        "shop_users": with_entries("users", "user_id", "addresses"),
-        "shop_orders": with_entries("orders", "order_id", "payments"),
-        "return_items": flat["return_items"].join(headers, "return_id", "left"),
-    }
-    return {name: rows.select(*columns_of(name)) for name, rows in nested.items()}
+def returned_lines(return_items: DataFrame, returns: DataFrame) -> DataFrame:
+    """Flat returned lines with the header of their return, or nulls if that is missing."""
+    headers = returns.withColumnRenamed("status", "return_status")
+    return return_items.join(headers, "return_id", "left").select(*columns_of("return_items"))
 
 
 def catalog_to_documents(catalog: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Logins, and how they carry a shopper from one device to another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.values import present
+from cartlake.model.business import SESSION_LIFETIME
 from cartlake.plans.ranking import top
 from cartlake.plans.sequences import latest_before
 from cartlake.plans.shapes import union_all
@@ -21,6 +22,27 @@ def cross_device_users(sessions: DataFrame, min_devices: int, k: int) -> DataFra
     return top(roaming, [F.desc("restored_links"), F.desc("session_count"), "user_id"], k)
 
 
+def apply_lifetime(sessions: DataFrame, events: DataFrame, now: Column) -> DataFrame:
+    """Extend each active session from its latest event until now, expire those that have lapsed, and add `outcome`.
+
+    A session that lapses has ended at its expiry, unless it has an end already.
+    """
+    owner = ["session_id", "user_id"]
+    activity = events.where(F.col("event_time") <= now).groupBy(*owner).agg(F.max("event_time").alias("activity"))
+    is_active, latest = F.col("status") == "active", F.col("activity")
+    refreshes = is_active & F.coalesce(latest > F.col("last_active_at"), latest.isNotNull())
+    expires_at = F.when(refreshes, latest + SESSION_LIFETIME).otherwise(F.col("expires_at"))
+    lapses = is_active & (expires_at <= now)
+    after = {
+        "last_active_at": F.when(refreshes, latest).otherwise(F.col("last_active_at")),
+        "expires_at": expires_at,
+        "status": F.when(lapses, "expired").otherwise(F.col("status")),
+        "ended_at": F.coalesce("ended_at", F.when(lapses, expires_at)),
+        "outcome": F.when(lapses, "expired").when(refreshes, "refreshed").otherwise("unchanged"),
+    }
+    return sessions.join(activity, owner, "left").withColumns(after).select(*sessions.columns, "outcome")
+
+
 def restore_on_login(sessions: DataFrame, carts: DataFrame) -> DataFrame:
     """For each dated login, the user's login before it and their newest active cart that is older than it.
 

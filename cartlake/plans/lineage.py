@@ -39,16 +39,27 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 
 def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate an operator on a DataFrame: materialize its result, and discard the tables that led to it."""
+    """Decorate a function of a DataFrame or a session: materialize its result, and discard what led to it."""
 
     @wraps(operator)
-    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        spark = rows.sparkSession
+    def run(source: DataFrame | SparkSession, *arguments, **options) -> DataFrame:
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
         folder = _new_folder(spark)
         with scratch_space(spark):
-            result = operator(rows, *arguments, **options)
+            result = operator(source, *arguments, **options)
             result.write.parquet(folder)
-        return spark.read.schema(result.schema).parquet(folder)
+        return result.sparkSession.read.schema(result.schema).parquet(folder)
+
+    return run
+
+
+def leaving_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job whose result is read from stored tables alone: discard whatever it materializes."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_space(spark):
+            return job(spark, *arguments, **options)
 
     return run
 

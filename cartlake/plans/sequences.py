@@ -56,6 +56,12 @@ def total_before(rows: DataFrame, group: Sequence[str], order: Order, value: str
     return scanned.select(*rows.columns, total.alias(name))
 
 
+def least_before(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add the least `value` of the group's earlier rows, null if none has one."""
+    scanned = _scan(rows, group, order, [value], per_slice=F.min, running=F.min)
+    return scanned.select(*rows.columns, F.least(f"_within_{value}", f"_carried_{value}").alias(name))
+
+
 def latest_before(rows: DataFrame, group: Sequence[str], order: Order, values: Mapping[str, str]) -> DataFrame:
     """For each `name: column` of `values`, add the column's last non-null value in the group's earlier rows.
 

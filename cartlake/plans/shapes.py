@@ -10,6 +10,7 @@ from cartlake.session import shuffle_partitions
 
 # Some tens of megabytes of narrow rows.
 BROADCAST_ROWS = 500_000
+_PUSHED_KEYS = 1000
 _NUMBERS_PER_ROW = 1024
 
 
@@ -34,6 +35,12 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Prepare a join with `wanted`: if that has few keys, filter by them, so that a scan can skip the other rows."""
+    keys = [row[key] for row in wanted.select(key).take(_PUSHED_KEYS + 1)]
+    return rows.where(F.col(key).isin(keys)) if len(keys) <= _PUSHED_KEYS else rows
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a value such as a parsed document, which must be computed only once per row.
 

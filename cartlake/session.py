@@ -7,18 +7,17 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Days, months and hours are UTC throughout.
-    "spark.sql.session.timeZone": "UTC",
-    # A name given twice does not make a JSON object unreadable: the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Joins on a hot user or product are split at run time, even where that costs one more shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+_ZONE = "spark.sql.session.timeZone"
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+
+# A name given twice does not make a JSON object unreadable: the last value counts.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 PREFERRED_SETTINGS = {
+    **JSON_SETTINGS,
+    _ZONE: "UTC",
+    # Joins on a hot user or product are split at run time, even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join needs no sorting where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default encoding of times has no min/max statistics, so time filters could skip nothing.
@@ -40,13 +39,22 @@ CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that jobs need. They do so themselves; call this before using operators on their own."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Tune a session that `build_session` did not start. Settings that it has been given stay as they are."""
     prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
+def in_utc(spark: SparkSession) -> SparkSession:
+    """The session if its days and hours are UTC, as the jobs' are. Otherwise a copy of it that differs only in that."""
+    if spark.conf.get(_ZONE) in _UTC_NAMES:
+        return spark
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | {_ZONE: "UTC"}).items():
+        if copy.conf.get(name, None) != value:
+            copy.conf.set(name, value)
+    return copy
+
+
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of the settings that the session has not been given."""
     for name, value in settings.items():

@@ -50,25 +50,26 @@ class Folder:
         return self._new_path(self.path(name))
 
 
-class ScratchFolder(Folder):
-    """A new folder with a random name, which exists for the length of a `with` block."""
+class OwnFolder(Folder):
+    """A folder with a new random name. It is the only kind from which anything can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, f"{parent}/{prefix}{uuid4().hex}")
+
+    def remove(self, name: str = "") -> None:
+        """Remove one entry with all that it holds or, without a name, the folder itself."""
+        self._files.delete(self._hadoop_path(name), True)
+
+
+class ScratchFolder(OwnFolder):
+    """A new folder that exists for the length of a `with` block."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        super().__init__(spark, parent, "scratch-")
 
     def __enter__(self) -> "ScratchFolder":
         self._files.mkdirs(self._new_path(self.location))
         return self
 
     def __exit__(self, *exception) -> None:
-        self._files.delete(self._new_path(self.location), True)
-
-
-def peek(spark: SparkSession, uri: str, size: int) -> str:
-    """The first `size` bytes of a file, as text."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
-    try:
-        return bytes(stream.readNBytes(size)).decode(errors="replace")
-    finally:
-        stream.close()
+        self.remove()

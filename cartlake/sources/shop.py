@@ -5,19 +5,23 @@ from collections.abc import Iterable, Sequence
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import in_months
 from cartlake.model.feeds import Feed
 from cartlake.model.fields import ddl
-from cartlake.model.tables import TABLES, columns_of
+from cartlake.model.tables import LISTS, TABLES, columns_of, key_of
 from cartlake.plans.lineage import shared_folder
-from cartlake.session import configure
+from cartlake.session import JSON_SETTINGS, in_utc, prefer
 from cartlake.sources.delivery import read_delivery
 from cartlake.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
+# A streamed document has no id but its record's number. Raised by 2^64, that follows every other id and equals none.
+_EVENT_ID = f"event_id + IF(is_streamed, {2**64}, 0)"
+
 
 def shop_table(name: str) -> str:
     """The name under which a store holds a new version of one of the shop's own tables."""
@@ -30,11 +34,15 @@ class Shop:
     Jobs never alter those files. A job that changes a table commits the new version to `output_dir`, and from
     then on that version is the one read. So is a version committed to `data_dir` itself: giving one folder as
     both maintains a shop in place. Without `output_dir`, results go to a new folder under `spark.checkpoint.dir`.
+
+    Addresses and payments are entries of a list in their owner's row, or rows of a child table, where an owner may
+    have any number of them. Jobs see both alike.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        self.spark = configure(spark)
-        self.data = Store(spark, data_dir)
+        self.spark = in_utc(spark)
+        prefer(self.spark, JSON_SETTINGS)
+        self.data = Store(self.spark, data_dir)
         self._output_dir = output_dir
 
     @cached_property
@@ -55,11 +63,40 @@ class Shop:
     order_items = property(lambda self: self.table("order_items"))
     return_items = property(lambda self: self.table("return_items"))
     events = property(lambda self: self.table("user_events"))
+    addresses = property(lambda self: self.table("addresses"))
+    payments = property(lambda self: self.table("payments"))
 
     def table(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        rows = self.files(name).read(self.spark)
-        return rows.select(*columns_of(name)) if self._committed(name) else rows
+        """The current rows of a table or, for one of the `LISTS`, all its entries with their owner's key."""
+        if name not in LISTS:
+            return self._declared(name, self.files(name).read(self.spark))
+        entries = self.table(LISTS[name]).select(key_of(LISTS[name]), F.inline(F.array_compact(name)))
+        children = self._committed(name)
+        return entries.unionByName(children.read(self.spark).drop("entry_no")) if children else entries
+
+    def with_entries(self, owners: DataFrame, name: str, *members: str) -> DataFrame:
+        """Rows of a list's table once per entry, with its `entry_no` from 1 and some of its members."""
+        # Zipping the members keeps the scan from reading the rest of each entry.
+        listed = F.posexplode(F.arrays_zip(*(f"{name}.{member}" for member in members))).alias("index", "entry")
+        kept = [column for column in owners.columns if column != name]
+        entries = owners.select(*kept, listed).selectExpr(*kept, "index + 1 AS entry_no", "entry.*")
+        if not (children := self._committed(name)):
+            return entries
+        key = key_of(LISTS[name])
+        more = children.read(self.spark).select(key, "entry_no", *members)
+        return entries.unionByName(owners.select(*kept).join(more, key))
+
+    def events_between(self, since: Column | None = None, until: Column | None = None) -> DataFrame:
+        """The events from `since` on and before `until`. Of a log that is stored by month, no other month is opened."""
+        return self._declared("user_events", self.stored_events(since, until))
+
+    def stored_events(self, since: Column | None = None, until: Column | None = None) -> DataFrame:
+        """`events_between`, with the columns and ids as they are stored."""
+        rows = self.files("user_events").read(self.spark)
+        if "event_month" in rows.columns:
+            rows = rows.where(in_months("event_month", since, until))
+        rows = rows if since is None else rows.where(F.col("event_time") >= since)
+        return rows if until is None else rows.where(F.col("event_time") < until)
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The current rows of several tables, by name."""
@@ -70,7 +107,11 @@ class Shop:
         return self._committed(name) or Table(ddl(TABLES[name]), [self.data.folder.path(f"{name}.parquet")])
 
     def has(self, name: str) -> bool:
-        return self._committed(name) is not None or self.data.folder.exists(f"{name}.parquet")
+        return self._committed(name) is not None or self.receives(name)
+
+    def receives(self, name: str) -> bool:
+        """Whether the table has files of its own in `data_dir`, which is where new ones arrive."""
+        return self.data.folder.exists(f"{name}.parquet")
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming every missing table, unless all of these exist."""
@@ -85,7 +126,7 @@ class Shop:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream, including those that are added to its folder later."""
-        if not self.data.folder.exists(f"{name}.parquet"):
+        if not self.receives(name):
             raise FileNotFoundError(f"There are no arriving files to stream in {self.data.folder.path(name)}.parquet.")
         # By default, Spark would skip a file that arrives with a modification time of over a week ago.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
@@ -93,6 +134,17 @@ class Shop:
         # A stream accepts a single file only through a pattern.
         return reader.parquet(self.data.folder.path(f"{{{name}.parquet}}"))
 
+    def messages(self, feeds: Sequence[Feed], files_per_batch: int) -> DataFrame:
+        """The raw records of some feeds as a stream."""
+        return self.stream("inbound_records", files_per_batch).where(F.col("feed").isin([feed.name for feed in feeds]))
+
+    def _declared(self, name: str, stored: DataFrame) -> DataFrame:
+        if not self._committed(name):
+            return stored
+        if "is_streamed" in stored.columns:
+            stored = stored.withColumn("event_id", F.expr(_EVENT_ID))
+        return stored.select(*columns_of(name))
+
     def _committed(self, name: str) -> Table | None:
         in_output = self.output.tables.get(shop_table(name)) if self._output_dir else None
         return in_output or self.data.tables.get(shop_table(name))

@@ -1,66 +1,86 @@
 """Publishing several tables at once, all or none.
 
-Spark writes every change into a new folder under `data/`. One small JSON file under `_commits/` then names
-the folders that make up each table, and readers follow only the latest such file. So a job that stops
-half-way shows nothing, a job can replace the table that it is reading, and no table's files are ever deleted.
+Spark writes every change into a new folder under `data/`. One small JSON file under `_commits/` then names the
+folders that make up each table, and readers follow only the latest such file. So a job that stops half-way shows
+nothing, and a job can replace the table that it is reading. Reading a table is a plain scan of its folders.
+
+A table that changes in small steps is divided into shards, a folder each. A step reads and replaces only its own.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import groupby
 from threading import Lock
+from time import monotonic
 from typing import Protocol
 from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.plans.lineage import materialize, scratch_space
 from cartlake.plans.shapes import join_summary, union_all
-from cartlake.session import run_concurrently
-from cartlake.sources.filesystem import Folder
+from cartlake.session import run_concurrently, shuffle_partitions
+from cartlake.sources.filesystem import Folder, OwnFolder
 from cartlake.sources.formats import FORMATS
 
-# After this many appends or upserts, the next one merges their folders.
-MERGE_AFTER = 16
+_MAX_KEY_SHARDS = 4096
 
 
 class ConflictingCommit(RuntimeError):
     """Another writer has changed one of the same tables in the meantime."""
 
 
+def by_key(spark: SparkSession, column: str) -> str:
+    """Shards by a hash of the column, as many as the session has shuffle partitions when the table is created."""
+    return f"pmod(xxhash64(bigint({column})), {min(shuffle_partitions(spark), _MAX_KEY_SHARDS)})"
+
+
+def by_week(column: str) -> str:
+    """Shards of seven days of a time column, and one for nulls."""
+    return f"coalesce(string(unix_seconds({column}) DIV (7 * 86400)), 'none')"
+
+
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie. `recent` folders hold appended rows or, if there are `keys`, upserted ones."""
+    """Where a table's rows lie. `shard_by` is the SQL expression that gives a row's shard, if there are any."""
 
     schema: dict | str
     folders: list[str]
     file_format: str = "parquet"
     partition_by: list[str] = field(default_factory=list)
-    recent: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    shard_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not (self.keys and self.recent):
-            return self._load(spark, self.folders + self.recent)
-        settled = self._load(spark, self.folders)
-        versioned = StructType(list(settled.schema)).add("_version", "integer").add("_cleared", "boolean")
-        upserts = spark.read.schema(versioned).parquet(*self.recent)
-        newest = upserts.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-        changed = join_summary(upserts.where("NOT _cleared"), newest, [*self.keys, "_version"], "left_semi")
-        unchanged = join_summary(settled, newest, self.keys, "left_anti")
-        return union_all([unchanged, changed]).select(*settled.columns)
-
-    def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         schema = self.schema if isinstance(self.schema, str) else StructType.fromJson(self.schema)
         reader = spark.read.format(self.file_format).schema(schema).options(**FORMATS[self.file_format].read)
-        if not self.partition_by:
-            return reader.load(folders)
-        versions = (reader.load(list(parts), basePath=version) for version, parts in groupby(folders, _version_of))
-        return union_all(versions).select(*schema.names)
+        if not (self.partition_by and self.folders):
+            return reader.load(self.folders)
+        # The partitions of all writes to one table are a single scan, although each write has its own folder.
+        homes = {folder: _version_of(folder).rpartition("/")[0] for folder in self.folders}
+        scans = (
+            reader.load([f for f in homes if homes[f] == home], basePath=home, ignoreInvalidPartitionPaths=True)
+            for home in sorted(set(homes.values()))
+        )
+        return union_all(scans).select(*(StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of any of `rows`, which should be cheap to read.
+
+        Only the shards of those rows are opened, and the range of the first key, an id, is pushed into the scan.
+        """
+        shards = F.collect_set(_shard(self.shard_by or "NULL"))
+        shards, lowest, highest = rows.agg(shards, F.min(keys[0]), F.max(keys[0])).first()
+        near = self.of_shards(shards).read(rows.sparkSession).where(F.col(keys[0]).between(lowest, highest))
+        return join_summary(near, rows.select(*keys).distinct(), keys, "left_semi").select(*near.columns)
+
+    def of_shards(self, shards: Iterable[str]) -> "Table":
+        """The part of the table in these shards, or all of it if it has none."""
+        wanted = set(shards)
+        return replace(self, folders=[f for f in self.folders if _value_of(f) in wanted]) if self.shard_by else self
 
 
 class Change(Protocol):
@@ -75,16 +95,22 @@ class Replace:
     """Make these rows the whole table.
 
     With `sort_by`, files hold even ranges of the sorted rows: filters can skip most, and a large partition is
-    written by many tasks.
+    written by many tasks. `shard_by` is an alternative to both that and `partition_by`.
     """
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
+    shard_by: str | None = None
 
     def write(self, folder: str, current: Table | None = None) -> Table:
         rows, order = self.rows, [*self.partition_by, *self.sort_by]
+        if self.shard_by:
+            sharded = rows.withColumn("shard", _shard(self.shard_by)).hint("rebalance", "shard")
+            sharded.write.parquet(folder, partitionBy="shard")
+            shards = Folder(rows.sparkSession, folder).glob("shard=*")
+            return Table(rows.schema.jsonValue(), shards, shard_by=self.shard_by)
         if self.sort_by:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         options = FORMATS[self.file_format].write
@@ -102,68 +128,71 @@ class ReplacePartitions:
 
     def write(self, folder: str, current: Table | None) -> Table:
         current = current or self.base
-        [column] = current.partition_by
-        Replace(self.rows, [column]).write(folder)
+        Replace(self.rows, current.partition_by).write(folder)
         partitions = []
         for used in current.folders:
             partitions += Folder(self.rows.sparkSession, used).glob("*=*") if _version_of(used) == used else [used]
-        kept = [partition for partition in partitions if unquote(partition.rpartition("=")[2]) not in self.values]
-        return replace(current, folders=[*kept, folder])
+        return replace(current, folders=[*(kept for kept in partitions if _value_of(kept) not in self.values), folder])
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows, with new keys, to an unpartitioned table. If the store lacks it, it starts from `base`."""
+    """Add rows in the table's layout. A column that only they have is null in the earlier rows.
+
+    If the store lacks the table, it starts from `base`, or else is created with `shard_by`.
+    """
 
     rows: DataFrame
     base: Table | None = None
+    shard_by: str | None = None
 
     def write(self, folder: str, current: Table | None) -> Table:
-        current = current or self.base
-        if current is None:
-            return Replace(self.rows).write(folder)
-        if current.keys:
-            return Upsert(self.rows, current.keys).write(folder, current)
-        if current.partition_by:
-            raise ValueError("Rows cannot be appended to a partitioned table.")
-        if len(current.recent) < MERGE_AFTER:
-            Replace(self.rows, file_format=current.file_format).write(folder)
-            return replace(current, recent=[*current.recent, folder])
-        recent = replace(current, folders=[]).read(self.rows.sparkSession)
-        Replace(recent.unionByName(self.rows), file_format=current.file_format).write(folder)
-        return replace(current, folders=[*current.folders, folder], recent=[])
+        current = current or self.base or Table({}, [], shard_by=self.shard_by)
+        added = Replace(self.rows, current.partition_by, (), current.file_format, current.shard_by).write(folder)
+        return replace(added, folders=current.folders + added.folders)
 
 
 @dataclass(frozen=True)
 class Upsert:
     """Replace all stored rows of the non-null keys in `rows`, and remove those of the other keys in `cleared`.
 
-    Only the change is written; it is merged with the older rows when the table is read. If the store lacks the
-    table, it starts from `base`.
+    The shards of these keys are written again, and all others stay. If the store lacks the table, it starts from
+    `base`. A table without shards is divided on this occasion, by `shard_by` or else by its first key.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     cleared: DataFrame | None = None
     base: Table | None = None
+    shard_by: str | None = None
 
     def write(self, folder: str, current: Table | None) -> Table:
-        current, keys = current or self.base, list(self.keys)
+        spark, current = self.rows.sparkSession, current or self.base
+        shard_by = (current and current.shard_by) or self.shard_by or by_key(spark, self.keys[0])
         if current is None:
-            return replace(Replace(self.rows).write(folder), keys=keys)
-        if not current.keys:
-            current = replace(current, folders=current.folders + current.recent, recent=[], keys=keys)
-        if current.keys != keys:
-            raise ValueError(f"The table is kept by the keys {current.keys}, not {keys}.")
-        upserts = self.rows.withColumn("_cleared", F.lit(False))
+            return Replace(self.rows, shard_by=shard_by).write(folder)
+        changes = [self.rows.withColumn("_is_row", F.lit(True))]
         if self.cleared is not None:
-            upserts = union_all([upserts, self.cleared.select(*keys, F.lit(True).alias("_cleared"))])
-        upserts.withColumn("_version", F.lit(len(current.recent))).write.parquet(folder)
-        changed = replace(current, recent=[*current.recent, folder])
-        if len(changed.recent) <= MERGE_AFTER:
-            return changed
-        merged = Replace(changed.read(self.rows.sparkSession), current.partition_by, keys)
-        return replace(merged.write(f"{folder}-merged"), keys=keys)
+            changes.append(self.cleared.select(*self.keys))
+        with scratch_space(spark):
+            changes = materialize(union_all(changes))
+            [shards] = changes.agg(F.collect_set(_shard(shard_by))).first()
+            if not shards:
+                return current
+            touched = current.of_shards(shards)
+            stored = touched.read(spark)
+            others = join_summary(stored, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+            merged = union_all([others, changes.where("_is_row")]).select(*stored.columns)
+            written = Replace(merged, shard_by=shard_by).write(folder)
+        return replace(written, folders=sorted(set(current.folders).difference(touched.folders)) + written.folders)
+
+
+@dataclass(frozen=True)
+class Alias:
+    """A second name for the files that the same commit writes for the table `of`, optionally with another schema."""
+
+    of: str
+    schema: str | None = None
 
 
 class Store:
@@ -173,6 +202,8 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, location)
         self._committing = Lock()
+        self._own: dict[str, OwnFolder] = {}
+        self._replaced: deque[tuple[float, str]] = deque()
         self.refresh()
 
     def __contains__(self, name: str) -> bool:
@@ -187,43 +218,46 @@ class Store:
         """The table, or no rows in the shape of `like` if it has not been written yet."""
         return self.read(name) if name in self else like.limit(0)
 
+    def with_stored(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows and, in the same columns, those of the table that `Table.matching` finds for their keys."""
+        return rows.unionByName(self.tables[name].matching(rows, keys).select(*rows.columns)) if name in self else rows
+
     def new_folder(self, name: str) -> str:
         """An unused path for a new version of `name`."""
-        return self.folder.path(f"data/{name.replace('/', '.')}/{uuid4().hex}")
+        folder = OwnFolder(self.spark, self.folder.path(f"data/{name.replace('/', '.')}"))
+        self._own[folder.location] = folder
+        return folder.location
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and the remains of failed jobs. They can be removed while no job uses the store."""
-        used = {folder for table in self.tables.values() for folder in table.folders + table.recent}
-        partly_used = set(map(_version_of, used)) - used
-        partitions = [part for version in partly_used for part in Folder(self.spark, version).glob("*=*")]
-        return sorted({*self.folder.glob("data/*/*"), *partitions}.difference(used, partly_used, self.notes.values()))
+        return self._unused_in(self.folder.glob("data/*/*"))
+
+    def free_replaced(self, older_than_seconds: float = 0) -> None:
+        """Remove what this very object wrote and has replaced at least so long ago. No other file is ever removed."""
+        while self._replaced and monotonic() - self._replaced[0][0] >= older_than_seconds:
+            _, folder = self._replaced.popleft()
+            self._own[_version_of(folder)].remove(folder.removeprefix(_version_of(folder)))
 
-    def commit(self, changes: Mapping[str, Change], notes: Mapping[str, str | int] | None = None) -> None:
+    def commit(self, changes: Mapping[str, Change | Alias], notes: Mapping[str, str | int] | None = None) -> None:
         """Apply all changes or none. `notes`, such as a stream's progress, become visible along with them."""
         before = {name: self.tables.get(name) for name in changes}
-        written = run_concurrently(
-            self.spark, lambda name: changes[name].write(self.new_folder(name), before[name]), changes
-        )
+        written = self._write(changes, before)
         with self._committing:
             while True:
                 if overtaken := [name for name in changes if self.tables.get(name) != before[name]]:
                     raise ConflictingCommit(f"Changed by another writer: {', '.join(overtaken)}.")
-                if self._publish(self.tables | dict(zip(changes, written)), {**self.notes, **(notes or {})}):
-                    return
+                used = self._used()
+                if self._publish(self.tables | written, {**self.notes, **(notes or {})}):
+                    break
                 self.refresh()
+            shrunk = set(map(_version_of, used - self._used())) & self._own.keys()
+            self._replaced.extend((monotonic(), folder) for folder in self._unused_in(shrunk))
 
     def save(self, name: str, change: Change) -> DataFrame:
         """Commit one change and read the table back."""
         self.commit({name: change})
         return self.read(name)
 
-    def _publish(self, tables: dict[str, Table], notes: dict[str, str | int]) -> bool:
-        text = json.dumps({"tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes})
-        if not self.folder.create_text(_commit_file(self.version + 1), text):
-            return False
-        self.version, self.tables, self.notes = self.version + 1, tables, notes
-        return True
-
     def refresh(self) -> None:
         """Move on to the latest commit. They are numbered from 1 without gaps, so none need listing."""
 
@@ -238,12 +272,46 @@ class Store:
         tables = {name: Table(**table) for name, table in latest["tables"].items()}
         self.version, self.tables, self.notes = version, tables, latest["notes"]
 
+    def _write(self, changes: Mapping[str, Change | Alias], before: Mapping[str, Table | None]) -> dict[str, Table]:
+        def write(name: str) -> tuple[str, Table]:
+            return name, changes[name].write(self.new_folder(name), before[name])
+
+        aliases = {name: change for name, change in changes.items() if isinstance(change, Alias)}
+        written = dict(run_concurrently(self.spark, write, [name for name in changes if name not in aliases]))
+        for name, alias in aliases.items():
+            written[name] = replace(written[alias.of], schema=alias.schema or written[alias.of].schema)
+        return written
+
+    def _publish(self, tables: dict[str, Table], notes: dict[str, str | int]) -> bool:
+        text = json.dumps({"tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes})
+        if not self.folder.create_text(_commit_file(self.version + 1), text):
+            return False
+        self.version, self.tables, self.notes = self.version + 1, tables, notes
+        return True
+
+    def _used(self) -> set[str]:
+        return {folder for table in self.tables.values() for folder in table.folders}
+
+    def _unused_in(self, versions: Iterable[str]) -> list[str]:
+        used = self._used()
+        partly_used = set(map(_version_of, used)).intersection(versions) - used
+        partitions = [part for version in partly_used for part in Folder(self.spark, version).glob("*=*")]
+        return sorted({*versions, *partitions}.difference(used, partly_used, self.notes.values()))
+
+
+def _shard(expression: str) -> Column:
+    return F.expr(expression).cast("string")
+
 
 def _version_of(folder: str) -> str:
-    """The folder that one write has made, given that folder or one of its partitions."""
+    """The folder that one write has made, given that folder or one of its partitions or shards."""
     parent, _, name = folder.rpartition("/")
     return parent if "=" in name else folder
 
 
+def _value_of(partition: str) -> str:
+    return unquote(partition.rpartition("=")[2])
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"

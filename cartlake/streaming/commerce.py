@@ -6,20 +6,29 @@ from pyspark.sql import functions as F
 from cartlake.functions.values import cache_key
 from cartlake.jobs.catalog import PRODUCT_CACHE
 from cartlake.jobs.graph import BOUGHT_TOGETHER, co_purchase_edges
+from cartlake.jobs.orders import INVENTORY_CACHE
 from cartlake.model.business import PRODUCT_KEY
-from cartlake.model.feeds import ORDER_REQUESTS, PRODUCT_CHANGES, Feed
-from cartlake.operators import catalog, graph, inventory, maintenance
+from cartlake.model.feeds import INVENTORY_COUNTERS, ORDER_REQUESTS, PRODUCT_CHANGES
+from cartlake.operators import bookings, caches, catalog, checkout, graph, inventory, maintenance, records
 from cartlake.plans.lineage import materialize
-from cartlake.plans.shapes import join_summary
+from cartlake.plans.shapes import union_all
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Append, Change, Replace, Upsert
-from cartlake.streaming.messages import admit, ledger_of
+from cartlake.sources.store import Append, Change, Replace, Upsert, by_key
+from cartlake.streaming.messages import admit, quarantine_of
 from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches
 
 STOCK = "live/stock"
+STOCK_SYNC = "stock_sync"
+STOCK_CHANGES = "live/stock_changes"
+STOCK_AFTER_ORDERS = "live/stock_after_orders"
+PRODUCT_SYNC = "product_sync"
 SYNCED_CATALOG = shop_table("product_catalog")
 INVALIDATED_KEYS = "cache/invalidated_products"
 
+_MOVED = "state/stock/moved"
+_STOCK_EFFECTS = f"state/{STOCK_SYNC}/effects"
+_CATEGORY_MOVES = f"state/{PRODUCT_SYNC}/moves"
+
 _PRODUCT = ["product_id"]
 _EDGE = ["product_id", "other_product_id"]
 
@@ -27,20 +36,70 @@ _EDGE = ["product_id", "other_product_id"]
 def stream_inventory(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Keep every product's live stock from arriving order lines and returned lines. Below 0, it is oversold."""
+    """Keep every product's live stock from arriving order lines and returned lines. Below 0, it is oversold.
+
+    The movements are kept apart from the opening stock, which each run takes from the products as they stand.
+    """
     shop = Shop(spark, data_dir, output_dir)
     store = shop.output
-    unlisted = shop.products.join(store.read(STOCK), "product_id", "left_anti") if STOCK in store else shop.products
-    store.commit({STOCK: Upsert(inventory.opening_stock(unlisted), _PRODUCT)})
+    no_moves = inventory.total_movements(inventory.movements(shop.order_items, shop.return_items))
+    current = inventory.live_stock(shop.products, store.read_or_empty(_MOVED, no_moves))
+    listed = store.read_or_empty(STOCK, current)
+    withdrawn = listed.join(shop.products, "product_id", "left_anti")
+    store.commit({STOCK: Upsert(current.subtract(listed), _PRODUCT, cleared=withdrawn)})
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        return {STOCK: Upsert(inventory.apply_movements(store.read(STOCK), batch, shop.orders), _PRODUCT)}
+        orders = shop.files("shop_orders").matching(batch, ["order_id"])
+        added = materialize(inventory.counted_movements(batch, orders))
+        moved = inventory.total_movements(store.with_stored(_MOVED, added, _PRODUCT))
+        stock = inventory.live_stock(shop.files("products").matching(added, _PRODUCT), moved)
+        return {_MOVED: Upsert(moved, _PRODUCT), STOCK: Upsert(stock, _PRODUCT)}
 
     lines = (shop.stream(name, pacing.files_per_batch) for name in ("order_items", "return_items"))
     commit_batches(store, pacing, STOCK, inventory.movements(*lines), changes_for)
     return store.read(STOCK)
 
 
+def stream_order_stock_sync(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = CATCH_UP
+) -> DataFrame:
+    """Carry arriving orders into the stock and the live counters, reloading a counter once its lifetime is over.
+
+    Stock and counters change in one commit. Records take effect in the order of their numbers, so one that arrives
+    late corrects its products from there on. Returns what each order did to each of its products.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    store, effect_keys = shop.output, ["product_id", "record_no"]
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        orders = admit(store, STOCK_SYNC, batch, ORDER_REQUESTS)
+        judged = records.judge(batch, [INVENTORY_COUNTERS])
+        readings = records.valid_rows(judged, INVENTORY_COUNTERS, keep=["record_no", "received_at"])
+        effects = added = materialize(union_all([_ordered_units(shop, orders.accepted), readings]))
+        withdrawn = orders.displaced.selectExpr("explode(lines.product_id) AS product_id", "record_no")
+        touched = materialize(added.select("product_id").union(withdrawn.select("product_id")).distinct())
+        if _STOCK_EFFECTS in store:
+            earlier = store.tables[_STOCK_EFFECTS].matching(touched, _PRODUCT)
+            effects = added.unionByName(earlier.join(withdrawn, effect_keys, "left_anti"))
+        history = materialize(inventory.counter_history(effects, shop.products))
+        latest = history.groupBy("product_id").agg(F.max_by(F.struct("*"), "record_no").alias("last")).select("last.*")
+        counters = caches.counter_records(latest, F.col("counter_after"), F.col("expires_at"))
+        stock = latest.selectExpr("product_id", "stock_after AS stock").dropna()
+        return orders.changes | {
+            quarantine_of(STOCK_SYNC, INVENTORY_COUNTERS): Append(records.invalid_records(judged)),
+            _STOCK_EFFECTS: orders.carried_into(added, withdrawn, effect_keys),
+            STOCK_CHANGES: Upsert(history.where("request_id IS NOT NULL"), _PRODUCT, cleared=touched),
+            STOCK_AFTER_ORDERS: Upsert(stock, _PRODUCT, cleared=touched),
+            INVENTORY_CACHE: Upsert(counters, _PRODUCT, cleared=touched),
+        }
+
+    arriving = shop.messages([ORDER_REQUESTS, INVENTORY_COUNTERS], pacing.files_per_batch)
+    commit_batches(store, pacing, STOCK_SYNC, arriving, changes_for)
+    return store.read(STOCK_CHANGES).select(
+        "request_id", "product_id", "units", "stock_after", "action", "counter_after", "expires_at"
+    )
+
+
 def stream_co_purchase_edges(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
@@ -55,15 +114,16 @@ def stream_co_purchase_edges(
         store.refresh()
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        orders = admit(store, batch, ORDER_REQUESTS)
+        orders = admit(store, "co_purchase", batch, ORDER_REQUESTS)
         signed = orders.accepted.selectExpr("*", "1 AS sign").union(orders.displaced.selectExpr("*", "-1"))
         baskets = signed.selectExpr("record_no AS basket", "explode(array_distinct(lines.product_id)) AS item", "sign")
-        added = materialize(graph.co_purchase_edges(baskets, weight=F.col("sign")))
-        edges = graph.with_added_counts(store.read(BOUGHT_TOGETHER), added)
+        added = graph.co_purchase_edges(baskets, weight=F.col("sign"))
+        added = materialize(added.withColumn("added_count", F.col("co_purchase_count")))
+        edges = graph.add_up_edges(store.with_stored(BOUGHT_TOGETHER, added, _EDGE))
         lowered = added.where("co_purchase_count < 0")
         return orders.changes | {BOUGHT_TOGETHER: Upsert(edges, _EDGE, cleared=lowered)}
 
-    commit_batches(store, pacing, BOUGHT_TOGETHER, _messages(shop, pacing, ORDER_REQUESTS), changes_for)
+    commit_batches(store, pacing, BOUGHT_TOGETHER, shop.messages([ORDER_REQUESTS], pacing.files_per_batch), changes_for)
     return store.read(BOUGHT_TOGETHER)
 
 
@@ -77,31 +137,38 @@ def stream_product_sync(
     shop = Shop(spark, data_dir, output_dir)
     store = shop.output
     if SYNCED_CATALOG not in store or "outcome" not in store.read(SYNCED_CATALOG).columns:
-        store.commit({SYNCED_CATALOG: Replace(catalog.unsynced(shop.catalog))})
+        store.commit({SYNCED_CATALOG: Replace(catalog.unsynced(shop.catalog), shard_by=by_key(spark, "product_id"))})
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        arrived = admit(store, batch, PRODUCT_CHANGES)
-        touched = arrived.accepted.union(arrived.displaced).select("product_id").distinct()
-        earlier = store.read_or_empty(ledger_of(PRODUCT_CHANGES), arrived.accepted)
-        earlier = join_summary(earlier, touched, _PRODUCT, "left_semi")
-        standing = earlier.join(arrived.displaced, "change_id", "left_anti")
-        latest = maintenance.latest_changes(arrived.accepted.unionByName(standing), "product_id")
-        documents = store.read(SYNCED_CATALOG).join(touched, "product_id", "left_semi")
+        arrived = admit(store, PRODUCT_SYNC, batch, PRODUCT_CHANGES)
+        touched = materialize(arrived.accepted.union(arrived.displaced).select("product_id").distinct())
+        moves = added = arrived.accepted.select("product_id", "change_id", "category_id")
+        if _CATEGORY_MOVES in store:
+            earlier = store.tables[_CATEGORY_MOVES].matching(touched, _PRODUCT)
+            moves = added.unionByName(earlier.join(arrived.displaced, "change_id", "left_anti"))
+        latest = maintenance.latest_changes(moves, "product_id")
+        documents = store.tables[SYNCED_CATALOG].matching(touched, _PRODUCT)
         stale = touched.select(cache_key(PRODUCT_KEY, "product_id").alias("cache_key"))
         changes = arrived.changes | {
+            _CATEGORY_MOVES: arrived.carried_into(added, arrived.displaced, ["product_id", "change_id"]),
             SYNCED_CATALOG: Upsert(catalog.synced(documents, latest, shop.categories), _PRODUCT, cleared=touched),
             INVALIDATED_KEYS: Append(stale),
         }
         if PRODUCT_CACHE in store:
-            changes[PRODUCT_CACHE] = Replace(store.read(PRODUCT_CACHE).join(stale, "cache_key", "left_anti"))
+            changes[PRODUCT_CACHE] = Upsert(store.read(PRODUCT_CACHE).limit(0), _PRODUCT, cleared=touched)
         return changes
 
-    commit_batches(store, pacing, SYNCED_CATALOG, _messages(shop, pacing, PRODUCT_CHANGES), changes_for)
+    commit_batches(store, pacing, SYNCED_CATALOG, shop.messages([PRODUCT_CHANGES], pacing.files_per_batch), changes_for)
     invalidated_key = F.when(F.col("last_change_id").isNotNull(), cache_key(PRODUCT_KEY, "product_id"))
     return store.read(SYNCED_CATALOG).select(
         "product_id", "category", "attributes", "last_change_id", invalidated_key.alias("invalidated_key"), "outcome"
     )
 
 
-def _messages(shop: Shop, pacing: Pacing, feed: Feed) -> DataFrame:
-    return shop.stream("inbound_records", pacing.files_per_batch).where(F.col("feed") == feed.name)
+def _ordered_units(shop: Shop, requests: DataFrame) -> DataFrame:
+    """The units per product of those requests that can be booked and are not cancelled."""
+    customers = checkout.shipping_addresses(shop.users, shop.addresses.limit(0))
+    placed = checkout.check_out(requests.where("status IS DISTINCT FROM 'cancelled'"), customers, shop.products)
+    booked = bookings.with_outcome(placed.headers, placed.lines).where("outcome = 'booked'")
+    lines = requests.join(booked, "request_id", "left_semi").select("*", F.inline("lines"))
+    return lines.groupBy("product_id", "record_no", "received_at", "request_id").agg(F.sum("quantity").alias("units"))

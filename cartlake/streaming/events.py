@@ -1,37 +1,71 @@
 """Storing and counting events as they arrive."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import day_label
-from cartlake.functions.values import cache_key
-from cartlake.model.business import PAGE_VIEWS_KEY
+from cartlake.functions.times import day_label, instant
+from cartlake.functions.values import cache_key, present
+from cartlake.jobs import reports
+from cartlake.jobs.report_run import REPORTS
+from cartlake.model.business import AS_OF, PAGE_VIEWS_KEY
 from cartlake.model.feeds import EVENT_DOCUMENTS
 from cartlake.operators import events, records
+from cartlake.plans.lineage import leaving_no_scratch, materialize
+from cartlake.plans.shapes import union_all
+from cartlake.sources import event_log
 from cartlake.sources.shop import Shop
-from cartlake.sources.store import Append, Change, Upsert
-from cartlake.streaming.runner import CATCH_UP, Pacing, append_to_logs, commit_batches, without_retries
+from cartlake.sources.store import Append, Change, Replace, Upsert, by_week
+from cartlake.streaming.messages import quarantine_of, remembering, unseen_events
+from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches
 
+INGEST = "event_ingest"
+DISTINCT_EVENTS = "live/distinct_events"
 ENRICHED_EVENTS = "live/enriched_events"
 VIEW_COUNTERS = "live/view_counters"
 VIEW_WINDOWS = "live/view_windows"
 
+Step = Callable[[DataFrame], DataFrame]
+
+# The behaviour reports, and how each is shown in one common shape.
+_BEHAVIOUR_REPORTS = {
+    reports.recent_views_per_user: (
+        "2 AS report_no",
+        "user_id AS subject_id",
+        "string(product_id) AS item",
+        "bigint(view_rank) AS figure",
+        "last_viewed AS last_time",
+        "category",
+    ),
+    reports.product_popularity: (
+        "5 AS report_no",
+        "product_id AS subject_id",
+        "'' AS item",
+        "view_count AS figure",
+        "unique_viewer_count",
+    ),
+    reports.searches_by_time_of_day: (
+        "6 AS report_no",
+        "user_id AS subject_id",
+        "concat(time_of_day, ':', search_term) AS item",
+        "frequency AS figure",
+        "last_searched AS last_time",
+    ),
+}
+
 
 def stream_event_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
-    """Append raw behaviour documents to monthly event storage, and unusable ones to quarantine.
+    """Append raw behaviour documents to the shop's monthly event log, and unusable ones to quarantine.
 
-    Returns what the storage holds per day.
+    Reports and retention then see them like any other event. Returns what the log holds of them per day.
     """
     shop = Shop(spark, data_dir, output_dir)
-    judged = records.judge(shop.stream("inbound_records", pacing.files_per_batch), [EVENT_DOCUMENTS])
-    typed = events.with_month(events.from_documents(records.valid_rows(judged, EVENT_DOCUMENTS)))
-    streams = {"ingested_events": typed, "quarantined_events": records.invalid_records(judged)}
-    stored = append_to_logs(shop.output, pacing, streams, partition_by=["event_month"])["ingested_events"]
-    return stored.groupBy(day_label("event_time").alias("event_date")).agg(
+    _ingest(shop, pacing)
+    return shop.stored_events().where("is_streamed").groupBy(day_label("event_time").alias("event_date")).agg(
         F.count("*").alias("event_count"),
         F.count_if(F.col("event_type") == "page_view").alias("page_views"),
         F.count_distinct("user_id").alias("user_count"),
@@ -39,13 +73,38 @@ def stream_event_ingest(
     )
 
 
+@leaving_no_scratch
+def stream_events_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    pacing: Pacing = CATCH_UP,
+    as_of: datetime = AS_OF,
+    days: int = 365,
+) -> DataFrame:
+    """Stream new documents into the event log, enforce its retention, and store the three behaviour reports on it.
+
+    Returns the rows of all three: recent views (2), product popularity (5) and searches by time of day (6).
+    """
+    if pacing.interval_seconds:
+        raise ValueError("Reports follow once the stream has caught up. Use stream_event_ingest to keep going.")
+    shop = Shop(spark, data_dir, output_dir)
+    store = shop.output
+    _ingest(shop, pacing)
+    event_log.expire(shop, instant(as_of - timedelta(days=days)))
+    chosen = [report for report in REPORTS if report.job in _BEHAVIOUR_REPORTS]
+    store.commit({one.stored_as: Replace(one.run(shop.spark, store.folder.location, as_of)) for one in chosen})
+    return union_all(store.read(one.stored_as).selectExpr(*_BEHAVIOUR_REPORTS[one.job]) for one in chosen)
+
+
 def stream_event_dedup(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
     """Store each event once with its payload, however often it is retried, and list the stored events."""
     shop = Shop(spark, data_dir, output_dir)
-    distinct = without_retries(shop.stream("user_events", pacing.files_per_batch), pacing)
-    return append_to_logs(shop.output, pacing, {"distinct_events": distinct})["distinct_events"].drop("payload")
+    arriving = shop.stream("user_events", pacing.files_per_batch)
+    return _store_once(shop, pacing, DISTINCT_EVENTS, arriving, lambda unseen: unseen).drop("payload")
 
 
 def stream_enriched_events(
@@ -53,14 +112,13 @@ def stream_enriched_events(
 ) -> DataFrame:
     """Store each arriving event once, completed with its category, device and page address."""
     shop = Shop(spark, data_dir, output_dir)
-    distinct = without_retries(events.shape_payload(shop.stream("user_events", pacing.files_per_batch)), pacing)
+    arriving = events.shape_payload(shop.stream("user_events", pacing.files_per_batch))
 
     # Joined per batch and not in the stream, where adaptive execution could not split a hot product.
-    def changes_for(batch: DataFrame) -> dict[str, Change]:
-        return {ENRICHED_EVENTS: Append(events.enrich(batch, shop.products, shop.categories, shop.sessions))}
+    def enrich(unseen: DataFrame) -> DataFrame:
+        return events.enrich(unseen, shop.products, shop.categories, shop.sessions)
 
-    commit_batches(shop.output, pacing, ENRICHED_EVENTS, distinct, changes_for)
-    return shop.output.read(ENRICHED_EVENTS)
+    return _store_once(shop, pacing, ENRICHED_EVENTS, arriving, enrich)
 
 
 def stream_view_counters(
@@ -68,9 +126,11 @@ def stream_view_counters(
 ) -> DataFrame:
     """Keep a page-view counter for every product that never expires."""
     shop = Shop(spark, data_dir, output_dir)
-    counts = events.count_views(_distinct_views(shop, pacing), "product_id")
-    counters = counts.select("product_id", cache_key(PAGE_VIEWS_KEY, "product_id").alias("counter_key"), "view_count")
-    return _keep_latest(shop, pacing, VIEW_COUNTERS, counters, ["product_id"])
+
+    def count(views: DataFrame) -> DataFrame:
+        return events.count_views(views, "product_id", cache_key(PAGE_VIEWS_KEY, "product_id").alias("counter_key"))
+
+    return _add_up_views(shop, pacing, VIEW_COUNTERS, count, ["product_id"])
 
 
 def stream_view_flush(
@@ -78,15 +138,46 @@ def stream_view_flush(
 ) -> DataFrame:
     """Store page views per product in fixed windows of event time. A late view corrects its own window."""
     shop = Shop(spark, data_dir, output_dir)
-    windows = events.window_views(_distinct_views(shop, pacing), timedelta(minutes=minutes))
-    return _keep_latest(shop, pacing, VIEW_WINDOWS, windows, ["window_start", "product_id"])
 
+    def count(views: DataFrame) -> DataFrame:
+        return events.window_views(views.where(present("event_time")), timedelta(minutes=minutes))
+
+    return _add_up_views(shop, pacing, VIEW_WINDOWS, count, ["product_id", "window_start"], by_week("window_start"))
 
-def _distinct_views(shop: Shop, pacing: Pacing) -> DataFrame:
-    views = events.page_views(shop.stream("user_events", pacing.files_per_batch), "product_id")
-    return without_retries(views.select("event_id", "product_id", "event_time"), pacing)
 
+def _ingest(shop: Shop, pacing: Pacing) -> None:
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        judged = materialize(records.judge(batch, [EVENT_DOCUMENTS]))
+        typed = events.from_documents(records.valid_rows(judged, EVENT_DOCUMENTS))
+        rejected = Append(records.invalid_records(judged))
+        return {event_log.EVENT_LOG: event_log.appending(shop, typed), quarantine_of(INGEST, EVENT_DOCUMENTS): rejected}
+
+    arriving = shop.messages([EVENT_DOCUMENTS], pacing.files_per_batch)
+    event_log.lay_out_by_month(shop)
+    commit_batches(shop.output, pacing, INGEST, arriving, changes_for)
+
+
+def _store_once(shop: Shop, pacing: Pacing, table: str, arriving: DataFrame, complete: Step) -> DataFrame:
+    """The stored events are themselves the memory of what has been seen."""
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        return {table: remembering(complete(unseen_events(shop.output, table, batch)))}
 
-def _keep_latest(shop: Shop, pacing: Pacing, table: str, totals: DataFrame, keys: list[str]) -> DataFrame:
-    commit_batches(shop.output, pacing, table, totals, lambda changed: {table: Upsert(changed, keys)})
+    commit_batches(shop.output, pacing, table, arriving, changes_for)
     return shop.output.read(table)
+
+
+def _add_up_views(
+    shop: Shop, pacing: Pacing, table: str, count: Step, keys: list[str], shard_by: str | None = None
+) -> DataFrame:
+    store, seen = shop.output, f"state/{table}/seen"
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        views = unseen_events(store, seen, batch)
+        counts = store.with_stored(table, materialize(count(views)), keys)
+        totals = counts.groupBy(*counts.drop("view_count").columns).agg(F.sum("view_count").alias("view_count"))
+        return {seen: remembering(views.drop("product_id")), table: Upsert(totals, keys, shard_by=shard_by)}
+
+    arriving = events.page_views(shop.stream("user_events", pacing.files_per_batch), "product_id")
+    commit_batches(store, pacing, table, arriving.select("event_id", "product_id", "event_time"), changes_for)
+    return store.read(table)

@@ -1,5 +1,6 @@
-"""Accepting keyed messages across batches."""
+"""Telling new events and messages from retries, across batches and restarts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,29 @@ from pyspark.sql import functions as F
 
 from cartlake.model.feeds import Feed
 from cartlake.operators import records
-from cartlake.plans.lineage import materialize
-from cartlake.sources.store import Append, Change, Store, Upsert
+from cartlake.plans.lineage import materialize, materialize_counting
+from cartlake.sources.store import Append, Change, Store, Upsert, by_key, by_week
+
+
+def unseen_events(store: Store, table: str, batch: DataFrame) -> DataFrame:
+    """Each event of the batch once, unless `remembering` has put it in the table. None is too late.
+
+    Every task drops its own copies before the shuffle, and only the weeks that the batch has events of are read.
+    """
+    distinct = batch.distinct()
+    if table in store:
+        distinct = distinct.join(store.tables[table].matching(batch, ["event_id"]), "event_id", "left_anti")
+    return materialize(distinct)
+
+
+def remembering(events: DataFrame) -> Append:
+    """Add events, or just their ids and times, to a table. A retry repeats the time, and so falls in the same week."""
+    return Append(events, shard_by=by_week("event_time"))
+
+
+def quarantine_of(stream: str, feed: Feed) -> str:
+    """The table of the records that a stream has rejected from a feed."""
+    return f"quarantine/{stream}/{feed.name}"
 
 
 @dataclass(frozen=True)
@@ -17,33 +39,37 @@ class Admission:
 
     accepted: DataFrame
     displaced: DataFrame
+    displaces_any: bool
     changes: dict[str, Change]
 
-
-def ledger_of(feed: Feed) -> str:
-    """The table of a feed's accepted messages."""
-    return f"state/{feed.name}"
+    def carried_into(self, added: DataFrame, withdrawn: DataFrame, keys: Sequence[str]) -> Change:
+        """The change to a table that follows from the accepted messages. Only displacing one rewrites anything."""
+        if self.displaces_any:
+            return Upsert(added, keys, cleared=withdrawn)
+        return Append(added, shard_by=by_key(added.sparkSession, keys[0]))
 
 
-def admit(store: Store, batch: DataFrame, feed: Feed) -> Admission:
+def admit(store: Store, stream: str, batch: DataFrame, feed: Feed) -> Admission:
     """Accept, per key, the valid record with the lowest `record_no`, and quarantine all others.
 
     That record can arrive after a retry of it has been accepted. The retry is then displaced, and the caller has
     to undo its effect.
     """
-    key = feed.columns[0]
+    key, ledger = feed.columns[0], f"state/{stream}/{feed.name}"
     judged = materialize(records.judge(batch, [feed]))
-    arrived = records.valid_rows(judged, feed, keep=records.RAW_COLUMNS)
+    arrived = materialize(records.valid_rows(judged, feed, keep=records.RAW_COLUMNS))
     rivals = arrived.withColumn("is_new", F.lit(True))
-    if ledger_of(feed) in store:
-        known = store.read(ledger_of(feed)).join(arrived.select(key).distinct(), key, "left_semi")
-        rivals = rivals.unionByName(known.withColumn("is_new", F.lit(False)))
+    if ledger in store:
+        rivals = rivals.unionByName(store.tables[ledger].matching(arrived, [key]).withColumn("is_new", F.lit(False)))
     firsts = rivals.groupBy(key).agg(F.min("record_no").alias("record_no")).selectExpr("record_no", "true AS is_first")
-    rivals = materialize(rivals.join(firsts, "record_no", "left"))
-    accepted, beaten = rivals.where("is_first AND is_new").select(*arrived.columns), rivals.where("is_first IS NULL")
-    repeated = beaten.selectExpr(*records.RAW_COLUMNS, "'repeated' AS verdict", f"'{key}: repeated' AS reason")
-    changes = {
-        ledger_of(feed): Upsert(accepted, [key]),
-        f"quarantine/streamed_{feed.name}": Append(records.invalid_records(judged).unionByName(repeated)),
-    }
-    return Admission(accepted, beaten.where("NOT is_new").select(*arrived.columns), changes)
+    is_displaced = F.expr("is_first IS NULL AND NOT is_new")
+    rivals, displaced_count = materialize_counting(rivals.join(firsts, "record_no", "left"), is_displaced)
+    accepted = rivals.where("is_first AND is_new").select(*arrived.columns)
+    displaced = rivals.where(is_displaced).select(*arrived.columns)
+    repeated = rivals.where("is_first IS NULL").selectExpr(
+        *records.RAW_COLUMNS, "'repeated' AS verdict", f"'{key}: repeated' AS reason"
+    )
+    quarantine = {quarantine_of(stream, feed): Append(records.invalid_records(judged).unionByName(repeated))}
+    admission = Admission(accepted, displaced, displaced_count > 0, quarantine)
+    admission.changes[ledger] = admission.carried_into(accepted, displaced, [key])
+    return admission

@@ -1,43 +1,26 @@
 """Running a stream into a store so that every input row takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from time import monotonic
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.functions.times import instant
 from cartlake.plans.lineage import materialize, scratch_space
-from cartlake.session import prefer
 from cartlake.sources.store import Change, Store
 
-# State outgrows the heap, so it is kept on disk and only its changes are checkpointed, unless set otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_POLL_SECONDS = 1
+# How long a running stream keeps the shards that it has replaced, for readers who started before.
+_GRACE = timedelta(hours=1)
 
 
 @dataclass(frozen=True)
 class Pacing:
-    """How a stream runs.
-
-    With `interval_seconds` it looks for new files that often and never returns; without, it catches up and
-    stops. With `retry_horizon_days`, event ids are remembered only that long in event time, which bounds the
-    state but drops events that come even later. Without it, every id is remembered and nothing is dropped.
-    """
+    """How a stream runs: it catches up and stops or, with `interval_seconds`, looks for new files that often."""
 
     interval_seconds: int | None = None
     files_per_batch: int = 1000
-    retry_horizon_days: int | None = None
 
     def clock(self, as_of: datetime) -> Callable[[], Column]:
         """The time by which records expire: `as_of`, running on from there if the stream keeps going."""
@@ -48,38 +31,6 @@ class Pacing:
 CATCH_UP = Pacing()
 
 
-def without_retries(events: DataFrame, pacing: Pacing) -> DataFrame:
-    """Pass on each `event_id` of a stream once."""
-
-    # Spark's stateful deduplication shuffles every row. Dropping copies where they are read keeps an event that
-    # is retried endlessly from flooding one task. As a local function, this reaches executors by value.
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
-
-    thinned = events.mapInArrow(drop_local_copies, events.schema)
-    if pacing.retry_horizon_days is None:
-        return thinned.dropDuplicates(["event_id"])
-    watermarked = thinned.withWatermark("event_time", f"{pacing.retry_horizon_days} days")
-    return watermarked.dropDuplicates(["event_id", "event_time"])
-
-
-def append_to_logs(
-    store: Store, pacing: Pacing, streams: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """Append each stream to the Parquet folder `logs/<name>` through Spark's file sink, and read these back.
-
-    A stream is laid out by those of the `partition_by` columns that it has.
-    """
-    folders = {name: store.folder.path(f"logs/{name}") for name in streams}
-    writers = {}
-    for name, stream in streams.items():
-        writer = stream.writeStream.format("parquet").option("path", folders[name])
-        writers[name] = writer.partitionBy([column for column in partition_by if column in stream.columns])
-    _run(store, pacing, writers)
-    return {name: store.spark.read.schema(stream.schema).parquet(folders[name]) for name, stream in streams.items()}
-
-
 def commit_batches(
     store: Store,
     pacing: Pacing,
@@ -87,45 +38,32 @@ def commit_batches(
     stream: DataFrame,
     changes_for: Callable[[DataFrame], Mapping[str, Change]],
 ) -> None:
-    """Commit the changes that each batch of new or updated rows calls for.
+    """Commit the changes that each batch of new rows calls for.
 
     The number of the batch is committed with them, so a batch that Spark replays after a stop is skipped. If
     nothing has arrived, an empty batch still creates the tables and lets their records expire.
     """
-    spark, progress = store.spark, f"stream/{name}"
+    spark, progress, checkpoint = store.spark, f"stream/{name}", f"_streams/{name}"
     last_batch = store.notes.get(progress)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with scratch_space(spark):
-            # Even a replayed batch must be computed, for Spark to bring its own state up to date.
-            rows = materialize(batch, spark=spark)
-            store.refresh()
-            if batch_id > store.notes.get(progress, -1):
-                store.commit(changes_for(rows), {progress: batch_id})
+        store.refresh()
+        if batch_id > store.notes.get(progress, -1):
+            with scratch_space(spark):
+                store.commit(changes_for(materialize(batch, spark=spark)), {progress: batch_id})
+            store.free_replaced(_GRACE.total_seconds())
 
-    if progress in store.notes and not store.folder.exists(_checkpoint(name)):
+    if progress in store.notes and not store.folder.exists(checkpoint):
         raise FileNotFoundError(f"The stream {name} has stored results, but its checkpoint is gone.")
-    _run(store, pacing, {name: stream.writeStream.outputMode("update").foreachBatch(commit)})
-    if store.notes.get(progress) == last_batch:
-        with scratch_space(spark):
-            store.commit(changes_for(spark.createDataFrame([], stream.schema).limit(0)))
-
-
-def _checkpoint(name: str) -> str:
-    return f"_streams/{name}"
-
-
-def _run(store: Store, pacing: Pacing, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run the queries until all have caught up. If one fails, the others are stopped and its error is raised."""
-    prefer(store.spark, _STATE_SETTINGS)
     seconds = pacing.interval_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-    running: list[StreamingQuery] = []
+    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
+    query = writer.start(checkpointLocation=store.folder.path(checkpoint))
     try:
-        for name, writer in writers.items():
-            running.append(writer.trigger(**trigger).start(checkpointLocation=store.folder.path(_checkpoint(name))))
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
+    if store.notes.get(progress) == last_batch:
+        with scratch_space(spark):
+            store.commit(changes_for(spark.createDataFrame([], stream.schema).limit(0)))
+    store.free_replaced()

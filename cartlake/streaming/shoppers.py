@@ -2,7 +2,8 @@
 
 These depend on the order of a user's events, and a late event can change them anywhere. Keyed Python state
 would send all events of a very active user through one task. So each batch is reduced by ordinary aggregations
-and merged with what is stored under `state/` for the users that it touches, and only their rows are rewritten.
+and merged with the summaries under `state/`. Only the shards of the batch's users are read and written again, and
+of the stored events only the weeks that the batch has events of.
 """
 
 from datetime import datetime, timedelta
@@ -10,29 +11,35 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import instant, period_number
 from cartlake.functions.values import cache_key, present
 from cartlake.model.business import AS_OF, RECENT_VIEWS_KEY, RECENT_VIEWS_LIFETIME, SESSION_KEY, SESSION_LIFETIME
 from cartlake.operators import activity, carts, events
 from cartlake.plans.lineage import materialize
-from cartlake.plans.shapes import join_summary, union_all
+from cartlake.plans.shapes import union_all
 from cartlake.sources.shop import Shop
-from cartlake.sources.store import Append, Change, Store, Upsert
-from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches, without_retries
+from cartlake.sources.store import Change, Store, Upsert
+from cartlake.streaming.messages import remembering, unseen_events
+from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches
 
 SESSIONS = "live/sessions"
 CARTS = "live/carts"
 RECENT_VIEWS = "live/recent_views"
 SESSION_RECORDS = "live/session_records"
+SESSION_CART_ITEMS = "live/session_cart_items"
 
+_SESSION_EVENTS = "state/sessions/seen"
 _SESSION_SPELLS = "state/sessions/spells"
-_CART_HISTORY = "state/carts/events"
+_CART_STATE = "state/carts"
 _VIEW_SPELLS = "state/recent_views/spells"
 _LATEST_VIEWS = "state/recent_views/latest"
 _RECORD_SPELLS = "state/session_records/spells"
-_RECORD_HISTORY = "state/session_records/events"
+_RECORD_VIEWS = "state/session_records/views"
+_RECORD_CART_STATE = "state/session_records/carts"
 
 _USER = ["user_id"]
 _CART_LINE = ["user_id", "product_id"]
+_LINE_DAY = [*_CART_LINE, "day"]
 
 
 def stream_user_sessions(
@@ -43,11 +50,15 @@ def stream_user_sessions(
     actions = _user_events(shop, pacing).select("event_id", "user_id", "event_time", "device_type")
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        spells = _merged_spells(shop.output, _SESSION_SPELLS, batch, SESSION_LIFETIME)
-        sessions = activity.sessions_of(spells, SESSION_LIFETIME)
-        return {_SESSION_SPELLS: Upsert(spells, _USER), SESSIONS: Upsert(sessions, _USER)}
+        unseen = unseen_events(shop.output, _SESSION_EVENTS, batch)
+        spells = _merged_spells(shop.output, _SESSION_SPELLS, unseen, SESSION_LIFETIME)
+        return {
+            _SESSION_EVENTS: remembering(unseen.select("event_id", "event_time")),
+            _SESSION_SPELLS: Upsert(spells, _USER),
+            SESSIONS: Upsert(activity.sessions_of(spells, SESSION_LIFETIME), _USER),
+        }
 
-    commit_batches(shop.output, pacing, SESSIONS, without_retries(actions, pacing), changes_for)
+    commit_batches(shop.output, pacing, SESSIONS, actions, changes_for)
     return shop.output.read(SESSIONS)
 
 
@@ -59,9 +70,9 @@ def stream_cart_state(
     steps = events.of_types(_user_events(shop, pacing), activity.CART_EVENTS, "product_id")
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
-        contents = carts.replay_contents(_with_stored(shop.output, _CART_HISTORY, batch, _CART_LINE).distinct())
+        days, changes = _merged_cart_days(shop.output, _CART_STATE, batch, _CART_LINE)
         touched = batch.select(*_CART_LINE).distinct()
-        return {_CART_HISTORY: Append(batch), CARTS: Upsert(contents, _CART_LINE, cleared=touched)}
+        return changes | {CARTS: Upsert(carts.replay_days(days), _CART_LINE, cleared=touched)}
 
     commit_batches(shop.output, pacing, CARTS, steps.drop("device_type"), changes_for)
     return shop.output.read(CARTS)
@@ -85,7 +96,7 @@ def stream_recent_views(
         spells = _merged_spells(store, _VIEW_SPELLS, batch, RECENT_VIEWS_LIFETIME)
         views = batch.selectExpr("user_id", "product_id", "event_time AS last_viewed")
         # Kept apart from the lists, because a late view can close the gap that had emptied one.
-        latest = materialize(activity.latest_products(_with_stored(store, _LATEST_VIEWS, views, _USER), k))
+        latest = materialize(activity.latest_products(store.with_stored(_LATEST_VIEWS, views, _USER), k))
         live = activity.live_sessions(spells, RECENT_VIEWS_LIFETIME, now)
         lists = activity.since_start_of(live, latest, "last_viewed")
         lists = lists.withColumn("cache_key", cache_key(RECENT_VIEWS_KEY, "user_id"))
@@ -111,7 +122,10 @@ def stream_live_session_records(
     as_of: datetime = AS_OF,
     recent_products: int = 3,
 ) -> DataFrame:
-    """Keep the record that restores a shopper on another device, until they have been idle for over 24 hours."""
+    """Keep the record that restores a shopper on another device, until they have been idle for over 24 hours.
+
+    Its cart items are rows of a second table under the same key, so that no cart has to fit into one row.
+    """
     shop = Shop(spark, data_dir, output_dir)
     store, clock = shop.output, pacing.clock(as_of)
 
@@ -119,22 +133,53 @@ def stream_live_session_records(
         now = clock()
         spells = _merged_spells(store, _RECORD_SPELLS, batch, SESSION_LIFETIME)
         live = materialize(activity.live_sessions(spells, SESSION_LIFETIME, now))
-        shown = events.of_types(batch, ["page_view", *activity.CART_EVENTS], "product_id").drop("device_type")
-        history = store.read_or_empty(_RECORD_HISTORY, shown).unionByName(shown)
-        live_events = activity.since_start_of(live, history, "event_time").distinct()
-        records = activity.live_records(live, live_events, shop.products, recent_products)
-        records = records.withColumn("cache_key", cache_key(SESSION_KEY, "user_id"))
+        # Two events of one day are never a whole lifetime apart, so a day's summary lies in a single session.
+        days, changes = _merged_cart_days(store, _RECORD_CART_STATE, batch, _USER)
+        items = carts.replay_days(activity.since_start_of(live, days, "updated_at")).drop("updated_at")
+        items = materialize(items.join(shop.products.select("product_id", "base_price"), "product_id"))
+        views = events.page_views(batch, "product_id").selectExpr(*_CART_LINE, "(event_time, event_id) AS last_viewed")
+        latest = materialize(activity.latest_products(_with_users(store, _RECORD_VIEWS, views, batch), recent_products))
+        records = activity.live_records(live, items, activity.since_start_of(live, latest, "last_viewed.event_time"))
         idle = store.read_or_empty(SESSION_RECORDS, records).where(F.col("last_active_at") < now - SESSION_LIFETIME)
-        return {
+        key, outdated = cache_key(SESSION_KEY, "user_id"), _users_of(batch, idle)
+        return changes | {
             _RECORD_SPELLS: Upsert(spells, _USER),
-            _RECORD_HISTORY: Append(shown),
-            SESSION_RECORDS: Upsert(records, _USER, cleared=_users_of(idle)),
+            _RECORD_VIEWS: Upsert(latest, _USER),
+            SESSION_RECORDS: Upsert(records.withColumn("cache_key", key), _USER, cleared=outdated),
+            SESSION_CART_ITEMS: Upsert(items.withColumn("cache_key", key), _USER, cleared=outdated),
         }
 
     commit_batches(store, pacing, SESSION_RECORDS, _user_events(shop, pacing), changes_for)
     return store.read(SESSION_RECORDS).drop("cache_key")
 
 
+def restore_cart_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    login_at: datetime = AS_OF,
+    without_cache: bool = False,
+) -> DataFrame:
+    """Give each returning shopper their cart back, from their live session record or else from the cart tables.
+
+    The records are first brought up to date with the events that have arrived. A live one wins even if its cart is
+    empty. If there are neither records nor events, or `without_cache`, every cart comes from the tables.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    store, login, users, sources = shop.output, instant(login_at), shop.users.select("user_id"), {}
+    if not without_cache and shop.receives("user_events"):
+        stream_live_session_records(spark, data_dir, output_dir=store.folder.location, as_of=login_at)
+        store.refresh()
+    if not without_cache and SESSION_RECORDS in store:
+        live = store.read(SESSION_RECORDS).where(F.col("last_active_at") >= login - SESSION_LIFETIME)
+        sources["cache"] = store.read(SESSION_CART_ITEMS).join(users.join(live, "user_id"), "user_id", "left_semi")
+        users = users.join(live, "user_id", "left_anti")
+    sources["durable"] = carts.durable_lines(users, shop.carts, shop.cart_items, login)
+    lines = union_all(rows.withColumn("restore_source", F.lit(source)) for source, rows in sources.items())
+    return carts.restored(lines.drop("base_price"), shop.products)
+
+
 def _user_events(shop: Shop, pacing: Pacing) -> DataFrame:
     dated = shop.stream("user_events", pacing.files_per_batch).where(present("user_id", "event_time"))
     return dated.drop("session_id", "payload")
@@ -144,14 +189,27 @@ def _users_of(*frames: DataFrame) -> DataFrame:
     return union_all(frame.select("user_id") for frame in frames).distinct()
 
 
-def _with_stored(store: Store, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows, and the stored rows that have one of their keys."""
-    if table not in store:
-        return rows
-    stored = join_summary(store.read(table), rows.select(*keys).distinct(), keys, "left_semi")
-    return rows.unionByName(stored.select(*rows.columns))
+def _with_users(store: Store, table: str, rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows, and those that the table has of any user in the batch."""
+    return union_all([rows, store.tables[table].matching(batch, _USER)]) if table in store else rows
 
 
 def _merged_spells(store: Store, table: str, batch: DataFrame, gap: timedelta) -> DataFrame:
     """All spells of the users in the batch, with the batch merged in."""
-    return materialize(activity.merge_pieces(_with_stored(store, table, activity.pieces_of(batch, gap), _USER), gap))
+    return materialize(activity.merge_pieces(_with_users(store, table, activity.pieces_of(batch, gap), batch), gap))
+
+
+def _merged_cart_days(
+    store: Store, state: str, batch: DataFrame, keys: list[str]
+) -> tuple[DataFrame, dict[str, Change]]:
+    """All daily cart summaries with the batch's keys, and the changes that store the batch's part in them.
+
+    Only a day that gets a new event is summed up again from its events.
+    """
+    history, summaries = f"{state}/events", f"{state}/days"
+    steps = events.of_types(batch, activity.CART_EVENTS, "product_id").drop("device_type")
+    steps = unseen_events(store, history, steps.withColumn("day", period_number("event_time", timedelta(days=1))))
+    days = changed = materialize(carts.daily_changes(store.with_stored(history, steps, _LINE_DAY)))
+    if summaries in store:
+        days = days.unionByName(store.tables[summaries].matching(batch, keys).join(changed, _LINE_DAY, "left_anti"))
+    return days, {history: remembering(steps), summaries: Upsert(changed, _LINE_DAY)}

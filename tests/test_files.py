@@ -10,6 +10,7 @@ import pytest
 
 from cartlake.jobs import exports, imports
 from cartlake.model import feeds, fields
+from cartlake.sources import delivery
 from cartlake.sources.delivery import read_delivery
 from cartlake.sources.store import Store
 from tests.support.plain_records import judge_all
@@ -38,7 +39,8 @@ DOCUMENTS = [
 
 
 @pytest.fixture
-def tiny_splits(set_conf, many_slices):
+def tiny_splits(set_conf, many_slices, monkeypatch):
+    monkeypatch.setattr(delivery, "_PIECES_PER_TASK", 3)
     set_conf("spark.sql.files.maxPartitionBytes", "64")
 
 
@@ -75,13 +77,47 @@ def test_documents_are_imported_from_either_kind_of_file(spark, tmp_path, conten
     assert sorted(tuples(loaded)) == [(1, 1, 2), (2, 3, 0), (3, 5, 1)]
 
 
+@pytest.mark.usefixtures("tiny_splits")
+def test_each_json_file_is_judged_by_its_whole_structure(spark, tmp_path):
+    lines = [json.dumps(document) for document in DOCUMENTS]
+    line_files = [["[1,2]", *lines], ["[1,2]", *lines, "[3]"], ["[1,2", *lines], ["[]", "[]"], ["[1] 2"], lines]
+    (folder := tmp_path / "product_catalog.json").mkdir()
+    (folder / "array.json").write_text(f"\ufeff{' ' * 5000}{json.dumps(DOCUMENTS)}", "utf-8")
+    for number, content in enumerate(line_files):
+        (folder / f"lines-{number}.json").write_text("\n".join(content) + "\n")
+    found = [text.strip() for text in texts(spark, tmp_path, feeds.CATALOG_DOCUMENTS)]
+    assert found == [line for content in [lines, *line_files] for line in content]
+
+
+def test_two_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path):
+    valid = [f"{number},1,n{number},,1,1,," for number in (2, 3, 4, 5, 6, 8)]
+    (tmp_path / "products.csv").write_text("\n".join(['1,1,n1,"cut off', *valid[:5], '7,1,TV 55",,1,1,,', valid[5]]))
+    loaded = imports.import_products_csv(spark, tmp_path).select("product_id", "record_no")
+    assert sorted(tuples(loaded)) == [(number, number) for number in (2, 3, 4, 5, 6, 8)]
+
+
+def test_a_record_of_over_a_million_pieces_stays_whole(spark, tmp_path):
+    record, entry = '1,a,,"' + "\n" * 1_000_100 + '"', '{"tags":[' + "0," * 1_000_100 + "0]}"
+    (tmp_path / "categories.csv").write_text(record)
+    (tmp_path / "product_catalog.json").write_text(f"[{entry},{{}}]")
+    found = read_delivery(spark, str(tmp_path), [feeds.CATEGORIES, feeds.CATALOG_DOCUMENTS])
+    assert sorted(tuples(found.select("record_no", "raw_text"))) == [(1, record), (2, entry), (3, "{}")]
+
+
 def test_a_delivery_of_files_loads_like_the_same_records_in_a_table(spark, sample_dir, tmp_path):
     records = {record["record_no"]: record for record in read_rows(sample_dir, "inbound_records")}
-    readable = [one for one in judge_all(list(records.values())) if one.verdict != "malformed"]
-    for feed in (*feeds.CSV_FEEDS, *feeds.DOCUMENT_FEEDS):
-        lines = [records[one.record_no]["raw_text"] for one in readable if one.feed is feed]
-        content = f"[{','.join(lines)}]" if feed is feeds.EVENT_DOCUMENTS else "\n".join(lines)
-        (tmp_path / feed.name).write_text(content, "utf-8", newline="")
+    judged = judge_all(list(records.values()))
+    for feed in (*feeds.CSV_FEEDS, feeds.CATALOG_DOCUMENTS):
+        lines = [records[one.record_no]["raw_text"] or "" for one in judged if one.feed is feed]
+        (tmp_path / feed.name).write_text("\n".join(lines), "utf-8", newline="")
+    # An array has no place for malformed text, so that comes in a file of lines beside it.
+    events = {"array": [], "lines": []}
+    for one in judged:
+        if one.feed is feeds.EVENT_DOCUMENTS:
+            events["lines" if one.verdict == "malformed" else "array"].append(records[one.record_no]["raw_text"] or "")
+    (folder := tmp_path / feeds.EVENT_DOCUMENTS.name).mkdir()
+    (folder / "array").write_text(f"[{','.join(events['array'])}]", "utf-8")
+    (folder / "lines").write_text("\n".join(events["lines"]), "utf-8")
     assert bag(imports.setup_and_import(spark, tmp_path)) == bag(imports.setup_and_import(spark, sample_dir))
 
 
@@ -141,6 +177,16 @@ def test_an_exported_file_can_be_imported_again(spark, awkward_dir, output_dir,
     )
 
 
+def test_a_second_export_replaces_the_first_and_says_where_it_is(spark, awkward_dir, empty_dir, output_dir, caplog):
+    exports.export_json_documents(spark, awkward_dir, output_dir=output_dir)
+    first = [folder for table in Store(spark, output_dir).tables.values() for folder in table.folders]
+    with caplog.at_level("INFO", "cartlake"):
+        measured = exports.export_json_documents(spark, empty_dir, output_dir=output_dir)
+    store = Store(spark, output_dir)
+    assert set(tuples(measured.select("documents"))) == {(0,)} and store.unused_folders() == sorted(first)
+    assert all(table.folders[0] in caplog.text for table in store.tables.values())
+
+
 def without_nulls(value):
     if isinstance(value, dict):
         return {name: without_nulls(inner) for name, inner in value.items() if inner is not None}

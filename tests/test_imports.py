@@ -9,13 +9,17 @@ from random import Random
 import pytest
 
 from cartlake.jobs import imports, quality, reports
+from cartlake.jobs.orders import reprice_orders
+from cartlake.jobs.report_run import REPORTS, run_all_reports, setup_then_reports
+from cartlake.jobs.upkeep import delete_dormant_users
 from cartlake.model import feeds
 from cartlake.operators import relational
-from cartlake.operators.records import Screening
+from cartlake.operators.records import Screening, judge
+from cartlake.registry import defining_sql
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Replace, Store
 from tests.support.plain_records import FEEDS, accepted, judge_all
-from tests.support.tables import at, bag, dicts, raw_records, read_rows, tuples, write_shop
+from tests.support.tables import at, bag, dicts, query, raw_records, read_rows, tuples, write_shop
 
 CSV_FIELDS = [
     *("", '""', " ", "0", "-0", "007", "+1", "1.", "1.5", "1.505", "1e3", "٣", '"1\n"', "2147483648", "9" * 19),
@@ -191,7 +195,7 @@ def test_a_setup_that_fails_at_its_last_stage_shows_nothing(spark, sample_dir, o
 
     monkeypatch.setattr(Replace, "write", fail_on_the_cache)
     with pytest.raises(OSError, match="disk full"):
-        imports.setup_and_import(spark, sample_dir, output_dir=output_dir)
+        setup_then_reports(spark, sample_dir, output_dir=output_dir)
     assert Store(spark, output_dir).tables == {}
 
 
@@ -210,11 +214,74 @@ def test_an_imported_shop_can_be_reported_on(spark, delivery, judged, output_dir
     assert reports.order_history(spark, output_dir).count() == sum(payments[key] * lines[key] for key in orders) > 0
 
 
-def test_a_list_too_long_for_one_row_stops_the_import(spark, sample_dir, output_dir, monkeypatch):
-    monkeypatch.setattr(relational, "MAX_LIST_ENTRIES", 1)
-    with pytest.raises(ValueError, match="addresses, too many"):
-        imports.import_shop(spark, sample_dir, output_dir=output_dir)
-    assert Store(spark, output_dir).tables == {}
+def test_an_owner_may_have_any_number_of_entries_and_jobs_see_them(spark, tmp_path, output_dir):
+    # The accounts are made up for the test.
+    texts = {
+        "users.csv": [f"{n},user{n},user{n}@example.com,made-up,,,,," for n in (1, 2)],
+        "addresses.csv": [*(f"{n},1,shipping,,,,,," for n in range(20_000)), "-1,2,billing,,,,,,"],
+        "orders.csv": ["5,1,,,,,,,,,"],
+        "order_items.csv": ["1,5,,,,1,"],
+        "payments.csv": ["9,5,paypal,,1,,,", "8,5,credit_card,,1,,,"],
+    }
+    records = [row for n, feed in enumerate(texts) for row in raw_records(feed, texts[feed], n * 10**6)]
+    imports.import_shop(spark, write_shop(tmp_path / "delivery", inbound_records=records), output_dir=output_dir)
+    assert tuples(Shop(spark, output_dir).users.select("addresses")) == [(None,)] * 2
+    assert tuples(reprice_orders(spark, output_dir).select("shipping_address_id")) == [(19_999,)]
+    history = reports.order_history(spark, output_dir, username="USER1")
+    assert tuples(history.select("payment_no", "payment_method")) == [(1, "credit_card"), (2, "paypal")]
+    outcomes = delete_dormant_users(spark, output_dir, output_dir=output_dir).select("outcome", "deleted_addresses")
+    assert sorted(tuples(outcomes)) == [("blocked", 0), ("deleted", 1)]
+    assert Shop(spark, output_dir).addresses.count() == 20_000
+
+
+def plain_shop(judged) -> dict[str, list[dict]]:
+    def loaded(feed) -> list[dict]:
+        return [one.values for one in accepted(judged, feed)]
+
+    def nested(owners, entries, key: str) -> list[dict]:
+        in_order = sorted(loaded(entries), key=lambda entry: entry[entries.columns[0]])
+        return [row | {entries.table_name: [e for e in in_order if e[key] == row[key]]} for row in loaded(owners)]
+
+    def texts_of(variant) -> dict:
+        return {key: value for key, value in variant.items() if type(value) is str} if type(variant) is dict else {}
+
+    headers = {row["return_id"]: row | {"return_status": row["status"]} for row in loaded(feeds.RETURNS)}
+    return {
+        **{name: loaded(FEEDS[f"{flat}.csv"]) for flat, name in relational.SAME_SHAPE.items()},
+        "shop_users": nested(feeds.USERS, feeds.ADDRESSES, "user_id"),
+        "shop_orders": nested(feeds.ORDERS, feeds.PAYMENTS, "order_id"),
+        "return_items": [row | headers.get(row["return_id"], {}) for row in loaded(feeds.RETURN_ITEMS)],
+        "product_catalog": [
+            {**row, "attributes": "{}", "tags": None, "variants": list(map(texts_of, row["variants"] or []))}
+            for row in loaded(feeds.CATALOG_DOCUMENTS)
+        ],
+        "user_events": [
+            {**one.values, **data, "event_id": one.record_no, "event_time": one.values["timestamp"], "payload": data}
+            for one in accepted(judged, feeds.EVENT_DOCUMENTS)
+            for data in [one.values["data"] or {}]
+        ],
+    }
+
+
+def test_reports_after_a_setup_cover_exactly_the_accepted_records(spark, delivery, judged, tmp_path, output_dir):
+    expected, shop = [], write_shop(tmp_path / "plain", **plain_shop(judged))
+    for report in REPORTS:
+        totals = query(shop, f"SELECT count(*), coalesce(sum({report.control}), 0) FROM ({defining_sql(report.name)})")
+        expected.append((report.number, report.name, *tuples(totals)[0]))
+    assert tuples(setup_then_reports(spark, delivery, output_dir=output_dir)) == expected
+    assert tuples(run_all_reports(spark, output_dir, only=["8"])) == [expected[7][:3]]
+
+
+def test_an_amount_is_judged_as_it_is_written(spark, tmp_path):
+    verdicts = {"1.500": "invalid", "1.5e0": "invalid", "1.50": None, "2": None, '1.500, "base_price": -0.5': None}
+    others = '"changed_at": "2026-01-01T00:00:00", "product_id": 1, "stock_quantity": 1, "weight": [1.250]'
+    texts = [
+        f'{{"change_id": {n}, "product_name": "\\"base_price\\": 1.500", {others}, "base\\u005fprice": {price}}}'
+        for n, price in enumerate(verdicts)
+    ]
+    shop = Shop(spark, write_shop(tmp_path, inbound_records=raw_records("product_changes", texts)))
+    found = judge(shop.records([feeds.PRODUCT_CHANGES]), [feeds.PRODUCT_CHANGES]).orderBy("record_no")
+    assert [row["verdict"] for row in dicts(found)] == list(verdicts.values())
 
 
 def test_shared_keys_are_listed(spark, delivery, judged):

@@ -45,7 +45,8 @@ def test_job_returns_what_its_sql_states(request, results, shop, name):
     if defining_sql(name):
         assert_as_defined(result, name, folder)
     else:
-        assert all(value == 0 for row in tuples(result) for value in row if not isinstance(value, str))
+        figures = result.select([column for column in result.column_names if column != "report_no"])
+        assert all(value == 0 for row in tuples(figures) for value in row if not isinstance(value, str))
     if name in SORTED_JOBS:
         assert tuples(result) == tuples(query(folder, defining_sql(name)))
     assert len(result) > 0 or shop == "empty_dir"

@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from math import sqrt
 from pathlib import Path
@@ -11,7 +12,7 @@ from cartlake.functions.money import rounded_ratio
 from cartlake.jobs import orders, reports
 from cartlake.plans.ranking import exact_sample
 from cartlake.sources.shop import Shop
-from cartlake.sources.store import Store
+from cartlake.sources.store import Replace, Store
 from tests.support.tables import assert_as_defined, at, bag, query, raw_records, tuples, write_shop
 
 
@@ -43,7 +44,7 @@ def test_an_order_is_priced_once_and_keeps_its_prices(spark, tmp_path, output_di
     totals = bag(store.read(orders.ORDER_HEADERS).select("request_id", "total_amount"))
     assert totals == bag(store.read(orders.ORDER_PAYMENTS).select("request_id", "amount"))
     assert totals == Counter([(0, Decimal("232.76")), (1, Decimal("62.14"))])
-    assert tuples(store.read("quarantine/order_requests").select("raw_text", "verdict")) == [("{", "malformed")]
+    assert tuples(store.read("quarantine/order_requests").select("raw_text", "verdict")) == [("{", "malformed")] * 2
 
 
 def test_registered_orders_join_the_table_once_with_their_defaults(spark, tmp_path, output_dir):
@@ -69,6 +70,28 @@ def test_booked_orders_reach_the_reports_once_and_lower_the_stock(spark, tmp_pat
     assert sorted(tuples(Shop(spark, shop).products.select("product_id", "stock_quantity"))) == [(1, -1), (2, 2)]
 
 
+def test_a_placed_order_is_booked_with_dates_and_counters_or_refused_with_a_reason(spark, tmp_path, output_dir):
+    orders.book_placed_orders(spark, shop_with(tmp_path / "a", "99000000.00", 1), output_dir=output_dir)
+    shop = shop_with(tmp_path / "b", "1.00", 2)
+    Store(spark, output_dir).commit({"shop/products": Replace(Shop(spark, shop).products)})
+    outcomes = orders.book_placed_orders(spark, shop, output_dir=output_dir).select("request_id", "outcome", "order_id")
+    assert sorted(tuples(outcomes)) == [(0, "amount_too_large", None), (1, "booked", 41)]
+    store = Store(spark, output_dir)
+    assert tuples(store.read(orders.UNBOOKED_ORDERS).select("request_id", "reason")) == [(0, "amount_too_large")]
+    counters = store.read(orders.INVENTORY_CACHE).select("cache_key", "cache_value")
+    assert sorted(tuples(counters)) == [("inventory:1", "3"), ("inventory:2", "4")]
+    dates = Shop(spark, shop, output_dir).orders.select("expected_shipping_date", "expected_delivery_date").dropna()
+    assert tuples(dates) == [(date(2026, 3, 4), date(2026, 3, 11))]
+
+
+def test_the_quarantine_keeps_the_rejects_of_every_delivery_once(spark, tmp_path, output_dir):
+    for name, texts in (("a", ["{", None]), ("b", ["["]), ("a", ["{", None])):
+        shop = write_shop(tmp_path / name, inbound_records=raw_records("return_requests", texts))
+        orders.compute_refunds(spark, shop, output_dir=output_dir)
+    quarantined = Store(spark, output_dir).read("quarantine/return_requests").select("record_no", "raw_text")
+    assert bag(quarantined) == Counter([(1, "{"), (2, None), (1, "[")])
+
+
 def test_refunds_are_booked_once(spark, sample_dir, output_dir):
     added = bag(orders.book_refunds(spark, sample_dir, output_dir=output_dir))
     assert orders.book_refunds(spark, sample_dir, output_dir=output_dir).isEmpty()

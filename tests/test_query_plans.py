@@ -1,13 +1,19 @@
 """What the optimizer makes of the jobs."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.jobs import quality, reports
+from cartlake.functions.times import instant
+from cartlake.jobs import behaviour, quality, reports, upkeep
 from cartlake.jobs.report_run import REPORTS
 from cartlake.plans.shapes import join_summary
+from cartlake.sources import event_log
+from cartlake.sources.shop import Shop
+from cartlake.sources.store import Store
+from tests.support.tables import at, write_shop
 
 
 @pytest.fixture
@@ -38,6 +44,30 @@ def test_filters_and_nested_columns_reach_the_scan(spark, sample_dir, plan_of):
     assert payments in plan_of(reports.order_history(spark, sample_dir))
 
 
+@pytest.mark.parametrize("job", [reports.order_history, reports.return_history, reports.days_between_purchases])
+def test_one_customers_id_is_pushed_into_the_scan(spark, awkward_dir, plan_of, job):
+    plan = plan_of(job(spark, awkward_dir, username="sHOPPER1"))
+    assert "EqualTo(user_id,1)" in plan and ("In(order_id, [" in plan) == (job is reports.order_history)
+
+
+def test_jobs_open_only_the_months_that_they_need(spark, tmp_path, plan_of):
+    view = {"user_id": 1, "event_type": "page_view", "product_id": 1}
+    times = ["2025-01-10", "2025-03-10", "2025-06-10", "2026-02-10"]
+    shop = write_shop(tmp_path, user_events=[view | {"event_id": n, "event_time": at(t)} for n, t in enumerate(times)])
+    upkeep.expire_events(spark, shop, output_dir=shop, days=999)
+    behaviour.daily_page_views(spark, shop, output_dir=shop)
+    totals = set(Store(spark, shop).read(behaviour.DAILY_VIEWS).inputFiles())
+    # Damage made up for the test: any job that opened June would fail.
+    [june] = shop.glob("data/shop.user_events/*/event_month=2025-06/*.parquet")
+    june.write_text("this is not Parquet")
+
+    recent = reports.recent_views_per_user(spark, shop)
+    assert re.search(r"PartitionFilters: \[[^]]*event_month", plan_of(recent)) and recent.count() == 1
+    refreshed = behaviour.daily_page_views(spark, shop, output_dir=shop, first_day=date(2026, 2, 1))
+    assert refreshed.count() == 4 and len(totals & set(refreshed.inputFiles())) == 3
+    assert event_log.expire(Shop(spark, shop, shop), instant(at("2025-03-20"))).count() == 2
+
+
 def test_a_top_k_per_user_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit .* 5, Partial", plan_of(reports.recent_views_per_user(spark, sample_dir)))
 

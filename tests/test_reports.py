@@ -84,6 +84,14 @@ def test_paths_can_be_shorter_and_start_at_one_product(spark, awkward_dir):
     assert bag(behaviour.browsing_paths(spark, awkward_dir, hops=1, start_product_id=2)) == bag(query(awkward_dir, sql))
 
 
+def test_paths_can_have_any_number_of_hops(spark, tmp_path):
+    view = {"user_id": 1, "event_type": "page_view", "event_time": at("2026-01-01")}
+    shop = write_shop(tmp_path, user_events=[view | {"event_id": n, "product_id": n} for n in range(8)])
+    paths = behaviour.browsing_paths(spark, shop, hops=7)
+    assert paths.columns[5:8] == ["sixth_product_id", "stop_7_product_id", "stop_8_product_id"]
+    assert tuples(paths) == [(*range(8), 1, 1)]
+
+
 def test_gaps_count_calendar_days(spark, little_shop):
     gaps = reports.days_between_purchases(spark, little_shop, username="SHOPPER1")
     assert tuples(gaps) == [(1, "shopper1", 3, Decimal("1.7"))]
@@ -113,6 +121,7 @@ def test_a_narrowed_report_is_that_users_part_of_the_whole(spark, awkward_dir, j
 def test_results_do_not_depend_on_the_zone_that_the_session_had(spark, awkward_dir, set_conf):
     set_conf("spark.sql.session.timeZone", "Asia/Kathmandu")
     assert_as_defined(reports.searches_by_time_of_day(spark, awkward_dir), "searches_by_time_of_day", awkward_dir)
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
 
 
 def test_chosen_reports_are_stored_shown_and_replaced(spark, awkward_dir, output_dir, capsys):
@@ -124,6 +133,9 @@ def test_chosen_reports_are_stored_shown_and_replaced(spark, awkward_dir, output
         assert_as_defined(Store(spark, output_dir).read(f"report/{name}"), name, awkward_dir)
     printed = capsys.readouterr().out
     assert printed.index("stock_quantity") < printed.index("restored_links") < printed.index("cached_users")
+    header, *preview = printed.split("\n\n")[0].splitlines()[1:]
+    stored = {str(key) for key, *_ in tuples(Store(spark, output_dir).read("report/low_stock_products"))}
+    assert header.split()[0] == "product_id" and len({line.split()[0] for line in preview} & stored) == 3
 
 
 def test_nothing_runs_while_an_input_is_missing(spark, tmp_path, output_dir):

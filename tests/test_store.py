@@ -4,10 +4,10 @@ from time import sleep
 import pytest
 from pyspark.errors import PySparkException
 
+from cartlake.jobs import imports, sessions
 from cartlake.plans.lineage import materialize, scratch_space, shared_folder
 from cartlake.session import run_concurrently
-from cartlake.sources import store as store_module
-from cartlake.sources.store import Append, ConflictingCommit, Replace, Store, Upsert
+from cartlake.sources.store import Append, ConflictingCommit, Replace, Store, Table, Upsert
 from tests.support.tables import tuples
 
 
@@ -59,8 +59,7 @@ def test_partition_columns_keep_their_place_and_type(spark, output_dir):
     assert set(tuples(Store(spark, output_dir).save("t", Replace(rows, ["code"], ["n"])))) == {("007", 1), (None, 2)}
 
 
-def test_appends_and_upserts_survive_the_merging_of_their_folders(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_AFTER", 2)
+def test_appends_and_upserts_add_up_over_many_commits(spark, output_dir):
     expected = {}
     for step in range(7):
         key, cleared = step % 4, (step + 1) % 3
@@ -71,7 +70,32 @@ def test_appends_and_upserts_survive_the_merging_of_their_folders(spark, output_
         Store(spark, output_dir).commit({"log": Append(spark.range(step, step + 1)), "keyed": upsert})
         assert stored(spark, output_dir, "keyed") == sorted(row for group in expected.values() for row in group)
     assert stored(spark, output_dir, "log") == [(step,) for step in range(7)]
-    assert all(len(table.recent) <= 2 for table in Store(spark, output_dir).tables.values())
+
+
+def test_a_store_frees_only_what_it_wrote_itself_and_has_replaced(spark, tmp_path, output_dir):
+    def folder_of(store: Store) -> Path:
+        return Path.from_uri(store.tables["t"].folders[-1])
+
+    spark.range(2).write.parquet(str(given := tmp_path / "given"))
+    earlier = Store(spark, output_dir)
+    earlier.commit({"t": Append(spark.range(1), base=Table("id long", [given.as_uri()]))})
+    (foreign := folder_of(earlier).with_name("notes.txt")).write_text("not the store's")
+    store, own = Store(spark, output_dir), []
+    for size in (3, 4):
+        store.commit({"t": Replace(spark.range(size))})
+        own.append(folder_of(store))
+    store.free_replaced(older_than_seconds=3600)
+    assert own[0].exists()
+    store.free_replaced()
+    assert [path.exists() for path in (given, foreign, folder_of(earlier), *own)] == [True, True, True, False, True]
+
+
+@pytest.mark.parametrize(("job", "tables"), [(imports.import_carts_csv, 0), (sessions.session_restore_chains, 1)])
+def test_a_job_leaves_no_scratch_but_its_result(spark, sample_dir, output_dir, job, tables):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("*"))
+    result = job(spark, sample_dir, **({} if tables else {"output_dir": output_dir}))
+    assert result.count() > 0 and len(set(scratch.glob("*")) - before) == tables
 
 
 def test_a_missing_table_is_an_error(spark, output_dir):

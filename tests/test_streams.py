@@ -4,20 +4,23 @@ import json
 import os
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from pathlib import Path
 from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartlake.jobs import reports, upkeep
 from cartlake.jobs.catalog import PRODUCT_CACHE, hot_product_cache
+from cartlake.jobs.orders import INVENTORY_CACHE
 from cartlake.model import feeds
 from cartlake.operators.events import enrich, shape_payload
 from cartlake.registry import JOBS, defining_sql
 from cartlake.sources.shop import Shop
-from cartlake.sources.store import Store
+from cartlake.sources.store import Store, Table
 from cartlake.streaming import commerce, events, shoppers
-from cartlake.streaming.runner import Pacing, append_to_logs
+from cartlake.streaming.runner import Pacing
 from tests.support.awkward import awkward_tables
 from tests.support.plain_records import accepted, judge_all
 from tests.support.tables import assert_as_defined, at, bag, raw_records, read_rows, tuples, write_rows, write_shop
@@ -97,8 +100,9 @@ def test_ingest_stores_each_valid_document_once_and_quarantines_the_rest(spark,
         )
         for day, stored in days.items()
     )
-    assert Path(output_dir, "logs/ingested_events/event_month=2026-02").is_dir()
-    quarantined = spark.read.parquet(f"{output_dir}/logs/quarantined_events").select("record_no", "verdict")
+    assert any("/event_month=2026-02/" in file for file in Shop(spark, output_dir).events.inputFiles())
+    quarantine = Store(spark, output_dir).read("quarantine/event_ingest/user_events.json")
+    quarantined = quarantine.select("record_no", "verdict")
     assert bag(quarantined) == Counter((one.record_no, one.verdict) for one in judged if one.verdict)
 
 
@@ -106,8 +110,9 @@ def test_enrichment_also_works_directly_on_a_stream(spark, awkward_dir, output_d
     shop = Shop(spark, awkward_dir, output_dir)
     distinct = shape_payload(shop.stream("user_events", files_per_batch=1)).distinct()
     enriched = enrich(distinct, shop.products, shop.categories, shop.sessions)
-    stored = append_to_logs(shop.output, Pacing(), {"enriched": enriched})["enriched"]
-    assert_as_defined(stored, "enrich_events", awkward_dir)
+    writer = enriched.writeStream.trigger(availableNow=True)
+    writer.start(f"{output_dir}/rows", "parquet", checkpointLocation=f"{output_dir}/progress").awaitTermination()
+    assert_as_defined(spark.read.parquet(f"{output_dir}/rows"), "enrich_events", awkward_dir)
 
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path, output_dir):
@@ -178,18 +183,131 @@ def test_product_sync_keeps_lists_evicts_cached_products_and_quarantines(spark,
     for original in read_rows(awkward_dir, "product_catalog"):
         assert (original["product_id"], original["variants"], original["tags"]) in lists
     judged = judge_all(read_rows(awkward_dir, "inbound_records"))
-    assert bag(store.read("quarantine/streamed_product_changes").select("record_no", "verdict")) == Counter(
+    assert bag(store.read("quarantine/product_sync/product_changes").select("record_no", "verdict")) == Counter(
         (one.record_no, one.verdict) for one in judged if one.verdict and one.feed is feeds.PRODUCT_CHANGES
     )
 
 
-def test_a_retry_horizon_drops_only_events_behind_it(spark, tmp_path, output_dir):
-    options = {"output_dir": output_dir, "pacing": Pacing(retry_horizon_days=10)}
-    undated = event(9, "2026-01-01", event_time=None)
-    shop = write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-28"), undated])
-    events.stream_event_dedup(spark, shop, **options)
-    deliver(shop, "user_events", [event(1, "2026-02-28"), undated, event(2, "2026-02-20"), event(3, "2026-01-01")])
-    assert sorted(tuples(events.stream_event_dedup(spark, shop, **options).select("event_id"))) == [(1,), (2,), (9,)]
+def test_no_event_is_too_late_and_no_retry_either(spark, tmp_path, output_dir):
+    old, undated = event(3, "2020-01-01"), event(9, "2026-01-01", event_time=None)
+    shop = write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-28"), old, undated])
+    events.stream_event_dedup(spark, shop, output_dir=output_dir)
+    deliver(shop, "user_events", [old, undated, event(2, "1969-12-31"), event(2, "1969-12-31")])
+    stored = events.stream_event_dedup(spark, shop, output_dir=output_dir)
+    assert sorted(tuples(stored.select("event_id"))) == [(1,), (2,), (3,), (9,)]
+
+
+@pytest.mark.parametrize(
+    "job", [shoppers.stream_cart_state, shoppers.stream_user_sessions, events.stream_view_counters]
+)
+def test_a_small_batch_reads_and_rewrites_only_its_own_shards(spark, tmp_path, output_dir, monkeypatch, job):
+    def actions(number: int, time: str) -> list[dict]:
+        kinds = enumerate(("add_to_cart", "page_view"))
+        return [event(2 * number + n, time, kind, number % 50, user_id=number % 50) for n, kind in kinds]
+
+    def recording_read(table: Table, session):
+        opened.append(len(table.folders))
+        return read(table, session)
+
+    history = [row for number in range(200) for row in actions(number, f"2025-{number % 12 + 1:02}-01")]
+    shop, opened, read = write_shop(tmp_path / "shop", user_events=history), [], Table.read
+    job(spark, shop, output_dir=output_dir)
+    before = Store(spark, output_dir).tables
+    deliver(shop, "user_events", actions(200, "2025-06-01"))
+    monkeypatch.setattr(Table, "read", recording_read)
+    job(spark, shop, output_dir=output_dir)
+    *in_batch, _ = opened
+    assert set(in_batch) == {1}
+    for name, table in Store(spark, output_dir).tables.items():
+        assert len(table.folders) >= 8 and len(set(table.folders) - set(before[name].folders)) == 1
+
+
+def test_a_stream_removes_the_shards_that_its_own_run_has_replaced(spark, tmp_path, output_dir):
+    shop = write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-01")])
+    deliver(shop, "user_events", [event(2, "2026-02-01")])
+    counters = events.stream_view_counters(spark, shop, output_dir=output_dir, pacing=Pacing(files_per_batch=1))
+    assert tuples(counters) == [(1, "page_views:1", 2)] and Store(spark, output_dir).unused_folders() == []
+
+
+def test_resumed_stock_follows_the_products_as_they_stand(spark, tmp_path, output_dir):
+    def stock(**quantities: int) -> list[tuple]:
+        products = [{"product_id": int(name[1:]), "stock_quantity": units} for name, units in quantities.items()]
+        write_rows(shop / "products.parquet" / "part-0.parquet", "products", products)
+        return sorted(tuples(commerce.stream_inventory(spark, shop, output_dir=output_dir)))
+
+    lines = [{"order_item_id": n, "order_id": 1, "product_id": n, "quantity": 2} for n in (1, 3)]
+    shop = write_shop(tmp_path / "shop", shop_orders=[{"order_id": 1, "status": "shipped"}], order_items=lines)
+    assert stock(p1=5, p2=7) == [(1, 5, 2, 0, 3), (2, 7, 0, 0, 7)]
+    assert stock(p1=50, p3=1) == [(1, 50, 2, 0, 48), (3, 1, 2, 0, -1)]
+
+
+def test_counters_fall_while_alive_and_reload_after_five_minutes_in_any_order_of_arrival(spark, tmp_path, output_dir):
+    def message(record_no: int, time: str, feed: str, **members) -> dict:
+        received = at(f"2026-03-01T08:{time}")
+        return {"record_no": record_no, "feed": feed, "received_at": received, "raw_text": json.dumps(members)}
+
+    def order(record_no: int, time: str, request_id: int, units: int, **others) -> dict:
+        terms = {"user_id": 1, "shipping_option": "standard", "payment_method": "paypal", **others}
+        lines = [{"product_id": 1, "quantity": 1}] * units
+        return message(record_no, time, "order_requests", request_id=request_id, lines=lines, **terms)
+
+    early = [order(2, "04:59", 20, 2), order(3, "05:00", 30, 1), order(4, "01:00", 40, 1), order(8, "11:00", 10, 9)]
+    late = [order(1, "00:00", 10, 1), message(5, "07:00", "inventory_counters", product_id=1, counter=50)]
+    late += [order(6, "08:00", 60, 5, status="cancelled"), order(7, "11:59", 70, 3, status=None)]
+    product = {"product_id": 1, "base_price": Decimal(1), "stock_quantity": 6}
+    shop = write_shop(tmp_path / "shop", shop_users=[{"user_id": 1}], products=[product], inbound_records=early)
+    commerce.stream_order_stock_sync(spark, shop, output_dir=output_dir)
+    deliver(shop, "inbound_records", late)
+    assert sorted(tuples(commerce.stream_order_stock_sync(spark, shop, output_dir=output_dir))) == [
+        (10, 1, 1, 5, "reloaded", 5, at("2026-03-01T08:05")),
+        (20, 1, 2, 3, "decremented", 3, at("2026-03-01T08:05")),
+        (30, 1, 1, 2, "reloaded", 2, at("2026-03-01T08:10")),
+        (40, 1, 1, 1, "decremented", 1, at("2026-03-01T08:10")),
+        (70, 1, 3, -2, "decremented", 47, at("2026-03-01T08:12")),
+    ]
+    store = Store(spark, output_dir)
+    assert tuples(store.read(INVENTORY_CACHE)) == [("inventory:1", 1, "47", at("2026-03-01T08:12"))]
+    assert tuples(store.read(commerce.STOCK_AFTER_ORDERS)) == [(1, -2)]
+
+
+def test_streamed_events_reach_the_reports_and_expire(spark, tmp_path, output_dir):
+    def document(time: str, event_type: str = "page_view", **data) -> str:
+        return json.dumps({"user_id": 1, "event_type": event_type, "timestamp": f"{time}T00:00:00", "data": data})
+
+    # The first record's number is also a stored id, and its time ties with that of the greatest id there can be.
+    stored = [event(number, "2026-02-01", payload={"category": "stored"}) for number in (1, 2**63 - 1)]
+    texts = [document("2026-02-01", product_id=1, category="streamed"), document("2025-02-28", product_id=2), "{"]
+    texts.append(document("2025-03-01", "search", search_term="lamp"))
+    arriving = raw_records("user_events.json", texts)
+    shop = write_shop(tmp_path / "shop", user_events=[*stored, event(5, "2025-01-01")], inbound_records=arriving)
+    for _ in range(2):
+        assert sorted(tuples(events.stream_events_to_reports(spark, shop, output_dir=output_dir))) == [
+            (2, 1, "1", 1, at("2026-02-01"), "streamed", None),
+            (5, 1, "", 3, None, None, 1),
+            (6, 1, "night:lamp", 1, at("2025-03-01"), None, None),
+        ]
+    assert not list(Path(output_dir).glob("data/*/*/event_month=2025-0[12]"))
+    assert len(read_rows(shop, "user_events")) == 3
+    upkeep.expire_events(spark, output_dir, output_dir=output_dir, days=1)
+    assert reports.product_popularity(spark, output_dir).isEmpty()
+
+
+def test_a_live_record_wins_even_when_empty_and_never_once_expired(spark, tmp_path, output_dir):
+    def restored(folder: Path, **options) -> list[tuple]:
+        lines = shoppers.restore_cart_lines(spark, folder, output_dir=output_dir, **options)
+        return sorted(tuples(lines.select("user_id", "restore_source", "cart_id", "quantity", "cart_total")))
+
+    shop = write_shop(
+        tmp_path / "shop",
+        shop_users=[{"user_id": 1}, {"user_id": 2}],
+        products=[{"product_id": 1, "base_price": Decimal("2.50")}],
+        user_events=[*(event(n, "2026-02-28", "add_to_cart") for n in (1, 1, 2)), event(3, "2026-02-28", user_id=2)],
+        carts=[{"cart_id": n, "user_id": n // 10, "is_active": True, "created_at": at("2026-01-01")} for n in (20, 21)],
+        cart_items=[{"cart_id": n, "product_id": 1, "quantity": 2} for n in (20, 21, 21)],
+    )
+    durable = [(2, "durable", 21, 4, 10)]
+    assert restored(shop) == [(1, "cache", None, 2, 5)]
+    assert restored(shop, without_cache=True) == restored(shop, login_at=at("2026-03-01T00:00:01")) == durable
 
 
 def test_a_continuous_stream_picks_up_new_files(spark, tmp_path, output_dir):
