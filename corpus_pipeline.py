@@ -71,12 +71,17 @@ STAGES = [
 ]
 
 
+@keeping_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages. Each result is written as Parquet and read by the next."""
+    """Take the folder's documents through all stages.
+
+    Each result is written as Parquet in the cluster's shared folder and read by the next stage. Only the last is kept.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keeping_only_result(lambda rows, stage=stage: stage(spark, rows, sf_dir))(docs)
-    return docs
+    *choosing, (_, encode) = STAGES
+    for _, stage in choosing:
+        docs = keeping_only_result(stage)(spark, docs, sf_dir)
+    return encode(spark, docs, sf_dir)
 
 
 def _reading(docs: DataFrame, *names: str) -> DataFrame:
