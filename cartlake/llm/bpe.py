@@ -12,19 +12,19 @@ A word is a match of the split pattern, such as ' the' or '!!'. Encoding takes t
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.functions.values import constant
 from cartlake.llm.batches import offsets, pieces
 from cartlake.llm.columns import text_or_empty, unpack
 from cartlake.plans.lineage import materialize_bucketed
@@ -34,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 BLOCK_BYTES = 32 << 20
 
+_NOT_HEX = "??"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -82,19 +84,21 @@ def encode(
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for. Cast them to a string for the text.
 
-    The ids are joined to the token-byte table where they lie. That table is broadcast: it has the size of the
-    vocabulary, whatever the data. The result is null for a null list, and for one that holds a null or unknown id.
+    The result is null for a null list, and for one that holds a null or unknown id.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    # The table is indexed by id, and its last entry answers for every id that is none.
-    table = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
-    token_bytes = rows.sparkSession.sparkContext.broadcast(table)
+    token_bytes = {rank: token for token, rank in vocabulary.ranks.items()}
+    return rows.withColumn("decoded", join_bytes(F.col(ids_col), token_bytes))
+
 
-    @F.arrow_udf("binary")
-    def join_token_bytes(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_concatenate_tokens(piece, token_bytes.value) for piece in pieces(lists)])
+def join_bytes(token_ids: Column, table: Mapping[int, bytes]) -> Column:
+    """Join a list of ids to a table of bytes by id, and concatenate the matches in order; null if one has none.
 
-    return rows.withColumn("decoded", join_token_bytes(F.col(ids_col)))
+    It is a map-side join. The table has the size of the vocabulary whatever the data, so it travels with the plan,
+    indexed by id, and the lists are neither exploded nor shuffled.
+    """
+    in_hex = [table[token_id].hex() if token_id in table else None for token_id in range(max(table) + 1)]
+    by_id = constant(in_hex, "array<string>")
+    return F.unhex(F.array_join(F.transform(token_ids, lambda token_id: F.get(by_id, token_id)), "", _NOT_HEX))
 
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -183,13 +187,5 @@ def _reassemble(texts: pa.Table, encoded_words: pa.Table) -> pa.Table:
     return pa.table({"row": texts["row"], "token_ids": pa.chunked_array(token_ids)})
 
 
-def _concatenate_tokens(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
-    unknown = len(token_bytes) - 1
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    tokens = token_bytes.take(np.where((ids >= 0) & (ids < unknown), ids, np.int32(unknown)))
-    starts = offsets(lists.value_lengths().fill_null(0).to_numpy())
-    return pc.binary_join(pa.ListArray.from_arrays(starts, tokens, mask=lists.is_null()), b"")
-
-
 def _after_row(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["row"], *StructType.fromDDL(columns)]).toNullable()

@@ -1,9 +1,6 @@
 """The text operators as jobs over a corpus folder, each on its whole table and with its production settings."""
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import bpe, chat, language, licenses, mixing, near_duplicates, quality, toxicity
@@ -65,10 +62,11 @@ def encode_and_decode(spark: SparkSession, corpus_dir: str, ranks_file: str | No
     """Encode every document and decode it again, and give the number of tokens and a digest of either result."""
     vocabulary = bpe.read_vocabulary(ranks_file)
     encoded = bpe.encode(read_table(spark, corpus_dir, "documents").select("doc_id", "text"), vocabulary)
+    as_uint32 = {token_id: token_id.to_bytes(4, "little") for token_id in vocabulary.ranks.values()}
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2(bpe.join_bytes(F.col("token_ids"), as_uint32), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -90,13 +88,3 @@ def draw_mixture(docs: DataFrame, mixture: mixing.Mixture = BALANCED_MIXTURE) ->
     described = with_costly_column(docs, "n_tokens", mixing.word_count("text"))
     described = with_costly_column(described, "topic", mixing.lexical_topic("text"))
     return mixing.draw(described, mixing.rake(described, mixture))
-
-
-def _ids_sha256(token_ids: Column) -> Column:
-    """The hex digest of the ids as little-endian unsigned 32-bit integers, as a training shard stores them."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists])
-
-    return ids_sha256(token_ids)
