@@ -46,7 +46,8 @@ def rotate_perspectives(
     System turns stay system turns. A turn with a null speaker is that of an unknown user, who gets no perspective,
     and a dialogue without participants gives no row. A null text is empty, and null ids are one dialogue. Turns
     with a null number come last, equal numbers are ordered by speaker and text, and a repeated row counts once.
-    A marker inside a text or a name is broken up by a space, so nobody can forge a turn. Other columns are ignored.
+    A marker inside a text or a name is broken up by a space, so nobody can forge a turn. A very long turn stays
+    whole. Other columns are ignored, and an empty table gives no row.
     """
     spoken = turns.select(
         F.struct(F.col(id_col).alias("id")).alias("dialogue"),

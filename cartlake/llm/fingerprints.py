@@ -60,7 +60,8 @@ def compare_versions(pairs: DataFrame, old_col: str, new_col: str, width: int =
     texts are sketched again four times as wide until it can, so `decoded` is true; `width` is the one that worked.
 
     The order of paragraphs and their repeats do not count. A null text is empty, and two empty texts have a
-    likeness of 1. Texts may be of any length, and each row is compared by itself.
+    likeness of 1. Texts may be of any length, and each row is compared by itself, whether or not it repeats. An empty
+    table stays empty, and an input column with a result's name is replaced.
     """
     first_width = _checked(width)
     old, new = F.col("old"), F.col("new")

@@ -32,7 +32,8 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     """The `size` most frequent n-grams of each language, over all its texts: lang, gram, rank (from 0).
 
     Rows with a null language or without a letter teach nothing, and a repeated row counts again. Tasks count
-    before the shuffle, so a dominant language sends no more than its distinct n-grams.
+    before the shuffle, so a dominant language sends no more than its distinct n-grams. Other columns are ignored,
+    and an empty table gives no profile.
     """
     examples = docs.select(F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col).alias("text"))
     counts = examples.dropna().mapInArrow(_count_by_language, "lang string, gram string, count long")
@@ -47,7 +48,9 @@ def identify(docs: DataFrame, profiles: DataFrame, text_col: str = "text", size:
     The distance is the sum of how far each n-gram is out of place. One that a language lacks costs the length of
     the longest profile. `score` is 1 less the distance as a share of the worst possible, and `margin` is the lead in
     score over the next language. Of equally near languages, the first by name wins. A text that is null or has no
-    letter gets 'und' and zeros, as does every text if there are no profiles. Each row is judged by itself.
+    letter gets 'und' and zeros, as does every text if there are no profiles. Each row is judged by itself, whether
+    or not it repeats, and a very long text is counted in parts. An empty table stays empty, and an input column with
+    a result's name is replaced.
     """
     table = profiles.select("lang", "gram", "rank").limit(MAX_PROFILE_ROWS + 1).toArrow().sort_by("gram")
     if len(table) > MAX_PROFILE_ROWS:

@@ -65,7 +65,8 @@ def scan(
     of their starts (from 0, or null). `labels` adds those of matching templates. Where a block matches several, one
     is passed over if another matches all the same words and more, or the same words more completely. So 'CC BY-NC'
     is not also 'CC BY', but two licenses in one block both count, as do ties. `score` is the highest containment,
-    and 1 if there is a phrase. A null text is empty, with no labels and a score of 0. Other columns are ignored.
+    and 1 if there is a phrase. A null text is empty, with no labels and a score of 0, and a very long one is read in
+    full. Rows with a null or repeated id keep their own results. Other columns are ignored, and no rows give none.
     """
     digests = _digest_texts(docs, templates, phrases, separator, id_col, text_col)
     matches = _join(digests, templates, threshold).groupBy("key", "block")

@@ -79,7 +79,8 @@ def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> Dat
 
     `probability` is how often each of the cell's documents is to be drawn, on average. A null is a value like any
     other, and a null or negative token count is 0. Targets that the corpus cannot meet are logged, and the weights
-    of the last sweep are returned; `marginals` shows how near they came.
+    of the last sweep are returned; `marginals` shows how near they came. Repeated rows count again, other columns are
+    ignored, and an empty table has no cells.
     """
     dimensions = list(mixture.targets)
     sums = docs.groupBy(_cell(dimensions).alias("cell")).agg(F.sum(_tokens(tokens_col)).alias("tokens"))
@@ -131,7 +132,8 @@ def draw(
     """Add each document's `probability` from the raked cells, and the `copies` of it that are drawn.
 
     The draw is a hash of the seed, the id and the token count, so any rerun or retried task draws the same, and
-    repeated rows share their fate. A document without tokens or without a cell is never drawn.
+    repeated rows share their fate. A document without tokens or without a cell is never drawn, and a very long one is
+    drawn whole or not at all. An empty table stays empty, and an input column with a result's name is replaced.
     """
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, tokens_col), 11) / 2**53
     rows = pack(docs, cell=_cell(cells.schema["cell"].dataType.names), luck=luck, has_tokens=_tokens(tokens_col) > 0)

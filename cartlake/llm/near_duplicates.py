@@ -85,7 +85,8 @@ def find_classes(
 
     `class_id` is the lowest id in the document's class, and that one document is `kept`. Rows with the same id and
     text are one document, seen `n_rows` times. Null ids rank last, and equal ids by the digest of their text. Case
-    and white space do not matter, so null, empty and blank texts are all one class. Other columns are ignored.
+    and white space do not matter, so null, empty and blank texts are all one class. Very long texts count in full,
+    and a similarity equal to the threshold links. Other columns are ignored, and an empty table gives no row.
     """
     texts = docs.select(_document(id_col, text_col).alias("document"), text_or_empty(text_col).alias("text"))
     signed = texts.withColumn("registers", signature("text", matching))
@@ -118,7 +119,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each class of `find_classes`, with all its columns.
 
-    Of rows with the same id and text, the one that comes first as JSON stays.
+    Of rows with the same id and text, the one that comes first as JSON stays. Columns may have any name.
     """
     classes = find_classes(docs, matching, id_col, text_col)
     rows = pack(docs, document=_document(id_col, text_col))

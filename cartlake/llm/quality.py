@@ -81,12 +81,14 @@ def calibrate(
     With probability `confidence`, the rules together reject at most a share `risk` of the good documents that pass
     the base rules, in all strata at once. That presumes that the examples were drawn independently from them.
 
-    Each rule gets an equal part of the risk, and each (stratum, rule) an equal part of the error probability
-    (Bonferroni). Its cutoffs are tested from the most lenient on by the exact binomial tail, until one fails; such a
-    fixed sequence needs no further correction. Of those that pass, the one with the fewest mistakes on the examples
-    is taken, and the most lenient of equals. A rule has no row where none passes or none does more good than harm.
-
-    A null stratum is a stratum like any other. Null labels are ignored, and a repeated row counts again.
+    Each (stratum, rule) gets an equal part of the error probability (Bonferroni). The risk is split equally among
+    the first rules, as many as the stratum has enough good examples for. A rule's cutoffs are tested from the most
+    lenient on by the exact binomial tail, until one fails; such a fixed sequence needs no further correction. Of
+    those that pass, the one with the fewest mistakes on the examples is taken, and the most lenient of equals. A rule
+    has no row where none passes or none does more good than harm.
+
+    A null stratum is a stratum like any other. Null labels and texts that fail the base rules are ignored, as are all
+    other columns. A repeated row counts again, and no examples give no cutoffs.
     """
     if not (0 < risk < 1 and 0.5 < confidence < 1):
         raise ValueError(f"The risk must lie in (0, 1) and the confidence in (0.5, 1), not {risk} and {confidence}.")
@@ -98,13 +100,17 @@ def calibrate(
         .groupBy("stratum", "rule", "step")
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     )
-    tests = max(histogram.select("stratum").distinct().count(), 1) * len(rules)
+    level = (1 - confidence) / (max(histogram.select("stratum").distinct().count(), 1) * len(rules))
 
     # A window sees one row per step of the grid at most, however many examples the stratum has.
     harsher = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
     candidates = histogram.withColumns({f"{kind}_rejected": F.sum(kind).over(harsher) for kind in ("good", "bad")})
     sizes = histogram.groupBy("stratum", "rule").agg(F.sum("good").alias("n_good"))
-    limits = sizes.withColumn("allowed", allowed_failures(F.col("n_good"), risk / len(rules), (1 - confidence) / tests))
+    # Even examples without a single failure can refute no lower rate than this.
+    least_rate = 1 - F.pow(level, 1 / F.greatest("n_good", F.lit(1)))
+    rule_count = F.least(F.greatest(F.floor(risk / least_rate), F.lit(1)), F.lit(len(rules)))
+    limits = sizes.where(F.array_position(F.lit(list(rules)), F.col("rule")) <= rule_count)
+    limits = limits.withColumn("allowed", allowed_failures(F.col("n_good"), risk / rule_count, level))
     gain = F.col("bad_rejected") - F.col("good_rejected")
     passing = candidates.join(limits, ["stratum", "rule"]).where("good_rejected <= allowed").where(gain > 0)
     return first_per_group(passing, ["stratum", "rule"], [gain.desc(), F.desc("step")]).select(
@@ -124,7 +130,8 @@ def judge(
 
     A text fails the base rules with under 20 words or with over 30 % of them repeated, so null and empty texts do.
     A score equal to its cutoff passes. In a stratum without cutoffs, only the base rules apply. Each row is judged
-    by itself, where it lies.
+    by itself, where it lies, however long it is and whether or not it repeats. An empty table stays empty, and an
+    input column with a result's name is replaced.
     """
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     per_stratum = cutoffs.groupBy(_null_safe("stratum").alias("stratum")).agg(by_rule)
@@ -139,7 +146,7 @@ def judge(
     return unpack(judged, *MEASURES, "base_failed", "failed_rules", "kept")
 
 
-def allowed_failures(trials: Column, rate: float, level: float) -> Column:
+def allowed_failures(trials: Column, rate: Column, level: float) -> Column:
     """The most failures in `trials` that still refute a failure rate above `rate` at this level; -1 if none do.
 
     It is the largest k with P(Binomial(trials, rate) <= k) <= level, which is where the Clopper-Pearson upper bound
@@ -154,7 +161,7 @@ def allowed_failures(trials: Column, rate: float, level: float) -> Column:
         next_sum = next_term + F.log1p(F.exp(so_far["log_sum"] - next_term))
         return tail(next_term, next_sum, F.when(so_far["log_sum"] <= math.log(level), k).otherwise(so_far["allowed"]))
 
-    no_failure = trials * math.log1p(-rate)
+    no_failure = trials * F.log1p(-rate)
     up_to_mean = F.sequence(F.lit(0), F.floor(trials * rate))
     return F.aggregate(up_to_mean, tail(no_failure, no_failure, F.lit(-1)), add_term)["allowed"]
 

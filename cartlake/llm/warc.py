@@ -106,7 +106,8 @@ def audit(forest: MerkleForest, trusted: str, replica: str) -> DataFrame:
 
     A trusted record is 'moved' if the replica has its bytes at another offset, 'altered' if it has other bytes under
     its id or at its offset, and else 'missing'. A record of the replica that answers to none is 'unexpected', and only
-    then are offset and length the replica's. So a lost archive is all 'missing'. Equal archives give no row.
+    then are offset and length the replica's. So a lost archive is all 'missing'. Equal archives give no row,
+    nor do empty replicas. Where several records tie in their bytes or their id, they are paired in order of offset.
     """
     suspects = _children(forest.records, mismatching_leaves(forest, [trusted, replica]))
     suspects = suspects.where(F.col("replica").isin(trusted, replica))

@@ -57,7 +57,7 @@ def test_the_binomial_bound_is_exact(spark, rate, level):
         return sum(tail <= Fraction(level) for tail in accumulate(terms)) - 1
 
     p, trials = Fraction(rate), [0, 1, 8, 9, 50, 596, 597, 1000, 2500]
-    allowed = quality.allowed_failures(F.col("n"), float(rate), float(level))
+    allowed = quality.allowed_failures(F.col("n"), F.lit(float(rate)), float(level))
     found = table(spark, [(n,) for n in trials], "n long").select("n", allowed)
     assert dict(tuples(found)) == {n: plain(n) for n in trials}
 
@@ -85,6 +85,14 @@ def test_cutoffs_keep_the_risk_in_every_stratum_where_the_best_cutoff_would_not(
     assert all(0.01 < lost <= 0.05 for _, lost in tuples(fresh.groupBy("lang").agg(F.expr("avg(int(NOT kept))"))))
 
 
+def test_a_small_stratum_spends_its_risk_on_the_first_rules(spark):
+    dice, sizes = Random(12), {"small": 150, "large": 700}
+    examples = [(lang, 1, prose(dice, WORDS, 30)) for lang, size in sizes.items() for _ in range(size)]
+    examples += [(lang, 0, text) for lang in sizes for text in (with_symbols(dice, 9), prose(dice, WORDS, 30).upper())]
+    chosen = quality.calibrate(table(spark, examples, EXAMPLES)).select("stratum", "rule")
+    assert sorted(tuples(chosen)) == [("large", "capitals"), ("large", "symbols"), ("small", "symbols")]
+
+
 def test_a_score_at_its_cutoff_passes_and_other_columns_pass_through(spark, no_cutoffs):
     cutoffs = table(spark, [("x", "duplicate_lines", 0.25)], "stratum string, rule string, cutoff double")
     at_cutoff, over = (f"{' '.join(WORDS[:30])}\n{tail}" for tail in ("a\nb\nb", "b\nb"))
@@ -102,4 +110,4 @@ def test_the_sample_corpus_loses_junk_that_the_base_rules_miss(spark, sample_dir
         assert tuple(found[row["doc_id"]][name] for name in BASE) == plain_base(row["text"])
     passed = [row for row in read_rows(folder, "labels") if not found[row["doc_id"]]["base_failed"]]
     verdicts = Counter((row["quality"], found[row["doc_id"]]["kept"]) for row in passed)
-    assert verdicts[1, False] < 0.01 * verdicts[1, True] and verdicts[0, False] > verdicts[0, True]
+    assert verdicts[1, False] < 0.01 * verdicts[1, True] and verdicts[0, False] > 9 * verdicts[0, True]
