@@ -122,11 +122,10 @@ def bought_with_headphones(
     If no name holds the text, the whole category stands in; with `strict`, there are no rows instead.
     """
     shop = Shop(spark, data_dir)
-    shelf = shop.categories.selectExpr("category_id", "category_name AS shelf").where(F.col("shelf") == category)
+    targets = recommendations.targets_in(shop.products, shop.categories, category, name_contains, strict)
     lines = graph.ordered_lines(shop.orders, shop.order_items)
-    counts = recommendations.count_bought_with(lines, shop.users, shop.products, shelf, name_contains, strict)
-    named = recommendations.with_names(counts.select("product_id", "co_purchase_count"), shop.products)
-    return top(named, [F.desc("co_purchase_count"), "product_id"], k)
+    counts = recommendations.bought_with_targets(lines, shop.users, targets)
+    return top(recommendations.with_names(counts, shop.products), [F.desc("co_purchase_count"), "product_id"], k)
 
 
 def customer_recency(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -56,6 +56,27 @@ def count_bought_with(
     )
 
 
+def targets_in(
+    products: DataFrame, categories: DataFrame, category: str, name_contains: str, strict: bool
+) -> DataFrame:
+    """The ids of the category's products with the text in their name or, without any and unless `strict`, of all."""
+    shelved = products.join(categories.where(F.col("category_name") == category), "category_id", "left_semi")
+    named = shelved.where(F.col("product_name").contains(name_contains))
+    return (named if strict or not named.isEmpty() else shelved).select("product_id")
+
+
+def bought_with_targets(lines: DataFrame, users: DataFrame, targets: DataFrame) -> DataFrame:
+    """`count_bought_with` for one set of `targets(product_id)`: product_id, co_purchase_count.
+
+    The targets' buyers are found first, so nobody else's purchases are deduplicated or counted.
+    """
+    flagged = lines.join(targets.withColumn("is_target", F.lit(1)), "product_id", "left")
+    buyers = lines.join(targets, "product_id").join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id")
+    reach = buyers.agg(F.count_distinct("product_id").alias("targets"))
+    paths = join_summary(flagged, reach, ["user_id"]).distinct().groupBy("product_id")
+    return paths.agg(F.expr("sum(targets) - count(is_target) AS co_purchase_count")).where("co_purchase_count > 0")
+
+
 def with_names(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the current `product_name` right after `product_id`."""
     columns = rows.columns
