@@ -4,22 +4,24 @@ A word is a match of the split pattern, such as ' the' or '!!'. Encoding takes t
 
 1. Each task cuts its texts into words and gives each distinct word of a block of texts a slot. A text becomes the
    slots of its words, by position. These lists are written once and never shuffled.
-2. The blocks' words are exploded and shuffled by spelling, and each distinct one is encoded. Even the most common
-   word is just one row per block.
+2. The blocks' words are exploded and shuffled by a hash of their spelling, in one parcel per block and hash range,
+   and each distinct word is encoded where they meet. Even the most common word travels only once per block.
 3. The ids are joined back to their block, where the texts are reassembled position by position.
 """
 
 import base64
 import heapq
+import math
 import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,12 +30,17 @@ from cartlake.functions.values import constant
 from cartlake.llm.batches import offsets, pieces
 from cartlake.llm.columns import text_or_empty, unpack
 from cartlake.plans.lineage import materialize_bucketed
+from cartlake.session import shuffle_partitions
 
 # The published split pattern that goes with the 50,000-token vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 BLOCK_BYTES = 32 << 20
 
+# A task remembers the distinct words of one hash range at a time.
+_MIN_RANGES = 256
+# No UTF-8 text holds this byte.
+_WORD_BREAK = b"\xff"
 _NOT_HEX = "??"
 
 
@@ -70,14 +77,22 @@ def encode(
     texts = docs.select(row.alias("row"), text_or_empty(text_col).alias("text"))
     split = partial(_split_into_blocks, pattern=vocabulary.pattern, block_bytes=block_bytes)
     layout = _after_row(texts, "block long, slots array<int>, first_slot int, new_words array<string>")
-    blocks = materialize_bucketed(texts.mapInArrow(split, layout), "block")
+    # Slots are a dictionary code already, and Parquet's own would only keep them from compressing.
+    blocks = materialize_bucketed(texts.mapInArrow(split, layout), "block", {"parquet.enable.dictionary": "false"})
+
+    tasks = shuffle_partitions(docs.sparkSession)
+
+    def range_of(word: Column) -> Column:
+        return F.pmod(F.hash(word), tasks * math.ceil(_MIN_RANGES / tasks))
 
     exploded = blocks.select("block", "first_slot", F.posexplode("new_words").alias("place", "word"))
-    by_word = exploded.selectExpr("block", "first_slot + place AS slot", "word").repartition("word")
-    encode_runs = partial(_encode_runs, ranks=docs.sparkSession.sparkContext.broadcast(vocabulary.ranks))
-    encoded = by_word.sortWithinPartitions("word").mapInArrow(encode_runs, "block long, slot int, ids array<int>")
+    by_slot = F.sort_array(F.collect_list(F.struct(F.expr("first_slot + place"), "word")))["word"]
+    parcel = F.call_function("array_join", by_slot, F.lit(_WORD_BREAK).cast("string")).cast("binary")
+    parcels = exploded.groupBy("block", range_of(F.col("word")).alias("range")).agg(parcel.alias("words"))
+    encoded = _encode_parcels(parcels.repartitionById(tasks, "range"), vocabulary)
 
-    joined = blocks.select("block", "row", "slots").groupBy("block").cogroup(encoded.groupBy("block"))
+    layouts = blocks.withColumn("new_ranges", F.transform("new_words", range_of)).drop("new_words")
+    joined = layouts.groupBy("block").cogroup(encoded.groupBy("block"))
     return unpack(joined.applyInArrow(_reassemble, _after_row(blocks, "token_ids array<int>")), "token_ids")
 
 
@@ -163,29 +178,43 @@ def _split_into_blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_by
             done, filled = done + len(texts), filled + texts.nbytes + rows.nbytes
 
 
-def _encode_runs(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Give ids to rows that are sorted by word, encoding each word once even if its rows span batches."""
-    table, last_word, last_ids = ranks.value, None, None
-    for batch in batches:
-        runs = batch["word"].dictionary_encode()
-        distinct = runs.dictionary.cast(pa.binary()).to_pylist()
-        ids = [last_ids if word == last_word else merge_bytes(word, table) for word in distinct]
-        last_word, last_ids = distinct[-1], ids[-1]
-        yield batch.drop_columns("word").append_column("ids", pa.array(ids, pa.list_(pa.int32())).take(runs.indices))
+def _encode_parcels(parcels: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Answer each (block, range, words) with all its words' `ids` in a row, and the `lengths` that divide them."""
+    ranks = parcels.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
+    def encode_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_once = cache(partial(merge_bytes, ranks=ranks.value))
+        for batch in batches:
+            listed = [words.split(_WORD_BREAK) for words in batch["words"].to_pylist()]
+            ids = pa.array([encode_once(word) for words in listed for word in words], pa.list_(pa.int32()))
+            starts = offsets([len(words) for words in listed])
+            answers = pa.ListArray.from_arrays(starts, ids.value_lengths()), _concatenate(ids, starts)
+            yield pa.record_batch([batch["block"], batch["range"], *answers], ["block", "range", "lengths", "ids"])
 
-def _reassemble(texts: pa.Table, encoded_words: pa.Table) -> pa.Table:
-    """Put the ids of a block's words in the positions where its texts have them."""
-    ids_by_slot = encoded_words.sort_by("slot")["ids"].combine_chunks()
+    layout = "block long, range int, lengths array<int>, ids array<int>"
+    return parcels.groupBy("range").applyInArrow(encode_range, layout)
 
-    def ids_of(slots: pa.ListArray) -> pa.ListArray:
-        by_position = ids_by_slot.take(slots.flatten())
-        text_starts = by_position.offsets.take(offsets(slots.value_lengths().to_numpy()))
-        return pa.ListArray.from_arrays(text_starts, by_position.values)
 
-    token_ids = [ids_of(piece) for chunk in texts["slots"].chunks for piece in pieces(chunk)]
+def _reassemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Put the ids of a block's words in the positions where its texts have them."""
+    ranges_by_slot = pc.list_flatten(texts["new_ranges"].take(pc.sort_indices(texts["first_slot"])))
+    answers = answers.sort_by("range")
+    lengths, ids = (pc.list_flatten(answers[name]).to_numpy() for name in ("lengths", "ids"))
+    # The answers list the words by range, and by slot within a range.
+    places = pc.rank(ranges_by_slot, tiebreaker="first").to_numpy() - 1
+    ids_by_slot = pa.ListArray.from_arrays(offsets(lengths), ids).take(places)
+    token_ids = [
+        _concatenate(ids_by_slot.take(slots.flatten()), offsets(slots.value_lengths().to_numpy()))
+        for chunk in texts["slots"].chunks
+        for slots in pieces(chunk)
+    ]
     return pa.table({"row": texts["row"], "token_ids": pa.chunked_array(token_ids)})
 
 
+def _concatenate(lists: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
+    """Merge the lists from each start to the next into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(starts), lists.values)
+
+
 def _after_row(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["row"], *StructType.fromDDL(columns)]).toNullable()
