@@ -16,6 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Without its native library, Hadoop starts a process for every file that it creates, checksum files included.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # Any join that has lost its condition fails the test that runs it.
         "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),

@@ -44,9 +44,10 @@ def test_job_returns_what_its_sql_states(request, results, shop, name):
     result, folder = results[shop, name].result(), request.getfixturevalue(shop)
     if defining_sql(name):
         assert_as_defined(result, name, folder)
+    elif name == "setup_then_reports":
+        assert tuples(result) == [(*row, 0) for row in sorted(tuples(query(folder, defining_sql("run_all_reports"))))]
     else:
-        figures = result.select([column for column in result.column_names if column != "report_no"])
-        assert all(value == 0 for row in tuples(figures) for value in row if not isinstance(value, str))
+        assert all(value == 0 for row in tuples(result) for value in row if not isinstance(value, str))
     if name in SORTED_JOBS:
         assert tuples(result) == tuples(query(folder, defining_sql(name)))
     assert len(result) > 0 or shop == "empty_dir"
