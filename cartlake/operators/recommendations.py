@@ -70,11 +70,13 @@ def bought_with_targets(lines: DataFrame, users: DataFrame, targets: DataFrame)
 
     The targets' buyers are found first, so nobody else's purchases are deduplicated or counted.
     """
-    flagged = lines.join(targets.withColumn("is_target", F.lit(1)), "product_id", "left")
     buyers = lines.join(targets, "product_id").join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id")
-    reach = buyers.agg(F.count_distinct("product_id").alias("targets"))
-    paths = join_summary(flagged, reach, ["user_id"]).distinct().groupBy("product_id")
-    return paths.agg(F.expr("sum(targets) - count(is_target) AS co_purchase_count")).where("co_purchase_count > 0")
+    purchases = join_summary(lines, buyers.agg(F.count_distinct("product_id").alias("targets")), ["user_id"]).distinct()
+    paths = purchases.groupBy("product_id").agg(F.sum("targets").alias("paths"), F.count("*").alias("buyers"))
+    # A target has been counted once per buyer as its own partner.
+    flagged = paths.join(targets.selectExpr("product_id", "true AS is_target"), "product_id", "left")
+    counts = flagged.selectExpr("product_id", "paths - IF(is_target, buyers, 0) AS co_purchase_count")
+    return counts.where("co_purchase_count > 0")
 
 
 def with_names(rows: DataFrame, products: DataFrame) -> DataFrame:
