@@ -1,5 +1,6 @@
 """Small shops whose answers were worked out by hand, with rows on the edges of each rule."""
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -175,6 +176,53 @@ ANSWERS = {
     ),
     "catalog_attribute_drift": ("attribute_name value_type", ("watts", "number"), ("material", "string")),
     "co_purchase_edges": ("*", (1, 99, 1), (99, 1, 1)),
+    "category_products": ("product_id product_name", (3, "Coat")),
+    "catalog_variant_search": ("product_id", (3,)),
+    "catalog_match_counts": ("*", ("Home", 1, 0, 0, 0), ("home", 1, 0, 0, 0), ("fashion", 1, 0, 1, 1)),
+    "build_catalog_documents": ("product_id sku", (1, None), (2, None), (3, "FA-3-L-Blu"), (3, "FA-3-M-blu")),
+    "category_tree_rollup": ("*", (1, 1, 0, 3, 8, 20), (2, 1, 1, 1, -1, 0)),
+    "build_purchase_graph": (
+        "label source_key target_key",
+        *((label, key, "") for label in ("User", "Product") for key in "1234"),
+        *(("Category", name, "") for name in ("home", "fashion")),
+        *(("BELONGS_TO", *ends) for ends in (("1", "home"), ("2", "home"), ("3", "fashion"))),
+        *(("PURCHASED", *ends) for ends in ("11", "13", "21", "22")),
+    ),
+    "graph_event_edges": (
+        "event_id edge_type",
+        *((event_id, "VIEWED") for event_id in (1, 3, 6)),
+        *((event_id, "ADDED_TO_CART") for event_id in (2, 4, 5)),
+    ),
+    "graph_order_edges": (
+        "edge_type edge_id",
+        *(("PLACED", order_id) for order_id in (1, 2, 3, 4)),
+        *((edge_type, line) for edge_type in ("CONTAINS", "PURCHASED") for line in (1, 3, 4, 5)),
+    ),
+    "buyers_also_bought": ("bought_product_id place product_id", (1, 1, 2), (1, 2, 3), (2, 1, 1), (3, 1, 1)),
+    "daily_page_views": ("*", (date(2026, 1, 24), 1, 1), (date(2026, 2, 1), 1, 1), (date(2026, 2, 2), 3, 1)),
+    "enrich_events": (
+        "event_id device_type page_url",
+        (1, "tablet", "/products/home/1"),
+        (3, "tablet", "/products/fashion/3"),
+        *((event_id, None, "/products/home/1") for event_id in (6, 7)),
+        *((event_id, None, None) for event_id in (2, 4, 5)),
+        *((event_id, "tablet", None) for event_id in (8, 9, 10, 11)),
+    ),
+    "expire_events": ("event_month expired_rows kept_rows", ("2026-01", 0, 2), ("2026-02", 0, 9), ("none", 0, 1)),
+    "reprice_orders": ("order_id total_amount", (1, D("32.99")), (2, D("111.39")), (3, None), (4, None)),
+    "stream_view_flush": (
+        "window_start product_id view_count",
+        (at("2026-01-24T23:55"), 1, 1),
+        (at("2026-02-01"), 1, 1),
+        (at("2026-02-02"), 3, 1),
+    ),
+    "stream_user_sessions": (
+        "user_id session_start event_count",
+        (1, at("2026-02-01"), 4),
+        (1, at("2026-02-05T06:00"), 4),
+        (2, at("2026-01-01"), 1),
+        (2, at("2026-01-24T23:59:58"), 1),
+    ),
     "check_foreign_keys": (
         "*",
         ("cart_items", "product_id", "99", 1),
