@@ -69,7 +69,8 @@ def encode(
     """Replace the text column by `token_ids`, those of the whole text. There are no special tokens.
 
     Every row stays a row of its own, repeated or not, and the other columns travel with it. A null or empty text
-    has no ids. A task holds one block at a time, of about `block_bytes` or else of a single longer text.
+    has no ids. A task holds one block at a time, of about `block_bytes` or else of a single longer text. An empty
+    table stays empty, and an input column `token_ids` is replaced.
     """
     others = [docs[place] for place, name in enumerate(docs.columns) if name != text_col]
     # Parquet cannot store an empty struct, so the row starts with a stand-in for its result.

@@ -26,6 +26,7 @@ _CODE_POINTS = 0x110000
 _BITS = 21
 _SHIFTS = np.array([2 * _BITS, _BITS, 0])
 _CHARS_PER_SORT = 1 << 18
+_SALTS = 256
 
 
 def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", size: int = 2000) -> DataFrame:
@@ -38,7 +39,10 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     examples = docs.select(F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col).alias("text"))
     counts = examples.dropna().mapInArrow(_count_by_language, "lang string, gram string, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    ranked = top_per_group(totals, ["lang"], [F.desc("count"), "gram"], size)
+    # A large script has very many n-grams, so no task ranks all of a language's.
+    salted, most_frequent = totals.withColumn("salt", F.pmod(F.hash("gram"), _SALTS)), [F.desc("count"), "gram"]
+    finalists = top_per_group(salted, ["lang", "salt"], most_frequent, size)
+    ranked = top_per_group(finalists, ["lang"], most_frequent, size)
     return ranked.select("lang", "gram", (F.col("place") - 1).alias("rank"))
 
 

@@ -70,5 +70,6 @@ def test_the_digests_of_the_sample_corpus(spark, sample_dir, plain_encode):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    expected = Counter((row["doc_id"], *digests(row["text"])) for row in read_rows(sample_dir, "documents"))
-    assert bag(queries.encode_and_decode(spark, sample_dir)) == expected
+    folder = sample_dir.with_name("sf0.1")
+    expected = Counter((row["doc_id"], *digests(row["text"])) for row in read_rows(folder, "documents"))
+    assert bag(queries.encode_and_decode(spark, folder)) == expected
