@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.plans.lineage import materialize_counting
-from cartlake.plans.shapes import broadcast_if_few
+from cartlake.llm.joins import join_chosen
 from cartlake.session import prefer
 
 # Spark's default batch holds 64 MB, and both the JVM and each Python worker keep several copies of it.
@@ -26,9 +25,6 @@ def is_held_out(id_col: str = "doc_id") -> Column:
 
 
 def with_label(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc_id") -> DataFrame:
-    """The documents that have this label, with it. Null ids and labels are left out, and of several the highest counts.
-
-    Labels are usually few. They are counted and then broadcast, so that the texts need no shuffle.
-    """
+    """The documents that have this label, with it. Null ids and labels are left out, and the highest label counts."""
     given = labels.select(id_col, label).dropna().groupBy(id_col).agg(F.max(label).alias(label))
-    return docs.drop(label).join(broadcast_if_few(*materialize_counting(given)), id_col)
+    return join_chosen(docs.drop(label), given, id_col)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import pieces
 from cartlake.llm.columns import pack, text_or_empty, unpack
+from cartlake.llm.joins import join_chosen
 from cartlake.llm.minhash import ROUNDING, probability_jaccard, shingle, sign, spanning_links
 from cartlake.plans.lineage import keeping_only_result, materialize, materialize_counting
 from cartlake.plans.ranking import first_per_group
@@ -157,8 +158,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _suspects(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The nodes that share a bucket: node, text, company (the sum of their buckets' sizes)."""
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    wanted = broadcast_if_few(*materialize_counting(nodes.select("node", "document").join(company, "node")))
-    return materialize(texts.join(wanted, "document").select("node", "text", "company").dropDuplicates(["node"]))
+    found = join_chosen(texts, nodes.select("node", "document").join(company, "node"), "document")
+    return materialize(found.select("node", "text", "company").dropDuplicates(["node"]))
 
 
 def _links(members: DataFrame, suspects: DataFrame, matching: Matching) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cartlake.llm import mixing
+from cartlake.plans import shapes
 from cartlake.plans.lineage import materialize
 from tests.llm.texts import by_id, prose, table, vocabulary
 from tests.support.tables import bag, dicts
@@ -38,7 +40,7 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: F.lit("mine") for name in CLASHING})
 
 
-def test_each_stage_drops_what_it_should_and_a_run_agrees(spark, corpus):
+def test_each_stage_drops_what_it_should_and_a_run_without_broadcasts_agrees(spark, corpus, set_conf, monkeypatch):
     docs, kept = with_clashing_columns(spark.read.parquet(str(corpus / "documents.parquet"))), []
     originals = by_id(docs)
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -49,6 +51,9 @@ def test_each_stage_drops_what_it_should_and_a_run_agrees(spark, corpus):
     sources = Counter(row["source"] for row in kept[3].values())
     assert sources == pytest.approx({"a": 200, "b": 100, "c": 100}, abs=35)
 
+    monkeypatch.setattr(shapes, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", -1)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     encoded = by_id(corpus_pipeline.run(spark, str(corpus)))
     assert encoded.keys() == kept[3].keys()
     for key, row in encoded.items():
