@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from inspect import signature
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,11 +43,12 @@ def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., Dat
     """Decorate a function of a DataFrame or a session: materialize its result, and discard what led to it."""
 
     @wraps(operator)
-    def run(source: DataFrame | SparkSession, *arguments, **options) -> DataFrame:
+    def run(*arguments, **options) -> DataFrame:
+        source = signature(operator).bind(*arguments, **options).args[0]
         spark = source.sparkSession if isinstance(source, DataFrame) else source
         folder = _new_folder(spark)
         with scratch_space(spark):
-            result = operator(source, *arguments, **options)
+            result = operator(*arguments, **options)
             result.write.parquet(folder)
         return result.sparkSession.read.schema(result.schema).parquet(folder)
 

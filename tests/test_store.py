@@ -94,7 +94,7 @@ def test_a_store_frees_only_what_it_wrote_itself_and_has_replaced(spark, tmp_pat
 def test_a_job_leaves_no_scratch_but_its_result(spark, sample_dir, output_dir, job, tables):
     scratch = Path(shared_folder(spark))
     before = set(scratch.glob("*"))
-    result = job(spark, sample_dir, **({} if tables else {"output_dir": output_dir}))
+    result = job(spark=spark, data_dir=sample_dir, **({} if tables else {"output_dir": output_dir}))
     assert result.count() > 0 and len(set(scratch.glob("*")) - before) == tables
 
 
