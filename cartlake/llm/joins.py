@@ -1,8 +1,8 @@
-"""Picking some documents out of a corpus without moving all the others."""
+"""Picking or dropping some documents of a corpus without moving all the others."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.plans import shapes
@@ -10,6 +10,8 @@ from cartlake.plans.lineage import materialize_counting
 
 # A Bloom filter of so many 64-bit words. It lets 1 in 10 other rows through at about 12 million keys.
 _FILTER_WORDS = 1 << 20
+# With more keys than this to a word, the filter would let over half of all rows through.
+_KEYS_PER_WORD = 32
 # Where, in the hash of a key, the numbers of its three bits start. The low bits choose the word.
 _BIT_SHIFTS = (40, 48, 56)
 
@@ -18,16 +20,35 @@ def join_chosen(docs: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """An inner join of documents to narrow rows that name some of them.
 
     The narrow rows are counted, and broadcast if they are few. Otherwise a Bloom filter of fixed size is, so that
-    little more than the matching texts is shuffled. The result is the same.
+    little more than the matching texts is shuffled, unless they would fill it. The result is always the same.
     """
     chosen, count = materialize_counting(chosen)
     if count <= shapes.BROADCAST_ROWS:
         return docs.join(F.broadcast(chosen), key)
+    if count > _FILTER_WORDS * _KEYS_PER_WORD:
+        return docs.join(chosen, key)
+    return docs.join(*_bloom_filter(chosen, key), "left_semi").join(chosen, key)
+
+
+def drop_chosen(docs: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The documents that no narrow row names, found as in `join_chosen`. Both sides may be read twice.
+
+    A document that the Bloom filter rules out stays in its task.
+    """
+    count = chosen.count()
+    if not shapes.BROADCAST_ROWS < count <= _FILTER_WORDS * _KEYS_PER_WORD:
+        return docs.join(shapes.broadcast_if_few(chosen, count), key, "left_anti")
+    bloom, may_match = _bloom_filter(chosen, key)
+    cleared = docs.join(bloom, may_match, "left_semi").join(chosen, key, "left_anti")
+    return cleared.unionByName(docs.join(bloom, may_match, "left_anti"))
+
+
+def _bloom_filter(chosen: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The filter's non-empty words, marked for a broadcast, and the join condition under which a key may be in it."""
     hashed = F.xxhash64(F.col(key).cast("string"))
     numbers = (F.pmod(F.shiftright(hashed, shift), 64).cast("int") for shift in _BIT_SHIFTS)
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), number) for number in numbers)
     mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
     word = F.pmod(hashed, _FILTER_WORDS)
     bloom = chosen.groupBy(word).agg(F.bit_or(mask)).toDF(f"{key}_word", f"{key}_bits")
-    may_match = (bloom[0] == word) & (bloom[1].bitwiseAND(mask) == mask)
-    return docs.join(F.broadcast(bloom), may_match, "left_semi").join(chosen, key)
+    return F.broadcast(bloom), (bloom[0] == word) & (bloom[1].bitwiseAND(mask) == mask)

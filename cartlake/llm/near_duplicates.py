@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import pieces
 from cartlake.llm.columns import pack, text_or_empty, unpack
-from cartlake.llm.joins import join_chosen
+from cartlake.llm.joins import drop_chosen, join_chosen
 from cartlake.llm.minhash import ROUNDING, probability_jaccard, shingle, sign, spanning_links
 from cartlake.plans.lineage import keeping_only_result, materialize, materialize_counting
 from cartlake.plans.ranking import first_per_group
@@ -125,16 +125,12 @@ def drop_near_duplicates(
     classes = find_classes(docs, matching, id_col, text_col)
     rows = pack(docs, document=_document(id_col, text_col))
 
-    def documents(condition: str) -> tuple[DataFrame, int]:
-        chosen = classes.where(condition).select(_identity(F.col("doc_id"), F.col("text_digest")).alias("document"))
-        count = chosen.count()
-        return broadcast_if_few(chosen, count), count
+    def documents(condition: str) -> DataFrame:
+        return classes.where(condition).select(_identity(F.col("doc_id"), F.col("text_digest")).alias("document"))
 
-    surplus, _ = documents("NOT kept OR n_rows > 1")
-    repeated, repeated_count = documents("kept AND n_rows > 1")
-    kept = rows.join(surplus, "document", "left_anti")
-    if repeated_count:
-        repeats = rows.join(repeated, "document", "left_semi")
+    kept = drop_chosen(rows, documents("NOT kept OR n_rows > 1"), "document")
+    if not (repeated := documents("kept AND n_rows > 1")).isEmpty():
+        repeats = join_chosen(rows, repeated, "document")
         kept = kept.union(first_per_group(repeats, ["document"], [F.to_json("row")]))
     return unpack(kept)
 

@@ -1,4 +1,4 @@
-"""The join that picks documents, on both of its paths."""
+"""The joins that pick and drop documents, on each of their paths."""
 
 import pytest
 
@@ -8,11 +8,23 @@ from tests.support.tables import bag
 
 
 @pytest.mark.parametrize(
-    ("broadcast_rows", "filter_words"), [(1000, 1), (0, 1 << 20), (0, 4)], ids=["broadcast", "filter", "full filter"]
+    ("broadcast_rows", "filter_words"),
+    [(1000, 1), (0, 1 << 20), (0, 20), (0, 4)],
+    ids=["broadcast", "filter", "crowded filter", "too many for a filter"],
 )
 def test_the_rows_are_those_of_a_plain_join(spark, monkeypatch, broadcast_rows, filter_words):
     monkeypatch.setattr(shapes, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
-    docs = spark.range(9000).selectExpr("nullif(id % 3000, 7) AS doc_id", "id AS doc_id_bits")
+    docs = spark.range(9000).selectExpr("id AS doc_id_bits", "nullif(id % 3000, 7) AS doc_id")
     chosen = spark.range(0, 4000, 7).selectExpr("int(nullif(id, 14)) AS doc_id", "id AS label")
     assert bag(joins.join_chosen(docs, chosen, "doc_id")) == bag(docs.join(chosen, "doc_id"))
+    assert bag(joins.drop_chosen(docs, chosen, "doc_id")) == bag(docs.join(chosen, "doc_id", "left_anti"))
+
+
+def test_the_filter_keeps_most_other_documents_out_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 250)
+    docs = spark.range(50_000).selectExpr("struct(nullif(id, 3) AS id, unhex(md5(string(id))) AS digest) AS document")
+    chosen = docs.where("document.id IS NULL OR document.id < 1000")
+    assert 1000 <= docs.join(*joins._bloom_filter(chosen, "document"), "left_semi").count() < 2000
+    assert joins.drop_chosen(docs, chosen, "document").count() == 49_000
