@@ -9,18 +9,19 @@ import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import WORD, pack, text_or_empty, unpack, words
-from cartlake.plans.lineage import keeping_only_result, materialize_counting
-from cartlake.plans.shapes import BROADCAST_ROWS, broadcast_if_few, union_all
+from cartlake.plans.lineage import keeping_only_result, materialize, materialize_counting
+from cartlake.plans.shapes import broadcast_if_few, join_summary, union_all
 
 log = logging.getLogger(__name__)
 
 _SWEEPS_PER_PASS = 5
+# Up to so many cells, one task sweeps them faster than the cluster starts a job.
+_CELLS_PER_TASK = 100_000
 # Where a target is out of reach, weights would grow until they overflow.
 _MAX_WEIGHT = 1e12
 
@@ -85,28 +86,25 @@ def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> Dat
     dimensions = list(mixture.targets)
     sums = docs.groupBy(_cell(dimensions).alias("cell")).agg(F.sum(_tokens(tokens_col)).alias("tokens"))
     cells, cell_count = materialize_counting(sums.where("tokens > 0"))
-
-    def gathered(rows: DataFrame) -> DataFrame:
-        # In one partition, the windows need no shuffle between them. Many cells stay spread over the cluster.
-        return rows.coalesce(1) if cell_count <= BROADCAST_ROWS else rows
+    with_total = _total_by_window if cell_count <= _CELLS_PER_TASK else _total_by_join
+    wanted = {name: _goal(_totals(cells, name, F.col("tokens")), mixture, name) for name in dimensions}
+    for name, goal in wanted.items():
+        cells = with_total(cells, name, F.col("tokens")).withColumn(f"goal_{name}", goal)
+    all_goals = F.struct(*(F.col(f"goal_{name}").alias(name) for name in dimensions))
+    cells = cells.select("cell", "tokens", all_goals.alias("goals"), F.lit(float(mixture.token_share)).alias("weight"))
 
     probability = F.least("weight", F.lit(float(mixture.max_epochs)))
-
-    def drawn(dimension: str) -> Column:
-        return F.sum(F.col("tokens") * probability).over(_same_value(dimension))
-
-    cells, goals = gathered(cells), F.col("goals")
-    wanted = F.struct(*(_goal(cells, mixture, name).alias(name) for name in dimensions))
-    cells = cells.withColumns({"goals": wanted, "weight": F.lit(float(mixture.token_share))})
+    drawn, goals = F.col("tokens") * probability, F.col("goals")
     for sweep in range(1, mixture.max_sweeps + 1):
-        for dimension in dimensions:
-            factor = F.coalesce(F.try_divide(goals[dimension], drawn(dimension)), F.lit(0.0))
-            cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
+        for name in dimensions:
+            scaled = F.col("weight") * F.coalesce(F.try_divide(goals[name], "total"), F.lit(0.0))
+            cells = with_total(cells, name, drawn).withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT)))
         if sweep % _SWEEPS_PER_PASS == 0 or sweep == mixture.max_sweeps:
-            misses = (F.abs(drawn(name) - goals[name]) > mixture.tolerance * goals[name] for name in dimensions)
-            cells = cells.withColumn("is_off", reduce(lambda either, miss: either | miss, misses))
+            cells = cells.withColumn("is_off", F.lit(False))
+            for name in dimensions:
+                misses = F.abs(F.col("total") - goals[name]) > mixture.tolerance * goals[name]
+                cells = with_total(cells, name, drawn).withColumn("is_off", F.col("is_off") | misses)
             cells, off_count = materialize_counting(cells, F.col("is_off"))
-            cells = gathered(cells)
             if not off_count:
                 break
     else:
@@ -147,33 +145,49 @@ def repeat_drawn(drawn: DataFrame) -> DataFrame:
     return unpack(pack(drawn, copy=F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
-def _goal(cells: DataFrame, mixture: Mixture, dimension: str) -> Column:
-    """The tokens wanted of a cell's value. Whatever exceeds a value's limit is dealt out again, until nothing does."""
-    target, supply = mixture.targets[dimension], F.sum("tokens").over(_same_value(dimension))
+def _goal(values: DataFrame, mixture: Mixture, dimension: str) -> Column:
+    """The tokens wanted of a `value` that has a `total` of them. What exceeds its limit is dealt out to the others."""
+    target, supply = mixture.targets[dimension], F.col("total")
     if isinstance(target, Tempered):
         wish, limit = F.pow(supply, target.exponent), supply * (mixture.token_share + mixture.max_epochs) / 2
     else:
-        listed = (F.when(F.col("cell")[dimension].eqNullSafe(value), float(weight)) for value, weight in target.items())
+        listed = (F.when(F.col("value.name").eqNullSafe(value), float(weight)) for value, weight in target.items())
         wish, limit = F.coalesce(*listed, F.lit(0.0)), F.lit(math.inf)
-    values = cells.select(F.col("cell")[dimension], supply, wish, limit).toDF("value", "supply", "wish", "limit")
     scale, limited = 0.0, None
     while True:
-        is_limited = F.col("wish") * scale > F.col("limit")
-        rest = F.sum(F.col("supply") * mixture.token_share - F.when(is_limited, F.col("limit")).otherwise(0))
-        rescaled = F.try_divide(rest, F.sum(F.when(~is_limited, F.col("wish"))))
-        scale, now_limited = values.distinct().agg(F.greatest(rescaled, F.lit(scale)), F.count_if(is_limited)).first()
+        is_limited = wish * scale > limit
+        rest = F.sum(supply * mixture.token_share - F.when(is_limited, limit).otherwise(0))
+        rescaled = F.try_divide(rest, F.sum(F.when(~is_limited, wish)))
+        scale, now_limited = values.agg(F.greatest(rescaled, F.lit(scale)), F.count_if(is_limited)).first()
         if now_limited == limited:
             return F.least(wish * scale, limit)
         limited = now_limited
 
 
+def _totals(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
+    """Each `value` of the dimension, with the `total` of an amount over its cells."""
+    return cells.groupBy(_value(dimension).alias("value")).agg(F.sum(amount).alias("total"))
+
+
+def _total_by_window(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
+    """Give each of a few cells its `_totals`. In one partition, one such window follows another without a shuffle."""
+    value = _value(dimension)
+    return cells.coalesce(1).withColumns({"value": value, "total": F.sum(amount).over(Window.partitionBy(value))})
+
+
+def _total_by_join(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
+    """Give each of many cells its `_totals`. Tasks sum before the shuffle, so none gets all cells of a common value."""
+    cells = materialize(cells.drop("total").withColumn("value", _value(dimension)))
+    return join_summary(cells, broadcast_if_few(*materialize_counting(_totals(cells, dimension, amount))), ["value"])
+
+
 def _cell(dimensions: list[str]) -> Column:
     """As a struct, the values group and join even where they are null."""
     return F.struct(*dimensions)
 
 
-def _same_value(dimension: str) -> WindowSpec:
-    return Window.partitionBy(F.col("cell")[dimension])
+def _value(dimension: str) -> Column:
+    return F.struct(F.col("cell")[dimension].alias("name"))
 
 
 def _tokens(tokens_col: str) -> Column:

@@ -1,6 +1,7 @@
 """Raking against plain proportional fitting, and draws against their targets."""
 
 from collections import Counter
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import mixing, queries
 from cartlake.llm.mixing import Mixture, Tempered
+from cartlake.plans import shapes
 from tests.llm.texts import ODD_TEXTS, documents, table
 from tests.support.tables import bag, dicts, read_rows, tuples
 
@@ -32,6 +34,22 @@ def test_weights_are_those_of_plain_proportional_fitting(spark):
     assert all(row["expected_tokens"] == pytest.approx(row["goal_tokens"]) for row in dicts(mixing.marginals(cells)))
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few values", "many values"])
+def test_many_cells_get_the_same_weights_without_a_window(spark, monkeypatch, broadcast_rows):
+    def probabilities() -> dict:
+        return {(row["cell"]["source"], row["cell"]["lang"]): row["probability"] for row in dicts(rake())}
+
+    docs = spark.range(900).selectExpr(
+        "nullif(id % 200, 0) AS source", "IF(id % 7 < 5, NULL, 'de') AS lang", "id AS n_tokens"
+    )
+    rake = partial(mixing.rake, docs, Mixture({"source": Tempered(0.5), "lang": {None: 2, "de": 1}}, max_sweeps=2))
+    in_one_task = probabilities()
+    monkeypatch.setattr(shapes, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 100)
+    monkeypatch.delattr(mixing, "Window")
+    assert len(in_one_task) > 300 and probabilities() == pytest.approx(in_one_task)
+
+
 def test_a_draw_meets_the_targets_despite_a_hot_source_and_depends_only_on_the_seed(spark):
     docs = spark.range(90_000).selectExpr(
         "id AS doc_id",
