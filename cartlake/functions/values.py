@@ -1,7 +1,7 @@
 """Small expressions over plain values."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def constant(value: list | dict, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
+def is_one_of(name: str, ids: Sequence[int]) -> Column:
+    """True where the named column is among the ids. `isin` would call into the JVM for each of them."""
+    return F.expr(f"{name} IN ({', '.join(f'{number:d}' for number in ids)})") if ids else F.lit(False)
+
+
 def look_up(table: Mapping, key: Column) -> Column:
     """The value that a constant table holds for the key, or null."""
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)

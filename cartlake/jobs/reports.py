@@ -122,9 +122,9 @@ def bought_with_headphones(
     If no name holds the text, the whole category stands in; with `strict`, there are no rows instead.
     """
     shop = Shop(spark, data_dir)
-    targets = recommendations.targets_in(shop.products, shop.categories, category, name_contains, strict)
+    is_target = recommendations.is_target_in(shop.products, shop.categories, category, name_contains, strict)
     lines = graph.ordered_lines(shop.orders, shop.order_items)
-    counts = recommendations.bought_with_targets(lines, shop.users, targets)
+    counts = recommendations.bought_with_targets(lines, shop.users, is_target)
     return top(recommendations.with_names(counts, shop.products), [F.desc("co_purchase_count"), "product_id"], k)
 
 

@@ -2,16 +2,17 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.values import is_one_of
 from cartlake.operators.events import page_views
 from cartlake.operators.graph import baskets
 from cartlake.plans.affinity import strongest_targets
 from cartlake.plans.itemsets import frequent_itemsets
 from cartlake.plans.lineage import materialize
 from cartlake.plans.ranking import top
-from cartlake.plans.shapes import join_summary
+from cartlake.plans.shapes import few_keys, join_summary
 from cartlake.plans.similarity import similar_sets
 from cartlake.plans.traversal import connected_components
 
@@ -56,27 +57,30 @@ def count_bought_with(
     )
 
 
-def targets_in(
-    products: DataFrame, categories: DataFrame, category: str, name_contains: str, strict: bool
-) -> DataFrame:
-    """The ids of the category's products with the text in their name or, without any and unless `strict`, of all."""
+def is_target_in(products: DataFrame, categories: DataFrame, category: str, name_contains: str, strict: bool) -> Column:
+    """Whether `product_id` is in the category and has the text in its name. If none has, all count, unless `strict`.
+
+    A few targets are listed, so that the scan of the order lines can filter by them. More are joined.
+    """
     shelved = products.join(categories.where(F.col("category_name") == category), "category_id", "left_semi")
-    named = shelved.where(F.col("product_name").contains(name_contains))
-    return (named if strict or not named.isEmpty() else shelved).select("product_id")
+    targets = shelved.where(F.col("product_name").contains(name_contains))
+    ids = few_keys(targets, "product_id")
+    if ids == [] and not strict:
+        targets, ids = shelved, few_keys(shelved, "product_id")
+    return F.col("product_id").isin(targets.select("product_id")) if ids is None else is_one_of("product_id", ids)
 
 
-def bought_with_targets(lines: DataFrame, users: DataFrame, targets: DataFrame) -> DataFrame:
-    """`count_bought_with` for one set of `targets(product_id)`: product_id, co_purchase_count.
+def bought_with_targets(lines: DataFrame, users: DataFrame, is_target: Column) -> DataFrame:
+    """`count_bought_with` for one set of targets: product_id, co_purchase_count.
 
     The targets' buyers are found first, so nobody else's purchases are deduplicated or counted.
     """
-    buyers = lines.join(targets, "product_id").join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id")
+    buyers = lines.where(is_target).join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id")
     purchases = join_summary(lines, buyers.agg(F.count_distinct("product_id").alias("targets")), ["user_id"]).distinct()
     paths = purchases.groupBy("product_id").agg(F.sum("targets").alias("paths"), F.count("*").alias("buyers"))
     # A target has been counted once per buyer as its own partner.
-    flagged = paths.join(targets.selectExpr("product_id", "true AS is_target"), "product_id", "left")
-    counts = flagged.selectExpr("product_id", "paths - IF(is_target, buyers, 0) AS co_purchase_count")
-    return counts.where("co_purchase_count > 0")
+    count = F.col("paths") - F.when(is_target, F.col("buyers")).otherwise(0)
+    return paths.select("product_id", count.alias("co_purchase_count")).where("co_purchase_count > 0")
 
 
 def with_names(rows: DataFrame, products: DataFrame) -> DataFrame:

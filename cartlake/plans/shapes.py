@@ -35,10 +35,16 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def few_keys(rows: DataFrame, key: str) -> list | None:
+    """The rows' keys if they are few enough for a filter to list, and else None."""
+    keys = [row[key] for row in rows.select(key).take(_PUSHED_KEYS + 1)]
+    return keys if len(keys) <= _PUSHED_KEYS else None
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Prepare a join with `wanted`: if that has few keys, filter by them, so that a scan can skip the other rows."""
-    keys = [row[key] for row in wanted.select(key).take(_PUSHED_KEYS + 1)]
-    return rows.where(F.col(key).isin(keys)) if len(keys) <= _PUSHED_KEYS else rows
+    keys = few_keys(wanted, key)
+    return rows if keys is None else rows.where(F.col(key).isin(keys))
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

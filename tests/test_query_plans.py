@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import instant
 from cartlake.jobs import behaviour, quality, reports, upkeep
 from cartlake.jobs.report_run import REPORTS
+from cartlake.plans import shapes
 from cartlake.plans.shapes import join_summary
 from cartlake.sources import event_log
 from cartlake.sources.shop import Shop
@@ -28,8 +29,9 @@ def plan_of(capsys, set_conf):
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
-def test_a_report_needs_no_broadcast_python_or_cross_join(spark, sample_dir, plan_of, set_conf, report):
+def test_a_report_needs_no_broadcast_python_or_cross_join(spark, sample_dir, plan_of, set_conf, monkeypatch, report):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(shapes, "_PUSHED_KEYS", 0)
     plan = plan_of(report.job(spark, sample_dir))
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
     assert set(re.findall(r"/(\w+)\.parquet", plan)) == set(report.tables)
@@ -50,6 +52,13 @@ def test_one_customers_id_is_pushed_into_the_scan(spark, awkward_dir, plan_of, j
     assert "EqualTo(user_id,1)" in plan and ("In(order_id, [" in plan) == (job is reports.order_history)
 
 
+def test_a_few_target_products_are_pushed_into_the_scan(spark, sample_dir, plan_of, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(reports.bought_with_headphones(spark, sample_dir))
+    assert "In(product_id, [" in plan and not re.search("Broadcast|Cartesian|Python|Arrow", plan)
+    assert plan.count("/products.parquet") == 1
+
+
 def test_jobs_open_only_the_months_that_they_need(spark, tmp_path, plan_of):
     view = {"user_id": 1, "event_type": "page_view", "product_id": 1}
     times = ["2025-01-10", "2025-03-10", "2025-06-10", "2026-02-10"]

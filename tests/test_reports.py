@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.jobs import behaviour, graph, recommendations, reports
 from cartlake.jobs.report_run import ReportsFailed, run_all_reports
+from cartlake.plans import shapes
 from cartlake.registry import defining_sql
 from cartlake.sources.store import Store
 from tests.support.tables import assert_as_defined, at, bag, query, tuples, write_shop
@@ -53,11 +54,13 @@ def little_shop(tmp_path_factory) -> Path:
     ],
     ids=["by name", "strict by name", "whole category", "strict without a match"],
 )
-def test_buyers_of_two_targets_count_twice(spark, little_shop, options, expected):
+def test_buyers_of_two_targets_count_twice(spark, little_shop, monkeypatch, options, expected):
     columns = ["product_id", "co_purchase_count"]
     assert tuples(reports.bought_with_headphones(spark, little_shop, **options).select(*columns)) == expected
     by_category = recommendations.bought_with_by_category(spark, little_shop, **options)
     assert tuples(by_category.where("category_id = 1").orderBy("place").select(*columns)) == expected
+    monkeypatch.setattr(shapes, "_PUSHED_KEYS", 0)
+    assert tuples(reports.bought_with_headphones(spark, little_shop, **options).select(*columns)) == expected
 
 
 def test_repeated_views_add_weight_but_repeated_purchases_do_not(spark, little_shop):
