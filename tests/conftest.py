@@ -1,10 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cartlake.registry import JOBS
 from cartlake.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_shop
@@ -50,6 +52,20 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+    """A module's selected (shop, name) jobs. Several run ahead of their tests, since one leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["shop"], case["name"]): pool.submit(
+            lambda job, folder: job(spark, folder).toArrow(), JOBS[case["name"]], request.getfixturevalue(case["shop"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     return str(tmp_path / "output")

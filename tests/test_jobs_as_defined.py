@@ -1,7 +1,5 @@
 """Every job against the SQL that states its result, and every job on a shop without rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from cartlake.registry import JOBS, defining_sql
@@ -25,20 +23,6 @@ SORTED_JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases run ahead of their tests, several at a time, since one alone leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["shop"], case["name"]): pool.submit(
-            lambda job, folder: job(spark, folder).toArrow(), JOBS[case["name"]], request.getfixturevalue(case["shop"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize(("shop", "name"), CASES)
 def test_job_returns_what_its_sql_states(request, results, shop, name):
     result, folder = results[shop, name].result(), request.getfixturevalue(shop)

@@ -1,13 +1,13 @@
 """Small shops whose answers were worked out by hand, with rows on the edges of each rule."""
 
+import json
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from cartlake.registry import JOBS
-from tests.support.tables import at, tuples, write_shop
+from tests.support.tables import at, raw_records, tuples, write_shop
 
 D = Decimal
 
@@ -24,7 +24,7 @@ def rows(columns: str, *values: tuple) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def shop(tmp_path_factory) -> Path:
+def quiet_shop(tmp_path_factory) -> Path:
     paid = [{"payment_method": "paypal", "payment_status": "approved", "amount": D(n)} for n in ("20.00", "12.99")]
     return write_shop(
         tmp_path_factory.mktemp("worked"),
@@ -177,6 +177,7 @@ ANSWERS = {
     "catalog_attribute_drift": ("attribute_name value_type", ("watts", "number"), ("material", "string")),
     "co_purchase_edges": ("*", (1, 99, 1), (99, 1, 1)),
     "category_products": ("product_id product_name", (3, "Coat")),
+    "catalog_attributes": ("variant_no attr_material variant_color", (1, "wool", "Blue"), (2, "wool", "blue ")),
     "catalog_variant_search": ("product_id", (3,)),
     "catalog_match_counts": ("*", ("Home", 1, 0, 0, 0), ("home", 1, 0, 0, 0), ("fashion", 1, 0, 1, 1)),
     "build_catalog_documents": ("product_id sku", (1, None), (2, None), (3, "FA-3-L-Blu"), (3, "FA-3-M-blu")),
@@ -236,10 +237,93 @@ ANSWERS = {
         (4, "deleted", 0, 0, 0, 0, 1),
     ),
 }
+ANSWERS["stream_enriched_events"] = ANSWERS["enrich_events"]
 
 
-@pytest.mark.parametrize("name", ANSWERS)
-def test_a_job_gives_the_answer_worked_out_by_hand(spark, shop, name):
-    columns, *expected = ANSWERS[name]
-    found = tuples(JOBS[name](spark, shop).select(*columns.split()))
+def order_request(request_id: int, quantities: dict[int, int], **fields) -> str:
+    lines = [{"product_id": product_id, "quantity": quantity} for product_id, quantity in quantities.items()]
+    # The card's digits are made up.
+    usual = {"user_id": 1, "shipping_option": "standard", "payment_method": "credit_card", "card_last_four": "0042"}
+    return json.dumps({"request_id": request_id, "lines": lines, **usual, **fields})
+
+
+@pytest.fixture(scope="module")
+def busy_shop(tmp_path_factory) -> Path:
+    baskets = [(2, 10, 11, 3, 3), *[(2, 10, 11, 3)] * 3, (11, 10, 2, None), *[(3, 4), (7, 8)] * 3, (4, 7), (4, 7, 7)]
+    visits = [(3, 10, 4), (3, 10, 4), (2, 10), (2, 10), (4, 7, 4, 7)]
+    views = [(user, "page_view", "02-01", product) for user, visit in enumerate(visits) for product in visit]
+    requests = [
+        order_request(1, {2: 2, 3: 1}),
+        order_request(1, {2: 9}),
+        order_request(2, {2: 1}, status="cancelled", payment_method="paypal", order_date=None, billing_address_id=99),
+        order_request(3, {2: 1, 99: 1}),
+    ]
+    # Broken documents made up for the test.
+    documents = ["[1]", '{"product_id": 1.0, "category": null, "tags": "[]"}', None]
+    documents.append('{"product_id": 1, "category": "", "attributes": {}}')
+    addresses = rows("address_id address_type", (8, "shipping"), (7, "shipping"), (9, "billing"))
+    return write_shop(
+        tmp_path_factory.mktemp("busy"),
+        shop_users=rows("user_id addresses", (1, addresses)),
+        categories=rows("category_id category_name", (1, "electronics")),
+        products=rows(
+            "product_id category_id product_name base_price",
+            (2, 1, "Headphones", "10.00"),
+            (3, 1, "Headphone pad", "0.32"),
+            (4, 1, "headphones", "5.00"),
+        ),
+        order_items=rows("order_id product_id", *((n, item) for n, basket in enumerate(baskets) for item in basket)),
+        user_events=rows(
+            "event_id user_id event_type event_time product_id", *((n, *view) for n, view in enumerate(views))
+        ),
+        carts=rows(
+            "cart_id session_id created_at converted_to_order",
+            (1, "a", "01-29T23:59:59", False),
+            (2, "b", "01-30", False),
+            (3, None, "01-01", None),
+        ),
+        cart_items=rows("cart_item_id cart_id", (1, 1), (2, 2), (3, 99)),
+        user_sessions=rows(
+            "session_id status expires_at restored_from_session_id",
+            ("a", "expired", "01-01"),
+            ("b", "revoked", "01-01", "a"),
+            ("c", "expired", "01-30", "lost"),
+            ("d", "active", "01-01", "b"),
+        ),
+        inbound_records=raw_records("order_requests", requests) + raw_records("product_catalog.json", documents, 11),
+    )
+
+
+BUSY_ANSWERS = {
+    "frequent_bundles": ("*", ("2,10", 2, 5), ("2,11", 2, 5), ("10,11", 2, 5), ("2,10,11", 3, 5)),
+    "co_purchase_clusters": ("*", *((product_id, 2, 5) for product_id in (2, 3, 4, 10, 11)), (7, 7, 2), (8, 7, 2)),
+    "browsing_hops_from_headphones": ("*", (2, 0, 2), (3, 0, 3), (10, 1, 2), (4, 2, 2)),
+    "purge_carts_and_sessions": (
+        "*",
+        ("carts", "1", "deleted"),
+        ("cart_items", "1", "deleted"),
+        ("user_sessions", "a", "deleted"),
+        ("user_sessions", "b", "blocked"),
+        ("user_sessions", "b", "unlinked"),
+    ),
+    "derive_payments": (
+        "*",
+        (1, "credit_card", "approved", D("27.94"), at("2026-03-01T08:00"), "0042", 8),
+        (2, "paypal", "declined", D("16.79"), None, None, 99),
+    ),
+    "check_catalog_documents": (
+        "*",
+        *((record_no, "", "malformed") for record_no in (11, 13)),
+        *((12, name, "wrong_type") for name in ("product_id", "category", "tags")),
+        (12, "attributes", "missing"),
+    ),
+}
+BY_SHOP = {"quiet_shop": ANSWERS, "busy_shop": BUSY_ANSWERS}
+
+
+@pytest.mark.parametrize(("shop", "name"), [(shop, name) for shop, answers in BY_SHOP.items() for name in answers])
+def test_a_job_gives_the_answer_worked_out_by_hand(results, shop, name):
+    columns, *expected = BY_SHOP[shop][name]
+    result = results[shop, name].result()
+    found = tuples(result if columns == "*" else result.select(columns.split()))
     assert len(found) == len(expected) and set(found) == set(expected)
