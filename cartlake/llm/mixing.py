@@ -86,8 +86,14 @@ def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> Dat
     dimensions = list(mixture.targets)
     sums = docs.groupBy(_cell(dimensions).alias("cell")).agg(F.sum(_tokens(tokens_col)).alias("tokens"))
     cells, cell_count = materialize_counting(sums.where("tokens > 0"))
-    with_total = _total_by_window if cell_count <= _CELLS_PER_TASK else _total_by_join
+    are_few = cell_count <= _CELLS_PER_TASK
+    with_total = _total_by_window if are_few else _total_by_join
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1) if are_few else rows
+
     wanted = {name: _goal(_totals(cells, name, F.col("tokens")), mixture, name) for name in dimensions}
+    cells = gathered(cells)
     for name, goal in wanted.items():
         cells = with_total(cells, name, F.col("tokens")).withColumn(f"goal_{name}", goal)
     all_goals = F.struct(*(F.col(f"goal_{name}").alias(name) for name in dimensions))
@@ -105,6 +111,7 @@ def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> Dat
                 misses = F.abs(F.col("total") - goals[name]) > mixture.tolerance * goals[name]
                 cells = with_total(cells, name, drawn).withColumn("is_off", F.col("is_off") | misses)
             cells, off_count = materialize_counting(cells, F.col("is_off"))
+            cells = gathered(cells)
             if not off_count:
                 break
     else:
@@ -172,7 +179,7 @@ def _totals(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
 def _total_by_window(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
     """Give each of a few cells its `_totals`. In one partition, one such window follows another without a shuffle."""
     value = _value(dimension)
-    return cells.coalesce(1).withColumns({"value": value, "total": F.sum(amount).over(Window.partitionBy(value))})
+    return cells.withColumns({"value": value, "total": F.sum(amount).over(Window.partitionBy(value))})
 
 
 def _total_by_join(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
