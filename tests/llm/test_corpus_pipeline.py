@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cartlake.llm import mixing
 from cartlake.plans import shapes
 from cartlake.plans.lineage import materialize
 from tests.llm.texts import by_id, prose, table, vocabulary
@@ -52,7 +51,6 @@ def test_each_stage_drops_what_it_should_and_a_run_without_broadcasts_agrees(spa
     assert sources == pytest.approx({"a": 200, "b": 100, "c": 100}, abs=35)
 
     monkeypatch.setattr(shapes, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(mixing, "BROADCAST_ROWS", -1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     encoded = by_id(corpus_pipeline.run(spark, str(corpus)))
     assert encoded.keys() == kept[3].keys()
