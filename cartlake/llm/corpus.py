@@ -1,4 +1,4 @@
-"""Reading a corpus folder: `documents`, `labels`, `pages` and `conversations`, each as `<name>.parquet`."""
+"""Reading a corpus folder, which holds each table, such as `documents` or `labels`, as `<name>.parquet`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

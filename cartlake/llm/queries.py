@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import bpe, chat, language, licenses, mixing, near_duplicates, quality, toxicity
+from cartlake.llm import (
+    bpe,
+    chat,
+    extraction,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    toxicity,
+    vector_codes,
+)
 from cartlake.llm.corpus import is_held_out, read_table, with_label
 from cartlake.plans.shapes import with_costly_column
 
@@ -71,6 +82,25 @@ def encode_and_decode(spark: SparkSession, corpus_dir: str, ranks_file: str | No
     )
 
 
+def extract_articles(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extraction.extract(read_table(spark, corpus_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def compress_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Train codebooks on all embeddings, and give each its code in hex, its error and the total error of its label."""
+    vectors = read_table(spark, corpus_dir, "embeddings")
+    codebooks = vector_codes.train(vectors)
+    coded = vector_codes.encode(vectors, codebooks).select("vec_id", "label", "code", "error")
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
 def learn_quality_cutoffs(docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Calibrate the quality rules per language, on those of the documents that the corpus has a quality label for."""
     labels = read_table(docs.sparkSession, corpus_dir, "labels")
