@@ -1,8 +1,11 @@
-"""The exact top k of a two-hop count, without pairing everything that a very active user has touched.
+"""The exact top k of a two-hop count, without pairing everything that very active users have touched.
 
 Inputs are `sources(via, source, source_weight)` and `targets(via, target, target_weight)`, with one row per
 pair and positive weights. The strength from a source to another target is the sum, over every `via` that
 they share, of the product of the two weights.
+
+The busiest `via` values are hubs. Their pairs are found by the threshold algorithm (Fagin et al. 2001): targets are
+taken up in rounds, the heaviest first, and a source is finished once no remaining target can displace its k-th best.
 """
 
 from collections.abc import Mapping
@@ -10,73 +13,134 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.values import constant
+from cartlake.plans import shapes
 from cartlake.plans.lineage import materialize, materialize_counting
 from cartlake.plans.pairs import HUB_PAIRS, find_hubs, side_sizes, tiled_join
 from cartlake.plans.ranking import top_per_group
+from cartlake.plans.sequences import number_rows
+from cartlake.plans.shapes import union_all
+from cartlake.session import shuffle_partitions
 
+# The first round takes so many targets per place, and each further round goes so many times as deep.
+_FIRST_DEPTH = 4
+_DEEPENING = 4
+# Bounds are doubles, and are raised by far more than they can have been rounded.
+_ROUNDING = 1 + 1e-12
 
-def strongest_targets(sources: DataFrame, targets: DataFrame, k: int, hub_pairs: int = HUB_PAIRS) -> DataFrame:
-    """Each source's first k targets by strength descending, then target: source, target, strength, place.
 
-    The busiest `via` values are hubs, and are paired with a shortlist only. All others are counted in full.
-    """
+def strongest_targets(sources: DataFrame, targets: DataFrame, k: int, hub_pairs: int = HUB_PAIRS) -> DataFrame:
+    """Each source's first k targets by strength descending, then target: source, target, strength, place."""
     sizes = side_sizes(sources, targets, ["via"]).selectExpr("via", "double(left_rows) * right_rows AS pairs")
     hubs, hub_count = materialize_counting(find_hubs(sizes, "via", hub_pairs))
-    strengths = _strengths_around_hubs(sources, targets, hubs, k) if hub_count else _add_up(_paths(sources, targets))
-    return top_per_group(strengths, ["source"], [F.desc("strength"), "target"], k)
+    if not hub_count:
+        return _best(_add_up(tiled_join(sources, targets, ["via"])), k)
+    hubs, sides = F.broadcast(hubs), {"source": sources, "target": targets}
+    weights = {end: materialize(_weights_by_hub(rows.join(hubs, "via"), end)) for end, rows in sides.items()}
+    ordinary = _add_up(tiled_join(*(rows.join(hubs, "via", "left_anti") for rows in sides.values()), ["via"]))
+    known = materialize(_best(_with_hubs_part(ordinary, weights), k))
+    hopeful = weights["target"].join(_shortlists(targets.join(hubs, "via"), k), "target", "left_semi")
+    return _best_of(_search_hubs(known, weights["source"], hopeful, k, hub_count), k)
 
 
-def _paths(sources: DataFrame, targets: DataFrame) -> DataFrame:
-    strength = F.col("source_weight").cast("bigint") * F.col("target_weight")
-    return tiled_join(sources, targets, ["via"]).select("source", "target", strength.alias("strength"))
+def _search_hubs(best: DataFrame, sources: DataFrame, targets: DataFrame, k: int, hub_count: int) -> list[DataFrame]:
+    """The `best` pairs that are known, and those of the unfinished sources after each round.
 
+    Targets are read in two orders at once. That by length lowers the bound, and that by id settles ties at the bound.
+    """
+    targets, target_count = materialize_counting(targets)
+    first_depth, broadcast_ends = _FIRST_DEPTH * (k + 1), max(shapes.BROADCAST_ROWS // hub_count, 2)
+    if target_count <= min(first_depth, broadcast_ends):
+        return [best, _through_hubs(sources, targets, "target", k)]
+    by_length = number_rows(targets, [F.desc("length"), "target"], "by_length")
+    ranked = materialize(number_rows(by_length, ["target"], "by_id").withColumn("rank", F.least("by_length", "by_id")))
+    found, depth = [best], 0
+    while (may_gain := _threshold(ranked.where(F.col("rank") > depth), hub_count)) is not None:
+        last_placed = best.where(F.col("place") == k).selectExpr("source", "strength AS to_beat", "target AS holder")
+        unfinished = sources.join(last_placed, "source", "left").where(may_gain).select(*sources.columns)
+        sources, source_count = materialize_counting(unfinished)
+        if not source_count:
+            break
+        # One side of a round must be few enough to broadcast. Two targets can share a rank.
+        few = "source" if source_count <= broadcast_ends else "target"
+        deeper = max(depth * _DEEPENING, first_depth)
+        deeper = deeper if few == "source" else min(deeper, depth + broadcast_ends // 2)
+        met = _through_hubs(sources, ranked.where(F.col("rank").between(depth + 1, deeper)), few, k)
+        best, depth = materialize(_best_of([best.join(sources, "source", "left_semi"), met], k)), deeper
+        found.append(best)
+    return found
+
+
+def _threshold(unread: DataFrame, hub_count: int) -> Column | None:
+    """Whether some unread target might displace a source's `holder`, whose strength is `to_beat`; None if none is left.
+
+    The strength is bounded thrice: by the greatest weight in each hub, and by the greatest length and total of a
+    target's weights (Hölder's inequality). One row per hub is collected.
+    """
+    entries = unread.select("*", F.explode("target_hubs").alias("hub", "weight"))
+    rows = entries.groupBy("hub").agg(*map(F.max, ("weight", "length", "total")), F.min("target")).collect()
+    if not rows:
+        return None
+    hubs, weights, lengths, totals, lowest_targets = zip(*rows)
+    greatest = dict(zip(hubs, weights))
+    by_hub = constant([greatest.get(hub, 0) for hub in range(hub_count + 1)], "array<double>")
+    reach = _sum_of(F.transform_values("source_hubs", lambda hub, weight: weight * by_hub[hub]), "double")
+    bound = F.floor(_ROUNDING * F.least(reach, F.col("length") * max(lengths), F.col("greatest") * max(totals)))
+    may_win_tie = (bound == F.col("to_beat")) & (F.col("holder") > min(lowest_targets))
+    return (bound > F.coalesce("to_beat", F.lit(0))) | may_win_tie
+
+
+def _through_hubs(sources: DataFrame, targets: DataFrame, few: str, k: int) -> DataFrame:
+    """Each source's first k of these targets by the hubs' part of their strength.
+
+    The end of which there are `few` is broadcast. So a pair is summed in the task that makes it, and is not shuffled.
+    """
 
-def _add_up(paths: DataFrame) -> DataFrame:
-    return paths.where("source != target").groupBy("source", "target").agg(F.sum("strength").alias("strength"))
+    def by_hub(rows: DataFrame, end: str) -> DataFrame:
+        rows = rows if end == few else rows.repartition(shuffle_partitions(rows.sparkSession), end)
+        entries = rows.select(end, F.explode(f"{end}_hubs").alias("hub", f"{end}_weight"))
+        return F.broadcast(entries) if end == few else entries
 
+    return _best(_add_up(by_hub(sources, "source").join(by_hub(targets, "target"), "hub")), k)
 
-def _strengths_around_hubs(sources: DataFrame, targets: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
-    """Exact strengths of the pairs that share an ordinary `via`, and of each source's k best through hubs alone."""
-    hubs = F.broadcast(hubs)
-    ends = {"source": sources.join(hubs, "via"), "target": targets.join(hubs, "via")}
-    weights = {end: materialize(_weights_by_hub(rows, end)) for end, rows in ends.items()}
-    ordinary = _paths(sources.join(hubs, "via", "left_anti"), targets.join(hubs, "via", "left_anti"))
-    best = _best_through_hubs(ends | {"target": _shortlists(ends["target"], k)}, weights, k)
-    pairs = _add_up(ordinary.union(best.select("source", "target", F.lit(0))))
-    for end in ends:
-        pairs = pairs.join(weights[end], end, "left")
-    strength = F.col("strength") + _dot_product(F.col("source_hubs"), F.col("target_hubs"))
-    return pairs.select("source", "target", strength.alias("strength"))
 
+def _add_up(paths: DataFrame) -> DataFrame:
+    strength = F.sum(F.col("source_weight").cast("bigint") * F.col("target_weight"))
+    return paths.where("source != target").groupBy("source", "target").agg(strength.alias("strength"))
 
-def _weights_by_hub(rows: DataFrame, end: str) -> DataFrame:
-    entries = F.collect_list(F.struct("hub", F.col(f"{end}_weight").cast("bigint")))
-    return rows.groupBy(end).agg(F.map_from_entries(entries).alias(f"{end}_hubs"))
 
+def _best(strengths: DataFrame, k: int) -> DataFrame:
+    return top_per_group(strengths, ["source"], [F.desc("strength"), "target"], k)
 
-def _best_through_hubs(ends: Mapping[str, DataFrame], weights: Mapping[str, DataFrame], k: int) -> DataFrame:
-    """Each source's first k targets by the hubs' part of their strength.
 
-    Both ends carry their weights in all hubs, so a pair gets that whole part where it meets in its least busy hub,
-    and is skipped in the others. No pair is shuffled to be summed: each task passes on k per source.
-    """
+def _best_of(lists: list[DataFrame], k: int) -> DataFrame:
+    """A pair may be listed both with its whole strength and with the hubs' part alone."""
+    return _best(union_all(lists).groupBy("source", "target").agg(F.max("strength").alias("strength")), k)
 
-    def with_weights(end: str) -> DataFrame:
-        quieter = F.filter(F.map_keys(f"{end}_hubs"), lambda hub: hub > F.col("hub"))
-        return materialize(ends[end].select("hub", end).join(weights[end], end).withColumn(f"{end}_quieter", quieter))
 
-    met = tiled_join(with_weights("source"), with_weights("target"), ["hub"])
-    once = met.where("source != target AND NOT arrays_overlap(source_quieter, target_quieter)")
-    scored = once.select("source", "target", _dot_product(F.col("source_hubs"), F.col("target_hubs")).alias("strength"))
-    return top_per_group(scored, ["source"], [F.desc("strength"), "target"], k)
+def _weights_by_hub(rows: DataFrame, end: str) -> DataFrame:
+    weight = F.col(f"{end}_weight").cast("bigint")
+    return rows.groupBy(end).agg(
+        F.map_from_entries(F.collect_list(F.struct("hub", weight))).alias(f"{end}_hubs"),
+        F.sqrt(F.sum(F.pow(weight, 2))).alias("length"),
+        F.sum(weight).cast("double").alias("total"),
+        F.max(weight).alias("greatest"),
+    )
+
+
+def _with_hubs_part(pairs: DataFrame, weights: Mapping[str, DataFrame]) -> DataFrame:
+    """Complete the strengths of pairs that share an ordinary `via`. One hub, the usual case, needs no lambda."""
+    for end, rows in weights.items():
+        pairs = pairs.join(rows.select(end, f"{end}_hubs"), end, "left")
+    left, right = F.col("source_hubs"), F.col("target_hubs")
+    single = F.map_values(left)[0] * F.try_element_at(right, F.map_keys(left)[0])
+    several = _sum_of(F.map_zip_with(left, right, lambda hub, a, b: F.coalesce(a * b, F.lit(0))), "bigint")
+    part = F.coalesce(F.when(F.size(left) == 1, single).otherwise(several), F.lit(0))
+    return pairs.select("source", "target", (F.col("strength") + part).alias("strength"))
 
 
-def _dot_product(left: Column, right: Column) -> Column:
-    """The sum over the keys that two maps share. One entry is the usual case, and needs no interpreted lambda."""
-    single = F.map_values(left)[0] * F.try_element_at(right, F.map_keys(left)[0])
-    products = F.map_values(F.map_zip_with(left, right, lambda key, a, b: F.coalesce(a * b, F.lit(0))))
-    several = F.aggregate(products, F.lit(0).cast("bigint"), lambda total, product: total + product)
-    return F.coalesce(F.when(F.size(left) == 1, single).otherwise(several), F.lit(0))
+def _sum_of(entries: Column, sql_type: str) -> Column:
+    return F.aggregate(F.map_values(entries), F.lit(0).cast(sql_type), lambda total, value: total + value)
 
 
 def _shortlists(hub_targets: DataFrame, k: int) -> DataFrame:
@@ -88,5 +152,4 @@ def _shortlists(hub_targets: DataFrame, k: int) -> DataFrame:
     """
     busier = Window.partitionBy("target").orderBy("hub").rowsBetween(Window.unboundedPreceding, -1)
     profiled = hub_targets.withColumn("profile", F.collect_list(F.struct("hub", "target_weight")).over(busier))
-    best = top_per_group(profiled, ["hub", "profile"], [F.desc("target_weight"), "target"], k + 1)
-    return best.select("hub", "target")
+    return top_per_group(profiled, ["hub", "profile"], [F.desc("target_weight"), "target"], k + 1).select("target")
