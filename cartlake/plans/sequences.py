@@ -51,9 +51,17 @@ def look_ahead(rows: DataFrame, group: Sequence[str], order: Order, value: str,
 
 def total_before(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of `value` over the earlier rows of the group, 0 for the first."""
-    scanned = _scan(rows, group, order, [value], per_slice=F.sum, running=F.sum)
-    total = F.coalesce(f"_within_{value}", F.lit(0)) + F.coalesce(f"_carried_{value}", F.lit(0))
-    return scanned.select(*rows.columns, total.alias(name))
+    return totals_before(rows, group, order, {name: value})
+
+
+def totals_before(rows: DataFrame, group: Sequence[str], order: Order, values: Mapping[str, str]) -> DataFrame:
+    """`total_before` for each `name: column` of `values`, in one sort."""
+    scanned = _scan(rows, group, order, list(values.values()), per_slice=F.sum, running=F.sum)
+    totals = (
+        (F.coalesce(f"_within_{value}", F.lit(0)) + F.coalesce(f"_carried_{value}", F.lit(0))).alias(name)
+        for name, value in values.items()
+    )
+    return scanned.select(*rows.columns, *totals)
 
 
 def least_before(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:

@@ -4,13 +4,16 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.registry import JOBS
 from cartlake.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_shop
 
+# The tests run thousands of tiny queries, for which the optimizing compiler costs more than it saves.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,7 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # Without its native library, Hadoop starts a process for every file that it creates, checksum files included.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         # Any join that has lost its condition fails the test that runs it.
         "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
@@ -89,3 +94,15 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 def many_slices(set_conf: Callable[[str, str], None]) -> None:
     """Keep small inputs spread over several partitions, as large ones are."""
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture, set_conf: Callable[[str, str], None]) -> Callable[[DataFrame], str]:
+    """The physical plan of a DataFrame as text, with nothing cut short."""
+    set_conf("spark.sql.maxMetadataStringLength", "10000")
+
+    def explain(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return explain

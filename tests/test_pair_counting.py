@@ -1,5 +1,6 @@
 """The pruned ways of counting pairs against plain enumeration."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -7,14 +8,16 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.plans import affinity
+from cartlake.plans import affinity, shapes
 from cartlake.plans.affinity import strongest_targets
 from cartlake.plans.itemsets import frequent_itemsets
 from cartlake.plans.lineage import materialize
 from cartlake.plans.pairs import tiled_join
 from cartlake.plans.similarity import similar_sets
+from cartlake.plans.subsequences import frequent_subsequences
 from tests.support.tables import bag, tuples
 
 
@@ -73,23 +76,39 @@ def test_users_who_touch_every_product_are_not_paired_out(spark):
     assert bag(found.groupBy("target", "strength").count()) == Counter([(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)])
 
 
-def test_pairs_of_many_different_heavy_users_are_not_shuffled(spark, monkeypatch):
-    def counting_add_up(paths):
-        shuffled.append(paths.count())
-        return add_up(paths)
-
-    viewed, shuffled, add_up = np.random.default_rng(1).integers(2, size=(40, 300)), [], affinity._add_up
-    monkeypatch.setattr(affinity, "_add_up", counting_add_up)
-    rows = [(*pair, 1) for pair in np.argwhere(viewed).tolist()]
+def strongest_of_heavy_users(spark, monkeypatch, weights: np.ndarray) -> list[DataFrame]:
+    """Check the top 3 of a matrix of users and products, and return the paths that each round has enumerated."""
+    rounds, add_up = [], affinity._add_up
+    monkeypatch.setattr(affinity, "_add_up", lambda paths: rounds.append(paths) or add_up(paths))
+    rows = [(user, product, int(weights[user, product])) for user, product in np.argwhere(weights).tolist()]
     sources = materialize(spark.createDataFrame(rows, "via long, source long, source_weight long"))
     found = strongest_targets(sources, sources.toDF("via", "target", "target_weight"), 3, hub_pairs=100)
-    strengths = viewed.T @ viewed * (1 - np.eye(300, dtype=int))
+    strengths = weights.T @ weights * (1 - np.eye(weights.shape[1], dtype=int))
     assert set(tuples(found)) == {
         (source, target, row[target], place)
         for source, row in enumerate(strengths)
         for place, target in enumerate(np.argsort(-row, kind="stable")[:3], 1)
+        if row[target]
     }
-    assert shuffled == [3 * 300] and (viewed.sum(axis=1) ** 2).sum() > 800_000
+    return rounds
+
+
+@pytest.mark.parametrize("broadcast_rows", [500_000, 8000], ids=["few sources", "too many to broadcast"])
+def test_pairs_of_many_different_heavy_users_are_not_shuffled(spark, monkeypatch, plan_of, broadcast_rows):
+    monkeypatch.setattr(shapes, "BROADCAST_ROWS", broadcast_rows)
+    viewed, add_up = np.random.default_rng(1).integers(2, size=(40, 300)), affinity._add_up
+    ordinary, *rounds = strongest_of_heavy_users(spark, monkeypatch, viewed)
+    assert ordinary.isEmpty() and len(rounds) > 2
+    assert not any(re.search(r"hashpartitioning\(source#\w+, target", plan_of(add_up(paths))) for paths in rounds)
+
+
+@pytest.mark.parametrize(("most", "share"), [(1, 0.5), (10**6, 0.05)], ids=["purchases", "views"])
+def test_bounds_spare_most_pairs_of_many_different_heavy_users(spark, monkeypatch, most, share):
+    dice = np.random.default_rng(2)
+    appeal = dice.permutation(60 / np.arange(1, 2001) ** 0.7)
+    weights = np.minimum(dice.poisson(appeal * dice.gamma(2, 0.5, size=(40, 2000))), most)
+    enumerated = sum(paths.count() for paths in strongest_of_heavy_users(spark, monkeypatch, weights))
+    assert enumerated < share * ((weights > 0).sum(axis=1) ** 2).sum()
 
 
 @pytest.mark.parametrize(
@@ -135,3 +154,29 @@ def test_prefix_filtering_loses_no_pair(spark, threshold, min_size):
 def test_members_of_every_set_make_no_candidates(spark):
     members = spark.range(5 * 60_000).selectExpr("id div 5 AS set_id", "IF(id % 5 < 2, -1 - id % 5, id) AS member")
     assert similar_sets(members, 0.3, 5).isEmpty()
+
+
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize(
+    ("min_support", "max_length", "hub_pairs"),
+    [(4, 4, 10**9), (3, 4, 5), (1, 2, 0)],
+    ids=["no hubs", "more giants than hubs", "every pair"],
+)
+def test_frequent_subsequences_are_exact(spark, min_support, max_length, hub_pairs):
+    dice = Random(4)
+    histories = [dice.choices(range(8), range(8, 0, -1), k=dice.randint(1, 7) + 20 * (n < 3)) for n in range(30)]
+    lengths = range(2, max_length + 1)
+    counts = Counter(items for history in histories for size in lengths for items in set(combinations(history, size)))
+    rows = [(owner, *step) for owner, history in enumerate(histories) for step in enumerate(history)]
+    steps = materialize(spark.createDataFrame(rows, "owner long, position long, item long"))
+    expected = sorted((list(items), count) for items, count in counts.items() if count >= min_support)
+    assert sorted(tuples(frequent_subsequences(steps, min_support, max_length, hub_pairs))) == expected
+    assert any(len(set(items)) < len(items) == max_length for items, _ in expected)
+
+
+def test_a_robot_counts_in_sequences_without_being_paired_out(spark):
+    """It views all products in order, and two others view each product and then its neighbour."""
+    robot = spark.range(200_000).selectExpr("-1L AS owner", "id AS position", "id AS item")
+    others = spark.range(400_000).selectExpr("id div 2", "id", "id % 200000")
+    found = frequent_subsequences(robot.union(others), 3, 3)
+    assert tuples(found.groupBy(F.size("items"), "support").count()) == [(2, 3, 100_000)]

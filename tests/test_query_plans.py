@@ -17,17 +17,6 @@ from cartlake.sources.store import Store
 from tests.support.tables import at, write_shop
 
 
-@pytest.fixture
-def plan_of(capsys, set_conf):
-    set_conf("spark.sql.maxMetadataStringLength", "10000")
-
-    def explain(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-    return explain
-
-
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
 def test_a_report_needs_no_broadcast_python_or_cross_join(spark, sample_dir, plan_of, set_conf, monkeypatch, report):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
