@@ -22,13 +22,15 @@ from cartlake.sources.filesystem import Folder
 _SPLIT = ["feed", "file", "split"]
 _PIECES_PER_TASK = 100_000
 _ARRAY_START, _ARRAY_END = r"\A\s*\[", r"\]\s*\z"
+_OBJECTS_START = _ARRAY_START + r"\s*(\{|\z)"
 
 
 def read_delivery(spark: SparkSession, location: str, feeds: Sequence[Feed]) -> DataFrame:
     """Read `<location>/<feed name>` for each feed: a file, or a folder of files.
 
     A JSON file is an array of records if it opens with a bracket that closes at its very end. Any other has one
-    record per line. Records are numbered by feed, file name and position.
+    record per line, but an array of objects that is never closed has been cut off, and is an error. Records are
+    numbered by feed, file name and position.
     """
     folder = Folder(spark, location)
     if missing := [feed.name for feed in feeds if not folder.exists(feed.name)]:
@@ -102,14 +104,18 @@ def _array_entries(pieces: DataFrame) -> tuple[DataFrame, list[str]]:
     Like the listing of a folder, what is collected here has at most one row per file.
     """
     heads = pieces.where("split = 0").withColumn("index", F.monotonically_increasing_id())
-    heads = heads.groupBy("file").agg(F.min_by(F.col("text").rlike(_ARRAY_START), "index").alias("opens"))
-    if not (candidates := [row.file for row in heads.where("opens").collect()]):
+    openings = F.struct(*(F.col("text").rlike(start) for start in (_ARRAY_START, _OBJECTS_START)))
+    heads = heads.groupBy("file").agg(F.min_by(openings, "index").alias("head")).select("file", "head.*")
+    if not (candidates := {file: has_objects for file, opens, has_objects in heads.collect() if opens}):
         return pieces.limit(0), []
-    pieces = _numbered(pieces.where(F.col("file").isin(candidates)))
+    pieces = _numbered(pieces.where(F.col("file").isin(list(candidates))))
     nested = materialize(_nesting(pieces))
     first_exit = F.min(F.when(F.col("leaves"), F.struct("number", "ends_there"))).alias("exit")
     files = nested.groupBy("file").agg(F.min("number").alias("first"), F.max("number").alias("last"), first_exit)
-    arrays = files.where("exit.number = last AND exit.ends_there").collect()
+    files = files.collect()
+    if cut_off := [one.file for one in files if one.exit is None and candidates[one.file]]:
+        raise ValueError(f"A JSON array has been cut off in {', '.join(sorted(cut_off))}.")
+    arrays = [one for one in files if one.exit and one.exit.number == one.last and one.exit.ends_there]
     names, firsts, lasts = ([array[column] for array in arrays] for column in ("file", "first", "last"))
 
     is_first, is_last = F.col("number").isin(firsts), F.col("number").isin(lasts)

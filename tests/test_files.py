@@ -89,6 +89,17 @@ def test_each_json_file_is_judged_by_its_whole_structure(spark, tmp_path):
     assert found == [line for content in [lines, *line_files] for line in content]
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+def test_an_array_that_is_cut_off_leaves_the_stored_collection_alone(spark, tmp_path, output_dir, indent):
+    whole, file = json.dumps(DOCUMENTS, indent=indent), tmp_path / "product_catalog.json"
+    file.write_text(whole)
+    imports.import_catalog_documents(spark, tmp_path, output_dir=output_dir)
+    file.write_text(whole[:-20])
+    with pytest.raises(ValueError, match="cut off in .*product_catalog.json"):
+        imports.import_catalog_documents(spark, tmp_path, output_dir=output_dir)
+    assert Store(spark, output_dir).read("collection/product_catalog").count() == 3
+
+
 def test_two_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path):
     valid = [f"{number},1,n{number},,1,1,," for number in (2, 3, 4, 5, 6, 8)]
     (tmp_path / "products.csv").write_text("\n".join(['1,1,n1,"cut off', *valid[:5], '7,1,TV 55",,1,1,,', valid[5]]))
