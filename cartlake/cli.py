@@ -69,7 +69,7 @@ def _run_job(spark: SparkSession, given: dict) -> None:
 
 def _list_tables(spark: SparkSession, given: dict) -> None:
     store = Store(spark, given["output_dir"])
-    listing = ["\t".join([name, *table.folders]) for name, table in sorted(store.tables.items())]
+    listing = ["\t".join([name, *table.folders, *table.updates]) for name, table in sorted(store.tables.items())]
     for line in store.unused_folders() if given["unused"] else listing:
         print(line)
 

@@ -14,6 +14,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+def epoch_micros(moment: datetime) -> int:
+    """The same time as `instant`, in microseconds from 1970."""
+    zoned = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return (zoned - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def months_before(moment: datetime, months: int) -> Column:
     """The same day and time some calendar months earlier, or the last day of a shorter month."""
     return instant(moment) - F.make_ym_interval(months=F.lit(months))

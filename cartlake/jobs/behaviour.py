@@ -1,5 +1,6 @@
 """What shoppers look at and search for."""
 
+import json
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import in_months, instant, month_label
 from cartlake.operators import browsing, catalog, events, sketches
 from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize
-from cartlake.sources.shop import Shop
+from cartlake.sources import event_log
+from cartlake.sources.shop import Shop, with_stored_ids
 from cartlake.sources.store import Replace, ReplacePartitions
 
 DAILY_VIEWS = "views/daily"
@@ -41,16 +43,12 @@ def daily_page_views(
     between alone, and the totals of all others stay as they are. Only the months of those days are written again.
     """
     shop = Shop(spark, data_dir, output_dir)
-
-    def totals(viewed: DataFrame) -> DataFrame:
-        return events.daily_views(viewed).withColumn("view_month", month_label("view_date"))
-
     if DAILY_VIEWS not in shop.output or not (first_day or last_day):
-        change = Replace(totals(shop.events), ["view_month"], ["view_date", "product_id"])
+        change = _all_totals(shop.events)
     else:
         since = first_day and instant(datetime.combine(first_day, time.min))
         until = last_day and instant(datetime.combine(last_day + timedelta(days=1), time.min))
-        fresh = materialize(totals(shop.events_between(since, until)))
+        fresh = materialize(_totals(shop.events_between(since, until)))
         stored = shop.output.read(DAILY_VIEWS).where(in_months("view_month", since, until))
         is_stale = F.col("view_date").between(first_day or date.min, last_day or date.max)
         [months] = fresh.unionByName(stored.where(is_stale)).agg(F.collect_set("view_month")).first()
@@ -59,10 +57,36 @@ def daily_page_views(
     return shop.output.save(DAILY_VIEWS, change).drop("view_month")
 
 
+@keeping_only_result
+def refresh_view_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored page views per day and product in line with the event log, without being told what changed.
+
+    The log is stored by month if it is not yet. The totals remember which version of each month they reflect, so only
+    months with appended or expired events are counted again. Returns the totals that were 'inserted', 'updated' or
+    'deleted', with both counts.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    store = shop.output
+    event_log.lay_out_by_month(shop)
+    versions, reflected = event_log.month_versions(shop), json.loads(store.notes.get(DAILY_VIEWS, "{}"))
+    stale = {month for month in versions if versions[month] != reflected.get(month)}
+    if DAILY_VIEWS in store:
+        stale |= store.tables[DAILY_VIEWS].partitions(shop.spark).keys() - versions.keys()
+        change = ReplacePartitions(_totals(shop.events_of_months(stale)), sorted(stale))
+    else:
+        change = _all_totals(shop.events)
+    is_stale = F.col("view_month").isin(sorted(stale))
+    previous = store.read_or_empty(DAILY_VIEWS, change.rows).where(is_stale)
+    if stale or DAILY_VIEWS not in store:
+        store.commit({DAILY_VIEWS: change}, {DAILY_VIEWS: json.dumps(versions)})
+    return events.changed_totals(previous, store.read(DAILY_VIEWS).where(is_stale))
+
+
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each distinct event with its product's category, its session's device and its page address."""
     shop = Shop(spark, data_dir)
-    return events.enrich(events.shape_payload(shop.events).distinct(), shop.products, shop.categories, shop.sessions)
+    shaped = events.shape_payload(shop.events).distinct()
+    return with_stored_ids(events.enrich(shaped, shop.products, shop.categories, shop.sessions))
 
 
 @keeping_only_result
@@ -73,6 +97,14 @@ def browsing_paths(
     return browsing.paths(Shop(spark, data_dir).events, hops, start_product_id)
 
 
+@keeping_only_result
+def frequent_browsing_sequences(
+    spark: SparkSession, data_dir: str, *, min_users: int = 10, max_length: int = 4
+) -> DataFrame:
+    """Find the sequences of product pages that many users view in that order, whatever they view in between."""
+    return browsing.frequent_sequences(Shop(spark, data_dir).events, min_users, max_length)
+
+
 @keeping_only_result
 def browsing_graph_rank(
     spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
@@ -112,3 +144,11 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_searches(spark: SparkSession, data_dir: str, *, min_share: float = 0.005) -> DataFrame:
     """Find the terms that dominate the site's searches, without counting the long tail."""
     return sketches.frequent_searches(Shop(spark, data_dir).events, min_share)
+
+
+def _totals(viewed: DataFrame) -> DataFrame:
+    return events.daily_views(viewed).withColumn("view_month", month_label("view_date"))
+
+
+def _all_totals(viewed: DataFrame) -> Replace:
+    return Replace(_totals(viewed), ["view_month"], ["view_date", "product_id"])

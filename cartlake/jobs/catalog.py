@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import instant
+from cartlake.functions.values import is_one_of
 from cartlake.model.business import AS_OF
-from cartlake.model.fields import ddl
-from cartlake.model.tables import TABLES
-from cartlake.operators import caches, catalog, events
+from cartlake.operators import caches, catalog, catalog_index, events
 from cartlake.plans.lineage import keeping_only_result, materialize
-from cartlake.sources.shop import Shop
+from cartlake.sources.assortment import PRODUCT_CACHE, search_index
+from cartlake.sources.shop import Shop, with_stored_ids
 from cartlake.sources.store import Replace
 
-PRODUCT_CACHE = "cache/products"
-
 _READ = ("product_id", "event_time")
 
 
@@ -56,6 +54,34 @@ def catalog_match_counts(
     return catalog.match_counts(Shop(spark, data_dir).catalog, colors, sizes)
 
 
+def indexed_variant_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    category: str = "fashion",
+    colors: Sequence[str] = catalog.BLUES,
+    sizes: Sequence[str] = catalog.LARGE,
+) -> DataFrame:
+    """Find a category's products in one of the colours or sizes from the stored index, without reading the catalog.
+
+    The index is built first if `output_dir` has none. Returns how many variants of each product match in either way.
+    """
+    return catalog_index.search(search_index(Shop(spark, data_dir, output_dir)), category, colors, sizes)
+
+
+def indexed_match_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    colors: Sequence[str] = catalog.BLUES,
+    sizes: Sequence[str] = catalog.LARGE,
+) -> DataFrame:
+    """Give `catalog_match_counts` from the stored index, which is built first if `output_dir` has none."""
+    return catalog_index.match_counts(search_index(Shop(spark, data_dir, output_dir)), colors, sizes)
+
+
 def build_catalog_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store one nested document per product, with its current category and the shop's own SKUs.
 
@@ -87,20 +113,29 @@ def product_cache_reads(spark: SparkSession, data_dir: str, *, output_dir: str |
     misses = materialize(caches.cache_misses(reads, shop.products))
     last_loads = misses.groupBy("product_id").agg(F.max("event_time").alias("loaded_at"))
     records = caches.product_records(shop.products.join(last_loads, "product_id"), _documents(shop))
-    shop.output.commit({PRODUCT_CACHE: Replace(records)})
-    return caches.served_reads(reads, misses, shop.products, _documents(shop))
+    shop.output.commit({PRODUCT_CACHE: Replace(records, bucket_by="product_id")})
+    return with_stored_ids(caches.served_reads(reads, misses, shop.products, _documents(shop)))
 
 
 def product_cache_lookup(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF, k: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    k: int = 100,
+    product_ids: Sequence[int] = (),
 ) -> DataFrame:
-    """Fetch every product from the stored cache, or from the tables if its record is missing, expired or outdated.
+    """Fetch products from the stored cache, or from the tables where a record is missing, expired or outdated.
 
-    If there is no cache, it is first warmed with the k most viewed products.
+    Without `product_ids`, it fetches all; with them, it opens only their buckets of the cache. If there is no cache,
+    it is first warmed with the k most viewed products.
     """
     shop = Shop(spark, data_dir, output_dir)
     cache = shop.output.read(PRODUCT_CACHE) if PRODUCT_CACHE in shop.output else _warm(shop, as_of, k)
-    return caches.look_up_products(shop.products, _documents(shop), cache, instant(as_of))
+    tables = shop.products, _documents(shop), cache
+    wanted = (rows.where(is_one_of("product_id", product_ids)) if product_ids else rows for rows in tables)
+    return caches.look_up_products(*wanted, instant(as_of))
 
 
 def catalog_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +151,9 @@ def catalog_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _warm(shop: Shop, as_of: datetime, k: int) -> DataFrame:
     hottest = caches.hottest_products(shop.events, shop.products, k).withColumn("loaded_at", instant(as_of))
-    return shop.output.save(PRODUCT_CACHE, Replace(caches.product_records(hottest, _documents(shop), "view_count")))
+    records = caches.product_records(hottest, _documents(shop), "view_count")
+    return shop.output.save(PRODUCT_CACHE, Replace(records, bucket_by="product_id"))
 
 
 def _documents(shop: Shop) -> DataFrame:
-    """The catalog, or no documents if it is unavailable."""
-    if shop.has("product_catalog"):
-        return shop.catalog
-    return shop.spark.createDataFrame([], ddl(TABLES["product_catalog"])).limit(0)
+    return shop.table_or_empty("product_catalog")

@@ -7,7 +7,7 @@ from cartlake.model.feeds import ORDER_REQUESTS
 from cartlake.operators import checkout, graph
 from cartlake.operators.records import Screening
 from cartlake.plans.lineage import leaving_no_scratch
-from cartlake.sources.shop import Shop
+from cartlake.sources.shop import Shop, with_stored_ids
 from cartlake.sources.store import Append, Replace, Store
 
 PURCHASES = "graph/PURCHASED"
@@ -42,7 +42,8 @@ def graph_event_edges(spark: SparkSession, data_dir: str, *, output_dir: str | N
     """Store views, cart adds and searches as timestamped edges from users to products, and list them all."""
     shop = Shop(spark, data_dir, output_dir)
     edges = graph.all_edges(_save(shop.output, "graph", graph.event_edges(shop.events, shop.users, shop.products)))
-    return edges.select("event_id", "edge_type", "user_id", "product_id", "event_time", "device", "term")
+    listed = edges.select("event_id", "edge_type", "user_id", "product_id", "event_time", "device", "term")
+    return with_stored_ids(listed)
 
 
 def graph_order_edges(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.documents import exact_member
 from cartlake.functions.times import instant, month_label
-from cartlake.jobs.sessions import SESSION_CACHE
 from cartlake.model import feeds
 from cartlake.model.business import AS_OF
 from cartlake.model.feeds import Feed
 from cartlake.model.fields import ddl
 from cartlake.model.tables import TABLES
-from cartlake.operators import caches, events, graph, quality, relational
+from cartlake.operators import events, graph, quality, relational
 from cartlake.operators.records import Screening
 from cartlake.plans.lineage import leaving_no_scratch
+from cartlake.sources import assortment
+from cartlake.sources.session_cache import SESSION_CACHE, caching
 from cartlake.sources.shop import Shop, shop_table
 from cartlake.sources.store import Alias, Change, Replace, Store
 
@@ -76,9 +77,8 @@ def setup_and_import(
         *map(load.rows, (feeds.USERS, feeds.PRODUCTS, feeds.CATEGORIES, feeds.ORDERS, feeds.ORDER_ITEMS))
     )
     load.changes |= {f"graph/{label}": Replace(rows) for label, rows in purchase_graph.items()}
-    load.changes[SESSION_CACHE] = Replace(caches.session_records(load.rows(feeds.SESSIONS), instant(as_of)))
-    load.commit(_as_shop(load))
-    return quality.row_counts({name: load.store.read(name) for name in load.changes}).selectExpr(
+    load.commit(_as_shop(load) | caching(load.rows(feeds.SESSIONS), instant(as_of)))
+    return quality.row_counts({name: load.store.read(name) for name in (*load.changes, SESSION_CACHE)}).selectExpr(
         "split_part(table_name, '/', 1) AS store", "split_part(table_name, '/', 2) AS output_name", "row_count"
     )
 
@@ -167,11 +167,13 @@ def _as_shop(load: Import) -> dict[str, Change | Alias]:
     tables["product_catalog"] = Replace(relational.catalog_from_documents(load.rows(feeds.CATALOG_DOCUMENTS)))
     returned = relational.returned_lines(flat["return_items"], flat["returns"])
     tables["return_items"] = Replace(returned, sort_by=["user_id", "return_item_id"])
-    unowned = {}
+    others = {}
+    if assortment.SEARCH_INDEX in load.store:
+        others[assortment.SEARCH_INDEX] = assortment.indexing(tables["product_catalog"].rows)
     for entries, owners, owner in (("addresses", "users", "user_id"), ("payments", "orders", "order_id")):
         tables[entries] = Replace(relational.child_rows(flat[entries], flat[owners], owner))
-        unowned[f"quarantine/unowned_{entries}"] = Replace(flat[entries].join(flat[owners], owner, "left_anti"))
-    return {shop_table(name): change for name, change in tables.items()} | unowned
+        others[f"quarantine/unowned_{entries}"] = Replace(flat[entries].join(flat[owners], owner, "left_anti"))
+    return {shop_table(name): change for name, change in tables.items()} | others
 
 
 def _import_one(shop: Shop, feed: Feed) -> DataFrame:

@@ -13,11 +13,18 @@ from cartlake.functions.times import instant
 from cartlake.model.business import AS_OF, INVENTORY_LIFETIME
 from cartlake.model.feeds import ORDER_REQUESTS, RETURN_REQUESTS, Feed
 from cartlake.model.tables import TABLES
-from cartlake.operators import bookings, caches, checkout, maintenance
+from cartlake.operators import bookings, caches, checkout, inventory, maintenance
 from cartlake.operators.records import Screening, not_yet_in
-from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize, materialize_counting
+from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize
 from cartlake.plans.ranking import exact_sample
-from cartlake.plans.shapes import union_all
+from cartlake.sources import order_book
+from cartlake.sources.order_book import (
+    BOOKED_ORDERS,
+    INVENTORY_CACHE,
+    REGISTERED_COLUMNS,
+    REGISTERED_ORDERS,
+    RESERVATIONS,
+)
 from cartlake.sources.shop import Shop, shop_table
 from cartlake.sources.store import Append, Change, Store, Upsert
 
@@ -25,15 +32,9 @@ ORDER_DECISIONS = "orders/decisions"
 ORDER_HEADERS = "orders/headers"
 ORDER_LINES = "orders/lines"
 ORDER_PAYMENTS = "orders/payments"
-REGISTERED_ORDERS = "orders/registered"
-BOOKED_ORDERS = "orders/booked"
-UNBOOKED_ORDERS = "quarantine/unbooked_orders"
-INVENTORY_CACHE = "cache/inventory"
 RETURN_DECISIONS = "returns/decisions"
 RETURNED_LINES = "returns/lines"
 
-_REGISTERED_COLUMNS = ("request_id", "user_id", "order_date", "status", "shipping_option")
-
 
 @leaving_no_scratch
 def place_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -66,10 +67,10 @@ def register_new_orders(
     """
     shop = Shop(spark, data_dir, output_dir)
     requests, changes = _undecided(shop, ORDER_REQUESTS, REGISTERED_ORDERS)
-    requests = requests.select(*_REGISTERED_COLUMNS, "record_no")
+    requests = requests.select(*REGISTERED_COLUMNS, "record_no")
     numbered = maintenance.with_next_ids(requests, shop.orders, "order_id", ["record_no"])
     orders = maintenance.with_defaults(numbered, TABLES["shop_orders"], instant(as_of))
-    changes[REGISTERED_ORDERS] = Append(numbered.select("order_id", *_REGISTERED_COLUMNS))
+    changes[REGISTERED_ORDERS] = Append(numbered.select("order_id", *REGISTERED_COLUMNS))
     changes[shop_table("shop_orders")] = Append(orders, base=shop.files("shop_orders"))
     shop.output.commit(changes)
     return shop.output.read(REGISTERED_ORDERS)
@@ -90,44 +91,52 @@ def book_placed_orders(
 ) -> DataFrame:
     """Place any new order requests and enter them in the shop's own tables, where reports see them.
 
-    One commit adds each order with its payment and lines and, if it counts as a sale, takes its units out of stock
-    and reloads the products' counters. Ids follow the order of arrival, unless an order has been registered before.
+    One commit adds each order with its payment and lines. Unless it is cancelled or another job has done so, it also
+    takes the order's units out of stock and reloads the products' counters. Ids follow the order of arrival, unless an
+    order has been registered before.
 
-    Returns every placed order with its outcome: 'booked', with an `order_id`, or 'amount_too_large' for the money
-    columns of the shop's tables. Such an order is also quarantined with its payment, to be settled by hand.
+    Returns every placed order with its outcome: 'booked', with an `order_id`, 'out_of_stock' if `reserve_stock` has
+    refused it, or 'amount_too_large' for the money columns of the shop's tables. An order that is not booked is
+    quarantined with its payment, to be settled by hand.
     """
     shop = Shop(spark, data_dir, output_dir)
     store, now = _place(shop), instant(as_of)
-    placed, payments = store.read(ORDER_HEADERS), store.read(ORDER_PAYMENTS)
-    undecided = placed.join(store.read_or_empty(BOOKED_ORDERS, placed), "request_id", "left_anti")
-    decided = materialize(bookings.with_outcome(undecided, store.read(ORDER_LINES)))
-    booked, refused = decided.where("outcome = 'booked'"), decided.where("outcome != 'booked'")
-
-    registered = store.read_or_empty(REGISTERED_ORDERS, booked.selectExpr("0L AS order_id", *_REGISTERED_COLUMNS))
-    known, known_count = materialize_counting(booked.join(registered.select("request_id", "order_id"), "request_id"))
-    unregistered = booked.join(registered, "request_id", "left_anti")
-    numbered = maintenance.with_next_ids(unregistered, shop.orders, "order_id", ["record_no", "request_id"])
-    headers = numbered.unionByName(known)
-
-    orders = bookings.order_rows(headers, payments, shop.payments, now)
-    lines = bookings.line_rows(headers, store.read(ORDER_LINES), shop.order_items)
-    stock = materialize(bookings.after_sales(shop.products, headers, lines, now))
-    counters = caches.counter_records(stock, F.col("stock_quantity"), now + INVENTORY_LIFETIME)
-    # Only an order that has been registered has a row to replace.
-    stored_orders = shop.files("shop_orders")
-    entered = Upsert(orders, ["order_id"], base=stored_orders) if known_count else Append(orders, base=stored_orders)
+    headers, lines = store.read(ORDER_HEADERS), store.read(ORDER_LINES)
+    undecided = materialize(headers.join(store.read_or_empty(BOOKED_ORDERS, headers), "request_id", "left_anti"))
+    placed = checkout.Checkout(undecided, undecided, lines, store.read(ORDER_PAYMENTS))
+    decided = order_book.with_outcome(shop, placed)
+    moves = order_book.stock_moves(shop, decided, inventory.sold_units(decided.where("outcome = 'booked'"), lines))
+    products = order_book.after_moves(shop, moves, now)
+    counters = caches.counter_records(products, F.col("stock_quantity"), now + INVENTORY_LIFETIME)
     store.commit(
-        {
-            REGISTERED_ORDERS: Append(numbered.select(*registered.columns)),
-            BOOKED_ORDERS: Append(union_all([headers, refused]).select("request_id", "outcome", "order_id")),
-            UNBOOKED_ORDERS: Append(refused.withColumnRenamed("outcome", "reason").join(payments, "request_id")),
-            INVENTORY_CACHE: Upsert(counters, ["product_id"]),
-            shop_table("shop_orders"): entered,
-            shop_table("order_items"): Append(lines, base=shop.files("order_items")),
-            shop_table("products"): Upsert(stock, ["product_id"], base=shop.files("products")),
-        }
+        order_book.entering(shop, placed, decided, now, used_ids=shop.table)
+        | order_book.moving_stock(shop, moves, products)
+        | {INVENTORY_CACHE: Upsert(counters, ["product_id"])}
     )
-    return placed.select("request_id", "user_id", "total_amount").join(store.read(BOOKED_ORDERS), "request_id")
+    return headers.select("request_id", "user_id", "total_amount").join(store.read(BOOKED_ORDERS), "request_id")
+
+
+@leaving_no_scratch
+def reserve_stock(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Prevent overselling: reserve stock for new orders first come, first served, all of an order's products or none.
+
+    The decisions and the lowered stock are stored together. Booking a 'reserved' order later takes nothing more, and
+    one that is 'out_of_stock' is never tried again. Cancelled orders, and those whose units another job has already
+    taken, are passed over. Returns one row per decided request and product, with the stock before and after it.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    store = _place(shop)
+    undecided = headers = store.read(ORDER_HEADERS)
+    for settled in (store.read_or_empty(RESERVATIONS, headers), order_book.ledger(shop)):
+        undecided = undecided.join(settled.select("request_id"), "request_id", "left_anti")
+    wanted = inventory.sold_units(undecided, store.read(ORDER_LINES))
+    decided = materialize(inventory.reservations(wanted, shop.products))
+    moves = decided.where("outcome = 'reserved'")
+    products = order_book.after_moves(shop, moves, instant(as_of))
+    store.commit({RESERVATIONS: Append(decided)} | order_book.moving_stock(shop, moves, products))
+    return store.read(RESERVATIONS).drop("record_no")
 
 
 @keeping_only_result

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import instant, months_before
-from cartlake.model.business import AS_OF
-from cartlake.operators import carts, catalog, customers, events, graph, recommendations
+from cartlake.model.business import AS_OF, LOW_STOCK
+from cartlake.operators import carts, catalog, customers, events, recommendations
 from cartlake.plans.ranking import top
 from cartlake.plans.shapes import narrowed_to
 from cartlake.sources.shop import Shop
@@ -44,7 +44,7 @@ def recent_views_per_user(
     return events.recent_views(events.of_user(Shop(spark, data_dir).events_between(since), user_id), k)
 
 
-def low_stock_products(spark: SparkSession, data_dir: str, *, threshold: int = 5) -> DataFrame:
+def low_stock_products(spark: SparkSession, data_dir: str, *, threshold: int = LOW_STOCK) -> DataFrame:
     """List the products to reorder: those with fewer units than the threshold, lowest first."""
     shop = Shop(spark, data_dir)
     return catalog.low_stock(shop.products, shop.categories, threshold)
@@ -63,9 +63,10 @@ def blue_or_large_fashion(
     return catalog.products_by_variant(shop.products, shop.categories, shop.catalog, category, colors, sizes)
 
 
-def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the page views and exact unique viewers of every product, most viewed first."""
-    return events.popularity(Shop(spark, data_dir).events)
+def product_popularity(spark: SparkSession, data_dir: str, *, product_id: int | None = None) -> DataFrame:
+    """Count the page views and exact unique viewers of every product, or of the given one; most viewed first."""
+    log = Shop(spark, data_dir).events
+    return events.popularity(log if product_id is None else log.where(F.col("product_id") == product_id))
 
 
 def searches_by_time_of_day(spark: SparkSession, data_dir: str, *, user_id: int | None = None) -> DataFrame:
@@ -123,8 +124,7 @@ def bought_with_headphones(
     """
     shop = Shop(spark, data_dir)
     is_target = recommendations.is_target_in(shop.products, shop.categories, category, name_contains, strict)
-    lines = graph.ordered_lines(shop.orders, shop.order_items)
-    counts = recommendations.bought_with_targets(lines, shop.users, is_target)
+    counts = recommendations.bought_with_targets(shop.orders, shop.order_items, shop.users, is_target)
     return top(recommendations.with_names(counts, shop.products), [F.desc("co_purchase_count"), "product_id"], k)
 
 

@@ -8,7 +8,7 @@ from cartlake.functions.times import instant
 from cartlake.model.business import AS_OF
 from cartlake.operators import carts, customers, sales
 from cartlake.plans.lineage import keeping_only_result
-from cartlake.sources.shop import Shop
+from cartlake.sources.shop import Shop, with_stored_ids
 
 
 def top_carts(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -61,7 +61,8 @@ def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_view_attribution(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
     """Tie each sold line to the buyer's last view of the product in the days before, with device and delay."""
     shop = Shop(spark, data_dir)
-    return sales.view_attribution(shop.orders, shop.order_items, shop.events, timedelta(days=days))
+    attributed = sales.view_attribution(shop.orders, shop.order_items, shop.events, timedelta(days=days))
+    return with_stored_ids(attributed, "view_event_id")
 
 
 @keeping_only_result

@@ -1,22 +1,25 @@
 """The session cache, and restoring sessions across devices."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.functions.times import instant
-from cartlake.model.business import AS_OF
+from cartlake.functions.values import is_one_of
+from cartlake.model.business import AS_OF, SESSION_KEY
 from cartlake.operators import caches, sessions
 from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize
+from cartlake.sources.session_cache import SESSION_CACHE, SESSION_CACHE_SIZE, caching
 from cartlake.sources.shop import Shop, shop_table
 from cartlake.sources.store import Replace
 
 log = logging.getLogger(__name__)
 
-SESSION_CACHE = "cache/sessions"
-
 
+@leaving_no_scratch
 def warm_session_cache(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -28,13 +31,25 @@ def warm_session_cache(
     return cache
 
 
+@leaving_no_scratch
 def session_cache_lookup(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    user_ids: Sequence[int] = (),
 ) -> DataFrame:
-    """Check the stored session cache by fetching and decoding every user's record. It is warmed if there is none."""
+    """Fetch and decode users' records from the stored session cache, which is warmed if there is none.
+
+    Without `user_ids`, it checks the cache for every user; with them, it opens only the buckets of their keys.
+    """
     shop = Shop(spark, data_dir, output_dir)
-    cache = shop.output.read(SESSION_CACHE) if SESSION_CACHE in shop.output else _warm(shop, as_of)
-    return caches.look_up_sessions(shop.users, cache)
+    users, cache = shop.users, shop.output.read(SESSION_CACHE) if SESSION_CACHE in shop.output else _warm(shop, as_of)
+    if user_ids:
+        users = users.where(is_one_of("user_id", user_ids))
+        cache = cache.where(F.col("cache_key").isin([f"{SESSION_KEY}{user_id}" for user_id in user_ids]))
+    return caches.look_up_sessions(users, cache, shop.output.read(SESSION_CACHE_SIZE).scalar())
 
 
 @leaving_no_scratch
@@ -47,7 +62,7 @@ def expire_sessions(
     """
     shop, table = Shop(spark, data_dir, output_dir), shop_table("user_sessions")
     updated = materialize(sessions.apply_lifetime(shop.sessions, shop.events, instant(as_of)))
-    shop.output.commit({table: Replace(updated), SESSION_CACHE: _cache_of(updated, as_of)})
+    shop.output.commit({table: Replace(updated)} | caching(updated, instant(as_of)))
     return shop.output.read(table).select("session_id", "user_id", "status", "last_active_at", "expires_at", "outcome")
 
 
@@ -70,8 +85,5 @@ def session_restore_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warm(shop: Shop, as_of: datetime) -> DataFrame:
-    return shop.output.save(SESSION_CACHE, _cache_of(shop.sessions, as_of))
-
-
-def _cache_of(logins: DataFrame, as_of: datetime) -> Replace:
-    return Replace(caches.session_records(logins, instant(as_of)), sort_by=["cache_key"])
+    shop.output.commit(caching(shop.sessions, instant(as_of)))
+    return shop.output.read(SESSION_CACHE)

@@ -1,23 +1,23 @@
-"""Updating, deleting and reconciling. New versions of the shop's tables are committed all or none."""
+"""Updating, deleting, laying out and reconciling. New versions of the shop's tables are committed all or none."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import instant, months_before
+from cartlake.functions.values import is_one_of
 from cartlake.model.business import AS_OF
 from cartlake.model.feeds import INVENTORY_COUNTERS, PRODUCT_CHANGES
-from cartlake.model.tables import ADDRESSES, LISTS
-from cartlake.operators import caches, inventory, maintenance, records
+from cartlake.model.tables import ADDRESSES, IMAGES, LISTS, PRODUCT_VALUES
+from cartlake.operators import caches, events, inventory, maintenance, records
 from cartlake.plans.lineage import keeping_only_result, leaving_no_scratch, materialize
 from cartlake.plans.shapes import union_all
-from cartlake.sources import event_log
+from cartlake.sources import assortment, event_log
 from cartlake.sources.shop import Shop, shop_table
 from cartlake.sources.store import Append, Change, Replace
 
-_PRODUCT_VALUES = ("category_id", "product_name", "description", "base_price", "stock_quantity")
-
 
 @leaving_no_scratch
 def upsert_products(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def upsert_products(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     shop = Shop(spark, data_dir, output_dir)
     screening = records.Screening(shop.records([PRODUCT_CHANGES]), [PRODUCT_CHANGES])
     changes = maintenance.latest_changes(screening.accepted(PRODUCT_CHANGES), "product_id")
-    merged = maintenance.upsert_rows(shop.products, changes, "product_id", _PRODUCT_VALUES)
+    merged = maintenance.upsert_rows(shop.products, changes, "product_id", PRODUCT_VALUES)
     quarantine, rejected = f"quarantine/{PRODUCT_CHANGES.name}", screening.rejected()
     rejected = records.not_yet_in(shop.output.read_or_empty(quarantine, rejected), rejected)
     shop.output.commit({shop_table("products"): Replace(merged), quarantine: Append(rejected)})
@@ -86,6 +86,63 @@ def purge_carts_and_sessions(
     )
 
 
+@keeping_only_result
+def retire_unviewed_products(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    days: int = 30,
+    product_ids: Sequence[int] = (),
+) -> DataFrame:
+    """Delete the products without a view in the past days, or the given ones, with their documents and any images.
+
+    A product that a cart, order or return line names is 'blocked'. A 'deleted' one also leaves the search index and the
+    cache. Images, from the optional table `product_images`, that name no product are reported as 'orphan_images'.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    if product_ids:
+        candidates = shop.products.where(is_one_of("product_id", product_ids))
+    else:
+        candidates = events.unviewed(shop.products, shop.events_between(instant(as_of - timedelta(days=days))))
+    return assortment.retire(shop, candidates, shop.table_or_empty(IMAGES))
+
+
+def bucket_order_tables(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store orders and their lines in matching buckets, so that every later join of the two needs no shuffle.
+
+    Orders that are booked later go into the same buckets. There is one per shuffle partition unless told otherwise.
+    Returns the number of lines and units of each order that has any, as read back.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    sorted_by = {"shop_orders": ["user_id", "order_id"], "order_items": ["order_id", "order_item_id"]}
+    shop.output.commit(
+        {
+            shop_table(name): Replace(shop.table(name), sort_by=order, bucket_by="order_id", buckets=buckets)
+            for name, order in sorted_by.items()
+        }
+    )
+    lines = shop.orders.join(shop.order_items, "order_id").groupBy("order_id", "user_id")
+    return lines.agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+
+
+def cluster_event_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store the event log by month and in Z-order, so that a read of one user or of one product skips most of it.
+
+    Returns the rows, users and products of each month, as read back.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    shop.output.commit({event_log.EVENT_LOG: event_log.clustered(shop.stored_events())})
+    return shop.stored_events().groupBy("event_month").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.count_distinct("product_id").alias("product_count"),
+    )
+
+
 @keeping_only_result
 def expire_events(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = AS_OF, days: int = 365

@@ -16,6 +16,9 @@ SHIPPING_FEES = {
 }
 RESTOCKING_RATES = (Decimal("0"), Decimal("0.1"), Decimal("0.15"))
 
+# A product with fewer units than this is low on stock.
+LOW_STOCK = 5
+
 # The days after its date within which an order is expected to leave and to arrive, by shipping option.
 DAYS_TO_SHIP = {"standard": 3, "mid_tier": 2, "expedited": 1, "overnight": 1}
 DAYS_TO_DELIVER = {"standard": 10, "mid_tier": 7, "expedited": 5, "overnight": 3}

@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from cartlake.model import feeds
-from cartlake.model.fields import ARRAY, ID, OBJECT, TEXT, TIME, Field, without
+from cartlake.model.fields import ARRAY, FLAG, ID, OBJECT, TEXT, TIME, Field, without
 
 VARIANTS = Field("variants", ARRAY, members=(Field("size", TEXT), Field("color", TEXT), Field("sku", TEXT)))
 
@@ -59,15 +59,32 @@ TABLES: dict[str, tuple[Field, ...]] = {
 ADDRESSES = "addresses"
 LISTS = {ADDRESSES: "shop_users", "payments": "shop_orders"}
 
+# What a product change sets.
+PRODUCT_VALUES = ("category_id", "product_name", "description", "base_price", "stock_quantity")
+
+# A shop need not have a table of images.
+IMAGES = "product_images"
+_IMAGE_FIELDS = (
+    Field("image_id", ID, required=True),
+    Field("product_id", ID, required=True),
+    Field("image_url", TEXT, 500, required=True),
+    Field("is_primary", FLAG, default=False),
+)
+
+
+def fields_of(table: str) -> tuple[Field, ...]:
+    """The fields of one of the `TABLES`, or of the images."""
+    return _IMAGE_FIELDS if table == IMAGES else TABLES[table]
+
 
 def columns_of(table: str) -> list[str]:
     """The table's column names, in order."""
-    return [field.name for field in TABLES[table]]
+    return [field.name for field in fields_of(table)]
 
 
 def key_of(table: str) -> str:
     """The name of the table's key column."""
-    return "address_id" if table == ADDRESSES else TABLES[table][0].name
+    return "address_id" if table == ADDRESSES else fields_of(table)[0].name
 
 
 class OnDelete(Enum):
@@ -110,3 +127,9 @@ FOREIGN_KEYS = (
     ForeignKey("return_items", "order_item_id", "order_items"),
     ForeignKey("return_items", "product_id", "products"),
 )
+
+# What else belongs to a product and is deleted with it.
+PRODUCT_PARTS = (
+    ForeignKey(IMAGES, "product_id", "products", OnDelete.CASCADE),
+    ForeignKey("product_catalog", "product_id", "products", OnDelete.CASCADE),
+)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.values import present
 from cartlake.operators.events import once, page_views
-from cartlake.plans.sequences import look_ahead
+from cartlake.plans.sequences import look_ahead, number_rows
+from cartlake.plans.subsequences import frequent_subsequences
 from cartlake.plans.traversal import nearest_origins, page_rank
 
 _ORDINALS = dict(enumerate(("first", "second", "third", "fourth", "fifth", "sixth"), 1))
@@ -22,6 +23,17 @@ def paths(events: DataFrame, hops: int, start_product_id: int | None = None) ->
     return taken.groupBy(*stops).agg(F.count("*").alias("path_count"), F.count_distinct("user_id").alias("user_count"))
 
 
+def frequent_sequences(events: DataFrame, min_users: int, max_length: int) -> DataFrame:
+    """Every sequence of 2 to `max_length` products that `min_users` users view in that order, with any gaps."""
+    numbered = number_rows(_views(events), ["event_time", "event_id"], "position")
+    steps = numbered.selectExpr("user_id AS owner", "position", "product_id AS item")
+    return frequent_subsequences(steps, min_users, max_length).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("view_sequence"),
+        F.size("items").alias("sequence_length"),
+        F.col("support").alias("user_count"),
+    )
+
+
 def rank_pages(events: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank of all viewed products, over the moves between different ones: product_id, score."""
     views = _views_with_next(events, ["target"]).withColumnRenamed("product_id", "source")
@@ -43,7 +55,10 @@ def hops_from(events: DataFrame, sources: DataFrame, min_users: int) -> DataFram
     return reached.toDF("product_id", "hops", "nearest_source_id")
 
 
-def _views_with_next(events: DataFrame, names: list[str]) -> DataFrame:
+def _views(events: DataFrame) -> DataFrame:
     columns = ("user_id", "product_id", "event_time")
-    views = once(page_views(events, *columns), *columns)
-    return look_ahead(views, ["user_id"], ["event_time", "event_id"], "product_id", names)
+    return once(page_views(events, *columns), *columns)
+
+
+def _views_with_next(events: DataFrame, names: list[str]) -> DataFrame:
+    return look_ahead(_views(events), ["user_id"], ["event_time", "event_id"], "product_id", names)

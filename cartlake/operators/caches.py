@@ -45,7 +45,7 @@ def session_records(sessions: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def look_up_sessions(users: DataFrame, cache: DataFrame) -> DataFrame:
+def look_up_sessions(users: DataFrame, cache: DataFrame, cached_keys: Column) -> DataFrame:
     """Fetch and decode each user's cached session. `cached_keys` is the size of the whole cache."""
     wanted = users.select("user_id", cache_key(business.SESSION_KEY, "user_id").alias("cache_key"))
     members = "session_id string, device_type string, expires_at timestamp, restored_from_session_id string"
@@ -55,7 +55,7 @@ def look_up_sessions(users: DataFrame, cache: DataFrame) -> DataFrame:
         "cache_key",
         F.col("cache_value").isNotNull().alias("is_cached"),
         "session.*",
-        cache.select(F.count("*")).scalar().alias("cached_keys"),
+        cached_keys.alias("cached_keys"),
     )
 
 

@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import TOTAL, rounded_ratio, total_or_zero
 from cartlake.functions.times import period_number
 from cartlake.functions.values import present
+from cartlake.operators.events import of_types
 from cartlake.operators.sales import sold_lines
 from cartlake.plans.ranking import top
-from cartlake.plans.sequences import total_before
 from cartlake.plans.shapes import join_summary
 
 
@@ -91,39 +91,47 @@ def abandoned_followup(
     )
 
 
-def daily_changes(cart_events: DataFrame) -> DataFrame:
-    """Sum up distinct add and remove events per user, product and `day`.
+def line_histories(events: DataFrame) -> DataFrame:
+    """Sum up add and remove events, in a batch or a stream in update mode: user_id, product_id, hours, updated_at.
 
-    `net` is the plain sum of the day's steps and `dip` the lowest point that their running sum reaches. With these,
-    `replay_days` gets the same result as from the events.
+    A late event can fall anywhere, so the events are kept, but in a set per hour, which also drops retries. An hour
+    turns a quantity q into `greatest(q + net, from_zero)`, and a line keeps only those two numbers for each of its
+    `hours`. In a stream an hour arrives anew whenever it has grown, and its version with the most steps counts.
     """
-    line_day = ["user_id", "product_id", "day"]
-    steps = cart_events.withColumn("step", F.expr("IF(event_type = 'add_to_cart', 1, -1)"))
-    return total_before(steps, line_day, ["event_time", "event_id"], "step", "before").groupBy(*line_day).agg(
-        F.sum("step").alias("net"), F.expr("min(before + step) AS dip"), F.max("event_time").alias("updated_at")
+    line = ["user_id", "product_id"]
+    step = F.struct("event_time", "event_id", F.expr("IF(event_type = 'add_to_cart', 1, -1) AS change"))
+    hours = (
+        of_types(events, ["add_to_cart", "remove_from_cart"], *line, "event_time")
+        .groupBy(*line, period_number("event_time", timedelta(hours=1)).alias("hour"))
+        .agg(F.sort_array(F.collect_set(step))["change"].alias("changes"), F.max("event_time").alias("updated_at"))
     )
+    summary = F.struct(
+        "hour",
+        F.size("changes").alias("steps"),
+        F.expr("aggregate(changes, 0L, (held, change) -> held + change) AS net"),
+        F.expr("aggregate(changes, 0L, (held, change) -> greatest(held + change, 0)) AS from_zero"),
+        "updated_at",
+    )
+    lines = hours.groupBy(*line).agg(F.sort_array(F.collect_set(summary)).alias("versions"))
+    latest = "filter(versions, (version, index) -> version.hour IS DISTINCT FROM get(versions, index + 1).hour)"
+    return lines.selectExpr(*line, f"{latest} AS hours", "element_at(versions, -1).updated_at AS updated_at")
 
 
-def replay_days(days: DataFrame) -> DataFrame:
-    """What `daily_changes` leave in each user's cart: user_id, product_id, quantity, updated_at.
+def quantity_after(hours: Column) -> Column:
+    """What some of a line's hours leave in a cart that starts empty. A remove never takes a quantity below 0."""
+    nothing = F.lit(0).cast("bigint")
+    return F.aggregate(hours, nothing, lambda held, hour: F.greatest(held + hour["net"], hour["from_zero"]))
 
-    A remove never takes a quantity below 0. That equals the plain sum of all steps, raised by the deepest point
-    below 0 that the running sum reaches. The window is bounded by the calendar.
-    """
-    before = F.sum("net").over(Window.partitionBy("user_id", "product_id").orderBy("day")) - F.col("net")
-    quantity = F.sum("net") - F.least(F.min("deepest"), F.lit(0))
-    return (
-        days.withColumn("deepest", before + F.col("dip"))
-        .groupBy("user_id", "product_id")
-        .agg(quantity.alias("quantity"), F.max("updated_at").alias("updated_at"))
-        .where("quantity > 0")
-    )
+
+def newest_active(carts: DataFrame) -> DataFrame:
+    """Each user's `cart_id`: that of the active cart created last, a null time being the first, then the greatest."""
+    newest = F.max(F.struct("created_at", "cart_id"))["cart_id"]
+    return carts.where("is_active").groupBy("user_id").agg(newest.alias("cart_id"))
 
 
 def durable_lines(users: DataFrame, carts: DataFrame, cart_items: DataFrame, login: Column) -> DataFrame:
     """The units per product in each user's newest active cart from before the login, with its `cart_id`."""
-    open_carts = carts.where(F.col("is_active") & (F.col("created_at") < login))
-    newest = open_carts.groupBy("user_id").agg(F.max(F.struct("created_at", "cart_id"))["cart_id"].alias("cart_id"))
+    newest = newest_active(carts.where(F.col("created_at") < login))
     lines = cart_items.join(newest.join(users, "user_id", "left_semi"), "cart_id")
     return lines.groupBy("user_id", "product_id", "cart_id").agg(F.sum("quantity").alias("quantity"))
 

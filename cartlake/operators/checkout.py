@@ -30,20 +30,16 @@ def shipping_addresses(users: DataFrame, addresses: DataFrame) -> DataFrame:
     return users.select("user_id").join(newest, "user_id", "left")
 
 
-def requested_lines(requests: DataFrame) -> DataFrame:
-    """One row per line of each request, numbered from 1."""
-    lines = requests.selectExpr("request_id", "user_id", "posexplode(lines) AS (index, line)")
-    return lines.selectExpr("request_id", "user_id", "index + 1 AS line_no", "line.product_id", "line.quantity")
-
-
-def freeze_lines(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """The requested lines of known products, with the name and price that these have now."""
-    return (
-        requested_lines(requests)
-        .join(products, "product_id")
-        .selectExpr("request_id", "line_no", "product_id", "product_name", "base_price AS unit_price", "quantity")
-        .withColumn("subtotal", F.col("unit_price") * F.col("quantity"))
-    )
+def requested_lines(requests: DataFrame, *kept: str) -> DataFrame:
+    """One row per line of each request, numbered from 1, with the request's user and `kept` columns."""
+    lines = requests.selectExpr("request_id", "user_id", *kept, "posexplode(lines) AS (index, line)")
+    return lines.selectExpr("request_id", "user_id", *kept, "index + 1 AS line_no", "line.product_id", "line.quantity")
+
+
+def frozen(lines: DataFrame) -> DataFrame:
+    """Order lines from requested lines that have been given their product's name and price."""
+    named = lines.selectExpr("request_id", "line_no", "product_id", "product_name", "base_price unit_price", "quantity")
+    return named.withColumn("subtotal", F.col("unit_price") * F.col("quantity"))
 
 
 def amounts_for(goods: Column, shipping_option: Column) -> dict[str, Column]:
@@ -53,11 +49,15 @@ def amounts_for(goods: Column, shipping_option: Column) -> dict[str, Column]:
 
 
 def check_out(requests: DataFrame, customers: DataFrame, products: DataFrame) -> Checkout:
-    """Decide and price order requests of the `customers`, as given by `shipping_addresses`.
+    """`settle` order requests at the prices that the products have now."""
+    return settle(requests, customers, frozen(requested_lines(requests).join(products, "product_id")))
+
+
+def settle(requests: DataFrame, customers: DataFrame, lines: DataFrame) -> Checkout:
+    """Decide and price order requests of `customers` (see `shipping_addresses`), given their known products' `lines`.
 
     A request is placed whole, or not at all if its user or any product is unknown.
     """
-    lines = freeze_lines(requests, products)
     goods = lines.groupBy("request_id").agg(F.count("*").alias("known_lines"), F.sum("subtotal").alias("goods"))
     customers = customers.withColumn("is_customer", F.lit(True))
     outcome = (

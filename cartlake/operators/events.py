@@ -96,6 +96,11 @@ def view_counts(events: DataFrame) -> DataFrame:
     return count_views(once(page_views(events, "product_id"), "product_id"), "product_id")
 
 
+def unviewed(products: DataFrame, events: DataFrame) -> DataFrame:
+    """The products that have no page view among the events."""
+    return products.join(page_views(events, "product_id").select("product_id").distinct(), "product_id", "left_anti")
+
+
 def popularity(events: DataFrame) -> DataFrame:
     """Views and exact unique viewers per product, most viewed first. Guests add views but are no viewers."""
     return (
@@ -112,6 +117,14 @@ def daily_views(events: DataFrame) -> DataFrame:
     return count_views(views, F.to_date("event_time").alias("view_date"), "product_id")
 
 
+def changed_totals(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Where two versions of `daily_views` differ: both counts, 0 for a missing one, and the `outcome`."""
+    day = ["view_date", "product_id"]
+    both = previous.selectExpr(*day, "view_count AS previous_count").join(current[[*day, "view_count"]], day, "full")
+    outcome = "CASE WHEN previous_count = 0 THEN 'inserted' WHEN view_count = 0 THEN 'deleted' ELSE 'updated' END"
+    return both.fillna(0).where("previous_count != view_count").withColumn("outcome", F.expr(outcome))
+
+
 def window_views(views: DataFrame, length: timedelta) -> DataFrame:
     """Count distinct views, in a batch or a stream, per product and fixed window of event time."""
     counts = count_views(views, F.window("event_time", f"{int(length.total_seconds())} seconds"), "product_id")

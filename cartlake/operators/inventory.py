@@ -1,14 +1,16 @@
 """Stock: the table, the live counters and the movements between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.values import or_zero
 from cartlake.model.business import INVENTORY_LIFETIME
 from cartlake.operators.sales import sold
+from cartlake.plans.allocation import grant_in_turn
 from cartlake.plans.lifetimes import find_loads
 from cartlake.plans.lineage import materialize
 from cartlake.plans.sequences import latest_before, total_before
+from cartlake.plans.shapes import join_summary, union_all
 
 _MOVED = ("units_ordered", "units_returned")
 
@@ -38,7 +40,7 @@ def counted_movements(moves: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def total_movements(moves: DataFrame) -> DataFrame:
-    """product_id, units_ordered, units_returned."""
+    """product_id, units_ordered, units_returned, of a batch or a stream."""
     totals = (F.sum(name).alias(name) for name in _MOVED)
     return moves.where("product_id IS NOT NULL").groupBy("product_id").agg(*totals)
 
@@ -50,6 +52,64 @@ def live_stock(products: DataFrame, moved: DataFrame) -> DataFrame:
     return stock.withColumn("live_stock", F.expr("opening_stock - units_ordered + units_returned"))
 
 
+def taking_stock(orders: DataFrame) -> DataFrame:
+    """The new orders that take units out of stock: all but the cancelled ones."""
+    return orders.where("status IS DISTINCT FROM 'cancelled'")
+
+
+def sold_units(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """request_id, record_no, product_id and the `units` that each placed order takes of it."""
+    own = lines.join(taking_stock(headers).select("request_id", "record_no"), "request_id")
+    return own.groupBy("request_id", "record_no", "product_id").agg(F.sum("quantity").alias("units"))
+
+
+def lowered(products: DataFrame, sales: DataFrame, now: Column) -> DataFrame:
+    """The products with the `units` of some sales taken out of their stock, which becomes a bigint."""
+    totals = sales.groupBy("product_id").agg(F.sum("units").alias("units"))
+    after = {
+        "stock_quantity": F.col("stock_quantity") - or_zero("units"),
+        "updated_at": F.when(F.col("units") != 0, now).otherwise(F.col("updated_at")),
+    }
+    return products.join(totals, "product_id", "left").withColumns(after).select(*products.columns)
+
+
+def restocked(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """The products with the stock that they had before these sales."""
+    return lowered(products, sales.withColumn("units", -F.col("units")), F.col("updated_at"))
+
+
+def reservations(wanted: DataFrame, products: DataFrame) -> DataFrame:
+    """Decide `sold_units` in the order of their `record_no`, all of a request or none. A lost product has no stock.
+
+    Adds stock_before, is_short, outcome ('reserved' or 'out_of_stock') and stock_after.
+    """
+    claims = wanted.join(products.select("product_id", "stock_quantity"), "product_id", "left").selectExpr(
+        *wanted.columns, "record_no AS turn", "product_id AS item", "coalesce(stock_quantity, 0) AS stock"
+    )
+    return grant_in_turn(materialize(claims)).selectExpr(
+        *wanted.columns,
+        "stock_before",
+        "units > stock_before AS is_short",
+        "IF(is_granted, 'reserved', 'out_of_stock') AS outcome",
+        "stock_before - IF(is_granted, units, 0) AS stock_after",
+    )
+
+
+def resumed_history(added: DataFrame, stored: DataFrame, starts: DataFrame, products: DataFrame) -> DataFrame:
+    """`counter_history` of `added` effects and of a `stored` history, from each product's `from_no` in `starts` on.
+
+    What lies before is not replayed. It is one reading of the counter as it then was, marked `is_settled`.
+    """
+    stored = join_summary(stored, starts, ["product_id"])
+    last = F.max(F.struct("record_no", F.col("counter_after").alias("counter"), "expires_at")).alias("last")
+    settled = stored.where("record_no < from_no").groupBy("product_id").agg(F.sum("units").alias("units"), last)
+    settled = materialize(settled)
+    as_reading = {"received_at": F.col("expires_at") - INVENTORY_LIFETIME, "is_settled": F.lit(True)}
+    readings = settled.select("product_id", "last.*").withColumns(as_reading).drop("expires_at")
+    effects = union_all([added, stored.where("record_no >= from_no").select(*added.columns), readings])
+    return counter_history(effects, lowered(products, settled, F.col("updated_at")))
+
+
 def counter_history(effects: DataFrame, products: DataFrame) -> DataFrame:
     """Apply orders (with `units`) and counter readings (with `counter`) to their products in order of `record_no`.
 

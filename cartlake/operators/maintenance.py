@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.rules import default_value
 from cartlake.model.fields import Field
-from cartlake.model.tables import FOREIGN_KEYS, OnDelete, key_of
+from cartlake.model.tables import FOREIGN_KEYS, ForeignKey, OnDelete, key_of
 from cartlake.plans.lineage import materialize
 from cartlake.plans.ranking import first_per_group
 from cartlake.plans.sequences import number_rows
@@ -75,13 +75,15 @@ class Deletion:
     tables: dict[str, DataFrame]
 
 
-def delete_rows(tables: Mapping[str, DataFrame], table: str, chosen: DataFrame) -> Deletion:
+def delete_rows(
+    tables: Mapping[str, DataFrame], table: str, chosen: DataFrame, keys: Sequence[ForeignKey] = FOREIGN_KEYS
+) -> Deletion:
     """Delete the `chosen` rows of a table under the delete rules of the foreign keys.
 
     A row goes with everything that cascades from it, or stays whole if it or any of those is named by a
     blocking key. `tables` must hold every table that the rules lead to.
     """
-    doomed, blockers = _follow_keys(tables, table, chosen)
+    doomed, blockers = _follow_keys(tables, table, chosen, keys)
     blocked = blockers.select("root").distinct()
     deleted = {name: join_summary(rows, blocked, ["root"], "left_anti") for name, rows in doomed.items()}
     remaining = {
@@ -89,7 +91,7 @@ def delete_rows(tables: Mapping[str, DataFrame], table: str, chosen: DataFrame)
         for name, rows in deleted.items()
     }
     unlinked = {}
-    for key in FOREIGN_KEYS:
+    for key in keys:
         if key.parent in deleted and key.on_delete is OnDelete.UNLINK:
             rows = remaining.get(key.table, tables[key.table])
             gone = deleted[key.parent].selectExpr(f"key AS {key.column}", "true AS is_gone")
@@ -101,12 +103,12 @@ def delete_rows(tables: Mapping[str, DataFrame], table: str, chosen: DataFrame)
 
 
 def _follow_keys(
-    tables: Mapping[str, DataFrame], table: str, chosen: DataFrame
+    tables: Mapping[str, DataFrame], table: str, chosen: DataFrame, keys: Sequence[ForeignKey]
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """By table, the (root, key) rows that a deletion would cascade to, and the rows that block it."""
     doomed = {table: chosen.selectExpr(f"{key_of(table)} AS root", f"{key_of(table)} AS key")}
     blocking = []
-    for key in FOREIGN_KEYS:
+    for key in keys:
         if key.parent not in doomed or key.on_delete is OnDelete.UNLINK:
             continue
         links = tables[key.within or key.table].selectExpr(f"{key_of(key.table)} AS child", f"{key.column} AS key")

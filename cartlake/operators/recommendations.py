@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.values import is_one_of
 from cartlake.operators.events import page_views
-from cartlake.operators.graph import baskets
+from cartlake.operators.graph import baskets, ordered_lines
 from cartlake.plans.affinity import strongest_targets
 from cartlake.plans.itemsets import frequent_itemsets
 from cartlake.plans.lineage import materialize
@@ -70,13 +70,15 @@ def is_target_in(products: DataFrame, categories: DataFrame, category: str, name
     return F.col("product_id").isin(targets.select("product_id")) if ids is None else is_one_of("product_id", ids)
 
 
-def bought_with_targets(lines: DataFrame, users: DataFrame, is_target: Column) -> DataFrame:
+def bought_with_targets(orders: DataFrame, order_items: DataFrame, users: DataFrame, is_target: Column) -> DataFrame:
     """`count_bought_with` for one set of targets: product_id, co_purchase_count.
 
-    The targets' buyers are found first, so nobody else's purchases are deduplicated or counted.
+    The targets' buyers are found first, so nobody else's orders are joined to their lines.
     """
-    buyers = lines.where(is_target).join(users.select("user_id"), "user_id", "left_semi").groupBy("user_id")
-    purchases = join_summary(lines, buyers.agg(F.count_distinct("product_id").alias("targets")), ["user_id"]).distinct()
+    buyers = ordered_lines(orders, order_items.where(is_target)).groupBy("user_id")
+    buyers = buyers.agg(F.count_distinct("product_id").alias("targets")).join(users, "user_id", "left_semi")
+    their_orders = join_summary(orders.select("order_id", "user_id"), buyers, ["user_id"])
+    purchases = order_items.join(their_orders, "order_id").select("user_id", "product_id", "targets").distinct()
     paths = purchases.groupBy("product_id").agg(F.sum("targets").alias("paths"), F.count("*").alias("buyers"))
     # A target has been counted once per buyer as its own partner.
     count = F.col("paths") - F.when(is_target, F.col("buyers")).otherwise(0)

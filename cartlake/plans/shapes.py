@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.values import is_one_of
 from cartlake.session import shuffle_partitions
 
 # Some tens of megabytes of narrow rows.
@@ -47,6 +48,21 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows if keys is None else rows.where(F.col(key).isin(keys))
 
 
+def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with the keys of any of `wanted`, which is read now and should be cheap to read.
+
+    The first key is an id. Its values, or their range if they are many, are pushed into the scan of the rows.
+    """
+    ids = few_keys(wanted.select(keys[0]).dropna().distinct(), keys[0])
+    if ids is None:
+        near = rows.where(F.col(keys[0]).between(*wanted.agg(F.min(keys[0]), F.max(keys[0])).first()))
+    else:
+        near = rows.where(is_one_of(keys[0], ids))
+        if len(keys) == 1:
+            return near
+    return join_summary(near, wanted.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a value such as a parsed document, which must be computed only once per row.
 

@@ -23,7 +23,7 @@ from cartlake.jobs import (
     sessions,
     upkeep,
 )
-from cartlake.streaming import commerce, events, shoppers
+from cartlake.streaming import commerce, events, shoppers, trading
 
 Job = Callable[..., DataFrame]
 
@@ -43,7 +43,7 @@ _BATCH_MODULES = (
     upkeep,
     models,
 )
-_STREAM_MODULES = (events, shoppers, commerce)
+_STREAM_MODULES = (events, shoppers, commerce, trading)
 _SQL_FOLDERS = (files("cartlake.jobs") / "sql", files("cartlake.streaming") / "sql")
 
 # Every public function of a job module is a job.
@@ -63,5 +63,10 @@ def defining_sql(name: str) -> str | None:
     """
     for folder in _SQL_FOLDERS:
         if (file := folder / f"{name}.sql").is_file():
-            return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({defining_sql(part[1])})", file.read_text("utf-8"))
+            return with_parts(file.read_text("utf-8"))
     return None
+
+
+def with_parts(sql: str) -> str:
+    """The statement with each `{{name}}` in it written out."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({defining_sql(part[1])})", sql)

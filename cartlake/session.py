@@ -1,8 +1,10 @@
 """Spark settings that the jobs depend on, and a session builder for the command line."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +39,8 @@ STARTUP_SETTINGS = {
 
 CONCURRENT_ACTIONS = 8
 
+_borrowing_settings = Lock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Tune a session that `build_session` did not start. Settings that it has been given stay as they are."""
@@ -62,6 +66,19 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`prefer` for one short block at a time, such as the start of a stream, which takes a copy of the settings."""
+    with _borrowing_settings:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        prefer(spark, settings)
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("cartlake").config(map={**STARTUP_SETTINGS, **(settings or {})})

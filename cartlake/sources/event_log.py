@@ -1,10 +1,13 @@
 """Keeping a shop's behaviour log in one folder per month, where streams add to it and retention cuts it."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.events import with_month
 from cartlake.plans.lineage import materialize
+from cartlake.plans.shapes import union_all
 from cartlake.sources.shop import Shop, shop_table
 from cartlake.sources.store import Append, Replace, ReplacePartitions
 
@@ -14,13 +17,34 @@ EVENT_LOG = shop_table("user_events")
 def lay_out_by_month(shop: Shop) -> None:
     """Store the log by month, unless it is already or the shop has none."""
     if shop.has("user_events") and not shop.files("user_events").partition_by:
-        shop.output.commit({EVENT_LOG: _monthly(shop.events)})
+        shop.output.commit({EVENT_LOG: monthly(shop.events)})
+
+
+def monthly(events: DataFrame) -> Replace:
+    """The change that makes these events the log. They arrive roughly in time order, so no shuffle is needed."""
+    return Replace(with_month(events), partition_by=["event_month"])
+
+
+def clustered(events: DataFrame) -> Replace:
+    """`monthly`, with each month in Z-order, so that a read of one user, one product or one day skips most of it."""
+    looked_up_by = ["user_id", "product_id", "event_time"]
+    return Replace(with_month(events), partition_by=["event_month"], z_order_by=looked_up_by, sort_by=["event_id"])
+
 
+def appending(shop: Shop, events: DataFrame) -> Append | Replace:
+    """The change that adds events to the monthly log. Those whose ids are record numbers must be `is_streamed`."""
+    if not shop.has("user_events"):
+        return monthly(events)
+    return Append(union_all([shop.stored_events().limit(0), with_month(events)]), base=shop.files("user_events"))
 
-def appending(shop: Shop, streamed: DataFrame) -> Append | Replace:
-    """The change that adds streamed events, whose ids are their record numbers, to the monthly log."""
-    rows = streamed.withColumn("is_streamed", F.lit(True))
-    return Append(with_month(rows), base=shop.files("user_events")) if shop.has("user_events") else _monthly(rows)
+
+def month_versions(shop: Shop) -> dict[str, str]:
+    """For each month of the monthly log, a digest that changes whenever its events do. No event is read.
+
+    A stored folder is never altered, so the names of a month's folders stand for its contents.
+    """
+    months = shop.files("user_events").partitions(shop.spark)
+    return {month: sha256("\n".join(sorted(folders)).encode()).hexdigest() for month, folders in months.items()}
 
 
 def expire(shop: Shop, cutoff: Column) -> DataFrame:
@@ -36,12 +60,7 @@ def expire(shop: Shop, cutoff: Column) -> DataFrame:
         rest_of_month = shop.stored_events(since=cutoff).where(F.col("event_month").isin(months))
         change = ReplacePartitions(rest_of_month, months, base=files)
     else:
-        change = _monthly(shop.events.where((time >= cutoff) | time.isNull()))
+        change = monthly(shop.events.where((time >= cutoff) | time.isNull()))
     shop.output.commit({EVENT_LOG: change})
     shop.output.free_replaced()
     return expired
-
-
-def _monthly(events: DataFrame) -> Replace:
-    # The log arrives roughly in time order, so each task writes few months and no shuffle is needed.
-    return Replace(with_month(events), partition_by=["event_month"])

@@ -24,6 +24,10 @@ class Folder:
         """The full paths of whatever matches the pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._hadoop_path(pattern))]
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._new_path(self.location)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(name))
         try:

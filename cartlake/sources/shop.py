@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import in_months
 from cartlake.model.feeds import Feed
 from cartlake.model.fields import ddl
-from cartlake.model.tables import LISTS, TABLES, columns_of, key_of
+from cartlake.model.tables import FOREIGN_KEYS, LISTS, TABLES, columns_of, fields_of, key_of
 from cartlake.plans.lineage import shared_folder
+from cartlake.plans.shapes import union_all
 from cartlake.session import JSON_SETTINGS, in_utc, prefer
 from cartlake.sources.delivery import read_delivery
 from cartlake.sources.store import Store, Table
@@ -20,7 +21,7 @@ from cartlake.sources.store import Store, Table
 log = logging.getLogger(__name__)
 
 # A streamed document has no id but its record's number. Raised by 2^64, that follows every other id and equals none.
-_EVENT_ID = f"event_id + IF(is_streamed, {2**64}, 0)"
+_STREAMED_ID_SHIFT = 2**64
 
 
 def shop_table(name: str) -> str:
@@ -28,6 +29,12 @@ def shop_table(name: str) -> str:
     return f"shop/{name}"
 
 
+def with_stored_ids(rows: DataFrame, name: str = "event_id") -> DataFrame:
+    """Turn a column of ids from `Shop.events` back into the bigints that are stored, for a job's result."""
+    stored = f"IF({name} >= {_STREAMED_ID_SHIFT // 2}, {name} - {_STREAMED_ID_SHIFT}, {name})"
+    return rows if dict(rows.dtypes)[name] == "bigint" else rows.withColumn(name, F.expr(stored).cast("bigint"))
+
+
 class Shop:
     """The tables `<data_dir>/<name>.parquet`, each a file or a folder of files, read with declared schemas.
 
@@ -90,6 +97,10 @@ class Shop:
         """The events from `since` on and before `until`. Of a log that is stored by month, no other month is opened."""
         return self._declared("user_events", self.stored_events(since, until))
 
+    def events_of_months(self, months: Iterable[str]) -> DataFrame:
+        """The events in some months, as 'YYYY-MM', of a log that is stored by month."""
+        return self._declared("user_events", self.stored_events().where(F.col("event_month").isin(sorted(months))))
+
     def stored_events(self, since: Column | None = None, until: Column | None = None) -> DataFrame:
         """`events_between`, with the columns and ids as they are stored."""
         rows = self.files("user_events").read(self.spark)
@@ -102,9 +113,18 @@ class Shop:
         """The current rows of several tables, by name."""
         return {name: self.table(name) for name in names}
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        """A table that the shop may lack."""
+        return self.table(name) if self.has(name) else Table(ddl(fields_of(name)), []).read(self.spark).limit(0)
+
+    def named_ids(self, name: str) -> DataFrame:
+        """The keys that a table's rows have or that other rows name. A new row must not adopt an orphan."""
+        naming = (self.table(key.within or key.table).select(key.column) for key in FOREIGN_KEYS if key.parent == name)
+        return union_all(ids.toDF(key_of(name)) for ids in (self.table(name).select(key_of(name)), *naming))
+
     def files(self, name: str) -> Table:
         """Where the current rows of a table lie."""
-        return self._committed(name) or Table(ddl(TABLES[name]), [self.data.folder.path(f"{name}.parquet")])
+        return self._committed(name) or Table(ddl(fields_of(name)), [self.data.folder.path(f"{name}.parquet")])
 
     def has(self, name: str) -> bool:
         return self._committed(name) is not None or self.receives(name)
@@ -142,7 +162,7 @@ class Shop:
         if not self._committed(name):
             return stored
         if "is_streamed" in stored.columns:
-            stored = stored.withColumn("event_id", F.expr(_EVENT_ID))
+            stored = stored.withColumn("event_id", F.expr(f"event_id + IF(is_streamed, {_STREAMED_ID_SHIFT}, 0)"))
         return stored.select(*columns_of(name))
 
     def _committed(self, name: str) -> Table | None:

@@ -2,85 +2,104 @@
 
 Spark writes every change into a new folder under `data/`. One small JSON file under `_commits/` then names the
 folders that make up each table, and readers follow only the latest such file. So a job that stops half-way shows
-nothing, and a job can replace the table that it is reading. Reading a table is a plain scan of its folders.
+nothing, and a job can replace the table that it is reading.
 
-A table that changes in small steps is divided into shards, a folder each. A step reads and replaces only its own.
+Appending or updating writes only the rows concerned. Such small writes are merged once they outweigh the one before
+them, so a table that changes in many steps still has few folders.
 """
 
 import json
 from bisect import bisect_left
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 from threading import Lock
 from time import monotonic
 from typing import Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.plans.lineage import materialize, scratch_space
-from cartlake.plans.shapes import join_summary, union_all
+from cartlake.plans.clustering import with_z_value
+from cartlake.plans.shapes import join_summary, union_all, with_keys_of
 from cartlake.session import run_concurrently, shuffle_partitions
+from cartlake.sources.buckets import read_buckets, write_buckets
 from cartlake.sources.filesystem import Folder, OwnFolder
 from cartlake.sources.formats import FORMATS
 
-_MAX_KEY_SHARDS = 4096
+# Fewer writes than this are not worth merging, and nor is an appended folder of so many bytes.
+_LOOSE_WRITES = 8
+_LARGE_BYTES = 16 << 30
 
 
 class ConflictingCommit(RuntimeError):
     """Another writer has changed one of the same tables in the meantime."""
 
 
-def by_key(spark: SparkSession, column: str) -> str:
-    """Shards by a hash of the column, as many as the session has shuffle partitions when the table is created."""
-    return f"pmod(xxhash64(bigint({column})), {min(shuffle_partitions(spark), _MAX_KEY_SHARDS)})"
-
-
-def by_week(column: str) -> str:
-    """Shards of seven days of a time column, and one for nulls."""
-    return f"coalesce(string(unix_seconds({column}) DIV (7 * 86400)), 'none')"
-
-
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows lie. `shard_by` is the SQL expression that gives a row's shard, if there are any."""
+    """Where a table's rows lie: in `folders`, unless a later row in `updates` has replaced or removed their `keys`."""
 
     schema: dict | str
     folders: list[str]
     file_format: str = "parquet"
     partition_by: list[str] = field(default_factory=list)
-    shard_by: str | None = None
+    sort_by: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
+    buckets: int | None = None
+    keys: list[str] = field(default_factory=list)
+    updates: list[str] = field(default_factory=list)
+    last_update: int = 0
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else StructType.fromJson(self.schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = self.schema if isinstance(self.schema, str) else StructType.fromJson(self.schema)
+        rows = self._scan(spark)
+        if not self.updates:
+            return rows
+        updates = self.read_updates(spark, self.updates)
+        candidates = union_all([rows, updates.where("_action != 'remove'")])
+        return _not_superseded(candidates, updates, self.keys).select(*rows.columns)
+
+    def read_updates(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        """Rows with the number of their `_update` and their `_action`: 'add', 'replace' or 'remove'."""
+        return spark.read.schema(self.columns.add("_update", "integer").add("_action", "string")).parquet(*folders)
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of any of `rows`; see `with_keys_of`."""
+        return with_keys_of(self.read(rows.sparkSession), rows, keys)
+
+    def partitions(self, spark: SparkSession) -> dict[str, list[str]]:
+        """The folders that hold each value of the one partition column. No file is opened."""
+        found = defaultdict(list)
+        for used in self.folders:
+            for partition in Folder(spark, used).glob("*=*") if _version_of(used) == used else [used]:
+                found[unquote(partition.rpartition("=")[2])].append(partition)
+        return dict(found)
+
+    def laying_out(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> "Replace":
+        """The change that writes rows in this table's format, partitions and buckets."""
+        return Replace(rows, self.partition_by, sort_by, self.file_format, self.bucket_by, self.buckets)
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        if self.bucket_by:
+            return read_buckets(spark, self.folders, self.columns, self.bucket_by, self.buckets)
+        schema = self.schema if isinstance(self.schema, str) else self.columns
         reader = spark.read.format(self.file_format).schema(schema).options(**FORMATS[self.file_format].read)
         if not (self.partition_by and self.folders):
             return reader.load(self.folders)
         # The partitions of all writes to one table are a single scan, although each write has its own folder.
-        homes = {folder: _version_of(folder).rpartition("/")[0] for folder in self.folders}
+        homes = {folder: _parent_of(_version_of(folder)) for folder in self.folders}
         scans = (
             reader.load([f for f in homes if homes[f] == home], basePath=home, ignoreInvalidPartitionPaths=True)
             for home in sorted(set(homes.values()))
         )
-        return union_all(scans).select(*(StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
-
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with the keys of any of `rows`, which should be cheap to read.
-
-        Only the shards of those rows are opened, and the range of the first key, an id, is pushed into the scan.
-        """
-        shards = F.collect_set(_shard(self.shard_by or "NULL"))
-        shards, lowest, highest = rows.agg(shards, F.min(keys[0]), F.max(keys[0])).first()
-        near = self.of_shards(shards).read(rows.sparkSession).where(F.col(keys[0]).between(lowest, highest))
-        return join_summary(near, rows.select(*keys).distinct(), keys, "left_semi").select(*near.columns)
-
-    def of_shards(self, shards: Iterable[str]) -> "Table":
-        """The part of the table in these shards, or all of it if it has none."""
-        wanted = set(shards)
-        return replace(self, folders=[f for f in self.folders if _value_of(f) in wanted]) if self.shard_by else self
+        return union_all(scans).select(*self.columns.names)
 
 
 class Change(Protocol):
@@ -95,27 +114,33 @@ class Replace:
     """Make these rows the whole table.
 
     With `sort_by`, files hold even ranges of the sorted rows: filters can skip most, and a large partition is
-    written by many tasks. `shard_by` is an alternative to both that and `partition_by`.
+    written by many tasks. `z_order_by` comes before that order, and serves filters on each of its columns alike.
+    `bucket_by` is an alternative to partitions and ranges, by default with a bucket per shuffle partition.
     """
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
-    shard_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int | None = None
+    z_order_by: Sequence[str] = ()
 
     def write(self, folder: str, current: Table | None = None) -> Table:
-        rows, order = self.rows, [*self.partition_by, *self.sort_by]
-        if self.shard_by:
-            sharded = rows.withColumn("shard", _shard(self.shard_by)).hint("rebalance", "shard")
-            sharded.write.parquet(folder, partitionBy="shard")
-            shards = Folder(rows.sparkSession, folder).glob("shard=*")
-            return Table(rows.schema.jsonValue(), shards, shard_by=self.shard_by)
-        if self.sort_by:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows, order = self.rows, list(self.sort_by)
+        table = Table(rows.schema.jsonValue(), [folder], self.file_format, list(self.partition_by), order)
+        if self.bucket_by:
+            buckets = self.buckets or shuffle_partitions(rows.sparkSession)
+            write_buckets(rows, folder, self.bucket_by, buckets, order)
+            return replace(table, bucket_by=self.bucket_by, buckets=buckets)
+        if self.z_order_by:
+            rows, order = with_z_value(rows, self.z_order_by, "_z"), ["_z", *order]
+        if order:
+            order = [*self.partition_by, *order]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("_z")
         options = FORMATS[self.file_format].write
         rows.write.save(folder, self.file_format, partitionBy=list(self.partition_by) or None, **options)
-        return Table(rows.schema.jsonValue(), [folder], self.file_format, list(self.partition_by))
+        return table
 
 
 @dataclass(frozen=True)
@@ -128,63 +153,58 @@ class ReplacePartitions:
 
     def write(self, folder: str, current: Table | None) -> Table:
         current = current or self.base
-        Replace(self.rows, current.partition_by).write(folder)
-        partitions = []
-        for used in current.folders:
-            partitions += Folder(self.rows.sparkSession, used).glob("*=*") if _version_of(used) == used else [used]
-        return replace(current, folders=[*(kept for kept in partitions if _value_of(kept) not in self.values), folder])
+        current.laying_out(self.rows).write(folder)
+        partitions = current.partitions(self.rows.sparkSession)
+        kept = [partition for value in partitions if value not in self.values for partition in partitions[value]]
+        return replace(current, folders=[*kept, folder])
 
 
 @dataclass(frozen=True)
 class Append:
     """Add rows in the table's layout. A column that only they have is null in the earlier rows.
 
-    If the store lacks the table, it starts from `base`, or else is created with `shard_by`.
+    If the store lacks the table, it starts from `base`.
     """
 
     rows: DataFrame
     base: Table | None = None
-    shard_by: str | None = None
 
     def write(self, folder: str, current: Table | None) -> Table:
-        current = current or self.base or Table({}, [], shard_by=self.shard_by)
-        added = Replace(self.rows, current.partition_by, (), current.file_format, current.shard_by).write(folder)
-        return replace(added, folders=current.folders + added.folders)
+        rows, current = self.rows, current or self.base or Table({}, [])
+        if current.updates:
+            return _updated(current, rows.withColumn("_action", F.lit("add")), folder)
+        # Folders of the input stay in the table as they are, since more files may arrive in them.
+        own = takewhile(lambda used: _parent_of(used) == _parent_of(folder), reversed(current.folders))
+        merged = _worth_merging(rows.sparkSession, [[used] for used in own], _LARGE_BYTES)
+        kept = current.folders[: len(current.folders) - merged]
+        if merged:
+            earlier = replace(current, folders=current.folders[-merged:]).read(rows.sparkSession)
+            rows = union_all([rows, earlier]).select(*rows.columns).hint("rebalance", *current.partition_by)
+        return replace(current, schema=current.laying_out(rows).write(folder).schema, folders=[*kept, folder])
 
 
 @dataclass(frozen=True)
 class Upsert:
     """Replace all stored rows of the non-null keys in `rows`, and remove those of the other keys in `cleared`.
 
-    The shards of these keys are written again, and all others stay. If the store lacks the table, it starts from
-    `base`. A table without shards is divided on this occasion, by `shard_by` or else by its first key.
+    Only these rows and keys are written. If the store lacks the table, it starts from `base`.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     cleared: DataFrame | None = None
     base: Table | None = None
-    shard_by: str | None = None
 
     def write(self, folder: str, current: Table | None) -> Table:
-        spark, current = self.rows.sparkSession, current or self.base
-        shard_by = (current and current.shard_by) or self.shard_by or by_key(spark, self.keys[0])
+        current, keys = current or self.base, list(self.keys)
         if current is None:
-            return Replace(self.rows, shard_by=shard_by).write(folder)
-        changes = [self.rows.withColumn("_is_row", F.lit(True))]
+            return Replace(self.rows.hint("rebalance").sortWithinPartitions(*keys)).write(folder)
+        actions = self.rows.withColumn("_action", F.lit("replace"))
         if self.cleared is not None:
-            changes.append(self.cleared.select(*self.keys))
-        with scratch_space(spark):
-            changes = materialize(union_all(changes))
-            [shards] = changes.agg(F.collect_set(_shard(shard_by))).first()
-            if not shards:
-                return current
-            touched = current.of_shards(shards)
-            stored = touched.read(spark)
-            others = join_summary(stored, changes.select(*self.keys).distinct(), self.keys, "left_anti")
-            merged = union_all([others, changes.where("_is_row")]).select(*stored.columns)
-            written = Replace(merged, shard_by=shard_by).write(folder)
-        return replace(written, folders=sorted(set(current.folders).difference(touched.folders)) + written.folders)
+            actions = union_all([actions, self.cleared.select(*keys, F.lit("remove").alias("_action"))])
+        if current.updates and current.keys != keys:
+            return _rewritten(current, actions, keys, folder)
+        return _updated(replace(current, keys=keys), actions, folder)
 
 
 @dataclass(frozen=True)
@@ -222,6 +242,19 @@ class Store:
         """The rows and, in the same columns, those of the table that `Table.matching` finds for their keys."""
         return rows.unionByName(self.tables[name].matching(rows, keys).select(*rows.columns)) if name in self else rows
 
+    def matching(self, name: str, rows: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
+        """`Table.matching`, or no rows in the shape of `like` if the table has not been written yet."""
+        return self.tables[name].matching(rows, keys) if name in self else like.limit(0)
+
+    def bringing_in_line(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> Upsert:
+        """The change that makes a table equal to `wanted`, and writes only the keys whose rows differ."""
+        if name not in self:
+            return Upsert(wanted, keys)
+        both = union_all([wanted.withColumn("_sign", F.lit(1)), self.read(name).withColumn("_sign", F.lit(-1))])
+        unmatched = both.groupBy(*wanted.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+        differing = unmatched.select(*keys).distinct()
+        return Upsert(join_summary(wanted, differing, keys, "left_semi"), keys, cleared=differing)
+
     def new_folder(self, name: str) -> str:
         """An unused path for a new version of `name`."""
         folder = OwnFolder(self.spark, self.folder.path(f"data/{name.replace('/', '.')}"))
@@ -241,7 +274,8 @@ class Store:
     def commit(self, changes: Mapping[str, Change | Alias], notes: Mapping[str, str | int] | None = None) -> None:
         """Apply all changes or none. `notes`, such as a stream's progress, become visible along with them."""
         before = {name: self.tables.get(name) for name in changes}
-        written = self._write(changes, before)
+        folders = {name: self.new_folder(name) for name, change in changes.items() if not isinstance(change, Alias)}
+        written = self._write(changes, folders, before)
         with self._committing:
             while True:
                 if overtaken := [name for name in changes if self.tables.get(name) != before[name]]:
@@ -250,7 +284,7 @@ class Store:
                 if self._publish(self.tables | written, {**self.notes, **(notes or {})}):
                     break
                 self.refresh()
-            shrunk = set(map(_version_of, used - self._used())) & self._own.keys()
+            shrunk = set(map(_version_of, used.union(folders.values()) - self._used())) & self._own.keys()
             self._replaced.extend((monotonic(), folder) for folder in self._unused_in(shrunk))
 
     def save(self, name: str, change: Change) -> DataFrame:
@@ -272,12 +306,14 @@ class Store:
         tables = {name: Table(**table) for name, table in latest["tables"].items()}
         self.version, self.tables, self.notes = version, tables, latest["notes"]
 
-    def _write(self, changes: Mapping[str, Change | Alias], before: Mapping[str, Table | None]) -> dict[str, Table]:
+    def _write(
+        self, changes: Mapping[str, Change | Alias], folders: Mapping[str, str], before: Mapping[str, Table | None]
+    ) -> dict[str, Table]:
         def write(name: str) -> tuple[str, Table]:
-            return name, changes[name].write(self.new_folder(name), before[name])
+            return name, changes[name].write(folders[name], before[name])
 
-        aliases = {name: change for name, change in changes.items() if isinstance(change, Alias)}
-        written = dict(run_concurrently(self.spark, write, [name for name in changes if name not in aliases]))
+        aliases = {name: change for name, change in changes.items() if name not in folders}
+        written = dict(run_concurrently(self.spark, write, folders))
         for name, alias in aliases.items():
             written[name] = replace(written[alias.of], schema=alias.schema or written[alias.of].schema)
         return written
@@ -290,7 +326,7 @@ class Store:
         return True
 
     def _used(self) -> set[str]:
-        return {folder for table in self.tables.values() for folder in table.folders}
+        return {folder for table in self.tables.values() for folder in table.folders + table.updates}
 
     def _unused_in(self, versions: Iterable[str]) -> list[str]:
         used = self._used()
@@ -299,8 +335,50 @@ class Store:
         return sorted({*versions, *partitions}.difference(used, partly_used, self.notes.values()))
 
 
-def _shard(expression: str) -> Column:
-    return F.expr(expression).cast("string")
+def _updated(table: Table, actions: DataFrame, folder: str) -> Table:
+    """Write the actions as the table's next update, together with any earlier ones that are due to be merged."""
+    spark, number = actions.sparkSession, table.last_update + 1
+    merged = _worth_merging(spark, [*([update] for update in reversed(table.updates)), table.folders])
+    if merged > len(table.updates):
+        return _rewritten(table, actions, table.keys, folder)
+    kept = table.updates[: len(table.updates) - merged]
+    earlier = table.read_updates(spark, table.updates[len(kept) :])
+    rows = union_all([earlier, actions.withColumn("_update", F.lit(number))])
+    rows = (_not_superseded(rows, rows, table.keys) if merged else rows).select(*earlier.columns)
+    seen, in_order = Observation(), rows.hint("rebalance").sortWithinPartitions(*table.sort_by or table.keys)
+    in_order.observe(seen, F.count("*").alias("rows")).write.parquet(folder)
+    schema = rows.drop("_update", "_action").schema.jsonValue()
+    return replace(table, schema=schema, updates=[*kept, folder], last_update=number) if seen.get["rows"] else table
+
+
+def _rewritten(table: Table, actions: DataFrame, keys: list[str], folder: str) -> Table:
+    """Write the whole table anew, with its updates and these actions applied."""
+    stored, actions = table.read(actions.sparkSession), actions.withColumn("_update", F.lit(1))
+    rows = _not_superseded(union_all([stored, actions.where("_action != 'remove'")]), actions, keys)
+    return table.laying_out(rows.select(*stored.columns), table.sort_by or keys).write(folder)
+
+
+def _not_superseded(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key no later update has replaced or removed. Those without an `_update` are the earliest."""
+    latest = updates.where("_action != 'add'").groupBy(*keys).agg(F.max("_update").alias("_latest"))
+    return join_summary(rows, latest, keys, "left").where("_latest IS NULL OR _update >= _latest")
+
+
+def _worth_merging(spark: SparkSession, newest_first: list[list[str]], large_bytes: float = float("inf")) -> int:
+    """How many of some writes to merge: back to the earliest that is no larger than all later ones together.
+
+    A row is thus written again only when its folder at least doubles, and the sizes that remain fall off steeply.
+    """
+    if len(newest_first) < _LOOSE_WRITES:
+        return 0
+    sizes = (sum(Folder(spark, folder).size() for folder in folders) for folders in newest_first)
+    small = list(takewhile(lambda size: size < large_bytes, sizes))
+    outweighed = (place + 1 for place, size in enumerate(small) if place and size <= sum(small[:place]))
+    return max(outweighed, default=0) if len(small) >= _LOOSE_WRITES else 0
+
+
+def _parent_of(folder: str) -> str:
+    return folder.rpartition("/")[0]
 
 
 def _version_of(folder: str) -> str:
@@ -309,9 +387,5 @@ def _version_of(folder: str) -> str:
     return parent if "=" in name else folder
 
 
-def _value_of(partition: str) -> str:
-    return unquote(partition.rpartition("=")[2])
-
-
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"

@@ -1,35 +1,34 @@
 """Carrying orders, returns and product changes into stock, the graph and the catalog."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import instant
 from cartlake.functions.values import cache_key
-from cartlake.jobs.catalog import PRODUCT_CACHE
 from cartlake.jobs.graph import BOUGHT_TOGETHER, co_purchase_edges
-from cartlake.jobs.orders import INVENTORY_CACHE
-from cartlake.model.business import PRODUCT_KEY
+from cartlake.model.business import AS_OF, PRODUCT_KEY
 from cartlake.model.feeds import INVENTORY_COUNTERS, ORDER_REQUESTS, PRODUCT_CHANGES
-from cartlake.operators import bookings, caches, catalog, checkout, graph, inventory, maintenance, records
+from cartlake.operators import caches, catalog, checkout, graph, inventory, maintenance, records
 from cartlake.plans.lineage import materialize
-from cartlake.plans.shapes import union_all
+from cartlake.plans.shapes import union_all, with_keys_of
+from cartlake.sources import assortment, order_book
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Append, Change, Replace, Upsert, by_key
+from cartlake.sources.store import Append, Change, Replace, Upsert
 from cartlake.streaming.messages import admit, quarantine_of
-from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches
+from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches, relay
 
 STOCK = "live/stock"
 STOCK_SYNC = "stock_sync"
 STOCK_CHANGES = "live/stock_changes"
-STOCK_AFTER_ORDERS = "live/stock_after_orders"
 PRODUCT_SYNC = "product_sync"
 SYNCED_CATALOG = shop_table("product_catalog")
-INVALIDATED_KEYS = "cache/invalidated_products"
 
 _MOVED = "state/stock/moved"
-_STOCK_EFFECTS = f"state/{STOCK_SYNC}/effects"
-_CATEGORY_MOVES = f"state/{PRODUCT_SYNC}/moves"
 
 _PRODUCT = ["product_id"]
+_EFFECT = ["product_id", "record_no"]
 _EDGE = ["product_id", "other_product_id"]
 
 
@@ -42,62 +41,58 @@ def stream_inventory(
     """
     shop = Shop(spark, data_dir, output_dir)
     store = shop.output
-    no_moves = inventory.total_movements(inventory.movements(shop.order_items, shop.return_items))
-    current = inventory.live_stock(shop.products, store.read_or_empty(_MOVED, no_moves))
-    listed = store.read_or_empty(STOCK, current)
-    withdrawn = listed.join(shop.products, "product_id", "left_anti")
-    store.commit({STOCK: Upsert(current.subtract(listed), _PRODUCT, cleared=withdrawn)})
 
-    def changes_for(batch: DataFrame) -> dict[str, Change]:
-        orders = shop.files("shop_orders").matching(batch, ["order_id"])
-        added = materialize(inventory.counted_movements(batch, orders))
-        moved = inventory.total_movements(store.with_stored(_MOVED, added, _PRODUCT))
-        stock = inventory.live_stock(shop.files("products").matching(added, _PRODUCT), moved)
+    def count(lines: DataFrame) -> DataFrame:
+        return inventory.counted_movements(lines, with_keys_of(shop.orders, lines, ["order_id"]))
+
+    def changes_for(moved: DataFrame) -> dict[str, Change]:
+        stock = inventory.live_stock(with_keys_of(shop.products, moved, _PRODUCT), moved)
         return {_MOVED: Upsert(moved, _PRODUCT), STOCK: Upsert(stock, _PRODUCT)}
 
-    lines = (shop.stream(name, pacing.files_per_batch) for name in ("order_items", "return_items"))
-    commit_batches(store, pacing, STOCK, inventory.movements(*lines), changes_for)
+    no_moves = inventory.total_movements(inventory.movements(shop.order_items, shop.return_items))
+    current = inventory.live_stock(shop.products, store.read_or_empty(_MOVED, no_moves))
+    store.commit({STOCK: store.bringing_in_line(STOCK, current, _PRODUCT)})
+    arriving = (shop.stream(name, pacing.files_per_batch) for name in ("order_items", "return_items"))
+    counted = relay(store, STOCK, inventory.movements(*arriving), count, "product_id")
+    commit_batches(store, pacing, STOCK, inventory.total_movements(counted.rows), changes_for, "update", fed_by=counted)
     return store.read(STOCK)
 
 
 def stream_order_stock_sync(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    pacing: Pacing = CATCH_UP,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Carry arriving orders into the stock and the live counters, reloading a counter once its lifetime is over.
+    """Carry arriving orders into the products' stock and the live counters, reloading a counter once its life is over.
 
-    Stock and counters change in one commit. Records take effect in the order of their numbers, so one that arrives
-    late corrects its products from there on. Returns what each order did to each of its products.
+    Stock and counters change in one commit, and units that booking or reserving has taken are not taken again. Records
+    take effect in the order of their numbers, so one that arrives late corrects its products from there on. Returns
+    what each order did to each of its products.
     """
     shop = Shop(spark, data_dir, output_dir)
-    store, effect_keys = shop.output, ["product_id", "record_no"]
+    store = shop.output
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
         orders = admit(store, STOCK_SYNC, batch, ORDER_REQUESTS)
         judged = records.judge(batch, [INVENTORY_COUNTERS])
         readings = records.valid_rows(judged, INVENTORY_COUNTERS, keep=["record_no", "received_at"])
-        effects = added = materialize(union_all([_ordered_units(shop, orders.accepted), readings]))
+        added = materialize(union_all([_sold_units(shop, orders.accepted), readings]))
+        moves = order_book.stock_moves(shop, orders.accepted, added.where("request_id IS NOT NULL"))
         withdrawn = orders.displaced.selectExpr("explode(lines.product_id) AS product_id", "record_no")
-        touched = materialize(added.select("product_id").union(withdrawn.select("product_id")).distinct())
-        if _STOCK_EFFECTS in store:
-            earlier = store.tables[_STOCK_EFFECTS].matching(touched, _PRODUCT)
-            effects = added.unionByName(earlier.join(withdrawn, effect_keys, "left_anti"))
-        history = materialize(inventory.counter_history(effects, shop.products))
-        latest = history.groupBy("product_id").agg(F.max_by(F.struct("*"), "record_no").alias("last")).select("last.*")
-        counters = caches.counter_records(latest, F.col("counter_after"), F.col("expires_at"))
-        stock = latest.selectExpr("product_id", "stock_after AS stock").dropna()
-        return orders.changes | {
-            quarantine_of(STOCK_SYNC, INVENTORY_COUNTERS): Append(records.invalid_records(judged)),
-            _STOCK_EFFECTS: orders.carried_into(added, withdrawn, effect_keys),
-            STOCK_CHANGES: Upsert(history.where("request_id IS NOT NULL"), _PRODUCT, cleared=touched),
-            STOCK_AFTER_ORDERS: Upsert(stock, _PRODUCT, cleared=touched),
-            INVENTORY_CACHE: Upsert(counters, _PRODUCT, cleared=touched),
-        }
+        return (
+            orders.changes
+            | {quarantine_of(STOCK_SYNC, INVENTORY_COUNTERS): Append(records.invalid_records(judged))}
+            | order_book.moving_stock(shop, moves, order_book.after_moves(shop, moves, instant(as_of)))
+            | _counting(shop, added, withdrawn)
+        )
 
     arriving = shop.messages([ORDER_REQUESTS, INVENTORY_COUNTERS], pacing.files_per_batch)
     commit_batches(store, pacing, STOCK_SYNC, arriving, changes_for)
-    return store.read(STOCK_CHANGES).select(
-        "request_id", "product_id", "units", "stock_after", "action", "counter_after", "expires_at"
-    )
+    of_orders = store.read(STOCK_CHANGES).where("request_id IS NOT NULL")
+    return of_orders.select("request_id", "product_id", "units", "stock_after", "action", "counter_after", "expires_at")
 
 
 def stream_co_purchase_edges(
@@ -137,26 +132,17 @@ def stream_product_sync(
     shop = Shop(spark, data_dir, output_dir)
     store = shop.output
     if SYNCED_CATALOG not in store or "outcome" not in store.read(SYNCED_CATALOG).columns:
-        store.commit({SYNCED_CATALOG: Replace(catalog.unsynced(shop.catalog), shard_by=by_key(spark, "product_id"))})
+        store.commit({SYNCED_CATALOG: Replace(catalog.unsynced(shop.catalog), sort_by=_PRODUCT)})
 
     def changes_for(batch: DataFrame) -> dict[str, Change]:
         arrived = admit(store, PRODUCT_SYNC, batch, PRODUCT_CHANGES)
         touched = materialize(arrived.accepted.union(arrived.displaced).select("product_id").distinct())
-        moves = added = arrived.accepted.select("product_id", "change_id", "category_id")
-        if _CATEGORY_MOVES in store:
-            earlier = store.tables[_CATEGORY_MOVES].matching(touched, _PRODUCT)
-            moves = added.unionByName(earlier.join(arrived.displaced, "change_id", "left_anti"))
-        latest = maintenance.latest_changes(moves, "product_id")
+        moves = arrived.standing(with_keys_of(arrived.earlier, touched, _PRODUCT))
+        latest = maintenance.latest_changes(moves.select("product_id", "change_id", "category_id"), "product_id")
         documents = store.tables[SYNCED_CATALOG].matching(touched, _PRODUCT)
-        stale = touched.select(cache_key(PRODUCT_KEY, "product_id").alias("cache_key"))
-        changes = arrived.changes | {
-            _CATEGORY_MOVES: arrived.carried_into(added, arrived.displaced, ["product_id", "change_id"]),
-            SYNCED_CATALOG: Upsert(catalog.synced(documents, latest, shop.categories), _PRODUCT, cleared=touched),
-            INVALIDATED_KEYS: Append(stale),
-        }
-        if PRODUCT_CACHE in store:
-            changes[PRODUCT_CACHE] = Upsert(store.read(PRODUCT_CACHE).limit(0), _PRODUCT, cleared=touched)
-        return changes
+        documents = materialize(catalog.synced(documents, latest, shop.categories))
+        synced = {SYNCED_CATALOG: Upsert(documents, _PRODUCT, cleared=touched)}
+        return arrived.changes | synced | assortment.following(store, touched, documents)
 
     commit_batches(store, pacing, SYNCED_CATALOG, shop.messages([PRODUCT_CHANGES], pacing.files_per_batch), changes_for)
     invalidated_key = F.when(F.col("last_change_id").isNotNull(), cache_key(PRODUCT_KEY, "product_id"))
@@ -165,10 +151,41 @@ def stream_product_sync(
     )
 
 
-def _ordered_units(shop: Shop, requests: DataFrame) -> DataFrame:
-    """The units per product of those requests that can be booked and are not cancelled."""
-    customers = checkout.shipping_addresses(shop.users, shop.addresses.limit(0))
-    placed = checkout.check_out(requests.where("status IS DISTINCT FROM 'cancelled'"), customers, shop.products)
-    booked = bookings.with_outcome(placed.headers, placed.lines).where("outcome = 'booked'")
-    lines = requests.join(booked, "request_id", "left_semi").select("*", F.inline("lines"))
-    return lines.groupBy("product_id", "record_no", "received_at", "request_id").agg(F.sum("quantity").alias("units"))
+def catalog_search_index(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = CATCH_UP
+) -> DataFrame:
+    """Index the catalog by category, colour and size, and keep the index in step with product changes.
+
+    The index is built once. After that, each commit that syncs some products' documents also replaces their postings.
+    Returns all postings: field_path, field_value, product_id and its occurrences in the document.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    assortment.search_index(shop)
+    stream_product_sync(spark, data_dir, output_dir=shop.output.folder.location, pacing=pacing)
+    shop.output.refresh()
+    return assortment.search_index(shop)
+
+
+def _sold_units(shop: Shop, requests: DataFrame) -> DataFrame:
+    """The units per product of those requests that can be booked and are not cancelled, with their time of arrival."""
+    buyers = with_keys_of(shop.users, requests, ["user_id"])
+    products = with_keys_of(shop.products, checkout.requested_lines(requests), _PRODUCT)
+    placed = checkout.check_out(requests, checkout.shipping_addresses(buyers, shop.addresses.limit(0)), products)
+    sold = inventory.sold_units(order_book.with_outcome(shop, placed).where("outcome = 'booked'"), placed.lines)
+    return sold.join(requests.select("request_id", "received_at"), "request_id")
+
+
+def _counting(shop: Shop, added: DataFrame, withdrawn: DataFrame) -> dict[str, Change]:
+    """The changes to the history and the counters of the products with added or withdrawn effects."""
+    starts = added.select(*_EFFECT).union(withdrawn).groupBy("product_id").agg(F.min("record_no").alias("from_no"))
+    starts = materialize(starts)
+    unwritten = added.selectExpr("*", "0L AS counter_after", "received_at AS expires_at")
+    stored = shop.output.matching(STOCK_CHANGES, starts, _PRODUCT, like=unwritten).join(withdrawn, _EFFECT, "left_anti")
+    products, sales = (with_keys_of(rows, starts, _PRODUCT) for rows in (shop.products, order_book.ledger(shop)))
+    history = materialize(inventory.resumed_history(added, stored, starts, inventory.restocked(products, sales)))
+    latest = history.groupBy("product_id").agg(F.max_by(F.struct("*"), "record_no").alias("last")).select("last.*")
+    counters = caches.counter_records(latest, F.col("counter_after"), F.col("expires_at"))
+    return {
+        STOCK_CHANGES: Upsert(history.where("is_settled IS NULL").drop("is_settled"), _EFFECT, cleared=withdrawn),
+        order_book.INVENTORY_CACHE: Upsert(counters, _PRODUCT, cleared=starts),
+    }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import day_label, instant
-from cartlake.functions.values import cache_key, present
+from cartlake.functions.values import cache_key
 from cartlake.jobs import reports
 from cartlake.jobs.report_run import REPORTS
 from cartlake.model.business import AS_OF, PAGE_VIEWS_KEY
@@ -17,8 +17,8 @@ from cartlake.plans.lineage import leaving_no_scratch, materialize
 from cartlake.plans.shapes import union_all
 from cartlake.sources import event_log
 from cartlake.sources.shop import Shop
-from cartlake.sources.store import Append, Change, Replace, Upsert, by_week
-from cartlake.streaming.messages import quarantine_of, remembering, unseen_events
+from cartlake.sources.store import Append, Change, Replace, Upsert
+from cartlake.streaming.messages import quarantine_of, without_retries
 from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches
 
 INGEST = "event_ingest"
@@ -126,11 +126,9 @@ def stream_view_counters(
 ) -> DataFrame:
     """Keep a page-view counter for every product that never expires."""
     shop = Shop(spark, data_dir, output_dir)
-
-    def count(views: DataFrame) -> DataFrame:
-        return events.count_views(views, "product_id", cache_key(PAGE_VIEWS_KEY, "product_id").alias("counter_key"))
-
-    return _add_up_views(shop, pacing, VIEW_COUNTERS, count, ["product_id"])
+    counts = events.count_views(_distinct_views(shop, pacing, "product_id"), "product_id")
+    counters = counts.select("product_id", cache_key(PAGE_VIEWS_KEY, "product_id").alias("counter_key"), "view_count")
+    return _store_totals(shop, pacing, VIEW_COUNTERS, counters, ["product_id"])
 
 
 def stream_view_flush(
@@ -138,19 +136,18 @@ def stream_view_flush(
 ) -> DataFrame:
     """Store page views per product in fixed windows of event time. A late view corrects its own window."""
     shop = Shop(spark, data_dir, output_dir)
-
-    def count(views: DataFrame) -> DataFrame:
-        return events.window_views(views.where(present("event_time")), timedelta(minutes=minutes))
-
-    return _add_up_views(shop, pacing, VIEW_WINDOWS, count, ["product_id", "window_start"], by_week("window_start"))
+    views = _distinct_views(shop, pacing, "product_id", "event_time")
+    windows = events.window_views(views, timedelta(minutes=minutes))
+    return _store_totals(shop, pacing, VIEW_WINDOWS, windows, ["window_start", "product_id"])
 
 
 def _ingest(shop: Shop, pacing: Pacing) -> None:
     def changes_for(batch: DataFrame) -> dict[str, Change]:
         judged = materialize(records.judge(batch, [EVENT_DOCUMENTS]))
         typed = events.from_documents(records.valid_rows(judged, EVENT_DOCUMENTS))
+        appended = event_log.appending(shop, typed.withColumn("is_streamed", F.lit(True)))
         rejected = Append(records.invalid_records(judged))
-        return {event_log.EVENT_LOG: event_log.appending(shop, typed), quarantine_of(INGEST, EVENT_DOCUMENTS): rejected}
+        return {event_log.EVENT_LOG: appended, quarantine_of(INGEST, EVENT_DOCUMENTS): rejected}
 
     arriving = shop.messages([EVENT_DOCUMENTS], pacing.files_per_batch)
     event_log.lay_out_by_month(shop)
@@ -158,26 +155,16 @@ def _ingest(shop: Shop, pacing: Pacing) -> None:
 
 
 def _store_once(shop: Shop, pacing: Pacing, table: str, arriving: DataFrame, complete: Step) -> DataFrame:
-    """The stored events are themselves the memory of what has been seen."""
-
-    def changes_for(batch: DataFrame) -> dict[str, Change]:
-        return {table: remembering(complete(unseen_events(shop.output, table, batch)))}
-
-    commit_batches(shop.output, pacing, table, arriving, changes_for)
+    commit_batches(shop.output, pacing, table, without_retries(arriving), lambda new: {table: Append(complete(new))})
     return shop.output.read(table)
 
 
-def _add_up_views(
-    shop: Shop, pacing: Pacing, table: str, count: Step, keys: list[str], shard_by: str | None = None
-) -> DataFrame:
-    store, seen = shop.output, f"state/{table}/seen"
+def _distinct_views(shop: Shop, pacing: Pacing, *columns: str) -> DataFrame:
+    views = events.page_views(shop.stream("user_events", pacing.files_per_batch), *columns)
+    return without_retries(views.select("event_id", *columns))
 
-    def changes_for(batch: DataFrame) -> dict[str, Change]:
-        views = unseen_events(store, seen, batch)
-        counts = store.with_stored(table, materialize(count(views)), keys)
-        totals = counts.groupBy(*counts.drop("view_count").columns).agg(F.sum("view_count").alias("view_count"))
-        return {seen: remembering(views.drop("product_id")), table: Upsert(totals, keys, shard_by=shard_by)}
-
-    arriving = events.page_views(shop.stream("user_events", pacing.files_per_batch), "product_id")
-    commit_batches(store, pacing, table, arriving.select("event_id", "product_id", "event_time"), changes_for)
-    return store.read(table)
+
+def _store_totals(shop: Shop, pacing: Pacing, table: str, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Run a streaming aggregation in update mode, and store the totals that each batch has changed."""
+    commit_batches(shop.output, pacing, table, totals, lambda changed: {table: Upsert(changed, keys)}, "update")
+    return shop.output.read(table)

@@ -1,31 +1,30 @@
 """Telling new events and messages from retries, across batches and restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.model.feeds import Feed
 from cartlake.operators import records
 from cartlake.plans.lineage import materialize, materialize_counting
-from cartlake.sources.store import Append, Change, Store, Upsert, by_key, by_week
+from cartlake.sources.store import Append, Change, Store, Upsert
 
 
-def unseen_events(store: Store, table: str, batch: DataFrame) -> DataFrame:
-    """Each event of the batch once, unless `remembering` has put it in the table. None is too late.
+def without_retries(events: DataFrame) -> DataFrame:
+    """Each event of a stream once. The state store keeps every id, so no retry is too late.
 
-    Every task drops its own copies before the shuffle, and only the weeks that the batch has events of are read.
+    Spark would send all copies of an event to one task. Each Arrow batch therefore drops its own copies first.
     """
-    distinct = batch.distinct()
-    if table in store:
-        distinct = distinct.join(store.tables[table].matching(batch, ["event_id"]), "event_id", "left_anti")
-    return materialize(distinct)
 
+    def drop_own_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(zero_copy_only=False), return_index=True)[1])
 
-def remembering(events: DataFrame) -> Append:
-    """Add events, or just their ids and times, to a table. A retry repeats the time, and so falls in the same week."""
-    return Append(events, shard_by=by_week("event_time"))
+    return events.mapInArrow(drop_own_copies, events.schema).dropDuplicates(["event_id"])
 
 
 def quarantine_of(stream: str, feed: Feed) -> str:
@@ -35,18 +34,22 @@ def quarantine_of(stream: str, feed: Feed) -> str:
 
 @dataclass(frozen=True)
 class Admission:
-    """A batch's newly `accepted` messages, the earlier ones that these `displaced`, and the `changes` to commit."""
+    """A batch's `accepted` messages, all `earlier` ones, those now `displaced`, and the `changes` to commit."""
 
     accepted: DataFrame
+    earlier: DataFrame
     displaced: DataFrame
     displaces_any: bool
     changes: dict[str, Change]
 
     def carried_into(self, added: DataFrame, withdrawn: DataFrame, keys: Sequence[str]) -> Change:
-        """The change to a table that follows from the accepted messages. Only displacing one rewrites anything."""
-        if self.displaces_any:
-            return Upsert(added, keys, cleared=withdrawn)
-        return Append(added, shard_by=by_key(added.sparkSession, keys[0]))
+        """The change to a table that follows from the accepted messages. Only displacing one removes anything."""
+        return Upsert(added, keys, cleared=withdrawn) if self.displaces_any else Append(added)
+
+    def standing(self, earlier: DataFrame) -> DataFrame:
+        """The newly accepted messages, and those of some earlier ones that they have not displaced."""
+        kept = earlier.join(self.displaced, "record_no", "left_anti") if self.displaces_any else earlier
+        return self.accepted.unionByName(kept)
 
 
 def admit(store: Store, stream: str, batch: DataFrame, feed: Feed) -> Admission:
@@ -70,6 +73,6 @@ def admit(store: Store, stream: str, batch: DataFrame, feed: Feed) -> Admission:
         *records.RAW_COLUMNS, "'repeated' AS verdict", f"'{key}: repeated' AS reason"
     )
     quarantine = {quarantine_of(stream, feed): Append(records.invalid_records(judged).unionByName(repeated))}
-    admission = Admission(accepted, displaced, displaced_count > 0, quarantine)
+    admission = Admission(accepted, store.read_or_empty(ledger, arrived), displaced, displaced_count > 0, quarantine)
     admission.changes[ledger] = admission.carried_into(accepted, displaced, [key])
     return admission

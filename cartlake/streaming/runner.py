@@ -1,20 +1,57 @@
-"""Running a stream into a store so that every input row takes effect exactly once."""
+"""Running a stream into a store so that every input row takes effect exactly once.
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+What a stream has to remember lies in Spark's state store, on RocksDB. There is no watermark, since an event counts
+however late it comes. Each batch passes on only the rows that have changed, and one commit stores them.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from time import monotonic
+from time import time
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.times import instant
+from cartlake.functions.times import epoch_micros
 from cartlake.plans.lineage import materialize, scratch_space
+from cartlake.plans.shapes import union_all
+from cartlake.session import preferring
 from cartlake.sources.store import Change, Store
 
-# How long a running stream keeps the shards that it has replaced, for readers who started before.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch saves its changes to the state, and not the whole state.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Spark refuses an aggregation after another for fear that a watermark drops its rows. No stream here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+
+# How long a running stream keeps the folders that it has replaced, for readers who started before.
 _GRACE = timedelta(hours=1)
 
 
+@dataclass(frozen=True)
+class Clock:
+    """The time by which records expire: `as_of`, and from there on in step with the machine's if it is running."""
+
+    as_of: datetime
+    is_running: bool
+    started_ms: int = field(default_factory=lambda: int(time() * 1000))
+
+    def reader(self) -> Callable[[int], int]:
+        """A function for tasks, from the machine's time in milliseconds to this clock's in microseconds."""
+        origin, started_ms, rate = epoch_micros(self.as_of), self.started_ms, 1000 * self.is_running
+        return lambda machine_ms: origin + (machine_ms - started_ms) * rate
+
+    def now(self) -> Column:
+        return F.timestamp_micros(F.lit(self.reader()(int(time() * 1000))))
+
+
 @dataclass(frozen=True)
 class Pacing:
     """How a stream runs: it catches up and stops or, with `interval_seconds`, looks for new files that often."""
@@ -22,48 +59,104 @@ class Pacing:
     interval_seconds: int | None = None
     files_per_batch: int = 1000
 
-    def clock(self, as_of: datetime) -> Callable[[], Column]:
-        """The time by which records expire: `as_of`, running on from there if the stream keeps going."""
-        started = monotonic()
-        return lambda: instant(as_of + timedelta(seconds=monotonic() - started if self.interval_seconds else 0))
+    def clock(self, as_of: datetime) -> Clock:
+        """A clock that runs if the stream keeps going."""
+        return Clock(as_of, is_running=bool(self.interval_seconds))
 
 
 CATCH_UP = Pacing()
 
 
+@dataclass(frozen=True)
+class Relay:
+    """A `writer` that keeps a journal, and the `rows` of that journal as a stream."""
+
+    writer: DataStreamWriter
+    rows: DataFrame
+
+
+def relay(store: Store, name: str, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str) -> Relay:
+    """Put a batch step, which gives one row per `key`, before the stateful part of a stream.
+
+    A join inside a stream sees a table as it was at the start, and cannot split a hot key. In `prepare` it sees the
+    table as it is, and can. A batch that is replayed after a stop is in the journal twice, and is passed on once.
+    """
+    journal = store.folder.path(f"_streams/{name}.journal")
+
+    def record(batch: DataFrame, batch_id: int, mode: str = "append") -> None:
+        with scratch_space(store.spark):
+            entries = prepare(materialize(batch, spark=store.spark)).withColumn("_batch", F.lit(batch_id).cast("long"))
+            entries.write.parquet(f"{journal}/rows", mode)
+
+    record(_no_rows(store, stream), -1, "ignore")
+    entries = store.spark.readStream.schema(store.spark.read.parquet(f"{journal}/rows").schema)
+    rows = entries.parquet(f"{journal}/rows").dropDuplicates(["_batch", key]).drop("_batch")
+    return Relay(stream.writeStream.foreachBatch(record).option("checkpointLocation", f"{journal}/progress"), rows)
+
+
+def waking_timers(store: Store, pacing: Pacing, name: str, stream: DataFrame) -> DataFrame:
+    """The same rows, in a stream that begins with a batch if it keeps going.
+
+    After a restart, Spark looks at no timer until a file has arrived. So each such start leaves an empty file.
+    """
+    starts = f"_streams/{name}.starts"
+    if pacing.interval_seconds or not store.folder.exists(starts):
+        store.folder.create_text(f"{starts}/{uuid4().hex}.txt", "")
+    marks = store.spark.readStream.text(store.folder.path(starts), pathGlobFilter="*.txt")
+    return union_all([stream, marks.where("false").drop("value")])
+
+
 def commit_batches(
     store: Store,
     pacing: Pacing,
     name: str,
     stream: DataFrame,
     changes_for: Callable[[DataFrame], Mapping[str, Change]],
+    output_mode: str = "append",
+    fed_by: Relay | None = None,
 ) -> None:
-    """Commit the changes that each batch of new rows calls for.
+    """Commit the changes that each batch of new or, in 'update' mode, changed rows calls for.
 
-    The number of the batch is committed with them, so a batch that Spark replays after a stop is skipped. If
-    nothing has arrived, an empty batch still creates the tables and lets their records expire.
+    The number of the batch is committed with them, so a batch that Spark replays after a stop is not stored again. If
+    nothing has ever arrived, an empty batch still creates the tables.
     """
     spark, progress, checkpoint = store.spark, f"stream/{name}", f"_streams/{name}"
-    last_batch = store.notes.get(progress)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.refresh()
-        if batch_id > store.notes.get(progress, -1):
-            with scratch_space(spark):
-                store.commit(changes_for(materialize(batch, spark=spark)), {progress: batch_id})
-            store.free_replaced(_GRACE.total_seconds())
+        with scratch_space(spark):
+            # Even a replayed batch is computed, because that is what advances Spark's state.
+            rows = materialize(batch, spark=spark)
+            store.refresh()
+            if progress not in store.notes or batch_id > store.notes[progress] and not rows.isEmpty():
+                store.commit(changes_for(rows), {progress: batch_id})
+        store.free_replaced(_GRACE.total_seconds())
 
     if progress in store.notes and not store.folder.exists(checkpoint):
         raise FileNotFoundError(f"The stream {name} has stored results, but its checkpoint is gone.")
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
+    writers = [*([fed_by.writer] if fed_by else []), writer.option("checkpointLocation", store.folder.path(checkpoint))]
+    for together in [writers] if pacing.interval_seconds else ([one] for one in writers):
+        _run(store, pacing, together)
+    if progress not in store.notes:
+        commit(_no_rows(store, stream), -1)
+    store.free_replaced()
+
+
+def _run(store: Store, pacing: Pacing, writers: Sequence[DataStreamWriter]) -> None:
+    """Run streams side by side until one ends, and raise its error if it has one."""
     seconds = pacing.interval_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
-    query = writer.start(checkpointLocation=store.folder.path(checkpoint))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if store.notes.get(progress) == last_batch:
-        with scratch_space(spark):
-            store.commit(changes_for(spark.createDataFrame([], stream.schema).limit(0)))
-    store.free_replaced()
+    # Timers fire in batches without data. A stream that only catches up would never end with those.
+    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(bool(seconds)).lower()}
+    with ExitStack() as stopping:
+        queries = []
+        with preferring(store.spark, STATE_SETTINGS | idle_batches):
+            for writer in writers:
+                queries.append(writer.trigger(**trigger).start())
+                stopping.callback(queries[-1].stop)
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+
+
+def _no_rows(store: Store, stream: DataFrame) -> DataFrame:
+    return store.spark.createDataFrame([], stream.schema).limit(0)

@@ -1,45 +1,45 @@
 """Each shopper's live state: sessions, cart and recently viewed products.
 
-These depend on the order of a user's events, and a late event can change them anywhere. Keyed Python state
-would send all events of a very active user through one task. So each batch is reduced by ordinary aggregations
-and merged with the summaries under `state/`. Only the shards of the batch's users are read and written again, and
-of the stored events only the weeks that the batch has events of.
+Spark's state store keeps what the events amount to, and a batch stores only what it has changed. The tables under
+`state/` depend on the events alone. Those under `live/` also depend on the time and the prices, so every run first
+brings them in line, and timers remove what expires while it keeps going.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import instant, period_number
-from cartlake.functions.values import cache_key, present
-from cartlake.model.business import AS_OF, RECENT_VIEWS_KEY, RECENT_VIEWS_LIFETIME, SESSION_KEY, SESSION_LIFETIME
-from cartlake.operators import activity, carts, events
-from cartlake.plans.lineage import materialize
-from cartlake.plans.shapes import union_all
-from cartlake.sources.shop import Shop
-from cartlake.sources.store import Change, Store, Upsert
-from cartlake.streaming.messages import remembering, unseen_events
-from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches
+from cartlake.functions.times import instant
+from cartlake.functions.values import or_zero, present
+from cartlake.model.business import AS_OF, RECENT_VIEWS_LIFETIME, SESSION_LIFETIME
+from cartlake.model.fields import INT
+from cartlake.model.tables import TABLES
+from cartlake.operators import carts, events, live_records, maintenance
+from cartlake.plans.lineage import materialize, scratch_space
+from cartlake.plans.shapes import union_all, with_keys_of
+from cartlake.sources.shop import Shop, shop_table
+from cartlake.sources.store import Append, Change, Upsert
+from cartlake.streaming import activity
+from cartlake.streaming.messages import without_retries
+from cartlake.streaming.runner import CATCH_UP, Pacing, commit_batches, waking_timers
 
 SESSIONS = "live/sessions"
 CARTS = "live/carts"
 RECENT_VIEWS = "live/recent_views"
 SESSION_RECORDS = "live/session_records"
 SESSION_CART_ITEMS = "live/session_cart_items"
+WRITE_THROUGH = "cart_write_through"
 
-_SESSION_EVENTS = "state/sessions/seen"
-_SESSION_SPELLS = "state/sessions/spells"
-_CART_STATE = "state/carts"
-_VIEW_SPELLS = "state/recent_views/spells"
-_LATEST_VIEWS = "state/recent_views/latest"
-_RECORD_SPELLS = "state/session_records/spells"
-_RECORD_VIEWS = "state/session_records/views"
-_RECORD_CART_STATE = "state/session_records/carts"
+_VIEW_SESSIONS = "state/recent_views/sessions"
+_RECORD_SESSIONS = "state/session_records/sessions"
+_RECORD_LINES = "state/session_records/lines"
+_OPENED_CARTS = f"state/{WRITE_THROUGH}/carts"
+_WRITTEN_LINES = f"state/{WRITE_THROUGH}/lines"
 
 _USER = ["user_id"]
-_CART_LINE = ["user_id", "product_id"]
-_LINE_DAY = [*_CART_LINE, "day"]
+_USER_LINE = ["user_id", "product_id"]
+_CART_LINE = ["cart_id", "product_id"]
 
 
 def stream_user_sessions(
@@ -47,18 +47,13 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Track each user's sessions across devices. Every action keeps a session alive for another 24 hours."""
     shop = Shop(spark, data_dir, output_dir)
-    actions = _user_events(shop, pacing).select("event_id", "user_id", "event_time", "device_type")
 
-    def changes_for(batch: DataFrame) -> dict[str, Change]:
-        unseen = unseen_events(shop.output, _SESSION_EVENTS, batch)
-        spells = _merged_spells(shop.output, _SESSION_SPELLS, unseen, SESSION_LIFETIME)
-        return {
-            _SESSION_EVENTS: remembering(unseen.select("event_id", "event_time")),
-            _SESSION_SPELLS: Upsert(spells, _USER),
-            SESSIONS: Upsert(activity.sessions_of(spells, SESSION_LIFETIME), _USER),
-        }
+    def changes_for(sessions: DataFrame) -> dict[str, Change]:
+        current, gone = sessions.where("event_count > 0"), sessions.where("event_count = 0")
+        return {SESSIONS: Upsert(current, ["user_id", "session_start"], cleared=gone)}
 
-    commit_batches(shop.output, pacing, SESSIONS, actions, changes_for)
+    changed = activity.changed_sessions(without_retries(_user_events(shop, pacing)), SESSION_LIFETIME)
+    commit_batches(shop.output, pacing, SESSIONS, changed, changes_for)
     return shop.output.read(SESSIONS)
 
 
@@ -67,17 +62,65 @@ def stream_cart_state(
 ) -> DataFrame:
     """Keep each user's cart up to date from add and remove events, applied in the order in which they happened."""
     shop = Shop(spark, data_dir, output_dir)
-    steps = events.of_types(_user_events(shop, pacing), activity.CART_EVENTS, "product_id")
 
-    def changes_for(batch: DataFrame) -> dict[str, Change]:
-        days, changes = _merged_cart_days(shop.output, _CART_STATE, batch, _CART_LINE)
-        touched = batch.select(*_CART_LINE).distinct()
-        return changes | {CARTS: Upsert(carts.replay_days(days), _CART_LINE, cleared=touched)}
+    def changes_for(lines: DataFrame) -> dict[str, Change]:
+        return {CARTS: Upsert(lines.where("quantity > 0"), _USER_LINE, cleared=lines.where("quantity = 0"))}
 
-    commit_batches(shop.output, pacing, CARTS, steps.drop("device_type"), changes_for)
+    commit_batches(shop.output, pacing, CARTS, _changed_lines(shop, pacing), changes_for, "update")
     return shop.output.read(CARTS)
 
 
+def stream_cart_write_through(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = CATCH_UP
+) -> DataFrame:
+    """Write live cart changes through to the shop's carts and cart lines, where the cart reports see them.
+
+    A known user's changes to a known product go to their newest active cart, which is opened if they have none. One
+    line with the live quantity, or none at 0, replaces that cart's lines of the product. Both tables change together.
+
+    Returns the cart summary of the stored tables, with the number of `live_lines` in each cart. The `cart_key` is
+    the cart's id, or 'new:' and the user's id if the stream has opened it.
+    """
+    shop = Shop(spark, data_dir, output_dir)
+    store = shop.output
+
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        changed = batch
+        for known, key in ((shop.users, "user_id"), (shop.products, "product_id")):
+            changed = changed.join(with_keys_of(known.select(key), batch, [key]), key, "left_semi")
+        changed = materialize(changed)
+        times = F.min("updated_at").alias("created_at"), F.max("updated_at").alias("changed_at")
+        users = changed.groupBy("user_id").agg(*times, F.max("quantity").alias("most"))
+        own_carts = materialize(with_keys_of(shop.carts, changed, _USER).where("is_active"))
+        users = materialize(users.join(carts.newest_active(own_carts), "user_id", "left"))
+
+        cartless = users.where("cart_id IS NULL AND most > 0").drop("cart_id")
+        opened = maintenance.with_next_ids(cartless, shop.named_ids("carts"), "cart_id", _USER)
+        opened = materialize(opened.withColumn("is_active", F.lit(True)))
+        touched = own_carts.join(users.select("cart_id", "changed_at"), "cart_id")
+        touched = touched.withColumn("updated_at", F.greatest("updated_at", "changed_at")).drop("changed_at")
+        targets = touched.unionByName(maintenance.with_defaults(opened, TABLES["carts"], F.col("changed_at")))
+
+        placed = materialize(changed.join(targets.select("user_id", "cart_id"), "user_id"))
+        held = placed.where("quantity > 0").withColumn("quantity", F.col("quantity").cast(INT))
+        lines = maintenance.with_next_ids(held, shop.named_ids("cart_items"), "cart_item_id", _CART_LINE)
+        lines = maintenance.with_defaults(lines, TABLES["cart_items"], F.col("updated_at"))
+        emptied = placed.where("quantity = 0")
+        return {
+            shop_table("carts"): Upsert(targets, ["cart_id"], base=shop.files("carts")),
+            shop_table("cart_items"): Upsert(lines, _CART_LINE, cleared=emptied, base=shop.files("cart_items")),
+            _OPENED_CARTS: Append(opened.select("cart_id")),
+            _WRITTEN_LINES: Upsert(held.select(*_CART_LINE), _CART_LINE, cleared=emptied),
+        }
+
+    commit_batches(store, pacing, WRITE_THROUGH, _changed_lines(shop, pacing), changes_for, "update")
+    written = store.read(_WRITTEN_LINES).groupBy("cart_id").agg(F.count("*").alias("live_lines"))
+    summary = carts.cart_values(shop.carts, shop.cart_items, shop.products).join(written, "cart_id", "left")
+    summary = summary.join(store.read(_OPENED_CARTS).withColumn("is_new", F.lit(True)), "cart_id", "left")
+    cart_key = F.expr("IF(is_new, concat('new:', user_id), string(cart_id)) AS cart_key")
+    return summary.select(cart_key, "user_id", "item_count", "total_amount", or_zero("live_lines"))
+
+
 def stream_recent_views(
     spark: SparkSession,
     data_dir: str,
@@ -91,25 +134,17 @@ def stream_recent_views(
     shop = Shop(spark, data_dir, output_dir)
     store, clock = shop.output, pacing.clock(as_of)
 
-    def changes_for(batch: DataFrame) -> dict[str, Change]:
-        now = clock()
-        spells = _merged_spells(store, _VIEW_SPELLS, batch, RECENT_VIEWS_LIFETIME)
-        views = batch.selectExpr("user_id", "product_id", "event_time AS last_viewed")
-        # Kept apart from the lists, because a late view can close the gap that had emptied one.
-        latest = materialize(activity.latest_products(store.with_stored(_LATEST_VIEWS, views, _USER), k))
-        live = activity.live_sessions(spells, RECENT_VIEWS_LIFETIME, now)
-        lists = activity.since_start_of(live, latest, "last_viewed")
-        lists = lists.withColumn("cache_key", cache_key(RECENT_VIEWS_KEY, "user_id"))
-        is_idle = (F.col("view_rank") == 1) & (F.col("last_viewed") < now - RECENT_VIEWS_LIFETIME)
-        outdated = _users_of(batch, store.read_or_empty(RECENT_VIEWS, lists).where(is_idle))
-        return {
-            _VIEW_SPELLS: Upsert(spells, _USER),
-            _LATEST_VIEWS: Upsert(latest, _USER),
-            RECENT_VIEWS: Upsert(lists, _USER, cleared=outdated),
-        }
+    def lists_of(sessions: DataFrame) -> DataFrame:
+        return live_records.view_lists(live_records.alive(sessions, clock.now()))
+
+    def changes_for(sessions: DataFrame) -> dict[str, Change]:
+        return {_VIEW_SESSIONS: Upsert(sessions, _USER), RECENT_VIEWS: _leaving_only(lists_of(sessions), sessions)}
 
-    arriving = events.page_views(_user_events(shop, pacing), "product_id")
-    commit_batches(store, pacing, RECENT_VIEWS, arriving, changes_for)
+    if RECENT_VIEWS in store:
+        store.commit({RECENT_VIEWS: store.bringing_in_line(RECENT_VIEWS, lists_of(store.read(_VIEW_SESSIONS)), _USER)})
+    views, lowest_first = events.page_views(_user_events(shop, pacing), "product_id"), F.bitwise_not("product_id")
+    changed = activity.last_sessions(views, RECENT_VIEWS_LIFETIME, k, lowest_first, clock.reader()).drop("last_device")
+    commit_batches(store, pacing, RECENT_VIEWS, waking_timers(store, pacing, RECENT_VIEWS, changed), changes_for)
     return store.read(RECENT_VIEWS).drop("cache_key")
 
 
@@ -124,32 +159,36 @@ def stream_live_session_records(
 ) -> DataFrame:
     """Keep the record that restores a shopper on another device, until they have been idle for over 24 hours.
 
-    Its cart items are rows of a second table under the same key, so that no cart has to fit into one row.
+    Its cart items are rows of a second table under the same key, so that no cart has to fit into one row. Each run
+    prices all carts by the products as they stand.
     """
     shop = Shop(spark, data_dir, output_dir)
     store, clock = shop.output, pacing.clock(as_of)
 
-    def changes_for(batch: DataFrame) -> dict[str, Change]:
-        now = clock()
-        spells = _merged_spells(store, _RECORD_SPELLS, batch, SESSION_LIFETIME)
-        live = materialize(activity.live_sessions(spells, SESSION_LIFETIME, now))
-        # Two events of one day are never a whole lifetime apart, so a day's summary lies in a single session.
-        days, changes = _merged_cart_days(store, _RECORD_CART_STATE, batch, _USER)
-        items = carts.replay_days(activity.since_start_of(live, days, "updated_at")).drop("updated_at")
-        items = materialize(items.join(shop.products.select("product_id", "base_price"), "product_id"))
-        views = events.page_views(batch, "product_id").selectExpr(*_CART_LINE, "(event_time, event_id) AS last_viewed")
-        latest = materialize(activity.latest_products(_with_users(store, _RECORD_VIEWS, views, batch), recent_products))
-        records = activity.live_records(live, items, activity.since_start_of(live, latest, "last_viewed.event_time"))
-        idle = store.read_or_empty(SESSION_RECORDS, records).where(F.col("last_active_at") < now - SESSION_LIFETIME)
-        key, outdated = cache_key(SESSION_KEY, "user_id"), _users_of(batch, idle)
-        return changes | {
-            _RECORD_SPELLS: Upsert(spells, _USER),
-            _RECORD_VIEWS: Upsert(latest, _USER),
-            SESSION_RECORDS: Upsert(records.withColumn("cache_key", key), _USER, cleared=outdated),
-            SESSION_CART_ITEMS: Upsert(items.withColumn("cache_key", key), _USER, cleared=outdated),
-        }
+    def live_tables(alive: DataFrame, histories: DataFrame) -> dict[str, DataFrame]:
+        items = materialize(live_records.cart_items(alive, histories, shop.products))
+        return {SESSION_CART_ITEMS: items, SESSION_RECORDS: live_records.records(alive, items)}
 
-    commit_batches(store, pacing, SESSION_RECORDS, _user_events(shop, pacing), changes_for)
+    def changes_for(batch: DataFrame) -> dict[str, Change]:
+        sessions, lines = (batch.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in ("session", "line"))
+        alive = live_records.alive(sessions, clock.now())
+        other_lines = store.matching(_RECORD_LINES, alive, _USER, like=lines).join(lines, _USER_LINE, "left_anti")
+        live = live_tables(alive, lines.unionByName(other_lines))
+        changes = {name: _leaving_only(rows, sessions) for name, rows in live.items()}
+        return changes | {_RECORD_SESSIONS: Upsert(sessions, _USER), _RECORD_LINES: Upsert(lines, _USER_LINE)}
+
+    if SESSION_RECORDS in store:
+        with scratch_space(spark):
+            due = live_tables(live_records.alive(store.read(_RECORD_SESSIONS), clock.now()), store.read(_RECORD_LINES))
+            store.commit({name: store.bringing_in_line(name, rows, _USER) for name, rows in due.items()})
+    actions, by_id = _user_events(shop, pacing), F.col("event_id")
+    parts = {
+        "session": activity.last_sessions(actions, SESSION_LIFETIME, recent_products, by_id, clock.reader()),
+        "line": carts.line_histories(actions),
+    }
+    changed = union_all(rows.select(F.struct("*").alias(part)) for part, rows in parts.items())
+    changed = waking_timers(store, pacing, SESSION_RECORDS, changed)
+    commit_batches(store, pacing, SESSION_RECORDS, changed, changes_for, "update")
     return store.read(SESSION_RECORDS).drop("cache_key")
 
 
@@ -185,31 +224,12 @@ def _user_events(shop: Shop, pacing: Pacing) -> DataFrame:
     return dated.drop("session_id", "payload")
 
 
-def _users_of(*frames: DataFrame) -> DataFrame:
-    return union_all(frame.select("user_id") for frame in frames).distinct()
-
-
-def _with_users(store: Store, table: str, rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows, and those that the table has of any user in the batch."""
-    return union_all([rows, store.tables[table].matching(batch, _USER)]) if table in store else rows
-
+def _leaving_only(rows: DataFrame, users: DataFrame) -> Upsert:
+    """The change after which these are all the rows that these users have."""
+    return Upsert(rows, _USER, cleared=users.join(rows.select("user_id").distinct(), "user_id", "left_anti"))
 
-def _merged_spells(store: Store, table: str, batch: DataFrame, gap: timedelta) -> DataFrame:
-    """All spells of the users in the batch, with the batch merged in."""
-    return materialize(activity.merge_pieces(_with_users(store, table, activity.pieces_of(batch, gap), batch), gap))
 
-
-def _merged_cart_days(
-    store: Store, state: str, batch: DataFrame, keys: list[str]
-) -> tuple[DataFrame, dict[str, Change]]:
-    """All daily cart summaries with the batch's keys, and the changes that store the batch's part in them.
-
-    Only a day that gets a new event is summed up again from its events.
-    """
-    history, summaries = f"{state}/events", f"{state}/days"
-    steps = events.of_types(batch, activity.CART_EVENTS, "product_id").drop("device_type")
-    steps = unseen_events(store, history, steps.withColumn("day", period_number("event_time", timedelta(days=1))))
-    days = changed = materialize(carts.daily_changes(store.with_stored(history, steps, _LINE_DAY)))
-    if summaries in store:
-        days = days.unionByName(store.tables[summaries].matching(batch, keys).join(changed, _LINE_DAY, "left_anti"))
-    return days, {history: remembering(steps), summaries: Upsert(changed, _LINE_DAY)}
+def _changed_lines(shop: Shop, pacing: Pacing) -> DataFrame:
+    """user_id, product_id, quantity, updated_at of the cart lines that each batch has events of."""
+    quantity = carts.quantity_after(F.col("hours")).alias("quantity")
+    return carts.line_histories(_user_events(shop, pacing)).select(*_USER_LINE, quantity, "updated_at")

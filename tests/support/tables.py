@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cartlake.model import fields
 from cartlake.model.fields import Field
-from cartlake.model.tables import TABLES
+from cartlake.model.tables import TABLES, fields_of
 from cartlake.registry import defining_sql
 
 _ARROW_TYPES = {
@@ -33,7 +33,7 @@ def at(text: str) -> datetime:
 def write_rows(file: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file of a table. Columns that a row omits are null."""
     file.parent.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema([(field.name, _arrow_type(field)) for field in TABLES[table]])
+    schema = pa.schema([(field.name, _arrow_type(field)) for field in fields_of(table)])
     pq.write_table(pa.Table.from_pylist(rows, schema), file)
 
 
@@ -44,6 +44,20 @@ def write_shop(folder: Path, **tables: list[dict]) -> Path:
     return folder
 
 
+def deliver(shop: Path, table: str, rows: list[dict]) -> None:
+    """Add a file to a table's folder. It appears whole, as a running stream needs."""
+    folder = shop / f"{table}.parquet"
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    write_rows(draft := shop / "drafts" / table / file.name, table, rows)
+    file.hardlink_to(draft)
+
+
+def event(event_id: int, time: str, event_type: str = "page_view", product_id: int = 1, **others) -> dict:
+    """A row of `user_events`, of user 1 unless told otherwise."""
+    row = dict(event_id=event_id, user_id=1, event_type=event_type, event_time=at(time), product_id=product_id)
+    return row | others
+
+
 def read_rows(folder: Path, table: str) -> list[dict]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.money import rounded_ratio
 from cartlake.jobs import orders, reports
 from cartlake.plans.ranking import exact_sample
+from cartlake.sources.order_book import INVENTORY_CACHE, UNBOOKED_ORDERS
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Replace, Store
 from tests.support.tables import assert_as_defined, at, bag, query, raw_records, tuples, write_shop
@@ -77,8 +78,8 @@ def test_a_placed_order_is_booked_with_dates_and_counters_or_refused_with_a_reas
     outcomes = orders.book_placed_orders(spark, shop, output_dir=output_dir).select("request_id", "outcome", "order_id")
     assert sorted(tuples(outcomes)) == [(0, "amount_too_large", None), (1, "booked", 41)]
     store = Store(spark, output_dir)
-    assert tuples(store.read(orders.UNBOOKED_ORDERS).select("request_id", "reason")) == [(0, "amount_too_large")]
-    counters = store.read(orders.INVENTORY_CACHE).select("cache_key", "cache_value")
+    assert tuples(store.read(UNBOOKED_ORDERS).select("request_id", "reason")) == [(0, "amount_too_large")]
+    counters = store.read(INVENTORY_CACHE).select("cache_key", "cache_value")
     assert sorted(tuples(counters)) == [("inventory:1", "3"), ("inventory:2", "4")]
     dates = Shop(spark, shop, output_dir).orders.select("expected_shipping_date", "expected_delivery_date").dropna()
     assert tuples(dates) == [(date(2026, 3, 4), date(2026, 3, 11))]

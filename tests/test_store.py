@@ -1,6 +1,8 @@
 from pathlib import Path
+from random import Random
 from time import sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -72,6 +74,38 @@ def test_appends_and_upserts_add_up_over_many_commits(spark, output_dir):
     assert stored(spark, output_dir, "log") == [(step,) for step in range(7)]
 
 
+def test_a_hundred_small_commits_leave_few_folders_and_rewrite_little(spark, output_dir):
+    def rows(keys: range, step: int):
+        return spark.range(keys.start, keys.stop, keys.step, 1).selectExpr("id AS key", f"{step} AS step")
+
+    store, dice, expected = Store(spark, output_dir), Random(1), dict.fromkeys(range(100_000), 0)
+    store.commit({"keyed": Upsert(rows(range(100_000), 0), ["key"])})
+    for step in range(1, 101):
+        changed, removed = (range(start, 1000, 50) for start in dice.sample(range(50), 2))
+        expected = {key: value for key, value in expected.items() if key not in removed} | dict.fromkeys(changed, step)
+        upsert = Upsert(rows(changed, step), ["key"], cleared=rows(removed, step))
+        store.commit({"log": Append(rows(changed, step)), "keyed": upsert})
+        assert all(len(table.folders + table.updates) <= 10 for table in store.tables.values())
+    assert stored(spark, output_dir, "keyed") == sorted(expected.items()) and store.read("log").count() == 2000
+    written = sum(pq.read_metadata(file).num_rows for file in Path(output_dir).glob("data/*/*/*.parquet"))
+    assert written - 100_000 < 10 * 6000
+
+
+def test_appends_and_upserts_by_other_keys_mix(spark, output_dir):
+    def rows(*pairs: tuple[int, int]):
+        return spark.sql(f"VALUES {', '.join(map(str, pairs))} AS t(a, b)")
+
+    store = Store(spark, output_dir)
+    for change, expected in (
+        (Append(rows((1, 1), (2, 2))), [(1, 1), (2, 2)]),
+        (Upsert(rows((2, 3)), ["a"], cleared=rows((1, 0))), [(2, 3)]),
+        (Append(rows((1, 4), (2, 4))), [(1, 4), (2, 3), (2, 4)]),
+        (Upsert(rows((5, 4)).limit(0), ["a"]), [(1, 4), (2, 3), (2, 4)]),
+        (Upsert(rows((5, 4)), ["b"]), [(2, 3), (5, 4)]),
+    ):
+        assert sorted(tuples(store.save("t", change))) == expected
+
+
 def test_a_store_frees_only_what_it_wrote_itself_and_has_replaced(spark, tmp_path, output_dir):
     def folder_of(store: Store) -> Path:
         return Path.from_uri(store.tables["t"].folders[-1])

@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from inspect import signature
 from pathlib import Path
 from time import monotonic, sleep
 
@@ -12,31 +13,34 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartlake.jobs import reports, upkeep
-from cartlake.jobs.catalog import PRODUCT_CACHE, hot_product_cache
-from cartlake.jobs.orders import INVENTORY_CACHE
+from cartlake.jobs.catalog import hot_product_cache
 from cartlake.model import feeds
 from cartlake.operators.events import enrich, shape_payload
 from cartlake.registry import JOBS, defining_sql
+from cartlake.sources.assortment import INVALIDATED_KEYS, PRODUCT_CACHE
+from cartlake.sources.order_book import INVENTORY_CACHE
 from cartlake.sources.shop import Shop
-from cartlake.sources.store import Store, Table
+from cartlake.sources.store import Store
 from cartlake.streaming import commerce, events, shoppers
 from cartlake.streaming.runner import Pacing
 from tests.support.awkward import awkward_tables
 from tests.support.plain_records import accepted, judge_all
-from tests.support.tables import assert_as_defined, at, bag, raw_records, read_rows, tuples, write_rows, write_shop
+from tests.support.tables import (
+    assert_as_defined,
+    at,
+    bag,
+    deliver,
+    event,
+    raw_records,
+    read_rows,
+    tuples,
+    write_rows,
+    write_shop,
+)
 
 STREAMED_TABLES = ("user_events", "inbound_records", "order_items", "return_items")
-DEFINED_STREAMS = [name for name in JOBS if name.startswith("stream_") and defining_sql(name)]
-
-
-def deliver(shop: Path, table: str, rows: list[dict]) -> None:
-    folder = shop / f"{table}.parquet"
-    write_rows(folder / f"part-{len(list(folder.iterdir()))}.parquet", table, rows)
-
-
-def event(event_id: int, time: str, event_type: str = "page_view", product_id: int = 1, **others) -> dict:
-    row = dict(event_id=event_id, user_id=1, event_type=event_type, event_time=at(time), product_id=product_id)
-    return row | others
+STREAMS = [name for name, job in JOBS.items() if "pacing" in signature(job).parameters]
+DEFINED_STREAMS = [name for name in reversed(STREAMS) if defining_sql(name)]
 
 
 def run_in_parts(spark, name: str, folder: Path):
@@ -177,7 +181,7 @@ def test_product_sync_keeps_lists_evicts_cached_products_and_quarantines(spark,
     synced = commerce.stream_product_sync(spark, awkward_dir, output_dir=output_dir)
     invalidated = {key for (key,) in tuples(synced.select("invalidated_key").dropna())}
     store = Store(spark, output_dir)
-    assert {key for (key,) in tuples(store.read(commerce.INVALIDATED_KEYS))} == invalidated
+    assert {key for (key,) in tuples(store.read(INVALIDATED_KEYS))} == invalidated
     assert {key for (key,) in tuples(store.read(PRODUCT_CACHE).select("cache_key"))} == cached - invalidated != cached
     lists = tuples(store.read(commerce.SYNCED_CATALOG).select("product_id", "variants", "tags"))
     for original in read_rows(awkward_dir, "product_catalog"):
@@ -197,36 +201,13 @@ def test_no_event_is_too_late_and_no_retry_either(spark, tmp_path, output_dir):
     assert sorted(tuples(stored.select("event_id"))) == [(1,), (2,), (3,), (9,)]
 
 
-@pytest.mark.parametrize(
-    "job", [shoppers.stream_cart_state, shoppers.stream_user_sessions, events.stream_view_counters]
-)
-def test_a_small_batch_reads_and_rewrites_only_its_own_shards(spark, tmp_path, output_dir, monkeypatch, job):
-    def actions(number: int, time: str) -> list[dict]:
-        kinds = enumerate(("add_to_cart", "page_view"))
-        return [event(2 * number + n, time, kind, number % 50, user_id=number % 50) for n, kind in kinds]
-
-    def recording_read(table: Table, session):
-        opened.append(len(table.folders))
-        return read(table, session)
-
-    history = [row for number in range(200) for row in actions(number, f"2025-{number % 12 + 1:02}-01")]
-    shop, opened, read = write_shop(tmp_path / "shop", user_events=history), [], Table.read
-    job(spark, shop, output_dir=output_dir)
-    before = Store(spark, output_dir).tables
-    deliver(shop, "user_events", actions(200, "2025-06-01"))
-    monkeypatch.setattr(Table, "read", recording_read)
-    job(spark, shop, output_dir=output_dir)
-    *in_batch, _ = opened
-    assert set(in_batch) == {1}
-    for name, table in Store(spark, output_dir).tables.items():
-        assert len(table.folders) >= 8 and len(set(table.folders) - set(before[name].folders)) == 1
-
-
-def test_a_stream_removes_the_shards_that_its_own_run_has_replaced(spark, tmp_path, output_dir):
+def test_a_stream_removes_the_folders_that_its_own_run_has_merged(spark, tmp_path, output_dir):
     shop = write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-01")])
-    deliver(shop, "user_events", [event(2, "2026-02-01")])
+    for number in range(2, 11):
+        deliver(shop, "user_events", [event(number, "2026-02-01")])
     counters = events.stream_view_counters(spark, shop, output_dir=output_dir, pacing=Pacing(files_per_batch=1))
-    assert tuples(counters) == [(1, "page_views:1", 2)] and Store(spark, output_dir).unused_folders() == []
+    assert tuples(counters) == [(1, "page_views:1", 10)] and Store(spark, output_dir).unused_folders() == []
+    assert len(list(Path(output_dir).glob("data/*/*"))) < 10
 
 
 def test_resumed_stock_follows_the_products_as_they_stand(spark, tmp_path, output_dir):
@@ -267,7 +248,7 @@ def test_counters_fall_while_alive_and_reload_after_five_minutes_in_any_order_of
     ]
     store = Store(spark, output_dir)
     assert tuples(store.read(INVENTORY_CACHE)) == [("inventory:1", 1, "47", at("2026-03-01T08:12"))]
-    assert tuples(store.read(commerce.STOCK_AFTER_ORDERS)) == [(1, -2)]
+    assert tuples(Shop(spark, shop, output_dir).products.select("product_id", "stock_quantity")) == [(1, -2)]
 
 
 def test_streamed_events_reach_the_reports_and_expire(spark, tmp_path, output_dir):
@@ -292,6 +273,25 @@ def test_streamed_events_reach_the_reports_and_expire(spark, tmp_path, output_di
     assert reports.product_popularity(spark, output_dir).isEmpty()
 
 
+def test_event_ids_stay_bigints_after_a_stream_has_added_to_the_log(spark, tmp_path):
+    view = {"user_id": 1, "event_type": "page_view", "timestamp": "2026-02-02T00:00:00", "data": {"product_id": 1}}
+    shop = write_shop(
+        tmp_path,
+        shop_users=[{"user_id": 1}],
+        products=[{"product_id": 1}],
+        shop_orders=[{"order_id": 1, "user_id": 1, "status": "shipped", "order_date": at("2026-02-03")}],
+        order_items=[{"order_item_id": 1, "order_id": 1, "product_id": 1}],
+        user_events=[event(2**63 - 1, "2026-02-01")],
+        inbound_records=raw_records("user_events.json", [json.dumps(view)], first_no=7),
+    )
+    events.stream_event_ingest(spark, shop, output_dir=shop)
+    for name in ("enrich_events", "graph_event_edges", "product_cache_reads"):
+        ids = JOBS[name](spark, shop).select("event_id")
+        assert ids.dtypes == [("event_id", "bigint")] and sorted(tuples(ids)) == [(7,), (2**63 - 1,)]
+    ids = JOBS["purchase_view_attribution"](spark, shop).select("view_event_id")
+    assert ids.dtypes == [("view_event_id", "bigint")] and tuples(ids) == [(7,)]
+
+
 def test_a_live_record_wins_even_when_empty_and_never_once_expired(spark, tmp_path, output_dir):
     def restored(folder: Path, **options) -> list[tuple]:
         lines = shoppers.restore_cart_lines(spark, folder, output_dir=output_dir, **options)
