@@ -24,6 +24,14 @@ class Folder:
         """The full paths of whatever matches the pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._hadoop_path(pattern))]
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes in each file under the folder, by its name. Unlike Spark's readers, this skips no file."""
+        sizes, listing = {}, self._files.listFiles(self._new_path(self.location), True)
+        while listing.hasNext():
+            status = listing.next()
+            sizes[status.getPath().toString().removeprefix(f"{self.location}/")] = status.getLen()
+        return sizes
+
     def size(self) -> int:
         """The bytes in all files under the folder."""
         return self._files.getContentSummary(self._new_path(self.location)).getLength()
