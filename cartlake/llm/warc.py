@@ -3,21 +3,36 @@
 Records are hashed where they are read, and only digests are shuffled. A leaf covers a fixed range of byte offsets and
 hashes the records that start in it, in order. Each parent hashes its children in order, up to one root per archive.
 Because ranges are fixed, the trees of all replicas line up, and an audit opens only the branches that differ.
+
+A root covers every stored byte of its file, whether or not it belongs to a record. For that, a tree has a second half
+at negative offsets: the file's size at -1 and, if it is compressed, its stored bytes from offset n on at -2 - n.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.plans.lineage import materialize, materialize_counting
+from cartlake.plans.sequences import look_ahead
 from cartlake.plans.shapes import broadcast_if_few, union_all
 from cartlake.sources.filesystem import Folder
 
 RECORD_START = "WARC/1."
 
 _NODE = ["archive", "node"]
+_FILE = ["replica", "archive"]
+_FINDING = ["archive", "status", "offset", "length", "record_id", "target_uri"]
+
+# What follows the start mark in a real record: the minor version, and a header field.
+_HEADER_START = r"\A\d\r\n[\w-]+:"
+# The endings of the files that Spark decompresses, and the names that it does not read at all.
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+_HIDDEN_NAME = r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_(/|$)"
+# The two bytes that start a gzip member. In any compressed data, they also occur about every 64 KB.
+_MEMBER_START = b"\x1f\x8b"
 
 
 @dataclass(frozen=True)
@@ -40,24 +55,24 @@ class MerkleForest:
 def read_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     """Hash all files under each replica's folder: replica, archive, offset, length, record_id, target_uri, digest.
 
-    An archive is a file's path within the folder. Plain files are read in splits and gzipped ones as a stream, so a
-    task holds one record at a time, and offsets are those of the uncompressed bytes. A record runs from one 'WARC/1.'
-    to the next, whatever its header says, so a damaged length cannot hide what follows. A stretch without a header,
-    such as the rest of a payload that mentions 'WARC/1.', is hashed like a record and has a null id. A compressed
-    stream yields the records before the place where it breaks, and an empty file yields none.
-    """
-    pieces = materialize(union_all(_hash_pieces(spark, name, folder) for name, folder in replicas.items()))
-    archive, split = ["replica", "archive"], ["replica", "archive", "split"]
-
-    def before(group: list[str], order: str) -> Column:
-        return F.sum("length").over(Window.partitionBy(*group).orderBy(order)) - F.col("length")
+    An archive is a file's path within the folder. Plain files are read in splits and compressed ones as a stream, and
+    offsets from 0 on are those of the uncompressed bytes. A record runs from one 'WARC/1.' that a header follows to
+    the next, whatever length it claims, so a damaged length cannot hide what follows. Whatever precedes the first is a
+    record with a null id. A task holds one record at a time, which must fit into its memory however long it is.
 
-    splits = pieces.groupBy(*split).agg(F.sum("length").alias("length"))
-    splits = splits.select(*split, (before(archive, "split") - len(RECORD_START)).alias("split_start"))
-    located = pieces.join(splits, split).withColumn("start", F.col("split_start") + before(split, "order"))
-    # What precedes a file's first record, usually nothing, has no start mark and so seems to start below 0.
-    extent = "greatest(start, 0) AS offset", "length + least(start, 0) AS length"
-    return located.where("start + length > 0").selectExpr(*archive, *extent, "record_id", "target_uri", "digest")
+    Every file also has the rows at negative offsets, an empty one too. So a compressed stream that breaks off yields
+    the records before that place, and is still covered to its last byte. A file that Spark does not read, because its
+    name starts with '_' or '.', has only its size, with a digest that equals no other.
+    """
+    sizes = {replica: Folder(spark, folder).file_sizes() for replica, folder in replicas.items()}
+    pieces = [_record_pieces(spark, replica, folder) for replica, folder in replicas.items()]
+    pieces += [
+        _stored_pieces(spark, replica, replicas[replica], ending)
+        for replica, names in sizes.items()
+        for ending in _COMPRESSED
+        if any(name.endswith(ending) for name in names)
+    ]
+    return union_all([_joined_into_records(materialize(union_all(pieces))), _size_rows(spark, sizes)])
 
 
 def build_forest(records: DataFrame, leaf_bytes: int = 1 << 16, fanout: int = 64, height: int = 3) -> MerkleForest:
@@ -73,7 +88,7 @@ def build_forest(records: DataFrame, leaf_bytes: int = 1 << 16, fanout: int = 64
         "replica", "archive", "offset AS node", "length", "record_id", "target_uri", "digest"
     )
     placed = materialize(placed.distinct().withColumn("parent", F.expr(f"node DIV {leaf_bytes}")))
-    below, levels = placed.withColumns({"n_records": F.lit(1), "n_bytes": F.col("length")}), []
+    below, levels = placed.selectExpr("*", "int(node >= 0) AS n_records", "IF(node >= 0, length, 0) AS n_bytes"), []
     for level in range(height + 1):
         children = F.sort_array(F.collect_list(F.struct("node", "n_bytes", "digest")))
         nodes = below.groupBy("replica", "archive", F.col("parent").alias("node")).agg(
@@ -104,57 +119,150 @@ def mismatching_leaves(forest: MerkleForest, replicas: Sequence[str]) -> DataFra
 def audit(forest: MerkleForest, trusted: str, replica: str) -> DataFrame:
     """Locate where a replica departs from the trusted one: archive, status, offset, length, record_id, target_uri.
 
-    A trusted record is 'moved' if the replica has its bytes at another offset, 'altered' if it has other bytes under
-    its id or at its offset, and else 'missing'. A record of the replica that answers to none is 'unexpected', and only
-    then are offset and length the replica's. So a lost archive is all 'missing'. Equal archives give no row,
-    nor do empty replicas. Where several records tie in their bytes or their id, they are paired in order of offset.
+    A trusted record is 'altered' if the replica has other bytes under its id or at its offset, and 'missing' if it has
+    none. A run of records that the replica has at other offsets is one 'moved' row, under the id of the first. A record
+    of the replica that answers to none is 'unexpected', and only then are offset and length the replica's. So a lost
+    archive is all 'missing'. Where several records tie in their bytes or their id, they are paired in order of offset.
+
+    If files differ although no record does, the one row is 'stored_differently', with the range of stored bytes, or
+    'unreadable' if Spark cannot open them. So an archive has no row exactly if its two roots are equal.
     """
     suspects = _children(forest.records, mismatching_leaves(forest, [trusted, replica]))
-    suspects = suspects.where(F.col("replica").isin(trusted, replica))
-    suspects = suspects.withColumns({"is_trusted": F.col("replica") == trusted, "status": F.lit(None).cast("string")})
-    # Records without an id are not the same record, so each stands in for its id with its own offset.
-    same_id = ["record_id", F.when(F.col("record_id").isNull(), F.col("node"))]
-    for status, keys in (
-        ("intact", ["node", "length", "digest"]),
-        ("moved", ["length", "digest"]),
-        ("altered", same_id),
-        ("altered", ["node"]),
-    ):
-        suspects = _pair_off(suspects, keys, status)
-    unpaired = F.when(F.col("is_trusted"), "missing").otherwise("unexpected")
-    return suspects.where("status IS NULL OR (is_trusted AND status != 'intact')").select(
-        "archive",
-        F.coalesce("status", unpaired).alias("status"),
-        F.col("node").alias("offset"),
-        "length",
-        "record_id",
-        "target_uri",
-    )
+    suspects = materialize(suspects.where(F.col("replica").isin(trusted, replica)))
+    found = materialize(_record_findings(suspects.where("node >= 0"), trusted))
+    explained = broadcast_if_few(*materialize_counting(found.select("archive").distinct()))
+    of_files = _file_findings(suspects.where("node < 0").join(explained, "archive", "left_anti"))
+    return union_all([found.where("status != 'moved'"), _as_runs(found.where("status = 'moved'")), of_files])
 
 
-def _hash_pieces(spark: SparkSession, replica: str, folder: str) -> DataFrame:
-    """Cut a folder's files at the start marks, and hash each piece with its mark. `order` ascends within a split."""
-    options = {"lineSep": RECORD_START, "recursiveFileLookup": True, "ignoreCorruptFiles": True}
-    # The text reader passes on bytes as they are, valid UTF-8 or not.
-    pieces = spark.read.options(**options).text(folder)
-    record = F.concat(F.lit(RECORD_START.encode()), F.col("value").cast("binary"))
+def report(forest: MerkleForest, trusted: str, replica: str) -> DataFrame:
+    """Every archive with its root and number of records in both replicas, once per finding or else as 'intact'."""
+    roots = forest.roots.where(F.col("replica").isin(trusted, replica)).groupBy("archive")
+    figures = F.first("root").alias("root"), F.first("n_records").alias("records")
+    roots, archive_count = materialize_counting(roots.pivot("replica", [trusted, replica]).agg(*figures))
+    intact = roots.where(f"`{trusted}_root` = `{replica}_root`").withColumn("status", F.lit("intact"))
+    return union_all([broadcast_if_few(roots, archive_count).join(audit(forest, trusted, replica), "archive"), intact])
+
+
+def _record_pieces(spark: SparkSession, replica: str, folder: str) -> DataFrame:
     header = F.make_valid_utf8(F.substring_index("value", "\r\n\r\n", 1))
-    # A file's path is a URI, in which a plus sign is no space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    depth = sum(map(bool, Folder(spark, folder).location.split("/")))
 
     def field(name: str) -> Column:
         return F.nullif(F.regexp_extract(header, rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
-    return pieces.select(
+    described = {
+        "is_stored": F.lit(False),
+        "opens": header.rlike(_HEADER_START),
+        "record_id": field("WARC-Record-ID"),
+        "target_uri": field("WARC-Target-URI"),
+    }
+    return _hash_pieces(spark, replica, folder, RECORD_START.encode(), {"ignoreCorruptFiles": True}, described)
+
+
+def _stored_pieces(spark: SparkSession, replica: str, folder: str, ending: str) -> DataFrame:
+    undecoded = {
+        "pathGlobFilter": f"*{ending}",
+        "ignoreCorruptFiles": False,
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        # The Hadoop client that comes with Spark knows this setting under the longer name.
+        **{f"{prefix}io.compress.passthrough.extension": ending for prefix in ("", "org.apache.hadoop.shaded.")},
+    }
+    described = {"is_stored": F.lit(True), "opens": F.lit(True)}
+    return _hash_pieces(spark, replica, folder, _MEMBER_START, undecoded, described)
+
+
+def _hash_pieces(
+    spark: SparkSession, replica: str, folder: str, mark: bytes, options: Mapping, described: Mapping[str, Column]
+) -> DataFrame:
+    """Cut a folder's files at a mark, and hash each piece with its mark. `order` ascends within a split."""
+    # The text reader passes on bytes as they are, valid UTF-8 or not. Its encoding applies to the mark alone.
+    reader = spark.read.options(**options, lineSep=mark.decode("latin-1"), encoding="ISO-8859-1")
+    # A file's path is a URI, in which a plus sign is no space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    depth = sum(map(bool, Folder(spark, folder).location.split("/")))
+    return reader.text(folder, recursiveFileLookup=True).select(
         F.lit(replica).alias("replica"),
         F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "").alias("archive"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),
-        (F.octet_length("value") + len(RECORD_START)).alias("length"),
-        field("WARC-Record-ID").alias("record_id"),
-        field("WARC-Target-URI").alias("target_uri"),
-        F.unhex(F.sha2(record, 256)).alias("digest"),
+        F.lit(len(mark)).alias("mark_length"),
+        (F.octet_length("value") + len(mark)).alias("length"),
+        F.unhex(F.sha2(F.concat(F.lit(mark), F.col("value").cast("binary")), 256)).alias("digest"),
+        *(column.alias(name) for name, column in described.items()),
+    )
+
+
+def _joined_into_records(pieces: DataFrame) -> DataFrame:
+    """Locate the pieces, and give each that `opens` no record to the one before it, whose digest then covers both."""
+    stream = [*_FILE, "is_stored"]
+    split = [*stream, "split"]
+    in_split, by_split = Window.partitionBy(*split).orderBy("order"), Window.partitionBy(*stream).orderBy("split")
+    pieces = pieces.withColumn("start", F.sum("length").over(in_split) - F.col("length") - F.col("mark_length"))
+    pieces = pieces.withColumn("opened_at", F.max(F.when(F.col("opens"), F.col("start"))).over(in_split))
+    splits = pieces.groupBy(*split).agg(F.sum("length").alias("length"), F.max("opened_at").alias("opened_at"))
+    splits = splits.withColumn("shift", F.sum("length").over(by_split) - F.col("length"))
+    carried = F.max(F.expr("shift + opened_at")).over(by_split.rowsBetween(Window.unboundedPreceding, -1))
+    located = pieces.join(splits.select(*split, "shift", carried.alias("carried")), split)
+    # What precedes a file's first mark, usually nothing, has none of its own and so seems to start below 0.
+    located = located.withColumn("length", F.expr("length + least(shift + start, 0)")).where("length > 0")
+    parts = F.sort_array(F.collect_list(F.struct("split", "order", "digest", "record_id", "target_uri")))
+    records = located.groupBy(*stream, F.expr("greatest(coalesce(shift + opened_at, carried), 0) AS offset"))
+    return records.agg(F.sum("length").alias("length"), parts.alias("parts")).selectExpr(
+        *_FILE,
+        "IF(is_stored, -2 - offset, offset) AS offset",
+        "length",
+        "parts[0].record_id AS record_id",
+        "parts[0].target_uri AS target_uri",
+        "IF(size(parts) = 1, parts[0].digest, unhex(sha2(to_json(parts.digest), 256))) AS digest",
+    )
+
+
+def _size_rows(spark: SparkSession, sizes: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    layout = pa.schema({"replica": pa.string(), "archive": pa.string(), "length": pa.int64()})
+    files = [dict(zip(layout.names, (replica, *file))) for replica in sizes for file in sizes[replica].items()]
+    digest = F.unhex(F.sha2(F.concat_ws(":", "length", F.when(_is_unreadable(), F.col("replica"))), 256))
+    listed = spark.createDataFrame(pa.Table.from_pylist(files, layout))
+    return listed.withColumns({"offset": F.lit(-1), "digest": digest})
+
+
+def _is_unreadable() -> Column:
+    return F.col("archive").rlike(_HIDDEN_NAME) & (F.col("length") > 0)
+
+
+def _record_findings(suspects: DataFrame, trusted: str) -> DataFrame:
+    suspects = suspects.withColumns({"is_trusted": F.col("replica") == trusted, "status": F.lit(None).cast("string")})
+    # Records without an id are not the same record, so each stands in for its id with its own offset.
+    same_id = ["record_id", F.when(F.col("record_id").isNull(), F.col("node"))]
+    for status, keys in (
+        ("intact", ["node", "length", "digest"]),
+        ("moved", ["length", "digest"]),
+        ("altered", same_id),
+        ("altered", ["node"]),
+    ):
+        suspects = _pair_off(suspects, keys, status)
+    unpaired = F.when(F.col("is_trusted"), "missing").otherwise("unexpected")
+    reported = suspects.where("status IS NULL OR (is_trusted AND status != 'intact')")
+    return reported.withColumns({"status": F.coalesce("status", unpaired), "offset": F.col("node")}).select(*_FINDING)
+
+
+def _as_runs(records: DataFrame) -> DataFrame:
+    """Join records that follow one another. Only the edge of a run is not both the end of one and the start of one."""
+    edges = records.withColumn("offset", F.expr("explode(array(offset, offset + coalesce(length, 1)))"))
+    edges = edges.groupBy("archive", "offset").agg(F.count("*").alias("sides"), F.min(F.struct(*_FINDING)).alias("of"))
+    edges = materialize(edges.where("sides = 1").select("of.*"))
+    spans = look_ahead(edges, ["archive"], ["offset"], "offset", ["end"])
+    runs = spans.join(records, ["archive", "offset"], "left_semi")
+    return runs.withColumn("length", F.col("end") - F.col("offset")).select(*_FINDING)
+
+
+def _file_findings(suspects: DataFrame) -> DataFrame:
+    """One row per archive, from the first stored byte that may differ to the last, or else for the whole file."""
+    differing = suspects.groupBy("archive", "node", "length", "digest").count().where("count = 1")
+    start = F.when(F.col("node") < -1, -2 - F.col("node"))
+    return differing.groupBy("archive").agg(
+        F.when(F.bool_or(_is_unreadable()), "unreadable").otherwise("stored_differently").alias("status"),
+        F.coalesce(F.min(start), F.lit(0)).alias("offset"),
+        F.coalesce(F.max(start + F.col("length")) - F.min(start), F.max("length")).alias("length"),
     )
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from cartlake.llm import warc
 from tests.llm.texts import table
-from tests.support.tables import bag, tuples
+from tests.support.tables import bag, dicts, tuples
 
 RECORDS = "replica string, archive string, offset long, length long, record_id string, target_uri string, digest binary"
 
@@ -37,7 +37,11 @@ def test_records_have_their_true_offsets_and_digests(spark, tmp_path, set_conf,
     records = [*map(record, range(60)), record(60, b"long " * 20_000), record(61, b"\r\n\r\nWARC-Record-ID: inner")]
     archives = {"2026/a+b c.warc": b"".join(records), "z.warc.gz": b"".join(map(gzip.compress, records))}
     found = warc.read_records(spark, write_replicas(tmp_path, only=archives | {"empty.warc": b""}))
-    assert bag(found) == Counter(
+    sizes = found.where("offset = -1").select("archive", "length")
+    assert dict(tuples(sizes)) == {name: len(content) for name, content in archives.items()} | {"empty.warc": 0}
+    stored = found.where("offset < -1").groupBy("archive").sum("length")
+    assert tuples(stored) == [("z.warc.gz", len(archives["z.warc.gz"]))]
+    assert bag(found.where("offset >= 0")) == Counter(
         ("only", name, offset, len(one), f"<urn:test:{n}>", f"https://example.com/{n}", hashlib.sha256(one).digest())
         for name in archives
         for n, (one, offset) in enumerate(zip(records, accumulate(map(len, records), initial=0)))
@@ -54,9 +58,9 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
         "start damaged": (a + b"X" + b[1:] + c, [("altered", 0), ("missing", at_b)]),
         "cut off": (a + b[:-20], [("altered", at_b), ("missing", at_c)]),
         "record lost": (a + c, [("missing", at_b), ("moved", at_c)]),
-        "swapped": (b + a + c, [("moved", 0), ("moved", at_b)]),
+        "swapped": (b + a + c, [("moved", 0)]),
         "repeated": (a + b + c + a, [("unexpected", len(a + b + c))]),
-        "junk first": (b"?" + a + b + c, [("unexpected", 0), ("moved", 0), ("moved", at_b), ("moved", at_c)]),
+        "junk first": (b"?" + a + b + c, [("unexpected", 0), ("moved", 0)]),
         "emptied": (b"", [("missing", 0), ("missing", at_b), ("missing", at_c)]),
     }
     zipped = b"".join(map(gzip.compress, records))
@@ -69,6 +73,55 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
     assert tuples(forest.roots.groupBy("archive", "root").count().where("count = 2").select("archive")) == [("intact",)]
 
 
+def audited(spark, folder: Path, pairs: dict[str, tuple[bytes, bytes]]) -> list[dict]:
+    good, bad = ({name: pair[side] for name, pair in pairs.items() if pair[side] is not None} for side in (0, 1))
+    forest = warc.build_forest(warc.read_records(spark, write_replicas(folder, good=good, bad=bad)), 512, 4)
+    return dicts(warc.report(forest, "good", "bad"))
+
+
+def test_any_differing_byte_of_any_file_gives_a_finding(spark, tmp_path):
+    dice, plain = Random(6), b"".join(map(record, range(5)))
+    zipped = gzip.compress(plain, mtime=0)
+    pairs = {
+        "same.gz": (zipped, zipped),
+        "equally broken.gz": (zipped[:-40], zipped[:-40]),
+        "_empty": (b"", b""),
+        "cut differently.gz": (zipped[:-2], zipped[:-3]),
+        "no gzip.gz": (b"one thing", b"one other"),
+        "another time.gz": (zipped, gzip.compress(plain, mtime=1)),
+        "ends in a mark": (plain, plain + b"WARC/1."),
+        "lost and empty": (b"", None),
+        "_hidden": (plain, plain[::-1]),
+        ".kept/apart": (plain, plain),
+    }
+    for number in range(30):
+        name, content = (f"{number}.gz", zipped) if number % 2 else (f"{number}.warc", plain)
+        place, written = dice.choice([dice.randrange(len(content)), number // 2]), dice.randbytes(dice.randint(0, 2))
+        pairs[name] = content, content[:place] + written + content[place + 1 :]
+    report = audited(spark, tmp_path, pairs)
+    assert all((row["status"] == "intact") == (row["good_root"] == row["bad_root"]) for row in report)
+    statuses = {row["archive"]: row["status"] for row in report}
+    assert [statuses[name] for name in pairs][:10] == ["intact"] * 3 + ["stored_differently"] * 5 + ["unreadable"] * 2
+    assert [*statuses.values()].count("intact") == 3 and statuses.keys() == pairs.keys()
+
+
+def test_random_damage_is_reported_as_a_plain_comparison_of_the_records_has_it(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "8k")
+    dice, expected, copy = Random(7), [], b""
+    records = [record(n, b"about WARC/1.1 files " * (dice.randint(1, 2) if n % 99 else 900)) for n in range(400)]
+    for number, (one, offset) in enumerate(zip(records, accumulate(map(len, records), initial=0))):
+        [kept] = dice.choices([one, b"", one[:-9] + b"?" + one[-8:], one[:-7]], [100, 1, 2, 1])
+        status = "missing" if not kept else "altered" if kept != one else "moved" if offset != len(copy) else None
+        if status == "moved" and expected[-1][0] == "moved":
+            expected[-1][2] += len(one)
+        elif status:
+            expected.append([status, offset, len(one), f"<urn:test:{number}>"])
+        copy += kept
+    report = sorted(audited(spark, tmp_path, {"x": (b"".join(records), copy)}), key=lambda row: row["offset"])
+    assert [[row[name] for name in ("status", "offset", "length", "record_id")] for row in report] == expected
+    assert {status for status, *_ in expected} == {"missing", "altered", "moved"} and len(expected) < 50
+
+
 def test_only_mismatching_branches_are_opened(spark):
     rows = [(replica, "x", 10 * n, 10, None, None, b"same") for replica in "abc" for n in range(4096)]
     rows[-1000] = (*rows[-1000][:-1], b"other")
