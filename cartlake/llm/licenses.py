@@ -23,6 +23,9 @@ from cartlake.plans.shapes import with_costly_column
 # After A to Z have been lower-cased, a word is a run of a to z, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# A block ends with a line that ends a sentence, or before one without a word. So a wrapped notice is one block.
+BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)(?<! v\.\r?\n)|(?=[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]*+\n))"
+
 Templates = Sequence[tuple[str, str]]
 
 _INDEX_TYPE = """array<struct<
@@ -35,7 +38,7 @@ def find_blocks(
     docs: DataFrame,
     templates: Templates = TEMPLATES,
     threshold: float = 0.85,
-    separator: str = "\n",
+    separator: str = BLOCK_END,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -55,21 +58,25 @@ def scan(
     templates: Templates = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.85,
-    separator: str = "\n",
+    separator: str = BLOCK_END,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per input row: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     The base results count the places where the words of a phrase follow one another, and give the first and last
-    of their starts (from 0, or null). `labels` adds those of matching templates. Where a block matches several, one
-    is passed over if another matches all the same words and more, or the same words more completely. So 'CC BY-NC'
-    is not also 'CC BY', but two licenses in one block both count, as do ties. `score` is the highest containment,
-    and 1 if there is a phrase. A null text is empty, with no labels and a score of 0, and a very long one is read in
-    full. Rows with a null or repeated id keep their own results. Other columns are ignored, and no rows give none.
+    of their starts (from 0, or null). `labels` adds those of matching templates, unless the block lacks one of a
+    template's version numbers other than 0. Where a block matches several, one is passed over if another matches all
+    the same words and more, or the same words more completely. So 'CC BY-NC' is not also 'CC BY', but two licenses in
+    one block both count, as do ties. `score` is the highest containment, and 1 if there is a phrase.
+
+    A null text is empty, with no labels and a score of 0, and a very long one is read in full. Rows with a null or
+    repeated id keep their own results. Other columns are ignored, and no rows give none.
     """
     digests = _digest_texts(docs, templates, phrases, separator, id_col, text_col)
-    matches = _join(digests, templates, threshold).groupBy("key", "block")
+    versions = [[word for word in _split(text) if word.isdecimal() and int(word)] for _, text in templates]
+    lacking = F.array_except(constant(versions, "array<array<string>>")[F.col("template")], "shared")
+    matches = _join(digests, templates, threshold).where(F.size(lacking) == 0).groupBy("key", "block")
     per_block = matches.agg(F.collect_list(F.struct("label", "containment", "shared")).alias("all"))
 
     def is_best(match: Column) -> Column:

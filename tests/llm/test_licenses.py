@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from random import Random
+from textwrap import wrap
 
 import pytest
 
@@ -13,6 +14,16 @@ from tests.llm.texts import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, table
 from tests.support.tables import bag, read_rows, tuples
 
 BASE = ("n_words", "n_base", "first_word", "last_word", "base_labels")
+GPL_HEADER = (
+    "gpl-3",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
+    " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any"
+    " later version.",
+)
+
+
+def wrapped(notice: str, start: str) -> str:
+    return "\r\n".join(start + line for line in ["Copyright 2026 Nobody", "", *wrap(notice, 25 + 17 * len(start))])
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -38,7 +49,7 @@ def test_the_filters_lose_no_match(spark, threshold):
         for number, wanted in enumerate(set(plain_words(template)) for _, template in templates)
         if Fraction(len(shared := wanted.intersection(plain_words(line))), len(wanted)) >= Fraction(str(threshold))
     )
-    found = licenses.find_blocks(documents(spark, texts), templates, threshold)
+    found = licenses.find_blocks(documents(spark, texts), templates, threshold, separator="\n")
     assert expected and bag(found.select("doc_id", "block", "template", "containment")) == expected
 
 
@@ -49,7 +60,10 @@ def test_labels_name_the_most_specific_licenses(spark):
         "Licensed under CC BY-NC 4.0, or released under the MIT License": "cc-by-nc,mit",
         "version 3 of the General Public License by GNU": "gpl-3",
         "under\nthe\nMIT\nlicense cc by nc CC_BY_NC": "cc-by-nc,mit",
-        "all rights\nreserved under the mit licenseé": "",
+        **{wrapped(text, start): label for label, text in (*TEMPLATES, GPL_HEADER) for start in ("", " * ", "# ")},
+        "Licensed under the Apache License, Version 1.0": "",
+        "all rights\n *\nreserved under the mit licenseé": "",
+        "We know all rights.\r\nThe table is reserved.": "",
         f"{prose(Random(13), vocabulary(13), 200_000)}\nAll rights reserved": "all-rights-reserved",
     }
     found = by_id(licenses.scan(documents(spark, list(cases))))
