@@ -1,63 +1,101 @@
 """A pair of interpolated Kneser-Ney bigram models, one per class, that back off to counts shared by both.
 
-    P_c(w | v) = (C_c(v w) - D * T_c(v w)) / C_c(v)  +  rest * P_c(w)
-    P_c(w)     = max(T_c(. w) - D, 0) / T_c(. .)     +  rest * P(w)
-    P(w)       = max(T(. w) - D, 0) / T(. .)         +  rest / vocabulary size
+    P_c(w | v) = own_c(v w) / T_c(v .)  +  rest * (max(shared(v w) - D, 0) / shared(v .)  +  rest * P_c(w))
+    P_c(w)     = own_c(w) / T_c(.)      +  rest * (max(shared(w) - D, 0) / shared(.)      +  rest / vocabulary size)
 
-C counts occurrences and T distinct word pairs, so T(v w) is 0 or 1 unless a token stands for several words. Each
-`rest` is what the discounts set free. Spark gathers the counts; this module only turns them into lookup tables.
+T counts the distinct tokens that precede a pair or a token, so a passage counts once however often it is copied. A
+class's count is discounted by a constant and by what the other class's count explains. The remainder is its `own`, and
+what the discounts have taken from both classes is `shared`. So rare expressions, and those that both use alike, are
+predicted from all examples together. Each `rest` is the probability that the term before it leaves over.
+
+Spark gathers the counts; this module only turns them into lookup tables.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 
+@dataclass(frozen=True)
+class Discounts:
+    """The constants D, and the multiple of the other class's rate that is discounted on top of them.
+
+    A class always keeps `least_own` of a token's count, so that even a single sighting weighs a little.
+    """
+
+    pair: float = 3.0
+    token: float = 2.0
+    shared_token: float = 0.75
+    other_rate: float = 2.0
+    least_own: float = 0.03
+
+
 class BigramModels(NamedTuple):
-    """Natural logarithms with one column per class. A bigram's key is `previous * vocabulary size + token`."""
+    """Natural logarithms with one column per class.
+
+    A token's id is its place among the ascending `tokens`, and the id after the last stands for any unseen one. A
+    bigram's key is `previous * number of ids + token`.
+    """
 
+    tokens: np.ndarray
     keys: np.ndarray
     log_bigram: np.ndarray
     log_backoff: np.ndarray
     log_unigram: np.ndarray
 
 
-def estimate(
-    bigrams: np.ndarray,
-    counts: np.ndarray,
-    types: np.ndarray,
-    context_totals: np.ndarray,
-    continuations: np.ndarray,
-    discount: float,
-) -> BigramModels:
-    """Smooth the `counts` and `types` of some (previous, token) `bigrams`. The mass of all others is backed off.
+def estimate(by_token: np.ndarray, by_pair: np.ndarray, discounts: Discounts) -> BigramModels:
+    """Smooth the counts in two tables.
 
-    Each table has a column per class, and `continuations` has one more for both together.
+    `by_token` has every token with T_c(v .) and T_c(w) of each class. `by_pair` has previous, token and T_c(v w) of
+    each class; a pair whose counts together do not exceed the discount may be missing.
     """
-    size = len(context_totals)
-    shared = _interpolate(continuations[:, -1:], np.full((size, 1), 1 / size), discount)
-    unigram = _interpolate(continuations[:, :-1], shared, discount)
-    previous, tokens = bigrams.T
-    own = (counts - discount * types) / np.maximum(context_totals[previous], 1)
-    backoff = np.ones(context_totals.shape)
-    np.subtract.at(backoff, previous, own)
-    keys = previous * size + tokens
+    by_token = by_token[by_token[:, 0].argsort()]
+    tokens, size = by_token[:, 0].copy(), len(by_token) + 1
+    context_totals, continuations = np.hsplit(np.vstack([by_token[:, 1:], np.zeros(4)]), 2)
+    totals = np.maximum(continuations.sum(axis=0), 1)
+
+    def surplus(counts: np.ndarray, discount: float) -> np.ndarray:
+        return np.maximum(counts - discount - discounts.other_rate * totals / totals[::-1] * counts[:, ::-1], 0)
+
+    own = np.maximum(surplus(continuations, discounts.token), discounts.least_own * continuations)
+    shared = (continuations - own).sum(axis=1, keepdims=True)
+    unigram = np.full((size, 1), 1 / size)
+    for part in (np.maximum(shared - discounts.shared_token, 0) / max(shared.sum(), 1), own / totals):
+        unigram = part + (1 - part.sum(axis=0)) * unigram
+
+    (previous, following), counts = token_ids(tokens, by_pair[:, :2]).T, by_pair[:, 2:]
+
+    def per_context(values: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(previous, column, size) for column in values.T])
+
+    own = surplus(counts, discounts.pair)
+    shared = np.maximum((counts - own).sum(axis=1, keepdims=True) - discounts.pair, 0)
+    shared_totals = (context_totals - per_context(own)).sum(axis=1, keepdims=True)
+    bigram, backoff = unigram[following], np.ones((size, 2))
+    for kept, whole in ((shared, shared_totals), (own, context_totals)):
+        part = kept / np.maximum(whole[previous], 1)
+        rest = 1 - per_context(part)
+        bigram, backoff = part + rest[previous] * bigram, rest * backoff
+    keys = previous * size + following
     order = np.argsort(keys)
-    log_bigram = np.log(own + backoff[previous] * unigram[tokens])
-    return BigramModels(keys[order], log_bigram[order], np.log(backoff), np.log(unigram))
+    logs = (np.log(chances).astype(np.float32) for chances in (bigram[order], backoff, unigram))
+    return BigramModels(tokens, keys[order], *logs)
+
+
+def token_ids(tokens: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among ascending `tokens`, or their number if it is none of them."""
+    places = tokens.searchsorted(wanted)
+    return np.where(places < tokens.searchsorted(wanted, side="right"), places, len(tokens))
 
 
 def log_probabilities(models: BigramModels, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """log P_c(token | previous), with a row per token and a column per class."""
+    """log P_c(token | previous) for ids, with a row per token and a column per class."""
     keys, spots = np.unique(previous * len(models.log_unigram) + tokens, return_inverse=True)
     previous, tokens = np.divmod(keys, len(models.log_unigram))
     logs = models.log_backoff[previous] + models.log_unigram[tokens]
-    found = models.keys.searchsorted(keys)
-    is_listed = found < models.keys.searchsorted(keys, side="right")
+    found = token_ids(models.keys, keys)
+    is_listed = found < len(models.keys)
     logs[is_listed] = models.log_bigram[found[is_listed]]
     return logs[spots]
-
-
-def _interpolate(counts: np.ndarray, lower_order: np.ndarray, discount: float) -> np.ndarray:
-    own = np.maximum(counts - discount, 0) / np.maximum(counts.sum(axis=0), 1)
-    return own + (1 - own.sum(axis=0)) * lower_order

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from random import Random
+from statistics import mean
 
 import numpy as np
 import pytest
@@ -34,42 +35,61 @@ def model(spark, examples):
     return toxicity.fit(table(spark, [*examples, examples[0], ("zorblat", None)], EXAMPLES))
 
 
-def plain_log_likelihood(text: str, label: int, examples: list[tuple], known: dict) -> float:
-    def pairs(words: str) -> list[tuple]:
-        tokens = [next((term for term in (word, f"{word[:5]}-") if term in known), "?") for word in words.split()]
-        return list(zip(["$", *tokens], [*tokens, "$"]))
+def triples(text: str) -> list[tuple]:
+    parts = (part for word in text.split() for part in (word[:5], f"-{word[5:]}") if part != "-")
+    tokens = ["$", "$", *parts, "$"]
+    return list(zip(tokens, tokens[1:], tokens[2:]))
 
-    def counted(labels: set) -> tuple[Counter, Counter]:
-        counts = Counter(pair for words, own in examples if own in labels for pair in pairs(words))
-        return counts, Counter({pair: count if "?" in pair else 1 for pair, count in counts.items()})
 
-    def continuation(types: Counter, token: str, lower: float) -> float:
-        endings = Counter(word for _, word in types.elements())
-        endings.update([f"{word[:5]}-" for word in endings if word.isalpha() and f"{word[:5]}-" in known])
-        return (max(endings[token] - 0.75, 0) + 0.75 * len(endings) * lower) / endings.total()
+def plain_log_likelihoods(text: str, examples: list[tuple]) -> list[float]:
+    """The ordinary and the toxic mean, from counts of the examples' own words."""
+    seen = [{triple for words, own in examples if own == label for triple in triples(words)} for label in (0, 1)]
+    pairs = [Counter(triple[1:] for triple in distinct) for distinct in seen]
+    endings = [Counter(token for _, token in counts) for counts in pairs]
 
-    (counts, types), (_, shared), logs = counted({label}), counted({0, 1}), []
-    for previous, token in pairs(text):
-        lower = continuation(types, token, continuation(shared, token, 1 / (len(known) + 2)))
-        total, kinds = (sum(n for pair, n in tally.items() if pair[0] == previous) for tally in (counts, types))
-        own = counts[previous, token] - 0.75 * types[previous, token]
-        logs.append(math.log((own + 0.75 * kinds * lower) / total if total else lower))
-    return sum(logs) / len(logs)
+    def level(counts: list[Counter], label: int, token: str, lower: float, discounts: tuple) -> float:
+        discount, shared_discount, least_own = discounts
+        own = [
+            Counter({w: max(n - discount - 2 * scale * counts[1 - c][w], least_own * n) for w, n in counts[c].items()})
+            for c in (0, 1)
+            for scale in [endings[c].total() / endings[1 - c].total()]
+        ]
+        shared = counts[0] + counts[1] - own[0] - own[1]
+        kept = shared - Counter(dict.fromkeys(shared, shared_discount))
+        for part, whole in ((kept, shared.total() or 1), (own[label], counts[label].total() or 1)):
+            lower = part[token] / whole + (1 - part.total() / whole) * lower
+        return lower
+
+    def chance(label: int, previous: str, token: str) -> float:
+        lower = level(endings, label, token, 1 / (len(endings[0] + endings[1]) + 1), (2, 0.75, 0.03))
+        following = [Counter({w: n for (v, w), n in counts.items() if v == previous}) for counts in pairs]
+        return level(following, label, token, lower, (3, 3, 0))
+
+    words = []
+    for _, previous, token in triples(text):
+        stem = words.pop() if token.startswith("-") else (1, 1)
+        words.append([stem[label] * chance(label, previous, token) for label in (0, 1)])
+    return [mean(math.log((1 - share) * plain + share * rude) for plain, rude in words) for share in (0.01, 0.03)]
 
 
 def test_likelihoods_follow_the_formulas(spark, examples, model):
     texts = ["", "zorblat zorblat grumpf", "snarklenew unseen", examples[0][0], examples[-1][0]]
     for row in by_id(toxicity.score(documents(spark, texts), model)).values():
-        for label, name in enumerate(toxicity.CLASSES):
-            expected = plain_log_likelihood(row["text"], label, examples, model.token_ids)
-            assert row[f"{name}_log_likelihood"] == pytest.approx(expected)
+        found = [row[f"{name}_log_likelihood"] for name in toxicity.CLASSES]
+        assert found == pytest.approx(plain_log_likelihoods(row["text"], examples))
+
 
+def test_the_models_are_distributions_over_every_token_of_the_examples(examples, model):
+    size = len({token for text, _ in examples for *_, token in triples(text)}) + 1
+    chances = np.exp(log_probabilities(model.bigrams, *np.divmod(np.arange(size**2), size)).astype(float))
+    assert len(model.bigrams.tokens) == size - 1 and len(model.bigrams.keys) > 100
+    assert chances.reshape(size, size, 2).sum(axis=1) == pytest.approx(np.ones((size, 2)))
 
-def test_pruned_models_are_still_distributions(spark, examples):
-    pruned = toxicity.fit(table(spark, examples, EXAMPLES), toxicity.Training(max_vocabulary=4, max_bigrams=5))
-    assert (len(pruned.token_ids), len(pruned.bigrams.keys)) == (4, 5)
-    chances = np.exp(log_probabilities(pruned.bigrams, *np.divmod(np.arange(36), 6)))
-    assert chances.reshape(6, 6, 2).sum(axis=1) == pytest.approx(np.ones((6, 2)))
+
+def test_the_sample_is_bounded_and_keeps_a_rare_class(spark):
+    rows = [(f"{number} " * 300, 0) for number in range(100, 400)] + [("rare", 1), ("rarer", 1)]
+    model = toxicity.fit(table(spark, rows, EXAMPLES), toxicity.Training(max_chars=14_000))
+    assert len(model.bigrams.tokens) == 1 + 10 + 2
 
 
 def test_new_texts_of_any_length_are_told_apart(spark, model):
@@ -82,9 +102,18 @@ def test_new_texts_of_any_length_are_told_apart(spark, model):
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in found.values())
 
 
-def test_near_copies_do_not_make_their_harmless_words_toxic(spark, examples):
-    copies = [(f"zorblat the quiet meadow lies grumpf {number}", 1) for number in range(200)]
-    assert not {"quiet", "meadow"} & toxicity.fit(table(spark, examples + copies, EXAMPLES)).token_ids.keys()
+def test_a_word_seen_once_tips_the_scale_and_copies_add_nothing_to_it(spark, examples):
+    rare = [("the quiet glade", 0), *((f"the sour fen lies {'x' * number}", 1) for number in range(1, 6))]
+    model = toxicity.fit(table(spark, [*examples, *rare, ("the rank bog", 1)], EXAMPLES))
+    scored = toxicity.score(documents(spark, ["? quiet ?", "? novel ?", "? rank ?", "? sour ?"]), model)
+    ordinary, unseen, once, copied = (ratio for (ratio,) in tuples(scored.orderBy("doc_id").select("log_ratio")))
+    assert ordinary < unseen < once == copied
+
+
+def test_text_in_an_unknown_language_is_not_toxic(spark, model):
+    foreign = prose(Random(1), vocabulary(1, letters="αβγδεζηθ"), 500)
+    [(predicted, ratio)] = tuples(toxicity.score(documents(spark, [foreign]), model).select("predicted", "log_ratio"))
+    assert predicted == 0 and ratio == pytest.approx(0, abs=0.01)
 
 
 @pytest.mark.parametrize("rows", [[], [(None, 0), ("fine", 0)], [("zorblat", 1)]], ids=["none", "ordinary", "toxic"])
@@ -102,7 +131,7 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark, model):
 def test_held_out_labels_are_not_learned(spark, examples, tmp_path):
     docs = table(spark, [(number, *example) for number, example in enumerate(examples)], f"doc_id long, {EXAMPLES}")
     docs.where(is_held_out() | (docs.toxic == 0)).drop("text").write.parquet(str(tmp_path / "labels.parquet"))
-    assert queries.learn_toxicity(docs, tmp_path).token_ids == {}
+    assert queries.learn_toxicity(docs, tmp_path).intercept == -math.inf
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
