@@ -38,10 +38,11 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render each dialogue once per participant, with that one as the assistant and the others as named users.
 
-    Returns conv_id, perspective (the participant), part, messages (role, name, content), text, loss_spans and
-    n_trained_chars. The spans, (start, end) in code points from 0, mask all but the assistant's texts and the marker
-    that ends each. In ascending order, the parts of a perspective add up to the whole dialogue. Most have one, and
-    no task ever holds more than a part, however long the dialogue.
+    Returns conv_id, perspective (the participant), part, messages (role, name, content), text, loss_spans,
+    n_trained_chars and repeats_opening. The spans, (start, end) in code points from 0, mask all but the assistant's
+    texts and the marker that ends each. In ascending order, the parts of a perspective add up to the whole dialogue.
+    Most have one, and no task ever holds more than a part, however long the dialogue. If it opens with a system turn,
+    every later part `repeats_opening` before its own turns.
 
     System turns stay system turns. A turn with a null speaker is that of an unknown user, who gets no perspective,
     and a dialogue without participants gives no row. A null text is empty, and null ids are one dialogue. Turns
@@ -69,11 +70,12 @@ def rotate_perspectives(
         F.array_join(rendered, "").alias("text"),
         "loss_spans",
         trained.alias("n_trained_chars"),
+        "repeats_opening",
     )
 
 
 def _parts_by_participant(spoken: DataFrame, chat_format: ChatFormat) -> DataFrame:
-    """dialogue, part, turns, perspective. Only dialogues of several parts need the sort that numbers them."""
+    """dialogue, part, turns, perspective, repeats_opening. Only dialogues of several parts need a sort."""
     least_load = -(-chat_format.part_chars // chat_format.part_turns)
     load = F.least(F.greatest(F.length("text"), F.lit(least_load)), F.lit(chat_format.part_chars))
     spoken = spoken.withColumn("load", load)
@@ -85,13 +87,19 @@ def _parts_by_participant(spoken: DataFrame, chat_format: ChatFormat) -> DataFra
 
     short = spoken.join(long_ids, "dialogue", "left_anti").groupBy("dialogue", F.lit(0).cast("long").alias("part"))
     short = short.agg(in_order, F.explode(F.collect_set(participant)).alias("perspective"))
+    short = short.withColumn("repeats_opening", F.lit(False))
     if not long_count:
         return short
     long = spoken.join(long_ids, "dialogue", "left_semi").distinct()
     long = total_before(long, ["dialogue"], _TURN_ORDER, "load", "before")
     participants = long.select("dialogue", participant.alias("perspective")).dropna().distinct()
+    openings = long.where((F.col("before") == 0) & (F.col("speaker") == chat_format.system_speaker))
+    openings = openings.select("dialogue", F.struct(*_TURN_ORDER).alias("opening"))
     long = long.groupBy("dialogue", F.expr(f"before DIV {chat_format.part_chars}").alias("part")).agg(in_order)
-    return short.unionByName(join_summary(long, participants, ["dialogue"]))
+    long = join_summary(long, participants.join(openings, "dialogue", "left"), ["dialogue"])
+    long = long.withColumn("repeats_opening", F.expr("part > 0 AND opening IS NOT NULL"))
+    long = long.withColumn("turns", F.expr("IF(repeats_opening, array_prepend(turns, opening), turns)")).drop("opening")
+    return short.unionByName(long)
 
 
 def _message(turn: Column, chat_format: ChatFormat) -> Column:

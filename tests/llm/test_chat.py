@@ -35,7 +35,9 @@ def joined(parts: list[dict]) -> dict[tuple, tuple[str, list[str]]]:
         whole, trained = rendered.get(key := (part["conv_id"], part["perspective"]), ("", []))
         spans = [part["text"][span["start"] : span["end"]] for span in part["loss_spans"]]
         assert part["n_trained_chars"] == sum(map(len, spans))
-        rendered[key] = whole + part["text"], trained + spans
+        opening = "".join(whole.partition("<|im_end|>\n")[:2]) if whole.startswith("<|im_start|>system") else ""
+        assert part["text"].startswith(opening) and part["repeats_opening"] == bool(opening)
+        rendered[key] = whole + part["text"].removeprefix(opening), trained + spans
     return rendered
 
 
@@ -66,9 +68,10 @@ def test_parts_add_up_to_the_whole_dialogue_despite_odd_rows(spark, chat_format)
         for text in dice.sample(ODD_TEXTS, 4)
     ]
     rows += [*rows[:50], (500, 0, "system", "alone"), (501, 0, "ann", "long " * 300_000), (501, 1, "bo", "short")]
+    rows.append((501, -1, "system", "Be brief."))
     parts = dicts(rotate_perspectives(table(spark, rows, TURNS), chat_format))
-    assert joined(parts) == plain_renderings(rows)
-    assert max(len(part["messages"]) for part in parts) <= chat_format.part_turns
+    assert joined(parts) == plain_renderings(rows) and any(part["repeats_opening"] for part in parts)
+    assert max(len(part["messages"]) - part["repeats_opening"] for part in parts) <= chat_format.part_turns
 
 
 def test_nobody_can_forge_a_turn(spark):
