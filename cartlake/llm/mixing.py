@@ -76,12 +76,12 @@ def lexical_topic(text: Column | str, topics: int = 8) -> Column:
 
 @keeping_only_result
 def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> DataFrame:
-    """Calibrate every cell that has tokens: cell, tokens, probability, goals (the tokens wanted of each of its values).
+    """Calibrate every cell that has tokens: cell, tokens, probability, goals, on_target.
 
-    `probability` is how often each of the cell's documents is to be drawn, on average. A null is a value like any
-    other, and a null or negative token count is 0. Targets that the corpus cannot meet are logged, and the weights
-    of the last sweep are returned; `marginals` shows how near they came. Repeated rows count again, other columns are
-    ignored, and an empty table has no cells.
+    `probability` is how often each of the cell's documents is to be drawn, on average, and `goals` are the tokens
+    wanted of each of its values. If the corpus cannot meet one of those, the cell keeps the weight of the last sweep
+    and is not `on_target`; `marginals` shows how near it came. A null is a value like any other, and a null or negative
+    token count is 0. Repeated rows count again, other columns are ignored, and an empty table has no cells.
     """
     dimensions = list(mixture.targets)
     sums = docs.groupBy(_cell(dimensions).alias("cell")).agg(F.sum(_tokens(tokens_col)).alias("tokens"))
@@ -116,7 +116,7 @@ def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> Dat
                 break
     else:
         log.warning("After %d sweeps, %d of %d cells are in marginals off target.", sweep, off_count, cell_count)
-    return cells.select("cell", "tokens", probability.alias("probability"), "goals")
+    return cells.select("cell", "tokens", probability.alias("probability"), "goals", F.expr("NOT is_off AS on_target"))
 
 
 def marginals(cells: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def marginals(cells: DataFrame) -> DataFrame:
 def draw(
     docs: DataFrame, cells: DataFrame, seed: int = 0, id_col: str = "doc_id", tokens_col: str = "n_tokens"
 ) -> DataFrame:
-    """Add each document's `probability` from the raked cells, and the `copies` of it that are drawn.
+    """Add each document's `probability` and `on_target` from the raked cells, and the `copies` of it that are drawn.
 
     The draw is a hash of the seed, the id and the token count, so any rerun or retried task draws the same, and
     repeated rows share their fate. A document without tokens or without a cell is never drawn, and a very long one is
@@ -142,9 +142,10 @@ def draw(
     """
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, tokens_col), 11) / 2**53
     rows = pack(docs, cell=_cell(cells.schema["cell"].dataType.names), luck=luck, has_tokens=_tokens(tokens_col) > 0)
-    rows = rows.join(broadcast_if_few(cells.select("cell", "probability"), cells.count()), "cell", "left")
+    rows = rows.join(broadcast_if_few(cells.select("cell", "probability", "on_target"), cells.count()), "cell", "left")
     rows = rows.withColumn("probability", F.coalesce(F.when(F.col("has_tokens"), F.col("probability")), F.lit(0.0)))
-    return unpack(rows.withColumn("copies", F.expr("int(ceil(probability - luck))")), "probability", "copies")
+    results = {"copies": F.expr("int(ceil(probability - luck))"), "on_target": F.coalesce("on_target", F.lit(True))}
+    return unpack(rows.withColumns(results), "probability", *results)
 
 
 def repeat_drawn(drawn: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def format_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, corpus_dir: str, mixture: mixing.Mixture = BALANCED_MIXTURE) -> DataFrame:
     """List every document with its cell, its calibrated probability and the copies of it that the mixture takes."""
     drawn = draw_mixture(read_table(spark, corpus_dir, "documents"), mixture)
-    return drawn.select("doc_id", *mixture.targets, "n_tokens", "probability", "copies")
+    return drawn.select("doc_id", *mixture.targets, "n_tokens", "probability", "copies", "on_target")
 
 
 def encode_and_decode(spark: SparkSession, corpus_dir: str, ranks_file: str | None = None) -> DataFrame:

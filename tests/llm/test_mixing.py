@@ -70,6 +70,7 @@ def test_a_target_out_of_reach_is_reported_and_nothing_is_repeated(spark, caplog
     docs = table(spark, [(1, "small", 10), (2, "large", 990)], DOCS)
     cells = mixing.rake(docs, Mixture({"source": {"small": 1, "large": 1}}, max_sweeps=3))
     assert "off target" in caplog.text
+    assert dict(tuples(mixing.draw(docs, cells).select("source", "on_target"))) == {"small": False, "large": True}
     assert sorted(tuples(mixing.marginals(cells))) == [
         ("source", "large", 990, pytest.approx(250), pytest.approx(250)),
         ("source", "small", 10, pytest.approx(250), 10),
