@@ -100,7 +100,8 @@ def encode(
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for. Cast them to a string for the text.
 
-    The result is null for a null list, and for one that holds a null or unknown id.
+    The result is null for a null list, and for one that holds a null or unknown id. Each row is decoded by itself,
+    however long it is, and an input column `decoded` is replaced.
     """
     token_bytes = {rank: token for token, rank in vocabulary.ranks.items()}
     return rows.withColumn("decoded", join_bytes(F.col(ids_col), token_bytes))

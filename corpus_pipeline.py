@@ -18,8 +18,8 @@ from cartlake.plans.lineage import keeping_only_result
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the quality rules, which null and empty texts do.
 
-    A null language is calibrated like any other, and a document without an id is judged like the rest. Repeated
-    rows share their verdict.
+    A null language is calibrated like any other, and a document without an id is judged like the rest. A very long text
+    is measured in full, a score that ties with its cutoff passes, and repeated rows share their verdict.
     """
     judged = quality.judge(_reading(docs, "text", "lang"), learn_quality_cutoffs(docs, sf_dir))
     return unpack(judged.where("kept"))
@@ -28,7 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is predicted toxic. Without labelled documents of both kinds, nothing is.
 
-    A null text is scored as an empty one, and repeated rows share their verdict.
+    A null text is scored as an empty one and a very long one in full. A score that ties with the threshold is toxic,
+    and repeated rows share their verdict.
     """
     scored = toxicity.score(_reading(docs, "text"), learn_toxicity(docs, sf_dir))
     return unpack(scored.where("predicted = 0"))
@@ -37,7 +38,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies: that with the lowest id, null ids last.
 
-    Repeated rows are copies, and so are all null and blank texts.
+    Repeated rows are copies, and so are all null and blank texts. Very long texts are compared in full, a similarity
+    that ties with the threshold links, and equal ids are ordered by the digest of their text.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
@@ -46,6 +48,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Draw half of the tokens, balanced over sources, languages and topics.
 
     A null source or language is one of its own, texts without words are not drawn, and repeated rows share their fate.
+    A very long text is drawn whole or not at all. Each draw stands alone, so there are no ties to break.
     """
     return unpack(mixing.repeat_drawn(draw_mixture(_reading(docs, "doc_id", "text", "lang", "source"))))
 
@@ -53,7 +56,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by `token_ids`, and add `n_tokens`, `text_sha256` and whether decoding gave a `round_trip`.
 
-    A null text is encoded as an empty one. Every row stays, and inputs with one of these four names are replaced.
+    A null text is encoded as an empty one and a very long one in full. Of merges that tie, the leftmost comes first.
+    Every row stays, and inputs with one of these four names are replaced.
     """
     vocabulary = bpe.read_vocabulary()
     rows = pack(docs, text=F.col("text"), text_sha256=F.sha2(text_or_empty("text"), 256))

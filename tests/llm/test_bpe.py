@@ -51,7 +51,8 @@ def test_each_distinct_word_is_merged_once_in_the_whole_corpus(spark, tokens, mo
 
 def test_lists_with_unknown_ids_decode_to_null(spark, tokens):
     lists = [None, [], [64, None], [-1], [len(tokens.ranks)], [tokens.ranks[b"\xff"], tokens.ranks[b"a"]]]
-    decoded = bpe.decode(table(spark, list(enumerate(lists)), "n int, token_ids array<int>"), tokens)
+    rows = table(spark, list(enumerate(lists)), "n int, token_ids array<int>")
+    decoded = bpe.decode(rows.selectExpr("*", "'stale' AS decoded"), tokens)
     assert [row[2] for row in sorted(tuples(decoded))] == [None, b"", None, None, None, b"\xffa"]
 
 

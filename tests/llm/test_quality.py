@@ -50,16 +50,37 @@ def test_measures_are_exact(spark, no_cutoffs):
         assert found[number]["kept"] != found[number]["base_failed"]
 
 
+def plain_allowed(n: int, p: Fraction, level: Fraction) -> int:
+    terms = (comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(int(n * p) + 1))
+    return sum(tail <= level for tail in accumulate(terms)) - 1
+
+
 @pytest.mark.parametrize(("rate", "level"), [("0.01", "0.0025"), ("0.3", "0.05")])
 def test_the_binomial_bound_is_exact(spark, rate, level):
-    def plain(n: int) -> int:
-        terms = (comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(int(n * p) + 1))
-        return sum(tail <= Fraction(level) for tail in accumulate(terms)) - 1
-
-    p, trials = Fraction(rate), [0, 1, 8, 9, 50, 596, 597, 1000, 2500]
+    trials = [0, 1, 8, 9, 50, 596, 597, 1000, 2500]
     allowed = quality.allowed_failures(F.col("n"), F.lit(float(rate)), float(level))
     found = table(spark, [(n,) for n in trials], "n long").select("n", allowed)
-    assert dict(tuples(found)) == {n: plain(n) for n in trials}
+    assert dict(tuples(found)) == {n: plain_allowed(n, Fraction(rate), Fraction(level)) for n in trials}
+
+
+def test_cutoffs_and_verdicts_are_those_of_trying_every_cutoff(spark):
+    dice, rules = Random(13), {"symbols": quality.default_rules()["symbols"]}
+    kinds = [("a", 1, 0, 30), ("a", 0, 15, 60), (None, 1, 0, 50), (None, 0, 45, 90)]
+    examples = [(lang, label, with_symbols(dice, dice.randint(*span))) for lang, label, *span in kinds * 250]
+    scores = [Fraction(base[2], base[1]) for base in (plain_base(text) for *_, text in examples)]
+
+    def rejected(lang: str | None, label: int, step: int) -> int:
+        return sum(row[:2] == (lang, label) and 1000 * score > step for row, score in zip(examples, scores))
+
+    allowed, best = plain_allowed(250, Fraction(1, 5), Fraction(1, 40)), {}
+    for lang in ("a", None):
+        certified = (step for step in range(1000) if rejected(lang, 1, step) <= allowed)
+        best[lang] = max(certified, key=lambda step: (rejected(lang, 0, step) - rejected(lang, 1, step), step))
+    docs = table(spark, examples, EXAMPLES)
+    cutoffs = quality.calibrate(docs, risk=0.2, rules=rules)
+    assert dict(tuples(cutoffs.select("stratum", "cutoff"))) == {lang: step / 1000 for lang, step in best.items()}
+    verdicts = quality.judge(docs, cutoffs, rules=rules).select("text", "kept")
+    assert set(tuples(verdicts)) == {(row[2], 1000 * score <= best[row[0]]) for row, score in zip(examples, scores)}
 
 
 def test_cutoffs_keep_the_risk_in_every_stratum_where_the_best_cutoff_would_not(spark):
