@@ -67,16 +67,19 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """`prefer` for one short block at a time, such as the start of a stream, which takes a copy of the settings."""
+def with_settings(spark: SparkSession, required: Mapping[str, str], preferred: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for one short block at a time, such as the start of a stream, which takes a copy of them."""
     with _borrowing_settings:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        prefer(spark, settings)
+        before = {name: spark.conf.get(name, None) for name in (*required, *preferred)}
         try:
+            for name in required:
+                spark.conf.unset(name)
+            prefer(spark, {**preferred, **required})
             yield
         finally:
-            for name in unset:
+            for name in before:
                 spark.conf.unset(name)
+            prefer(spark, {name: value for name, value in before.items() if value is not None})
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartlake.functions.times import epoch_micros
 from cartlake.plans.lineage import materialize, scratch_space
 from cartlake.plans.shapes import union_all
-from cartlake.session import preferring
+from cartlake.session import with_settings
 from cartlake.sources.store import Change, Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -27,8 +27,6 @@ STATE_SETTINGS = {
     # A batch saves its changes to the state, and not the whole state.
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-    # Spark refuses an aggregation after another for fear that a watermark drops its rows. No stream here has one.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 # How long a running stream keeps the folders that it has replaced, for readers who started before.
@@ -146,11 +144,16 @@ def _run(store: Store, pacing: Pacing, writers: Sequence[DataStreamWriter]) -> N
     """Run streams side by side until one ends, and raise its error if it has one."""
     seconds = pacing.interval_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-    # Timers fire in batches without data. A stream that only catches up would never end with those.
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(bool(seconds)).lower()}
+    required = {
+        # Spark refuses an aggregation after another, lest a watermark drop its rows or a revised row count twice.
+        # No stream here has a watermark, and the one chain of aggregations keeps only a row's last revision.
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+        # Timers fire in batches without data. A stream that only catches up would never end with those.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(bool(seconds)).lower(),
+    }
     with ExitStack() as stopping:
         queries = []
-        with preferring(store.spark, STATE_SETTINGS | idle_batches):
+        with with_settings(store.spark, required, preferred=STATE_SETTINGS):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
                 stopping.callback(queries[-1].stop)
