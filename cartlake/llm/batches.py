@@ -40,7 +40,8 @@ def offsets(lengths: np.ndarray | list[int]) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case texts without nulls and split them at white space."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # After white space at the very end, Arrow looks at the byte behind the text, and may then not split there.
+    lists = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
     parts = lists.flatten()
     is_word = pc.not_equal(parts, "")
     owners = pc.list_parent_indices(lists).filter(is_word).to_numpy()
