@@ -1,5 +1,7 @@
 from datetime import date, datetime
 
+from itertools import batched
+
 import pytest
 
 from cartlake.cli import build_parser, main
@@ -39,11 +41,10 @@ def test_tables_and_their_replaced_versions_are_listed(spark, awkward_dir, outpu
     versions = []
     for _ in range(2):
         main(["warm_session_cache", str(awkward_dir), "--output-dir", output_dir, "--show", "0"])
-        name, folder = listed()
-        versions.append(folder)
-    assert name == "cache/sessions"
-    assert_as_defined(spark.read.parquet(versions[1]), "warm_session_cache", awkward_dir)
-    assert listed("--unused") == versions[:1]
+        versions.append(dict(batched(listed(), 2)))
+    assert list(versions[1]) == ["cache/session_count", "cache/sessions"]
+    assert_as_defined(spark.read.parquet(versions[1]["cache/sessions"]), "warm_session_cache", awkward_dir)
+    assert listed("--unused") == list(versions[0].values())
 
 
 def test_a_stream_without_input_is_an_error_and_not_an_empty_result(spark, tmp_path):
