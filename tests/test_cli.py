@@ -1,5 +1,4 @@
 from datetime import date, datetime
-
 from itertools import batched
 
 import pytest
