@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import WORD, pack, text_or_empty, unpack, words
+from cartlake.llm.columns import WORD, pack, share, text_or_empty, unpack
 from cartlake.plans.lineage import keeping_only_result, materialize, materialize_counting
 from cartlake.plans.shapes import broadcast_if_few, join_summary, union_all
 
@@ -32,9 +32,14 @@ class Tempered:
 
     A rare value cannot give more than it has. Its rate stops halfway from the mixture's `token_share` to its
     `max_epochs`, which leaves the other dimensions room, and the other values make up the difference.
+
+    Dimensions that go together, as topics do with the language that they are written in, cannot be tempered apart:
+    their targets would contradict each other. `within` names an earlier dimension, and the goal of each of its values
+    is then divided among this dimension's values.
     """
 
     exponent: float
+    within: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,9 +60,11 @@ class Mixture:
     def __post_init__(self) -> None:
         if not self.targets or min(self.token_share, self.max_epochs, self.max_sweeps) <= 0:
             raise ValueError(f"A mixture needs a target and positive amounts: {self}.")
-        for name, target in self.targets.items():
+        for place, (name, target) in enumerate(self.targets.items()):
             if isinstance(target, Mapping) and min(target.values(), default=0) < 0:
                 raise ValueError(f"The target for {name} has a negative weight.")
+            if isinstance(target, Tempered) and target.within not in (None, *list(self.targets)[:place]):
+                raise ValueError(f"The target for {name} lies within {target.within}, which must come before it.")
 
 
 def word_count(text: Column | str) -> Column:
@@ -65,15 +72,6 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(WORD))
 
 
-def lexical_topic(text: Column | str, topics: int = 8) -> Column:
-    """A stand-in for corpora without topic labels: a bucket, from 0, of the MinHash of the text's longer words.
-
-    Two texts share it at least as often as their vocabularies overlap. It is null without a word of six letters.
-    """
-    hashes = F.transform(words(text_or_empty(text), r"\p{L}{6,}"), lambda word: F.xxhash64(F.lower(word)))
-    return F.pmod(F.array_min(hashes), topics).cast("int")
-
-
 @keeping_only_result
 def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> DataFrame:
     """Calibrate every cell that has tokens: cell, tokens, probability, goals, on_target.
@@ -92,10 +90,13 @@ def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> Dat
     def gathered(rows: DataFrame) -> DataFrame:
         return rows.coalesce(1) if are_few else rows
 
-    wanted = {name: _goal(_totals(cells, name, F.col("tokens")), mixture, name) for name in dimensions}
-    cells = gathered(cells)
-    for name, goal in wanted.items():
-        cells = with_total(cells, name, F.col("tokens")).withColumn(f"goal_{name}", goal)
+    supply, cells = cells, gathered(cells)
+    for name, target in mixture.targets.items():
+        if isinstance(target, Tempered) and target.within:
+            cells = gathered(materialize(_with_nested_goal(cells, mixture, name)))
+        else:
+            goal = _goal(_totals(supply, name, F.col("tokens")), mixture, name)
+            cells = with_total(cells, name, F.col("tokens")).withColumn(f"goal_{name}", goal)
     all_goals = F.struct(*(F.col(f"goal_{name}").alias(name) for name in dimensions))
     cells = cells.select("cell", "tokens", all_goals.alias("goals"), F.lit(float(mixture.token_share)).alias("weight"))
 
@@ -172,6 +173,29 @@ def _goal(values: DataFrame, mixture: Mixture, dimension: str) -> Column:
         limited = now_limited
 
 
+def _with_nested_goal(cells: DataFrame, mixture: Mixture, dimension: str) -> DataFrame:
+    """Give cells their value's goal: the sum of its tempered parts of the goals of the values that it lies within.
+
+    A part's rate stops halfway from its outer value's to `max_epochs`. The excess goes to the others by their room.
+    """
+    target, supply = mixture.targets[dimension], F.col("supply")
+    parts = cells.groupBy(_value(target.within).alias("outer"), _value(dimension).alias("value"))
+    parts = materialize(parts.agg(F.sum("tokens").alias("supply"), F.max(f"goal_{target.within}").alias("whole")))
+
+    def with_sums(rows: DataFrame, **amounts: Column) -> DataFrame:
+        sums = rows.groupBy("outer").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        return join_summary(rows, sums, ["outer"])
+
+    wish, rate = F.pow(supply, target.exponent), F.expr("whole / all_supply")
+    limit = supply * F.greatest(rate, (rate + mixture.max_epochs) / 2)
+    parts = with_sums(parts, all_supply=supply, all_wishes=wish)
+    granted = F.least(wish * F.expr("whole / all_wishes"), limit)
+    parts = with_sums(parts, all_granted=granted, all_room=limit - granted)
+    goal = granted + F.expr("whole - all_granted") * share(limit - granted, "all_room")
+    goals = materialize_counting(parts.groupBy("value").agg(F.sum(goal).alias(f"goal_{dimension}")))
+    return join_summary(cells.withColumn("value", _value(dimension)), broadcast_if_few(*goals), ["value"])
+
+
 def _totals(cells: DataFrame, dimension: str, amount: Column) -> DataFrame:
     """Each `value` of the dimension, with the `total` of an amount over its cells."""
     return cells.groupBy(_value(dimension).alias("value")).agg(F.sum(amount).alias("total"))

@@ -12,15 +12,17 @@ from cartlake.llm import (
     mixing,
     near_duplicates,
     quality,
+    topics,
     toxicity,
     vector_codes,
 )
 from cartlake.llm.corpus import is_held_out, read_table, with_label
+from cartlake.plans.lineage import keeping_only_result, materialize
 from cartlake.plans.shapes import with_costly_column
 
 # Half of the tokens, with large sources, languages and topics toned down and nothing drawn twice.
 BALANCED_MIXTURE = mixing.Mixture(
-    {"source": mixing.Tempered(0.5), "lang": mixing.Tempered(0.7), "topic": mixing.Tempered(0.7)}
+    {"source": mixing.Tempered(0.5), "lang": mixing.Tempered(0.7), "topic": mixing.Tempered(0.7, within="lang")}
 )
 
 
@@ -63,6 +65,7 @@ def format_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return chat.rotate_perspectives(turns, speaker_col="role")
 
 
+@keeping_only_result
 def mix_sources(spark: SparkSession, corpus_dir: str, mixture: mixing.Mixture = BALANCED_MIXTURE) -> DataFrame:
     """List every document with its cell, its calibrated probability and the copies of it that the mixture takes."""
     drawn = draw_mixture(read_table(spark, corpus_dir, "documents"), mixture)
@@ -114,7 +117,8 @@ def learn_toxicity(docs: DataFrame, corpus_dir: str) -> toxicity.ToxicityModel:
 
 
 def draw_mixture(docs: DataFrame, mixture: mixing.Mixture = BALANCED_MIXTURE) -> DataFrame:
-    """Add `n_tokens` and a lexical `topic` to documents, rake them, and add `probability` and `copies`."""
-    described = with_costly_column(docs, "n_tokens", mixing.word_count("text"))
-    described = with_costly_column(described, "topic", mixing.lexical_topic("text"))
+    """Replace each text by `n_tokens` and a learned `topic`, rake the documents, and add `probability` and `copies`."""
+    measures = {"n_tokens": mixing.word_count("text"), "terms": topics.terms_of("text")}
+    measured = materialize(docs.withColumns(measures).drop("text"))
+    described = with_costly_column(measured, "topic", topics.topic_of("terms", topics.learn(measured))).drop("terms")
     return mixing.draw(described, mixing.rake(described, mixture))

@@ -93,12 +93,25 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     assert mixing.draw(docs.limit(0), mixing.rake(docs.limit(0), mixture)).isEmpty()
 
 
-def test_topics_and_token_counts_cover_whole_texts(spark):
-    texts = ["to be " * 200_000 + "Gardens", "gardens", *ODD_TEXTS[:5]]
-    docs = documents(spark, texts).orderBy("doc_id")
-    counts, topics = zip(*tuples(docs.select(mixing.word_count("text"), mixing.lexical_topic("text"))))
-    assert counts == (400_001, 1, 0, 0, 0, 1, 4)
-    assert topics[0] == topics[1] in range(8) and set(topics[2:]) == {None}
+def test_token_counts_cover_whole_texts(spark):
+    docs = documents(spark, ["to be " * 200_000 + "Gardens", "gardens", *ODD_TEXTS[:5]]).orderBy("doc_id")
+    assert [count for (count,) in tuples(docs.select(mixing.word_count("text")))] == [400_001, 1, 0, 0, 0, 1, 4]
+
+
+def test_topics_that_belong_to_one_language_are_tempered_within_it(spark):
+    rows = [("en", 0, 8100), ("en", 1, 3600), ("en", None, 4), (None, 2, 900), (None, None, 900)]
+    docs = table(spark, rows, "lang string, topic int, n_tokens long")
+    languages = {"en": 11_704, None: 1800}
+    apart = mixing.rake(docs, Mixture({"lang": languages, "topic": Tempered(0.5)}, max_sweeps=5))
+    assert not all(row["on_target"] for row in dicts(apart))
+
+    cells = mixing.rake(docs, Mixture({"lang": languages, "topic": Tempered(0.5, within="lang")}))
+    assert all(row["on_target"] for row in dicts(cells))
+    goals = dict(tuples(mixing.marginals(cells).where("dimension = 'topic'").select("value", "goal_tokens")))
+    # English gets 5,852 tokens, wished as 90 : 60 : 2. The last part stops at 3, and its other 74 go 2,610 : 390.
+    assert goals == pytest.approx({"0": 3465 + 74 * 0.87, "1": 2310 + 74 * 0.13, "2": 450, None: 3 + 450})
+    with pytest.raises(ValueError, match="must come before"):
+        Mixture({"topic": Tempered(0.5, within="lang"), "lang": languages})
 
 
 def test_the_sample_corpus_is_halved_and_balanced(spark, sample_dir):
@@ -109,3 +122,4 @@ def test_the_sample_corpus_is_halved_and_balanced(spark, sample_dir):
         expected[row["lang"]] += row["n_tokens"] * row["probability"]
     scale = tokens.total() / 2 / sum(count**0.7 for count in tokens.values())
     assert expected == pytest.approx({lang: count**0.7 * scale for lang, count in tokens.items()}, rel=0.01)
+    assert all(row["on_target"] for row in drawn)
