@@ -1,6 +1,7 @@
 """Exporting the shop in the formats of a delivery. Each export is measured on its files as read back.
 
 Every run writes new folders and logs where they are. `cartlake tables OUTPUT_DIR` names the current ones at any time.
+Each folder holds its own control totals, by which an import knows that a copy of it is whole.
 """
 
 import logging
@@ -14,8 +15,8 @@ from cartlake.model.fields import FLAG, TEXT
 from cartlake.model.tables import LISTS
 from cartlake.operators import events, relational
 from cartlake.plans.shapes import union_all
+from cartlake.sources.control import ReplaceWithTotals
 from cartlake.sources.shop import Shop
-from cartlake.sources.store import Replace
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def export_json_documents(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def _export(shop: Shop, data: dict[Feed, DataFrame], file_format: str) -> dict[Feed, DataFrame]:
-    shop.output.commit({f"export/{feed.name}": Replace(rows, file_format=file_format) for feed, rows in data.items()})
+    shop.output.commit({f"export/{feed.name}": ReplaceWithTotals(rows, file_format) for feed, rows in data.items()})
     for feed in data:
         log.info("Exported %s to %s.", feed.name, *shop.output.tables[f"export/{feed.name}"].folders)
     return {feed: shop.output.read(f"export/{feed.name}") for feed in data}

@@ -17,6 +17,7 @@ from cartlake.model.feeds import Feed
 from cartlake.plans.lineage import materialize, materialize_counting
 from cartlake.plans.shapes import broadcast_if_few, union_all
 from cartlake.plans.traversal import find_roots
+from cartlake.sources.control import require_whole
 from cartlake.sources.filesystem import Folder
 
 _SPLIT = ["feed", "file", "split"]
@@ -30,11 +31,13 @@ def read_delivery(spark: SparkSession, location: str, feeds: Sequence[Feed]) ->
 
     A JSON file is an array of records if it opens with a bracket that closes at its very end. Any other has one
     record per line, but an array of objects that is never closed has been cut off, and is an error. Records are
-    numbered by feed, file name and position.
+    numbered by feed, file name and position. A feed that comes with control totals must match them.
     """
     folder = Folder(spark, location)
     if missing := [feed.name for feed in feeds if not folder.exists(feed.name)]:
         raise FileNotFoundError(f"Missing in {folder.location}: {', '.join(missing)}.")
+    for feed in feeds:
+        require_whole(spark, folder, feed.name)
 
     def cut(chosen: Sequence[Feed], separator: str) -> DataFrame:
         return union_all(_pieces(spark, folder.path(feed.name), feed, separator) for feed in chosen)
