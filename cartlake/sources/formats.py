@@ -30,3 +30,21 @@ FORMATS = {
     "csv": FileFormat({**_CSV, "emptyValue": ""}, {**_CSV, "multiLine": "true", "mode": "FAILFAST"}),
     "json": FileFormat(_JSON, {**_JSON, "mode": "FAILFAST"}),
 }
+
+
+def bloom_filter_on(column: str | None) -> dict[str, str]:
+    """Parquet options that let a scan for some values of the column skip the row groups that hold none of them.
+
+    A lookup probes up to a thousand values, so false hits must be rare. Each filter shrinks to fit its row group.
+    """
+    if column is None:
+        return {}
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "1e-7",
+        f"parquet.bloom.filter.candidates.number#{column}": "12",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(4 << 20),
+        # The largest filter is full at about this many values.
+        "parquet.block.row.count.limit": "500000",
+    }

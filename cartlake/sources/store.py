@@ -28,7 +28,7 @@ from cartlake.plans.shapes import join_summary, union_all, with_keys_of
 from cartlake.session import run_concurrently, shuffle_partitions
 from cartlake.sources.buckets import read_buckets, write_buckets
 from cartlake.sources.filesystem import Folder, OwnFolder
-from cartlake.sources.formats import FORMATS
+from cartlake.sources.formats import FORMATS, bloom_filter_on
 
 # Fewer writes than this are not worth merging, and nor is an appended folder of so many bytes.
 _LOOSE_WRITES = 8
@@ -53,6 +53,7 @@ class Table:
     keys: list[str] = field(default_factory=list)
     updates: list[str] = field(default_factory=list)
     last_update: int = 0
+    probed_by: str | None = None
 
     @property
     def columns(self) -> StructType:
@@ -84,7 +85,8 @@ class Table:
 
     def laying_out(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> "Replace":
         """The change that writes rows in this table's format, partitions and buckets."""
-        return Replace(rows, self.partition_by, sort_by, self.file_format, self.bucket_by, self.buckets)
+        layout = self.partition_by, sort_by, self.file_format, self.bucket_by, self.buckets
+        return Replace(rows, *layout, probed_by=self.probed_by)
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         if self.bucket_by:
@@ -116,6 +118,7 @@ class Replace:
     With `sort_by`, files hold even ranges of the sorted rows: filters can skip most, and a large partition is
     written by many tasks. `z_order_by` comes before that order, and serves filters on each of its columns alike.
     `bucket_by` is an alternative to partitions and ranges, by default with a bucket per shuffle partition.
+    Unbucketed files get a Bloom filter on `probed_by`, an id that is often looked up and seldom found.
     """
 
     rows: DataFrame
@@ -125,6 +128,7 @@ class Replace:
     bucket_by: str | None = None
     buckets: int | None = None
     z_order_by: Sequence[str] = ()
+    probed_by: str | None = None
 
     def write(self, folder: str, current: Table | None = None) -> Table:
         rows, order = self.rows, list(self.sort_by)
@@ -138,9 +142,9 @@ class Replace:
         if order:
             order = [*self.partition_by, *order]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("_z")
-        options = FORMATS[self.file_format].write
+        options = FORMATS[self.file_format].write | bloom_filter_on(self.probed_by)
         rows.write.save(folder, self.file_format, partitionBy=list(self.partition_by) or None, **options)
-        return table
+        return replace(table, probed_by=self.probed_by)
 
 
 @dataclass(frozen=True)
@@ -163,14 +167,16 @@ class ReplacePartitions:
 class Append:
     """Add rows in the table's layout. A column that only they have is null in the earlier rows.
 
-    If the store lacks the table, it starts from `base`.
+    If the store lacks the table, it starts from `base`. `probed_by` is as in `Replace`, and holds for later writes too.
     """
 
     rows: DataFrame
     base: Table | None = None
+    probed_by: str | None = None
 
     def write(self, folder: str, current: Table | None) -> Table:
         rows, current = self.rows, current or self.base or Table({}, [])
+        current = replace(current, probed_by=self.probed_by or current.probed_by)
         if current.updates:
             return _updated(current, rows.withColumn("_action", F.lit("add")), folder)
         # Folders of the input stay in the table as they are, since more files may arrive in them.
@@ -346,7 +352,8 @@ def _updated(table: Table, actions: DataFrame, folder: str) -> Table:
     rows = union_all([earlier, actions.withColumn("_update", F.lit(number))])
     rows = (_not_superseded(rows, rows, table.keys) if merged else rows).select(*earlier.columns)
     seen, in_order = Observation(), rows.hint("rebalance").sortWithinPartitions(*table.sort_by or table.keys)
-    in_order.observe(seen, F.count("*").alias("rows")).write.parquet(folder)
+    counted = in_order.observe(seen, F.count("*").alias("rows"))
+    counted.write.options(**bloom_filter_on(table.probed_by)).parquet(folder)
     schema = rows.drop("_update", "_action").schema.jsonValue()
     return replace(table, schema=schema, updates=[*kept, folder], last_update=number) if seen.get["rows"] else table
 

@@ -74,5 +74,7 @@ def admit(store: Store, stream: str, batch: DataFrame, feed: Feed) -> Admission:
     )
     quarantine = {quarantine_of(stream, feed): Append(records.invalid_records(judged).unionByName(repeated))}
     admission = Admission(accepted, store.read_or_empty(ledger, arrived), displaced, displaced_count > 0, quarantine)
-    admission.changes[ledger] = admission.carried_into(accepted, displaced, [key])
+    # Most keys are new, and the ledger's Bloom filters say so without a row of its history being read.
+    entered = Upsert(accepted, [key], cleared=displaced) if displaced_count else Append(accepted, probed_by=key)
+    admission.changes[ledger] = entered
     return admission

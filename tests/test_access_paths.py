@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import instant
 from cartlake.jobs import behaviour, catalog, reports, sessions, upkeep
+from cartlake.model.feeds import ORDER_REQUESTS
 from cartlake.model.tables import IMAGES
 from cartlake.operators.catalog_index import postings
+from cartlake.plans.shapes import with_keys_of
 from cartlake.sources import assortment, event_log
 from cartlake.sources.shop import Shop, shop_table
-from cartlake.sources.store import Append, Store
+from cartlake.sources.store import Append, Store, Upsert
 from cartlake.streaming import commerce, events
+from cartlake.streaming.messages import admit
 from tests.support.tables import assert_as_defined, at, bag, deliver, event, raw_records, tuples, write_rows, write_shop
 
 ORDERS = ("shop_orders", "order_items")
@@ -144,3 +147,33 @@ def test_totals_follow_appends_and_expiries_without_opening_other_months(spark,
     totals = Store(spark, shop).read(behaviour.DAILY_VIEWS).drop("view_month")
     assert june_totals < set(map(Path.from_uri, totals.inputFiles()))
     assert bag(totals) == bag(behaviour.daily_page_views(spark, shop))
+
+
+def test_looking_for_new_ids_reads_none_of_a_tables_history_after_merges_and_updates(spark, output_dir):
+    def scattered(batch: int, size: int = 3000) -> DataFrame:
+        return spark.range(size, numPartitions=1).select(F.xxhash64(F.lit(batch), "id").alias("request_id"))
+
+    def lookup(name: str, ids: DataFrame) -> DataFrame:
+        return Store(spark, output_dir).tables[name].matching(ids, ["request_id"])
+
+    store, unseen = Store(spark, output_dir), scattered(-1, 200)
+    for batch in range(10):
+        store.commit({"plain": Append(scattered(batch)), "probed": Append(scattered(batch), probed_by="request_id")})
+    assert len(store.tables["probed"].folders) < 10
+    assert rows_scanned(lookup("plain", unseen)) == 30_000 and rows_scanned(lookup("probed", unseen)) == 0
+    retries = scattered(0, 20).union(scattered(9, 20))
+    assert bag(lookup("probed", unseen.union(retries))) == bag(retries)
+
+    store.commit({"probed": Upsert(scattered(10), ["request_id"], cleared=scattered(0, 20))})
+    table = store.tables["probed"]
+    assert rows_scanned(with_keys_of(table.read_updates(spark, table.updates), unseen, ["request_id"])) == 0
+    assert table.updates and bag(lookup("probed", retries)) == bag(scattered(9, 20))
+
+
+def test_a_streams_ledger_is_not_read_for_messages_that_are_new(spark, sample_dir, output_dir):
+    store, batch = Store(spark, output_dir), Shop(spark, sample_dir).records([ORDER_REQUESTS])
+    store.commit(admit(store, "orders", batch.where("record_no % 2 = 0"), ORDER_REQUESTS).changes)
+    new = admit(store, "orders", batch.where("record_no % 2 = 1"), ORDER_REQUESTS)
+    unseen = new.accepted.join(new.displaced, "request_id", "left_anti")
+    assert unseen.count() > 20 and new.earlier.count() > 20
+    assert rows_scanned(store.tables["state/orders/order_requests"].matching(unseen, ["request_id"])) == 0
