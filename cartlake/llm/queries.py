@@ -18,7 +18,6 @@ from cartlake.llm import (
 )
 from cartlake.llm.corpus import is_held_out, read_table, with_label
 from cartlake.plans.lineage import keeping_only_result, materialize
-from cartlake.plans.shapes import with_costly_column
 
 # Half of the tokens, with large sources, languages and topics toned down and nothing drawn twice.
 BALANCED_MIXTURE = mixing.Mixture(
@@ -120,5 +119,6 @@ def draw_mixture(docs: DataFrame, mixture: mixing.Mixture = BALANCED_MIXTURE) ->
     """Replace each text by `n_tokens` and a learned `topic`, rake the documents, and add `probability` and `copies`."""
     measures = {"n_tokens": mixing.word_count("text"), "terms": topics.terms_of("text")}
     measured = materialize(docs.withColumns(measures).drop("text"))
-    described = with_costly_column(measured, "topic", topics.topic_of("terms", topics.learn(measured))).drop("terms")
+    topic = topics.topic_of("terms", topics.learn(measured))
+    described = materialize(measured.withColumn("topic", topic).drop("terms"))
     return mixing.draw(described, mixing.rake(described, mixture))

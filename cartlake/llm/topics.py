@@ -10,6 +10,8 @@ what is collected, has a size fixed by `Clustering` and not by the corpus. No Py
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 from cartlake.llm.columns import let, text_or_empty, words
 
 _CANDIDATES_PER_TOPIC = 12
-# As integers, weights add up alike in any order of the words.
-_WEIGHT_UNIT = 1 << 20
+# Spark interprets each step of a loop over an array, so one 64-bit sum carries the scores of several topics.
+_LANES, _LANE_BITS = 3, 21
+# More terms would leave too few of a lane's bits for each weight.
+_MAX_TERMS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -31,8 +35,8 @@ class Clustering:
     min_letters: int = 5
 
     def __post_init__(self) -> None:
-        if min(self.topics, self.terms, self.min_letters) < 1 or self.rounds < 0:
-            raise ValueError(f"All sizes must be positive: {self}.")
+        if min(self.topics, self.terms, self.min_letters) < 1 or self.rounds < 0 or self.terms > _MAX_TERMS:
+            raise ValueError(f"All sizes must be positive, with at most {_MAX_TERMS} terms: {self}.")
 
 
 @dataclass(frozen=True)
@@ -71,20 +75,33 @@ def learn(docs: DataFrame, clustering: Clustering = Clustering(), terms_col: str
 
 
 def topic_of(terms: Column | str, model: TopicModel) -> Column:
-    """The number, from 0, of the topic nearest to these terms: the lowest on a tie, and null if none has any."""
+    """The number, from 0, of the topic nearest to distinct terms: the lowest on a tie, and null if none has any."""
     if not model.centroids:
         return F.lit(None).cast("int")
 
-    def likeness(centroid: Sequence[float]) -> Column:
-        listed = ",".join(str(round(weight * rarity * _WEIGHT_UNIT)) for weight, rarity in zip(centroid, model.rarity))
+    def total(packed: Sequence[int]) -> Column:
         # The optimizer folds this into one array, whereas `lit` of a list would call the JVM once per element.
-        weights = F.split(F.lit(listed), ",").cast("array<long>")
-        return F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + weights[term])
+        weights = F.split(F.lit(",".join(map(str, packed))), ",").cast("array<long>")
+        return F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, term: so_far + weights[term])
+
+    def unpacked(totals: Column) -> Column:
+        places = (divmod(topic, _LANES) for topic in range(len(model.centroids)))
+        return F.array(*(F.shiftright(totals[word], lane * _LANE_BITS) % 2**_LANE_BITS for word, lane in places))
 
     def nearest(scores: Column) -> Column:
         return F.when(F.array_max(scores) > 0, F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
-    return let(F.array(*map(likeness, model.centroids)), nearest)
+    return let(let(F.array(*map(total, _packed_weights(model))), unpacked), nearest)
+
+
+def _packed_weights(model: TopicModel) -> list[list[int]]:
+    """What each term adds to the scores of `_LANES` topics at a time. All terms together do not overflow a lane."""
+    weights = [list(map(mul, centroid, model.rarity)) for centroid in model.centroids]
+    unit = (2**_LANE_BITS - len(model.rarity)) / max(map(sum, weights))
+    return [
+        [sum(round(weight * unit) << lane * _LANE_BITS for lane, weight in enumerate(term)) for term in zip(*some)]
+        for some in batched(weights, _LANES)
+    ]
 
 
 def _rarity(docs: DataFrame, terms: int) -> list[float]:

@@ -80,3 +80,10 @@ def test_odd_texts_long_texts_copies_and_no_rows(spark):
 def test_a_tie_goes_to_the_lower_topic(spark):
     docs = table(spark, [(0, [0, 1]), (1, [1]), (2, None)], "doc_id long, terms array<int>")
     assert assigned(docs, TopicModel([[1.0, 0.0], [0.0, 1.0]], [1.0, 1.0])) == [0, 1, None]
+
+
+@pytest.mark.parametrize("best", range(4))
+def test_a_document_with_every_term_overflows_no_score(spark, best):
+    centroids = [[0.02] * 2500 if topic == best else [0.025] * 1600 + [0.0] * 900 for topic in range(4)]
+    docs = spark.sql("SELECT 0 AS doc_id, sequence(0, 2499) AS terms")
+    assert assigned(docs, TopicModel(centroids, [20.0] * 2500)) == [best]
