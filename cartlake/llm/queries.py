@@ -17,7 +17,8 @@ from cartlake.llm import (
     vector_codes,
 )
 from cartlake.llm.corpus import is_held_out, read_table, with_label
-from cartlake.plans.lineage import keeping_only_result, materialize
+from cartlake.plans.lineage import keeping_only_result, materialize, materialize_counting
+from cartlake.plans.shapes import broadcast_if_few
 
 # Half of the tokens, with large sources, languages and topics toned down and nothing drawn twice.
 BALANCED_MIXTURE = mixing.Mixture(
@@ -118,7 +119,7 @@ def learn_toxicity(docs: DataFrame, corpus_dir: str) -> toxicity.ToxicityModel:
 def draw_mixture(docs: DataFrame, mixture: mixing.Mixture = BALANCED_MIXTURE) -> DataFrame:
     """Replace each text by `n_tokens` and a learned `topic`, rake the documents, and add `probability` and `copies`."""
     measures = {"n_tokens": mixing.word_count("text"), "terms": topics.terms_of("text")}
-    measured = materialize(docs.withColumns(measures).drop("text"))
-    topic = topics.topic_of("terms", topics.learn(measured))
-    described = materialize(measured.withColumn("topic", topic).drop("terms"))
+    measured = materialize(docs.withColumns({**measures, "row_id": F.monotonically_increasing_id()}).drop("text"))
+    assigned = materialize_counting(topics.assign(measured, topics.learn(measured, id_col="row_id"), "row_id"))
+    described = measured.join(broadcast_if_few(*assigned), "row_id", "left").drop("row_id", "terms")
     return mixing.draw(described, mixing.rake(described, mixture))

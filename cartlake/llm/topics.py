@@ -3,11 +3,13 @@
 A document is the set of its longer words, hashed to a fixed number of terms and weighted by inverse document
 frequency. A topic is a unit vector over the terms, and a document belongs to the one with the highest cosine.
 
-Every document takes part in every round. Tasks sum by topic and term before the shuffle, so what leaves a task, and
-what is collected, has a size fixed by `Clustering` and not by the corpus. No Python runs on the executors.
+The topics are refined in batches of doubling size (Sculley 2010), so one pass learns from every document. Tasks sum
+by topic and term before the shuffle, and what is collected has a size fixed by `Clustering` and not by the corpus.
+No Python runs on the executors.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -16,18 +18,20 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import let, text_or_empty, words
+from cartlake.llm.columns import text_or_empty, words
 
 _CANDIDATES_PER_TOPIC = 12
-# Spark interprets each step of a loop over an array, so one 64-bit sum carries the scores of several topics.
+# One lookup and one 64-bit sum carry the scores of several topics.
 _LANES, _LANE_BITS = 3, 21
 # More terms would leave too few of a lane's bits for each weight.
 _MAX_TERMS = 1 << 16
+# The first of more batches would get less than one value of a 64-bit hash.
+_MAX_ROUNDS = 63
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """At most `topics` topics, refined in `rounds` passes, over `terms` hashes of words of `min_letters` or more."""
+    """At most `topics` topics, refined in `rounds` batches, over `terms` hashes of words of `min_letters` or more."""
 
     topics: int = 12
     rounds: int = 3
@@ -35,8 +39,10 @@ class Clustering:
     min_letters: int = 5
 
     def __post_init__(self) -> None:
-        if min(self.topics, self.terms, self.min_letters) < 1 or self.rounds < 0 or self.terms > _MAX_TERMS:
+        if min(self.topics, self.terms, self.min_letters) < 1 or self.terms > _MAX_TERMS:
             raise ValueError(f"All sizes must be positive, with at most {_MAX_TERMS} terms: {self}.")
+        if not 0 <= self.rounds <= _MAX_ROUNDS:
+            raise ValueError(f"There can be 0 to {_MAX_ROUNDS} rounds: {self}.")
 
 
 @dataclass(frozen=True)
@@ -53,45 +59,55 @@ def terms_of(text: Column | str, clustering: Clustering = Clustering()) -> Colum
     return F.array_distinct(F.transform(found, lambda word: F.pmod(F.hash(F.lower(word)), clustering.terms)))
 
 
-def learn(docs: DataFrame, clustering: Clustering = Clustering(), terms_col: str = "terms") -> TopicModel:
-    """Cluster documents by their `terms_of`, which are read `rounds` + 2 times and so are best stored first.
+def batch_of(terms: Column | str, clustering: Clustering = Clustering()) -> Column:
+    """The round, from 0, in which a document joins its topic. Each round takes twice as many as the one before."""
+    lot = F.pmod(F.xxhash64(F.lit("batch"), terms), 2**clustering.rounds - 1) + 1
+    return F.length(F.bin(lot)) - 1
 
-    The result depends on neither the order nor the partitioning of the rows. Repeated rows count again, and rows
-    without terms not at all. There are no more topics than different documents, so an empty table has none.
+
+def learn(
+    docs: DataFrame, clustering: Clustering = Clustering(), id_col: str = "doc_id", terms_col: str = "terms"
+) -> TopicModel:
+    """Cluster documents by their `terms_of`, which are read several times and so are best stored first.
+
+    Every row needs an id of its own. The result depends neither on the ids nor on the order or partitioning of the
+    rows. Repeated texts count again, and rows without terms not at all. There are no more topics than different
+    documents, so an empty table has none.
     """
-    docs = docs.select(F.col(terms_col).alias("terms")).where(F.size("terms") > 0)
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(terms_col).alias("terms")).where(F.size("terms") > 0)
     rarity = _rarity(docs, clustering.terms)
-    model = _model([dict.fromkeys(seed, 1) for seed in _seeds(docs, rarity, clustering.topics)], rarity)
-    for _ in range(clustering.rounds):
-        entries = docs.select(topic_of("terms", model).alias("topic"), "terms")
-        counts = entries.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
-        holders = counts.groupBy("topic").agg(F.map_from_entries(F.collect_list(F.struct("term", "count"))))
-        held = dict(holders.collect())
-        refined = _model([held[topic] for topic in range(clustering.topics) if topic in held], rarity)
-        if refined == model:
-            break
-        model = refined
-    return model
-
-
-def topic_of(terms: Column | str, model: TopicModel) -> Column:
-    """The number, from 0, of the topic nearest to distinct terms: the lowest on a tie, and null if none has any."""
+    holders = [Counter(seed) for seed in _seeds(docs, rarity, clustering.topics)]
+    for number in range(clustering.rounds):
+        batch = docs.where(batch_of("terms", clustering) == number)
+        members = batch.join(assign(batch, _model(holders, rarity)), "doc_id")
+        counts = members.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+        added = counts.groupBy("topic").agg(F.map_from_entries(F.collect_list(F.struct("term", "count"))))
+        for topic, held in added.collect():
+            if topic is not None:
+                holders[topic].update(held)
+    return _model(holders, rarity)
+
+
+def assign(docs: DataFrame, model: TopicModel, id_col: str = "doc_id", terms_col: str = "terms") -> DataFrame:
+    """Each row's id, which must be its own, and the number from 0 of the `topic` nearest to its distinct terms.
+
+    The lowest wins a tie, and it is null if no topic has any of the terms. Spark compiles a sum over exploded terms,
+    whereas it would interpret a loop over their array. Only one narrow row of sums per document is shuffled.
+    """
     if not model.centroids:
-        return F.lit(None).cast("int")
+        return docs.select(id_col, F.lit(None).cast("int").alias("topic"))
 
-    def total(packed: Sequence[int]) -> Column:
+    def weight(packed: Sequence[int]) -> Column:
         # The optimizer folds this into one array, whereas `lit` of a list would call the JVM once per element.
-        weights = F.split(F.lit(",".join(map(str, packed))), ",").cast("array<long>")
-        return F.aggregate(terms, F.lit(0).cast("long"), lambda so_far, term: so_far + weights[term])
-
-    def unpacked(totals: Column) -> Column:
-        places = (divmod(topic, _LANES) for topic in range(len(model.centroids)))
-        return F.array(*(F.shiftright(totals[word], lane * _LANE_BITS) % 2**_LANE_BITS for word, lane in places))
-
-    def nearest(scores: Column) -> Column:
-        return F.when(F.array_max(scores) > 0, F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-
-    return let(let(F.array(*map(total, _packed_weights(model))), unpacked), nearest)
+        return F.split(F.lit(",".join(map(str, packed))), ",").cast("array<long>")[F.col("term")]
+
+    weights = {f"weight_{word}": weight(packed) for word, packed in enumerate(_packed_weights(model))}
+    entries = docs.select(F.col(id_col).alias("id"), F.explode_outer(terms_col).alias("term")).withColumns(weights)
+    totals = entries.groupBy("id").agg(F.array(*map(F.sum, weights)).alias("totals"))
+    places = (divmod(topic, _LANES) for topic in range(len(model.centroids)))
+    scores = F.array(*(F.shiftright(F.col("totals")[word], lane * _LANE_BITS) % 2**_LANE_BITS for word, lane in places))
+    nearest = F.when(F.array_max("scores") > 0, F.array_position("scores", F.array_max("scores")) - 1)
+    return totals.withColumn("scores", scores).select(F.col("id").alias(id_col), nearest.cast("int").alias("topic"))
 
 
 def _packed_weights(model: TopicModel) -> list[list[int]]:

@@ -26,7 +26,7 @@ def with_terms(docs: DataFrame) -> DataFrame:
 
 
 def assigned(docs: DataFrame, model: TopicModel) -> list[int | None]:
-    rows = by_id(docs.withColumn("topic", topics.topic_of("terms", model)))
+    rows = by_id(topics.assign(docs, model))
     return [rows[key]["topic"] for key in sorted(rows)]
 
 
@@ -47,8 +47,9 @@ def test_no_topic_mixes_planted_subjects_of_unequal_size_even_in_unseen_texts(sp
     dice = Random(32)
     unseen = with_terms(documents(spark, [text_about(dice, subject) for subject in PLANTED[:100]]))
     assert set(zip(PLANTED, assigned(unseen, model))) <= matches
-    plan = plan_of(planted.select(topics.topic_of("terms", model)))
-    assert "Python" not in plan and "Exchange" not in plan
+    plan = plan_of(topics.assign(planted, model))
+    assert "Python" not in plan and "lambda" not in plan and plan.count("Exchange") == 1
+    assert "partial_sum" in plan.partition("Exchange")[2]
 
 
 def test_rounds_are_those_of_plain_spherical_k_means_whatever_the_partitions(planted, model):
@@ -58,10 +59,14 @@ def test_rounds_are_those_of_plain_spherical_k_means_whatever_the_partitions(pla
         held[key, row["terms"]] = 1
     rarity = np.log((len(held) + 1) / np.maximum(held.sum(axis=0), 1))
     vectors = held * rarity
-    centroids = np.array(topics.learn(planted.repartition(7), replace(clustering, rounds=0)).centroids)
-    for _ in range(clustering.rounds):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
-        sums = np.array([vectors[nearest == topic].sum(axis=0) for topic in np.unique(nearest)])
+    seeds = np.array(topics.learn(planted.repartition(7), replace(clustering, rounds=0)).centroids)
+    rows = by_id(planted.withColumn("batch", topics.batch_of("terms")))
+    batches = np.array([rows[key]["batch"] for key in sorted(rows)])
+    assert np.bincount(batches) / len(batches) == pytest.approx([1 / 7, 2 / 7, 4 / 7], abs=0.05)
+    centroids, sums = seeds, (seeds > 0) * rarity
+    for number in range(clustering.rounds):
+        batch = vectors[batches == number]
+        np.add.at(sums, (batch @ centroids.T).argmax(axis=1), batch)
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     np.testing.assert_allclose(model.centroids, centroids)
     assert assigned(planted, model) == list((vectors @ centroids.T).argmax(axis=1))
