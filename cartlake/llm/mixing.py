@@ -24,6 +24,9 @@ _SWEEPS_PER_PASS = 5
 _CELLS_PER_TASK = 100_000
 # Where a target is out of reach, weights would grow until they overflow.
 _MAX_WEIGHT = 1e12
+# Dimensions that go together undo each other's corrections, so raking would creep. Raising corrections to this power
+# reaches the same weights sooner (successive over-relaxation), and is safe for corrections within these bounds.
+_OVERSHOOT, _SMALL_CORRECTIONS = 1.8, (0.5, 1.5)
 
 
 @dataclass(frozen=True)
@@ -103,10 +106,14 @@ def rake(docs: DataFrame, mixture: Mixture, tokens_col: str = "n_tokens") -> Dat
     probability = F.least("weight", F.lit(float(mixture.max_epochs)))
     drawn, goals = F.col("tokens") * probability, F.col("goals")
     for sweep in range(1, mixture.max_sweeps + 1):
+        ends_pass = sweep % _SWEEPS_PER_PASS == 0 or sweep == mixture.max_sweeps
         for name in dimensions:
-            scaled = F.col("weight") * F.coalesce(F.try_divide(goals[name], "total"), F.lit(0.0))
-            cells = with_total(cells, name, drawn).withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT)))
-        if sweep % _SWEEPS_PER_PASS == 0 or sweep == mixture.max_sweeps:
+            correction = F.coalesce(F.try_divide(goals[name], "total"), F.lit(0.0))
+            if sweep > _SWEEPS_PER_PASS and not ends_pass:
+                correction **= F.when(correction.between(*_SMALL_CORRECTIONS), _OVERSHOOT).otherwise(1.0)
+            scaled = F.least(F.col("weight") * correction, F.lit(_MAX_WEIGHT))
+            cells = with_total(cells, name, drawn).withColumn("weight", scaled)
+        if ends_pass:
             cells = cells.withColumn("is_off", F.lit(False))
             for name in dimensions:
                 misses = F.abs(F.col("total") - goals[name]) > mixture.tolerance * goals[name]

@@ -34,6 +34,24 @@ def test_weights_are_those_of_plain_proportional_fitting(spark):
     assert all(row["expected_tokens"] == pytest.approx(row["goal_tokens"]) for row in dicts(mixing.marginals(cells)))
 
 
+def test_dimensions_that_go_together_reach_targets_that_plain_sweeps_only_creep_towards(spark):
+    tokens = np.array([[6000, 60], [60, 6000]])
+    by_lang, by_topic = (np.array(shares) * 0.1 * tokens.sum() for shares in ([0.5, 0.5], [0.51, 0.49]))
+    fitted, misses = tokens.astype(float), []
+    for _ in range(2000):
+        fitted *= (by_lang / fitted.sum(axis=1))[:, None]
+        fitted *= by_topic / fitted.sum(axis=0)
+        misses.append(np.abs(fitted.sum(axis=1) / by_lang - 1).max())
+    mixture = Mixture({"lang": {0: 1, 1: 1}, "topic": {0: 51, 1: 49}}, token_share=0.1)
+    assert misses[mixture.max_sweeps] > mixture.tolerance
+
+    rows = [(*cell, int(count)) for cell, count in np.ndenumerate(tokens)]
+    cells = dicts(mixing.rake(table(spark, rows, "lang int, topic int, n_tokens long"), mixture))
+    assert all(row["on_target"] for row in cells)
+    found = {tuple(row["cell"].values()): row["probability"] * row["tokens"] for row in cells}
+    assert found == pytest.approx(dict(np.ndenumerate(fitted)), abs=mixture.tolerance * by_lang[0])
+
+
 @pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few values", "many values"])
 def test_many_cells_get_the_same_weights_without_a_window(spark, monkeypatch, broadcast_rows):
     def probabilities() -> dict:
