@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import WORD, pack, share, text_or_empty, unpack
+from cartlake.llm.columns import pack, share, text_or_empty, unpack
 from cartlake.plans.lineage import keeping_only_result, materialize, materialize_counting
 from cartlake.plans.shapes import broadcast_if_few, join_summary, union_all
 
@@ -71,8 +71,10 @@ class Mixture:
 
 
 def word_count(text: Column | str) -> Column:
-    """The default measure of tokens. A null text has none."""
-    return F.regexp_count(text_or_empty(text), F.lit(WORD))
+    """The default measure of tokens: runs of anything but ASCII white space. A null text has none."""
+    # Dropping the one byte before each word counts the words without building them.
+    text = text_or_empty(text)
+    return F.octet_length(text) + 1 - F.octet_length(F.regexp_replace(F.concat(F.lit(" "), text), r"\s(?=\S)", ""))
 
 
 @keeping_only_result

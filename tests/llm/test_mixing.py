@@ -116,6 +116,13 @@ def test_token_counts_cover_whole_texts(spark):
     assert [count for (count,) in tuples(docs.select(mixing.word_count("text")))] == [400_001, 1, 0, 0, 0, 1, 4]
 
 
+def test_token_counts_are_those_of_splitting_at_ascii_white_space(spark):
+    dice, alphabet = np.random.default_rng(21), "".join(filter(None, ODD_TEXTS))
+    texts = ODD_TEXTS + ["".join(alphabet[i] for i in dice.integers(len(alphabet), size=n % 30)) for n in range(600)]
+    counts = documents(spark, texts).select("doc_id", mixing.word_count("text"))
+    assert dict(tuples(counts)) == {key: len((text or "").encode().split()) for key, text in enumerate(texts)}
+
+
 def test_topics_that_belong_to_one_language_are_tempered_within_it(spark):
     rows = [("en", 0, 8100), ("en", 1, 3600), ("en", None, 4), (None, 2, 900), (None, None, 900)]
     docs = table(spark, rows, "lang string, topic int, n_tokens long")
