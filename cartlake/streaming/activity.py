@@ -20,6 +20,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # The functions that run in tasks travel with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# For a stream with this state. A Python worker holds two pandas frames for every user until they fill an Arrow batch.
+SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
+
 Piece = tuple[int, int, int, int, str | None]
 View = tuple[int, int, int]
 

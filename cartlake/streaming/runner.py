@@ -112,11 +112,12 @@ def commit_batches(
     changes_for: Callable[[DataFrame], Mapping[str, Change]],
     output_mode: str = "append",
     fed_by: Relay | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Commit the changes that each batch of new or, in 'update' mode, changed rows calls for.
 
     The number of the batch is committed with them, so a batch that Spark replays after a stop is not stored again. If
-    nothing has ever arrived, an empty batch still creates the tables.
+    nothing has ever arrived, an empty batch still creates the tables. The `settings` hold for this stream alone.
     """
     spark, progress, checkpoint = store.spark, f"stream/{name}", f"_streams/{name}"
 
@@ -134,17 +135,18 @@ def commit_batches(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     writers = [*([fed_by.writer] if fed_by else []), writer.option("checkpointLocation", store.folder.path(checkpoint))]
     for together in [writers] if pacing.interval_seconds else ([one] for one in writers):
-        _run(store, pacing, together)
+        _run(store, pacing, together, settings or {})
     if progress not in store.notes:
         commit(_no_rows(store, stream), -1)
     store.free_replaced()
 
 
-def _run(store: Store, pacing: Pacing, writers: Sequence[DataStreamWriter]) -> None:
+def _run(store: Store, pacing: Pacing, writers: Sequence[DataStreamWriter], settings: Mapping[str, str]) -> None:
     """Run streams side by side until one ends, and raise its error if it has one."""
     seconds = pacing.interval_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     required = {
+        **settings,
         # Spark refuses an aggregation after another, lest a watermark drop its rows or a revised row count twice.
         # No stream here has a watermark, and the one chain of aggregations keeps only a row's last revision.
         "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",

@@ -53,7 +53,7 @@ def stream_user_sessions(
         return {SESSIONS: Upsert(current, ["user_id", "session_start"], cleared=gone)}
 
     changed = activity.changed_sessions(without_retries(_user_events(shop, pacing)), SESSION_LIFETIME)
-    commit_batches(shop.output, pacing, SESSIONS, changed, changes_for)
+    commit_batches(shop.output, pacing, SESSIONS, changed, changes_for, settings=activity.SETTINGS)
     return shop.output.read(SESSIONS)
 
 
@@ -144,7 +144,8 @@ def stream_recent_views(
         store.commit({RECENT_VIEWS: store.bringing_in_line(RECENT_VIEWS, lists_of(store.read(_VIEW_SESSIONS)), _USER)})
     views, lowest_first = events.page_views(_user_events(shop, pacing), "product_id"), F.bitwise_not("product_id")
     changed = activity.last_sessions(views, RECENT_VIEWS_LIFETIME, k, lowest_first, clock.reader()).drop("last_device")
-    commit_batches(store, pacing, RECENT_VIEWS, waking_timers(store, pacing, RECENT_VIEWS, changed), changes_for)
+    changed = waking_timers(store, pacing, RECENT_VIEWS, changed)
+    commit_batches(store, pacing, RECENT_VIEWS, changed, changes_for, settings=activity.SETTINGS)
     return store.read(RECENT_VIEWS).drop("cache_key")
 
 
@@ -188,7 +189,7 @@ def stream_live_session_records(
     }
     changed = union_all(rows.select(F.struct("*").alias(part)) for part, rows in parts.items())
     changed = waking_timers(store, pacing, SESSION_RECORDS, changed)
-    commit_batches(store, pacing, SESSION_RECORDS, changed, changes_for, "update")
+    commit_batches(store, pacing, SESSION_RECORDS, changed, changes_for, "update", settings=activity.SETTINGS)
     return store.read(SESSION_RECORDS).drop("cache_key")
 
 

@@ -9,12 +9,13 @@ from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartlake.jobs import reports
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store, Table
-from cartlake.streaming import activity, commerce, events, shoppers
+from cartlake.streaming import activity, commerce, events, runner, shoppers
 from cartlake.streaming.runner import Pacing
 from tests.support.tables import assert_as_defined, at, deliver, event, tuples, write_rows, write_shop
 
@@ -125,6 +126,20 @@ def test_a_hot_user_reaches_their_state_in_a_few_rows_per_task(spark):
     assert sorted(tuples(totals)) == [(False, 4 * 2 * 2, 400_000), (True, 4 * 5, 4 * 5)]
 
 
+@pytest.mark.parametrize(
+    "job", [shoppers.stream_recent_views, shoppers.stream_live_session_records, shoppers.stream_user_sessions]
+)
+def test_keyed_state_runs_in_small_arrow_batches_whatever_the_session_has(spark, tmp_path, monkeypatch, set_conf, job):
+    def stop_with_batch_size(batch, **_) -> None:
+        raise RuntimeError(f"batches of {batch.sparkSession.conf.get(setting)} rows")
+
+    set_conf(setting := "spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    monkeypatch.setattr(runner, "materialize", stop_with_batch_size)
+    with pytest.raises(StreamingQueryException, match="batches of 500 rows"):
+        job(spark, write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-28")]))
+    assert spark.conf.get(setting) == "10000"
+
+
 def test_resumed_records_follow_the_prices_and_any_login_time(spark, tmp_path, output_dir):
     def restored(login: str) -> list[tuple]:
         lines = shoppers.restore_cart_lines(spark, shop, output_dir=output_dir, login_at=at(login))
