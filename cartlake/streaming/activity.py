@@ -9,9 +9,9 @@ two. A user's state is bounded by the calendar, not by their events. Times are m
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
-from itertools import batched
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ _PIECES = f"pieces array<struct<{_PIECE}>>"
 _VIEWS = "views array<struct<viewed_at long, tie long, product_id long>>"
 _REDUCED = f"user_id long, is_view boolean, product_id long, {_PIECE}"
 _SESSION = "session_start long, last_active_at long, event_count long, device_count long, last_device string"
-_BATCHES_AT_ONCE = 50
+_ROWS_AT_ONCE = 20_000
 
 
 def changed_sessions(events: DataFrame, lifetime: timedelta) -> DataFrame:
@@ -93,28 +93,49 @@ def _reduced_in_tasks(events: DataFrame, tie: Column, gap: int, k: int) -> DataF
     """Per task and user: a piece for each device and period of the gap's length, and the k latest distinct views.
 
     Spark allows no aggregation before keyed state, so this stands in for a partial one. No number is ever null,
-    which would make pandas round it.
+    which would make pandas round it. A task adds a few events at a time to its summary, and passes that on once it is
+    large, so its memory does not depend on the size of its input.
     """
 
-    def reduce(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for some in batched(frames, _BATCHES_AT_ONCE):
-            newest_first = pd.concat(some, ignore_index=True).sort_values(["last_at", "tie"], ascending=False)
-            pieces = newest_first.groupby(["user_id", newest_first["last_at"] // gap, "device_type"], dropna=False)
-            totals = {"first_at": pieces["first_at"].transform("min"), "event_count": pieces["tie"].transform("size")}
-            yield newest_first.assign(is_view=False, **totals)[pieces.cumcount() == 0]
-            views = newest_first[newest_first["is_view"]].drop_duplicates(["user_id", "product_id"])
-            yield views.groupby("user_id").head(k)
+    def summarize(rows: pd.DataFrame) -> pd.DataFrame:
+        newest_first = rows.sort_values(["last_at", "tie"], ascending=False)
+        views, spans = newest_first[newest_first["is_view"]], newest_first[~newest_first["is_view"]]
+        pieces = spans.groupby(["user_id", spans["last_at"] // gap, "device_type"], dropna=False)
+        first_at, event_count = pieces["first_at"].transform("min"), pieces["event_count"].transform("sum")
+        latest = views.drop_duplicates(["user_id", "product_id"]).groupby("user_id").head(k)
+        return pd.concat([spans.assign(first_at=first_at, event_count=event_count)[pieces.cumcount() == 0], latest])
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for table in _gathered(batches):
+            new = table.to_pandas(use_threads=False)
+            held = [summarize(pd.concat([*held, new.assign(is_view=False), new[new["is_view"]]], ignore_index=True))]
+            if len(held[0]) >= _ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_pandas(held.pop(), table.schema, nthreads=1)
+        if held:
+            yield pa.RecordBatch.from_pandas(held.pop(), table.schema, nthreads=1)
 
     return events.select(
-        "user_id",
+        F.col("user_id").cast("long"),
         F.expr("event_type <=> 'page_view' AND product_id IS NOT NULL AS is_view"),
-        F.expr("coalesce(product_id, 0) AS product_id"),
+        F.expr("coalesce(product_id, 0L) AS product_id"),
         F.unix_micros("event_time").alias("first_at"),
         F.unix_micros("event_time").alias("last_at"),
-        tie.alias("tie"),
+        tie.cast("long").alias("tie"),
         F.expr("1L AS event_count"),
         "device_type",
-    ).mapInPandas(reduce, _REDUCED)
+    ).mapInArrow(reduce, _REDUCED)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (rows := rows + batch.num_rows) >= _ROWS_AT_ONCE:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)
 
 
 def _received(frames: Iterable[pd.DataFrame]) -> tuple[list[Piece], list[View]]:

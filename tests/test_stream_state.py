@@ -140,6 +140,19 @@ def test_keyed_state_runs_in_small_arrow_batches_whatever_the_session_has(spark,
     assert spark.conf.get(setting) == "10000"
 
 
+def test_a_task_passes_on_a_large_summary_and_loses_no_event(spark):
+    crowd = spark.range(200_000, numPartitions=1).selectExpr(
+        "IF(id % 2 = 0, -1, id) AS user_id",
+        "'page_view' AS event_type",
+        "1L AS product_id",
+        "timestamp_millis(id) AS event_time",
+        "string(NULL) AS device_type",
+    )
+    pieces = activity._reduced_in_tasks(crowd, F.col("product_id"), gap=86_400_000_000, k=3).where("NOT is_view")
+    [(in_all, most_at_once)] = tuples(pieces.agg(F.sum("event_count"), F.max("event_count")))
+    assert in_all == 200_000 and most_at_once <= 20_000
+
+
 def test_resumed_records_follow_the_prices_and_any_login_time(spark, tmp_path, output_dir):
     def restored(login: str) -> list[tuple]:
         lines = shoppers.restore_cart_lines(spark, shop, output_dir=output_dir, login_at=at(login))
