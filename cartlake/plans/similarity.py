@@ -3,6 +3,10 @@
 With each set's members ordered from the rarest to the most common, two similar sets must share one of their
 first few members. Only those are used to find candidates, so members that are in nearly every set pair
 nothing. Unlike MinHash, the filter loses no pair. Candidates are then measured on the whole sets.
+
+Measuring shuffles every member of a candidate's smaller set, so two more filters come first, and neither loses a pair.
+Small sets are told apart by bitmaps, in the task where they meet (Sandes et al. 2020). Large ones, which fill their
+bitmaps, use a longer prefix and must share several members within it (Wang et al. 2012).
 """
 
 from decimal import Decimal
@@ -15,6 +19,10 @@ from cartlake.plans.pairs import tiled_join
 from cartlake.plans.sequences import total_before
 from cartlake.plans.shapes import join_summary
 
+_BITMAP_WORDS = 4
+# Of the members that two sets must share, one in `_EXTENSION` beyond the first so many lengthens their prefixes.
+_SMALL_OVERLAP, _EXTENSION = 16, 3
+
 
 def similar_sets(members: DataFrame, threshold: Decimal | float, min_size: int = 1) -> DataFrame:
     """Pairs of sets with at least the given similarity: set_id < other_set_id, shared, similarity.
@@ -36,33 +44,49 @@ def similar_sets(members: DataFrame, threshold: Decimal | float, min_size: int =
 
 
 def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
-    """Add each set's `size`, and how many of its members are `remaining` from this one on."""
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    """Add each set's `size` and `bitmap`, and how many of its members are `remaining` from this one on."""
+    place = f"pmod(xxhash64(member), {64 * _BITMAP_WORDS})"
+    words = (f"bit_or(IF({place} div 64 = {n}, shiftleft(1L, int({place} % 64)), 0))" for n in range(_BITMAP_WORDS))
+    bitmap = F.struct(*(F.expr(word).alias(f"word_{number}") for number, word in enumerate(words)))
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), bitmap.alias("bitmap"))
     popularity = members.groupBy("member").agg(F.count("*").alias("popularity"))
-    sized = join_summary(join_summary(members, popularity, ["member"]), sizes, ["set_id"])
-    ranked = total_before(sized.withColumn("one", F.lit(1)), ["set_id"], ["popularity", "member"], "one", "rarer")
-    return ranked.selectExpr("set_id", "member", "size", "size - rarer AS remaining")
+    counted = join_summary(members, popularity, ["member"]).withColumn("one", F.lit(1))
+    ranked = total_before(counted, ["set_id"], ["popularity", "member"], "one", "rarer")
+    sized = join_summary(ranked, sets.where(F.col("size") >= min_size), ["set_id"])
+    return sized.selectExpr("set_id", "member", "size", "size - rarer AS remaining", "bitmap")
 
 
 def _candidates(ranked: DataFrame, threshold: Decimal, min_size: int) -> DataFrame:
-    """Pairs whose first shared member leaves both sets enough members to reach the threshold."""
+    """Pairs whose bitmaps and first shared members leave both sets enough members to reach the threshold."""
+
+    def needed(size: Column, other_size: Column) -> Column:
+        # Just under the true share, so that rounding never asks for a member too many.
+        return F.ceil((size + other_size) * (float(threshold / (1 + threshold)) * (1 - 1e-12)))
+
+    def extension(overlap: Column) -> Column:
+        return F.floor(F.greatest(overlap - _SMALL_OVERLAP, F.lit(0)) / _EXTENSION)
 
-    def can_reach(overlap: Column, size: Column, other_size: Column) -> Column:
-        return overlap * F.lit(1 + threshold) >= (size + other_size) * F.lit(threshold)
+    def leads(remaining: Column, overlap: Column) -> Column:
+        return remaining >= overlap - extension(overlap)
 
     def side(name: str, smallest_partner: Column) -> DataFrame:
-        leading = ranked.where(can_reach(F.col("remaining"), F.col("size"), smallest_partner))
-        return leading.toDF(name, "member", f"{name}_size", f"{name}_remaining")
+        leading = ranked.where(leads(F.col("remaining"), needed(F.col("size"), smallest_partner)))
+        return leading.toDF(name, "member", f"{name}_size", f"{name}_remaining", f"{name}_bitmap")
 
     small = side("small", F.col("size"))
     large = side("large", F.greatest(F.ceil(F.col("size") * F.lit(threshold)), F.lit(min_size)))
-    best_overlap = F.least("small_remaining", "large_remaining")
+    overlap = needed(F.col("small_size"), F.col("large_size"))
+    # Each bit that only one bitmap has stands for a member that only one set has.
+    unshared = sum(F.expr(f"bit_count(small_bitmap.word_{n} ^ large_bitmap.word_{n})") for n in range(_BITMAP_WORDS))
     return (
         tiled_join(small, large, ["member"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(can_reach(best_overlap, F.col("small_size"), F.col("large_size")))
-        .select("small", "large", "small_size", "large_size")
-        .distinct()
+        .where(leads(F.least("small_remaining", "large_remaining"), overlap))
+        .where(F.col("small_size") + F.col("large_size") - unshared >= 2 * overlap)
+        .groupBy("small", "large", "small_size", "large_size")
+        .count()
+        .where(F.col("count") > extension(overlap))
+        .drop("count")
     )
 
 

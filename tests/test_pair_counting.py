@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.plans import affinity, shapes
+from cartlake.plans import affinity, shapes, similarity
 from cartlake.plans.affinity import strongest_targets
 from cartlake.plans.itemsets import frequent_itemsets
 from cartlake.plans.lineage import materialize
@@ -151,6 +151,24 @@ def test_prefix_filtering_loses_no_pair(spark, threshold, min_size):
     assert sorted(tuples(found)) == expected != []
 
 
+@pytest.mark.parametrize(("size", "universe"), [(20, 400), (300, 4000)], ids=["small sets", "large sets"])
+def test_sets_that_meet_by_chance_are_not_measured(spark, monkeypatch, size, universe):
+    dice, measured, count_shared = Random(size), [], similarity._count_shared
+    sets = [dice.sample(range(universe), size) for _ in range(100)]
+    # Two sets of equal size reach 0.3 when they share 6 of 13 members. These just do, or just do not.
+    for number in range(20):
+        shared = -(-6 * size // 13) - number % 2
+        others = dice.sample(sorted({*range(universe)} - {*sets[number]}), size - shared)
+        sets.append(sets[number][:shared] + others)
+    overlaps = ((a, b, len({*sets[a]} & {*sets[b]})) for a, b in combinations(range(len(sets)), 2))
+    expected = [(a, b, shared) for a, b, shared in overlaps if 13 * shared >= 6 * size]
+    rows = [(key, member) for key, members in enumerate(sets) for member in members]
+    monkeypatch.setattr(similarity, "_count_shared", lambda *given: measured.append(given[0]) or count_shared(*given))
+    found = similar_sets(spark.createDataFrame(rows, "set_id long, member long"), 0.3)
+    assert sorted(tuples(found.drop("similarity"))) == expected and len(expected) == 10
+    assert measured[0].count() < 100
+
+
 def test_members_of_every_set_make_no_candidates(spark):
     members = spark.range(5 * 60_000).selectExpr("id div 5 AS set_id", "IF(id % 5 < 2, -1 - id % 5, id) AS member")
     assert similar_sets(members, 0.3, 5).isEmpty()
