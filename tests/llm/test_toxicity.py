@@ -10,7 +10,7 @@ import pytest
 
 from cartlake.llm import queries, toxicity
 from cartlake.llm.corpus import is_held_out
-from cartlake.llm.kneser_ney import log_probabilities
+from cartlake.llm.kneser_ney import BigramTables, log_probabilities
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, table, vocabulary
 from tests.support.tables import read_rows, tuples
 
@@ -88,8 +88,22 @@ def test_the_models_are_distributions_over_every_token_of_the_examples(examples,
 
 def test_the_sample_is_bounded_and_keeps_a_rare_class(spark):
     rows = [(f"{number} " * 300, 0) for number in range(100, 400)] + [("rare", 1), ("rarer", 1)]
-    model = toxicity.fit(table(spark, rows, EXAMPLES), toxicity.Training(max_chars=14_000))
-    assert len(model.bigrams.tokens) == 1 + 10 + 2
+    model = toxicity.fit(table(spark, rows, EXAMPLES))
+    assert len(model.bigrams.tokens) == 1 + 300 + 2
+
+
+def test_every_text_of_a_large_corpus_is_learned(spark):
+    rows = spark.range(1000, 1300).selectExpr("concat(id, repeat(' ', 100000)) AS text", "int(id % 3 = 0) AS toxic")
+    assert len(toxicity.fit(rows).bigrams.tokens) == 1 + 300
+
+
+def test_models_too_large_to_broadcast_give_the_same_scores(spark, examples, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "_BROADCAST_COUNTS", 0)
+    joined = toxicity.fit(table(spark, examples, EXAMPLES))
+    assert isinstance(joined.bigrams, BigramTables)
+    docs = documents(spark, [*ODD_TEXTS, "snarklenew unseen", examples[0][0], examples[0][0], examples[-1][0]])
+    expected, found = (by_id(toxicity.score(docs, one).drop("text")) for one in (model, joined))
+    assert found == {key: pytest.approx(row, rel=1e-4, abs=1e-6) for key, row in expected.items()}
 
 
 def test_new_texts_of_any_length_are_told_apart(spark, model):
