@@ -1,16 +1,19 @@
 """The language models against their formulas, and the scores on held-out texts. The insults are made up."""
 
 import math
+import pickle
 from collections import Counter
 from random import Random
 from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from cartlake.llm import queries, toxicity
 from cartlake.llm.corpus import is_held_out
-from cartlake.llm.kneser_ney import BigramTables, log_probabilities
+from cartlake.llm.kneser_ney import BigramModels, BigramTables, log_probabilities
+from cartlake.plans import lineage
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, table, vocabulary
 from tests.support.tables import read_rows, tuples
 
@@ -106,6 +109,28 @@ def test_models_too_large_to_broadcast_give_the_same_scores(spark, examples, mod
     assert found == {key: pytest.approx(row, rel=1e-4, abs=1e-6) for key, row in expected.items()}
 
 
+def test_models_of_megabytes_are_neither_collected_nor_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *_: pytest.fail("A model was broadcast."))
+    text = "array_join(sequence(1000 * id, 1000 * id + 999), ' ') AS text"
+    rows = spark.range(60).selectExpr(text, "int(id % 3 = 0) AS toxic")
+    large = toxicity.fit(rows)
+    assert len(pickle.dumps(large)) < 10_000
+    assert toxicity.score(rows, large).where("score BETWEEN 0 AND 1").count() == 60
+
+
+@pytest.mark.parametrize("root", ["file://{}", "viewfs://models/shared"], ids=["files", "only Spark reads it"])
+def test_stored_models_give_the_same_scores(spark, examples, model, monkeypatch, set_conf, tmp_path, root):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(lineage, "shared_folder", lambda _: f"{root.format(tmp_path)}/with space")
+    monkeypatch.setattr(toxicity, "_COLLECTED_COUNTS", 0)
+    stored = toxicity.fit(table(spark, examples, EXAMPLES))
+    assert isinstance(stored.bigrams, BigramModels) == root.startswith("viewfs")
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    docs = documents(spark, [*ODD_TEXTS, "snarklenew unseen", examples[0][0], examples[0][0], examples[-1][0]])
+    expected, found = (by_id(toxicity.score(docs.coalesce(1), one).drop("text")) for one in (model, stored))
+    assert found == {key: pytest.approx(row, rel=1e-9) for key, row in expected.items()}
+
+
 def test_new_texts_of_any_length_are_told_apart(spark, model):
     dice = Random(16)
     toxic = [rude(dice, 8), rude(dice, 60, ["SNARKLEnew!"]), "zorblat " * 50]
