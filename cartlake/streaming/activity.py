@@ -29,7 +29,7 @@ View = tuple[int, int, int]
 _PIECE = "first_at long, last_at long, tie long, event_count long, device_type string"
 _PIECES = f"pieces array<struct<{_PIECE}>>"
 _VIEWS = "views array<struct<viewed_at long, tie long, product_id long>>"
-_REDUCED = f"user_id long, is_view boolean, product_id long, {_PIECE}"
+_REDUCED = f"user_id long, {_PIECE}, is_view boolean, product_id long"
 _SESSION = "session_start long, last_active_at long, event_count long, device_count long, last_device string"
 _ROWS_AT_ONCE = 20_000
 
@@ -51,7 +51,7 @@ def changed_sessions(events: DataFrame, lifetime: timedelta) -> DataFrame:
         gone = [(start, start, 0, 0, None) for start in before.keys() - after.keys()]
         yield pd.DataFrame({"user_id": key, "sessions": [changed + gone]})
 
-    reduced = _reduced_in_tasks(events, F.col("event_id"), gap, k=0).groupBy("user_id")
+    reduced = _reduced_in_tasks(events, F.col("event_id"), gap, k=0).drop("is_view", "product_id").groupBy("user_id")
     output = f"user_id long, sessions array<struct<{_SESSION}>>"
     users = reduced.applyInPandasWithState(update, output, _PIECES, "append", GroupStateTimeout.NoTimeout)
     return _with_times(users.select("user_id", F.inline("sessions")), lifetime)
@@ -94,7 +94,7 @@ def _reduced_in_tasks(events: DataFrame, tie: Column, gap: int, k: int) -> DataF
 
     Spark allows no aggregation before keyed state, so this stands in for a partial one. No number is ever null,
     which would make pandas round it. A task adds a few events at a time to its summary, and passes that on once it is
-    large, so its memory does not depend on the size of its input.
+    large, so its memory does not depend on the size of its input. For a k of 0, events need no type or product.
     """
 
     def summarize(rows: pd.DataFrame) -> pd.DataFrame:
@@ -115,15 +115,16 @@ def _reduced_in_tasks(events: DataFrame, tie: Column, gap: int, k: int) -> DataF
         if held:
             yield pa.RecordBatch.from_pandas(held.pop(), table.schema, nthreads=1)
 
+    viewed = F.expr("IF(event_type = 'page_view', product_id, NULL)") if k else F.lit(None)
     return events.select(
         F.col("user_id").cast("long"),
-        F.expr("event_type <=> 'page_view' AND product_id IS NOT NULL AS is_view"),
-        F.expr("coalesce(product_id, 0L) AS product_id"),
         F.unix_micros("event_time").alias("first_at"),
         F.unix_micros("event_time").alias("last_at"),
         tie.cast("long").alias("tie"),
         F.expr("1L AS event_count"),
         "device_type",
+        viewed.isNotNull().alias("is_view"),
+        F.zeroifnull(viewed.cast("long")).alias("product_id"),
     ).mapInArrow(reduce, _REDUCED)
 
 
@@ -141,7 +142,8 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _received(frames: Iterable[pd.DataFrame]) -> tuple[list[Piece], list[View]]:
     pieces, views = [], []
     for frame in frames:
-        for _, is_view, product_id, first_at, last_at, tie, event_count, device_type in frame.to_numpy(object):
+        for _, first_at, last_at, tie, event_count, device_type, *view in frame.to_numpy(object):
+            is_view, product_id = view or (False, None)
             if is_view:
                 views.append((last_at, tie, product_id))
             else:

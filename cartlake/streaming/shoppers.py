@@ -52,7 +52,10 @@ def stream_user_sessions(
         current, gone = sessions.where("event_count > 0"), sessions.where("event_count = 0")
         return {SESSIONS: Upsert(current, ["user_id", "session_start"], cleared=gone)}
 
-    changed = activity.changed_sessions(without_retries(_user_events(shop, pacing)), SESSION_LIFETIME)
+    actions = _user_events(shop, pacing)
+    # Spark cannot prune columns through Python steps, and would shuffle them all.
+    distinct = without_retries(actions.select("event_id", "event_time", "user_id", "device_type"))
+    changed = activity.changed_sessions(distinct, SESSION_LIFETIME)
     commit_batches(shop.output, pacing, SESSIONS, changed, changes_for, settings=activity.SETTINGS)
     return shop.output.read(SESSIONS)
 

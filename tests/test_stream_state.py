@@ -1,5 +1,6 @@
 """What streams keep in Spark's state store: the cost of a batch, timers, hot keys and resuming at another time."""
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.jobs import reports
 from cartlake.sources.shop import Shop
@@ -56,6 +58,26 @@ def running(spark, job, shop: Path, output_dir: str, **options) -> Iterator[Call
                 query.stop()
 
 
+@pytest.fixture
+def shuffled_columns(monkeypatch) -> dict[str, list[str]]:
+    """By its keys, the columns of each shuffle in the last batch of the streams that a test runs."""
+    found, stop = {}, StreamingQuery.stop
+
+    def visit(step) -> None:
+        if step.nodeName() == "Exchange":
+            keys = re.findall(r"(\w+)#", step.outputPartitioning().toString())
+            found[", ".join(keys)] = sorted(step.schema().fieldNames())
+        for index in range(step.children().size()):
+            visit(step.children().apply(index))
+
+    def record_and_stop(query: StreamingQuery) -> None:
+        visit(query._jsq.streamingQuery().lastExecution().executedPlan())
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", record_and_stop)
+    return found
+
+
 def test_a_batch_with_few_keys_in_every_partition_writes_few_rows(spark, tmp_path):
     def arrivals(keys: range, first_id: int, time: str) -> dict[str, list[dict]]:
         kinds = list(enumerate(("add_to_cart", "page_view")))
@@ -153,6 +175,27 @@ def test_a_task_passes_on_a_large_summary_and_loses_no_event(spark):
     assert in_all == 200_000 and most_at_once <= 20_000
 
 
+def test_sessions_shuffle_neither_event_types_nor_products(spark, tmp_path, shuffled_columns):
+    shoppers.stream_user_sessions(spark, write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-28")]))
+    assert shuffled_columns == {
+        "event_id": ["device_type", "event_id", "event_time", "user_id"],
+        "user_id": ["device_type", "event_count", "first_at", "last_at", "tie", "user_id"],
+    }
+
+
+def test_sessions_skip_guests_undated_events_and_any_repeated_id(spark, tmp_path, output_dir):
+    def sessions(*arriving: dict) -> list[tuple]:
+        deliver(shop, "user_events", list(arriving))
+        return tuples(shoppers.stream_user_sessions(spark, shop, output_dir=output_dir).drop("expires_at"))
+
+    shop, day = write_shop(tmp_path / "shop"), "2026-02-01"
+    assert sessions(event(1, day, user_id=None), event(2, day, event_time=None)) == []
+    tied = [event(1, day, device_type="tablet"), event(2, day, None, None, device_type=""), event(3, day)]
+    assert sessions(*tied, *tied) == [(1, at(day), at(day), 3, 2, "")]
+    altered = event(1, "2026-02-02", device_type="laptop"), event(2, day, user_id=2)
+    assert sessions(*altered) == [(1, at(day), at(day), 3, 2, "")]
+
+
 def test_resumed_records_follow_the_prices_and_any_login_time(spark, tmp_path, output_dir):
     def restored(login: str) -> list[tuple]:
         lines = shoppers.restore_cart_lines(spark, shop, output_dir=output_dir, login_at=at(login))
