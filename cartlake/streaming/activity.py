@@ -6,6 +6,7 @@ shuffle, a very active user reaches their state in a few rows per task, and a la
 two. A user's state is bounded by the calendar, not by their events. Times are microseconds inside the tasks.
 """
 
+import json
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
@@ -27,6 +28,7 @@ Piece = tuple[int, int, int, int, str | None]
 View = tuple[int, int, int]
 
 _PIECE = "first_at long, last_at long, tie long, event_count long, device_type string"
+_PIECE_COLUMNS = ["first_at", "last_at", "tie", "event_count", "device_type"]
 _PIECES = f"pieces array<struct<{_PIECE}>>"
 _VIEWS = "views array<struct<viewed_at long, tie long, product_id long>>"
 _REDUCED = f"user_id long, {_PIECE}, is_view boolean, product_id long"
@@ -51,6 +53,7 @@ def changed_sessions(events: DataFrame, lifetime: timedelta) -> DataFrame:
         gone = [(start, start, 0, 0, None) for start in before.keys() - after.keys()]
         yield pd.DataFrame({"user_id": key, "sessions": [changed + gone]})
 
+    # Events that were spread by their id leave many pieces, which would make a larger shuffle as JSON entries.
     reduced = _reduced_in_tasks(events, F.col("event_id"), gap, k=0).drop("is_view", "product_id").groupBy("user_id")
     output = f"user_id long, sessions array<struct<{_SESSION}>>"
     users = reduced.applyInPandasWithState(update, output, _PIECES, "append", GroupStateTimeout.NoTimeout)
@@ -81,7 +84,7 @@ def last_sessions(
             own_views = [view for view in views if view[0] >= start]
             yield pd.DataFrame({"user_id": key, "session": [session], "views": [own_views]})
 
-    reduced = _reduced_in_tasks(events, tie, gap, k).groupBy("user_id")
+    reduced = _as_entries(_reduced_in_tasks(events, tie, gap, k)).groupBy("user_id")
     output, kept = f"user_id long, session struct<{_SESSION}>, {_VIEWS}", f"{_PIECES}, {_VIEWS}"
     users = reduced.applyInPandasWithState(update, output, kept, "append", GroupStateTimeout.ProcessingTimeTimeout)
     views = F.expr("transform(views, view -> struct(view.product_id, timestamp_micros(view.viewed_at) AS last_viewed))")
@@ -139,15 +142,30 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _as_entries(reduced: DataFrame) -> DataFrame:
+    """user_id and an `entry`, a JSON array: the numbers of a `View`, or the values of a `Piece` as texts.
+
+    Keyed state converts each column to pandas anew for every user, and that costs far more than merging their sessions.
+    """
+    piece = F.array(*(F.col(name).cast("string") for name in _PIECE_COLUMNS))
+    view = F.array("last_at", "tie", "product_id")
+    entry = F.when(F.col("is_view"), F.to_json(view)).otherwise(F.to_json(piece))
+    return reduced.select("user_id", entry.alias("entry"))
+
+
 def _received(frames: Iterable[pd.DataFrame]) -> tuple[list[Piece], list[View]]:
+    """A user's pieces and views, from rows of user_id and either an `entry` or the columns of a piece."""
     pieces, views = [], []
     for frame in frames:
-        for _, first_at, last_at, tie, event_count, device_type, *view in frame.to_numpy(object):
-            is_view, product_id = view or (False, None)
-            if is_view:
-                views.append((last_at, tie, product_id))
-            else:
-                pieces.append((first_at, last_at, tie, event_count, None if pd.isna(device_type) else device_type))
+        if "entry" in frame:
+            for entry in map(json.loads, frame.to_numpy(object)[:, 1]):
+                if len(entry) == len(_PIECE_COLUMNS):
+                    *numbers, device_type = entry
+                    pieces.append((*map(int, numbers), device_type))
+                else:
+                    views.append(tuple(entry))
+        else:
+            pieces.extend(tuple(piece) for _, *piece in frame.to_numpy(object, na_value=None))
     return pieces, views
 
 

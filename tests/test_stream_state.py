@@ -196,6 +196,25 @@ def test_sessions_skip_guests_undated_events_and_any_repeated_id(spark, tmp_path
     assert sessions(*altered) == [(1, at(day), at(day), 3, 2, "")]
 
 
+def test_restoring_carts_hands_keyed_state_one_column_beside_the_user(spark, tmp_path, shuffled_columns):
+    shoppers.restore_cart_lines(spark, write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-28")]))
+    assert shuffled_columns["user_id"] == ["entry", "user_id"]
+
+
+def test_odd_devices_and_extreme_ids_reach_the_records_unchanged(spark, tmp_path):
+    # These device names are made up for the test.
+    devices = [None, "", "null", "17", '"a", [b]\\', "\x00\n\u2028", "téléphone 📱", "x" * 100_000]
+    users, day, most = dict(enumerate(devices, 2**62)), "2026-02-28", 2**63 - 1
+    actions = [event(user, day, product_id=most, user_id=user, device_type=device) for user, device in users.items()]
+    actions += [event(-user, day, product_id=-most - 1, user_id=user) for user in users]
+    actions += [event(1, day, product_id=None), event(2, day, None), event(3, day, user_id=None)]
+    records = shoppers.stream_live_session_records(spark, write_shop(tmp_path / "shop", user_events=actions * 2))
+    assert sorted(tuples(records.select("user_id", "device_type", "recently_viewed"))) == [
+        (1, None, ""),
+        *((user, device, f"{most},{-most - 1}") for user, device in users.items()),
+    ]
+
+
 def test_resumed_records_follow_the_prices_and_any_login_time(spark, tmp_path, output_dir):
     def restored(login: str) -> list[tuple]:
         lines = shoppers.restore_cart_lines(spark, shop, output_dir=output_dir, login_at=at(login))
