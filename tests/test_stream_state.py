@@ -196,8 +196,9 @@ def test_sessions_skip_guests_undated_events_and_any_repeated_id(spark, tmp_path
     assert sessions(*altered) == [(1, at(day), at(day), 3, 2, "")]
 
 
-def test_restoring_carts_hands_keyed_state_one_column_beside_the_user(spark, tmp_path, shuffled_columns):
-    shoppers.restore_cart_lines(spark, write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-28")]))
+@pytest.mark.parametrize("job", [shoppers.restore_cart_lines, shoppers.stream_live_session_records])
+def test_records_hand_keyed_state_one_column_beside_the_user(spark, tmp_path, shuffled_columns, job):
+    job(spark, write_shop(tmp_path / "shop", user_events=[event(1, "2026-02-28")]))
     assert shuffled_columns["user_id"] == ["entry", "user_id"]
 
 
